@@ -1,0 +1,103 @@
+"""The warehouse's stored tables and their updates, shared by the batch and the streaming jobs.
+
+Every update finds out from the tables what is already done, so repeating it, whole or after a
+stop, changes nothing.
+"""
+
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.ordering import number_rows
+from ledgerloom.operators.screening import REASONS, accepted, rejected
+from ledgerloom.session import run_concurrently
+from ledgerloom.sources.scratch import scratch_scope, stage
+from ledgerloom.sources.stored import StoredTable
+from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.warehouse import products
+from ledgerloom.warehouse.dimensions import new_members
+from ledgerloom.warehouse.feed import distinct_sales, screen_feed, with_dimension_keys, with_names
+from ledgerloom.warehouse.schema import FACT, NATURAL_KEYS, TABLES, Tables
+
+
+class WarehouseStore:
+    """The six tables under one folder. The fact also keeps the `feed_id` of each row loaded from a feed."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        schemas = {**SCHEMAS, FACT: f"{SCHEMAS[FACT]}, feed_id bigint"}
+        self.tables = {name: StoredTable(spark, f"{location}/{name}", schemas[name]) for name in TABLES}
+        self.quarantine = StoredTable(spark, f"{location}/quarantine", f"{SCHEMAS['sales_feed']}, {REASONS} string")
+
+    def seed(self, tables: Tables) -> None:
+        """Start from copies of existing tables. Those that the store already has are left alone."""
+        tables = {name: rows.withColumn("feed_id", F.lit(None)) for name, rows in tables.items()}
+        run_concurrently(self.spark, *(partial(self.tables[name].seed, rows) for name, rows in tables.items()))
+
+    def read(self) -> Tables:
+        """The tables as they stand."""
+        return {name: table.read() for name, table in self.tables.items()}
+
+    def loaded_sales(self) -> DataFrame:
+        """The sales loaded from feeds, with their keys turned back into names."""
+        return with_names(self.tables[FACT].read().dropna(subset="feed_id"), self.read())
+
+    @scratch_scope()
+    def extend(self, dimension: str, feed: DataFrame, load_time: datetime) -> DataFrame:
+        """Add the feed's unknown dates, products, segments or countries to that dimension, and return them."""
+        table = self.tables[dimension]
+        return table.add(new_members(dimension, table.read(), feed, load_time))
+
+    @scratch_scope()
+    def load(self, feed: DataFrame, load_time: datetime) -> None:
+        """Append the feed's valid sales that are not loaded yet, and quarantine the invalid ones.
+
+        New members are stored before the sales that use them, so a loaded sale always has its parents.
+        """
+        fact = self.tables[FACT]
+        # Feed ids rise, so this filter lets the scan skip the files of old loads.
+        loaded = fact.read().where(F.col("feed_id") >= feed.agg(F.min("feed_id")).first()[0])
+        pending = distinct_sales(feed).join(loaded, "feed_id", "left_anti")
+        screened = stage(screen_feed(pending, self.tables["dim_discount_band"].read(), load_time), "feed")
+        sales = accepted(screened)
+        largest_key, *_ = run_concurrently(
+            self.spark,
+            partial(fact.highest, "sales_key"),
+            partial(self.quarantine.add_new, rejected(screened), ["feed_id"]),
+            *(partial(self.extend, name, sales, load_time) for name in NATURAL_KEYS),
+        )
+        keyed = with_dimension_keys(sales, {name: self.tables[name].read() for name in NATURAL_KEYS})
+        keyed = keyed.select(*(name for name in fact.schema.names if name != "sales_key"))
+        fact.add(number_rows(keyed, ["feed_id"], "sales_key", start=(largest_key or 0) + 1))
+
+
+class ProductStore:
+    """The product dimension under edit, with the changes that were rejected."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        schema = ", ".join([SCHEMAS["dim_product"], *(f"{name} {kind}" for name, kind in products.PROGRESS.items())])
+        self.table = StoredTable(spark, f"{location}/dim_product", schema, keys=["product_key"])
+        self.quarantine = StoredTable(spark, f"{location}/quarantine", f"{SCHEMAS['product_changes']}, {REASONS} string")
+
+    def seed(self, dim_product: DataFrame) -> None:
+        """Start from a copy of the dimension, unless the store has one."""
+        self.table.seed(products.with_no_progress(dim_product))
+
+    def read(self) -> DataFrame:
+        """The dimension as it stands."""
+        return self.table.read().drop(*products.PROGRESS)
+
+    @scratch_scope()
+    def apply(self, changes: DataFrame, skip_outdated: bool = False) -> None:
+        """Merge valid changes that are not applied yet. Deliveries must come in order of `change_id`."""
+        screened = stage(products.screen_changes(changes), "changes")
+        current = self.table.read()
+
+        def merge() -> None:
+            pending = products.pending_changes(current, accepted(screened), skip_outdated)
+            self.table.add(products.edited_products(current, pending))
+
+        run_concurrently(self.spark, merge, partial(self.quarantine.add_new, rejected(screened), ["change_id"]))
