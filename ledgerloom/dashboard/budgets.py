@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import terms
-from ledgerloom.functions.money import MONEY, money_total, ratio
+from ledgerloom.functions.money import MONEY, PERCENTILE_ACCURACY, money_total, ratio
 from ledgerloom.operators.dedup import top_per_group
 from ledgerloom.operators.joins import join_null_safe
-from ledgerloom.operators.medians import SKETCH_ACCURACY
 from ledgerloom.operators.ordering import aggregate_preceding
 
+# Line numbers are unique, so a block of the audit sample has at most 2**12 rows.
+_BLOCK_BITS = 12
+
 
 def top_overruns(ledger: DataFrame, by: Sequence[str] = ("year", "quarter", "region"), count: int = 10) -> DataFrame:
     """The largest overruns of each slice, with their share of all its overspending."""
@@ -50,7 +52,7 @@ def burn_down(ledger: DataFrame, by: Sequence[str] = ("region", "product_categor
 def variance_percentiles(ledger: DataFrame, by: Sequence[str] = ("region", "product_category")) -> DataFrame:
     """The median and upper tail of budget variance, from one mergeable sketch per slice."""
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    estimates = F.percentile_approx("variance", list(quantiles.values()), SKETCH_ACCURACY)
+    estimates = F.percentile_approx("variance", list(quantiles.values()), PERCENTILE_ACCURACY)
     return (
         terms.with_slicers(ledger)
         .withColumn("variance", terms.variance().cast("double"))
@@ -68,18 +70,29 @@ def audit_sample(ledger: DataFrame, points_per_year: int = 200) -> DataFrame:
     """A systematic monetary-unit sample: the rows on which evenly spaced points of a year's spend fall.
 
     It needs no random numbers, so an auditor can draw it again. `hits` counts the points on a row.
+    Blocks of consecutive lines are laid out first, and only the few that hold a point are sorted.
     """
-    spend = ledger.where(F.col("actual_amount") != 0).select(
-        "line_no", F.year("date").alias("year"), "transaction_id", "actual_amount"
+    drawn = ("line_no", "year", "transaction_id", "actual_amount")
+    spend = ledger.where(F.col("actual_amount") != 0).withColumns(
+        {"year": F.year("date"), "block": F.shiftright("line_no", _BLOCK_BITS), "weight": F.abs("actual_amount").cast(MONEY)}
     )
-    weight = F.abs("actual_amount")
-    laid_out = aggregate_preceding(spend, ["year"], ["line_no"], sums={"before": weight})
-    # One row per calendar year.
-    totals = F.broadcast(spend.groupBy("year").agg(F.sum(weight).alias("total")))
+    weight, before, year_total = F.col("weight"), F.col("before"), F.col("year_total")
 
     def points_up_to(position: Column) -> Column:
         """How many of the points (k - 1/2) * total / n lie at or below the position, in exact decimals."""
-        return F.call_function("div", position * (2 * points_per_year) + F.col("total"), F.col("total") * 2)
+        return F.call_function("div", position * (2 * points_per_year) + year_total, year_total * 2)
 
-    hits = points_up_to(F.col("before") + weight) - points_up_to(F.col("before"))
-    return laid_out.join(totals, "year").select(*spend.columns, hits.cast("int").alias("hits")).where("hits > 0")
+    hits = (points_up_to(before + weight) - points_up_to(before)).cast("int")
+    blocks = aggregate_preceding(
+        spend.groupBy("year", "block").agg(F.sum(weight).alias("weight")), ["year"], ["block"], sums={"before": weight}
+    )
+    # Both broadcasts are bounded by the calendar: one row, and at most `points_per_year` rows, per year.
+    years = F.broadcast(blocks.groupBy("year").agg(F.sum(weight).alias("year_total")))
+    hit_blocks = F.broadcast(blocks.join(years, "year").where(hits > 0).drop("weight"))
+    so_far = F.sum(weight).over(Window.partitionBy("year", "block").orderBy("line_no"))
+    return (
+        spend.join(hit_blocks, ["year", "block"])
+        .withColumn("before", before + so_far - weight)
+        .select(*drawn, hits.alias("hits"))
+        .where(F.col("hits") > 0)
+    )

@@ -10,37 +10,48 @@ from pyspark.sql import functions as F
 from ledgerloom.dashboard import terms
 from ledgerloom.functions.dates import month_label, month_start, months_apart
 from ledgerloom.functions.money import money_total, ratio, total
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import aggregate_preceding
 from ledgerloom.operators.series import fill_idle_months
 from ledgerloom.sources.scratch import stage
 
 
+def _versioned_days(ledger: DataFrame) -> DataFrame:
+    """Per named customer and day: the `rows`, the `state` on the day's last row, and its `version`."""
+    timeline = Window.partitionBy("customer_id").orderBy("date")
+    return (
+        ledger.where(terms.is_named_customer())
+        .groupBy("customer_id", "date")
+        .agg(F.max_by(F.struct(*terms.CUSTOMER_ATTRIBUTES), "line_no").alias("state"), F.count("*").alias("rows"))
+        .withColumn("is_new", ~F.col("state").eqNullSafe(F.lag("state").over(timeline)))
+        .withColumn("version", F.count_if("is_new").over(timeline).cast("int"))
+    )
+
+
 def attribute_history(ledger: DataFrame) -> DataFrame:
     """Dated versions of each named customer, valid from `valid_from` until just before `valid_to`.
 
     The last row of a day decides that day's attributes, so a transaction matches exactly one version.
     """
-    days = (
-        ledger.where(terms.is_named_customer())
-        .groupBy("customer_id", "date")
-        .agg(F.max_by(F.struct(*terms.CUSTOMER_ATTRIBUTES), "line_no").alias("state"), F.count("*").alias("rows"))
+    versions = _versioned_days(ledger).groupBy("customer_id", "version", "state").agg(
+        F.min("date").alias("valid_from"), F.sum("rows").alias("transactions")
     )
-    timeline = Window.partitionBy("customer_id").orderBy("date")
-    starts = days.withColumns(
-        {
-            "is_start": ~F.col("state").eqNullSafe(F.lag("state").over(timeline)),
-            "rows_before": F.sum("rows").over(timeline) - F.col("rows"),
-            "all_rows": F.sum("rows").over(timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    ).where("is_start")
-    rows_before_next = F.coalesce(F.lead("rows_before").over(timeline), "all_rows")
-    return starts.select(
-        "customer_id",
-        F.row_number().over(timeline).alias("version"),
-        "state.*",
-        F.col("date").alias("valid_from"),
-        F.lead("date").over(timeline).alias("valid_to"),
-        (rows_before_next - F.col("rows_before")).alias("transactions"),
+    valid_to = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("version"))
+    return versions.select("customer_id", "version", "state.*", "valid_from", valid_to.alias("valid_to"), "transactions")
+
+
+def with_customer_version(ledger: DataFrame) -> DataFrame:
+    """Each transaction once, with the `version` and attributes that its customer had that day in place of its own.
+
+    This is the join of fact and customers that money can be summed over. Anonymous rows have no
+    version and keep their attributes.
+    """
+    days = stage(_versioned_days(ledger).select("customer_id", "date", "version", "state"), "customer-days")
+    own = F.struct(*terms.CUSTOMER_ATTRIBUTES)
+    return (
+        lookup(ledger, days, ["customer_id", "date"])
+        .withColumns({name: F.coalesce("state", own)[name] for name in terms.CUSTOMER_ATTRIBUTES})
+        .select(*ledger.columns, "version")
     )
 
 

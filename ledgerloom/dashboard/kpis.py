@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.dashboard import terms
 from ledgerloom.functions.money import money_total, ratio, total
 from ledgerloom.operators import moments
+from ledgerloom.operators.joins import union_all
 
 # The KPIs in the order and under the names that the dashboard shows.
 DISPLAY_NAMES = {
@@ -39,7 +40,7 @@ def _customer_regions(ledger: DataFrame, by: Sequence[str], sums: Mapping[str, C
     """
     cells = (
         ledger.groupBy(*by, "customer_id", *terms.CUSTOMER_ATTRIBUTES)
-        .agg(moments.summarize(terms.variance()).alias("own"), *(F.sum(sums[name]).alias(name) for name in sums))
+        .agg(moments.summarize(terms.variance().cast("double")).alias("own"), *(F.sum(sums[name]).alias(name) for name in sums))
         # One shuffle of the reduced rows serves both the next aggregate and the windows over a customer.
         .repartition(*by, "customer_id")
         .groupBy(*by, "customer_id", "region")
@@ -56,7 +57,7 @@ def _customer_regions(ledger: DataFrame, by: Sequence[str], sums: Mapping[str, C
 
 
 def financial_kpis(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The twelve KPIs in one scan: one row, or one per value of `by`, such as `["month_year"]`.
+    """The twelve KPIs: one row, or one per value of `by`, such as `["month_year"]`.
 
     Unlike the sliced measures, retention here subtracts churn flags rather than churned customers,
     variance is a mean of row ratios, and the loss ratio is 0 unless insurance revenue is positive.
@@ -78,22 +79,24 @@ def financial_kpis(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     }
     slices = {f"_slice_{name}": name for name in by}
     ledger = terms.with_slicers(ledger).withColumns({alias: F.col(name) for alias, name in slices.items()})
+    # The plain sums are taken apart, so that the shuffle by customer carries only variance summaries.
+    amounts = ledger.groupBy(*slices).agg(*(F.sum(value).cast("double").alias(name) for name, value in sums.items()))
     is_first_region = F.row_number().over(Window.partitionBy(*slices, "customer_id").orderBy("region")) == 1
     regions = (
-        _customer_regions(ledger, list(slices), sums)
-        .withColumn("counted_customer", F.when(is_first_region, F.col("customer_id")))
+        _customer_regions(ledger, list(slices), {})
+        .withColumn("counts_customer", is_first_region & F.isnotnull("customer_id"))
         .groupBy(*slices, "region")
-        .agg(
-            F.count("counted_customer").alias("customers"),
-            moments.merge(F.col("paired")).alias("paired"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
+        .agg(F.count_if("counts_customer").alias("customers"), moments.merge(F.col("paired")).alias("paired"))
     )
     spread = F.when(F.col("region").isNotNull(), moments.sample_stddev(F.col("paired")))
-    totals = regions.groupBy(*slices).agg(
-        F.greatest(F.sum("customers"), F.lit(1)).alias("total_customers"),
-        F.avg(spread).alias("regional_risk_exposure"),
-        *(total(name).cast("double").alias(name) for name in sums),
+    totals = (
+        union_all([amounts, regions])
+        .groupBy(*slices)
+        .agg(
+            F.greatest(F.sum("customers"), F.lit(1)).alias("total_customers"),
+            F.avg(spread).alias("regional_risk_exposure"),
+            *(total(name).alias(name) for name in sums),
+        )
     )
     return totals.withColumns(
         {

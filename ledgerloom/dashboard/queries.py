@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.dashboard import budgets, customers, kpis, measures, sketches, star, trends
+from ledgerloom.ledger.schema import INSURANCE
+from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.sources.csv_files import write_csv
 from ledgerloom.sources.scratch import keep_as_table, new_folder
 from ledgerloom.sources.tables import read_table
@@ -14,7 +16,8 @@ def _posted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transaction fact as CSV, with profit and budget variance on every row."""
-    return write_csv(star.fact_transactions(_posted(spark, data_dir)), new_folder(spark, "fact-transactions"))
+    fact = star.fact_transactions(use_all_cores(_posted(spark, data_dir), "line_no"))
+    return write_csv(fact, new_folder(spark, "fact-transactions"))
 
 
 def star_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,12 @@ def star_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_csv(star.dim_products(_posted(spark, data_dir)), new_folder(spark, "dim-products"))
 
 
+def filter_category(spark: SparkSession, data_dir: str, category: str = INSURANCE) -> DataFrame:
+    """The fact rows of exactly one category: by default those behind the loss ratio."""
+    fact = star.fact_transactions(_posted(spark, data_dir))
+    return fact.where(fact["product_category"] == category)
+
+
 def financial_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve KPIs of the posted ledger, without exporting anything."""
     return kpis.financial_kpis(_posted(spark, data_dir))
@@ -77,6 +86,11 @@ def monthly_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.profit_trend(_posted(spark, data_dir))
 
 
+def late_posting_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each month's revenue and profit changed after its close, through rows that came late."""
+    return trends.restatements(_posted(spark, data_dir))
+
+
 def rolling_dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily retention and loss ratio per region over the trailing 90 days."""
     return trends.rolling_measures(_posted(spark, data_dir))
@@ -107,6 +121,11 @@ def customer_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_as_table(customers.attribute_history(_posted(spark, data_dir)), "customer-history")
 
 
+def join_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join each transaction to the one version of its customer that was valid on its day."""
+    return customers.with_customer_version(_posted(spark, data_dir))
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each monthly intake of customers through later months."""
     return customers.cohort_retention(_posted(spark, data_dir))

@@ -1,6 +1,7 @@
 """How the measures move over time."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from ledgerloom.dashboard import terms
 from ledgerloom.functions.dates import month_label, month_start
 from ledgerloom.functions.money import money_total, ratio, total
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.series import fill_idle_months
+from ledgerloom.sources.scratch import literal_table
 
 
 def profit_trend(ledger: DataFrame, by: Sequence[str] = ("product_category", "region")) -> DataFrame:
@@ -33,6 +36,36 @@ def profit_trend(ledger: DataFrame, by: Sequence[str] = ("product_category", "re
     ).withColumn("profit_growth", ratio(F.col("profit") - prior_year, F.abs(prior_year)))
 
 
+def restatements(ledger: DataFrame) -> DataFrame:
+    """Per month: revenue and profit as they stood at its close, and what rows posted afterwards changed.
+
+    A month closes when the first row dated in a later month arrives.
+    """
+    ledger = ledger.withColumn("month", month_start("date"))
+    # One row per calendar month, so the closing lines can be worked out here and broadcast.
+    openings = sorted(ledger.groupBy("month").agg(F.min("line_no")).collect(), reverse=True)
+    closings = accumulate((first_line for _, first_line in openings), min)
+    closes = literal_table(
+        ledger.sparkSession, zip((month for month, _ in openings[1:]), closings, strict=False), "month date, closed_at bigint"
+    )
+    is_late = F.coalesce(F.col("line_no") > F.col("closed_at"), F.lit(False))
+    return (
+        lookup(ledger, closes, ["month"])
+        .groupBy("month")
+        .agg(
+            F.count_if(~is_late).alias("rows_at_close"),
+            F.count_if(is_late).alias("late_rows"),
+            money_total(F.when(~is_late, F.col("revenue"))).alias("revenue_at_close"),
+            money_total(F.when(is_late, F.col("revenue"))).alias("late_revenue"),
+            money_total(F.when(~is_late, terms.profit())).alias("profit_at_close"),
+            money_total(F.when(is_late, terms.profit())).alias("late_profit"),
+        )
+        .withColumn("month", month_label("month"))
+        .withColumnRenamed("month", "month_year")
+        .withColumn("revenue_restated_pct", ratio(F.col("late_revenue"), F.abs("revenue_at_close")))
+    )
+
+
 def rolling_measures(ledger: DataFrame, by: Sequence[str] = ("region",), days: int = 90) -> DataFrame:
     """Exact customers, retention and loss ratio over the `days` up to each day with transactions.
 

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
+# Estimated percentiles are off by at most one in this many ranks.
+PERCENTILE_ACCURACY = 10_000
 
 
 def total(values: Column | str) -> Column:
@@ -33,6 +35,7 @@ def ratio_or_zero(dividend: Column, divisor: Column) -> Column:
 
 def format_amount(amount: Column | str, group_mark: str = " ", decimal_mark: str = ",") -> Column:
     """Text with two decimals and grouped thousands, whatever the locale. The group mark may be empty."""
-    if len(decimal_mark) != 1 or len(group_mark) > 1 or group_mark == decimal_mark:
-        raise ValueError("the group and decimal marks must be two different single characters")
-    return F.translate(F.format_number(amount, 2), ".,", decimal_mark + group_mark)
+    if not decimal_mark or group_mark == decimal_mark:
+        raise ValueError("the decimal mark must be given, and differ from the group mark")
+    grouped = F.replace(F.format_number(amount, 2), F.lit(","), F.lit("_"))
+    return F.replace(F.replace(grouped, F.lit("."), F.lit(decimal_mark)), F.lit("_"), F.lit(group_mark))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,20 +35,26 @@ _NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
+@cache
+def _literals(tokens: tuple[str, ...]) -> list[Column]:
+    """Built once: each literal costs several calls to the JVM, and every text column needs them all."""
+    return [F.lit(token) for token in tokens]
+
+
 def is_missing(text: Column) -> Column:
     """Whether a field is null or a missing token."""
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+    return text.isNull() | text.isin(*_literals(MISSING_TOKENS))
 
 
 def missing_to_null(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The field, or null if it is one of the tokens."""
-    return F.when(~text.isin(*tokens), text) if tokens else text
+    return F.when(~text.isin(*_literals(tuple(tokens))), text) if tokens else text
 
 
 def parse_number(text: Column) -> Column:
     """A finite double from plain decimal or exponent notation."""
     number = F.regexp_extract(text, _NUMBER, 1).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return F.when((number > -math.inf) & (number < math.inf), number)
 
 
 def parse_amount(text: Column) -> Column:

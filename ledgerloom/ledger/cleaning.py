@@ -6,6 +6,8 @@ signs that are removed later still count towards them.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +18,13 @@ from ledgerloom.ledger import repairs
 from ledgerloom.ledger.fills import FillValues, fill_values
 from ledgerloom.ledger.schema import AMOUNTS, ANONYMOUS, FLAGS, REGION_SPELLINGS
 from ledgerloom.operators.dedup import keep_first
-from ledgerloom.operators.screening import REASONS, accepted, is_rejected, rejected, with_reasons
+from ledgerloom.operators.screening import REASONS, with_reasons
+from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.sources.csv_files import SURPLUS_FIELDS
 from ledgerloom.sources.scratch import stage
 
 AS_KEYED = "_as_keyed"
+IS_READABLE = "_is_readable"
 
 
 @dataclass(frozen=True)
@@ -56,45 +60,51 @@ def as_keyed(column: str) -> Column:
     return F.col(AS_KEYED)[column]
 
 
-def faults() -> list[Fault]:
-    """Every fault that a value can have, as conditions over a screened ledger."""
+def _is_lost(column: str) -> Column:
+    return F.isnull(column) & ~is_missing(as_keyed(column))
 
-    def is_lost(column: str) -> Column:
-        return F.isnull(column) & ~is_missing(as_keyed(column))
 
+def faults() -> list[Fault]:
+    """Every fault that a value can have, as conditions over a screened ledger."""
     return [
-        *(Fault(name, "bad_amount", True, is_lost(name)) for name in AMOUNTS),
+        *(Fault(name, "bad_amount", True, _is_lost(name)) for name in AMOUNTS),
         *(Fault(name, "missing_flag", True, is_missing(as_keyed(name))) for name in FLAGS),
-        *(Fault(name, "bad_flag", True, is_lost(name)) for name in FLAGS),
-        Fault("date", "bad_date", False, is_lost("date")),
-        Fault("orders_count", "bad_count", False, is_lost("orders_count")),
+        *(Fault(name, "bad_flag", True, _is_lost(name)) for name in FLAGS),
+        Fault("date", "bad_date", False, _is_lost("date")),
+        Fault("orders_count", "bad_count", False, _is_lost("orders_count")),
     ]
 
 
 def screen(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Type and repair each row on its own, keeping its original text and any reasons to reject it."""
-    typed = (
-        raw.withColumn(AS_KEYED, F.struct("*"))
-        .transform(repairs.clear_missing_tokens)
-        .transform(repairs.fix_misspellings, "region", rules.region_spellings)
-        .transform(repairs.fill_nulls, {"customer_id": rules.unknown_customer})
+    """Type and repair each row on its own, keeping its text `AS_KEYED` and noting whether it `IS_READABLE`."""
+    unreadable = [*map(_is_lost, AMOUNTS), *map(F.isnull, FLAGS), *_record_faults(raw).values()]
+    return (
+        use_all_cores(raw, "line_no")
+        .withColumn(AS_KEYED, F.struct("*"))
         .transform(repairs.parse_keyed_amounts)
         .transform(repairs.parse_dates, pattern=rules.date_pattern)
-        .transform(repairs.normalize_labels)
         .transform(repairs.cast_flags)
         .transform(repairs.parse_counts, ["orders_count"])
+        .transform(repairs.clear_missing_tokens)
+        .transform(repairs.fix_misspellings, "region", rules.region_spellings)
+        .transform(repairs.fill_nulls, {"customer_id": rules.unknown_customer})
+        .transform(repairs.normalize_labels)
+        .withColumn(IS_READABLE, ~reduce(or_, unreadable))
+        .drop(SURPLUS_FIELDS)
     )
-    reasons = {f"{fault.problem}:{fault.column}": fault.holds for fault in faults() if fault.fatal}
-    if SURPLUS_FIELDS in raw.columns:
-        reasons["surplus_fields"] = F.col(SURPLUS_FIELDS)
-    return with_reasons(typed, reasons).drop(SURPLUS_FIELDS)
+
+
+def _record_faults(raw: DataFrame) -> dict[str, Column]:
+    return {"surplus_fields": as_keyed(SURPLUS_FIELDS)} if SURPLUS_FIELDS in raw.columns else {}
 
 
 def split_readable(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
     """The typed rows that pass and the rejected rows as keyed. The text is parsed once, into a staged table."""
-    screened = screen(raw, rules).withColumn(AS_KEYED, F.when(is_rejected(), F.col(AS_KEYED)))
-    screened = stage(screened, "screened")
-    return accepted(screened).drop(AS_KEYED), rejected(screened).select(f"{AS_KEYED}.*", REASONS).drop(SURPLUS_FIELDS)
+    is_rejected = ~F.col(IS_READABLE)
+    screened = stage(screen(raw, rules).withColumn(AS_KEYED, F.when(is_rejected, F.col(AS_KEYED))), "screened")
+    reasons = {f"{fault.problem}:{fault.column}": fault.holds for fault in faults() if fault.fatal}
+    rejects = with_reasons(screened.where(is_rejected), reasons | _record_faults(raw)).select(f"{AS_KEYED}.*", REASONS)
+    return screened.where(IS_READABLE).drop(AS_KEYED, IS_READABLE), rejects.drop(SURPLUS_FIELDS)
 
 
 def first_of_each_transaction(ledger: DataFrame) -> DataFrame:

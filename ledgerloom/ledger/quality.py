@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import total
+from ledgerloom.functions.money import PERCENTILE_ACCURACY, total
 from ledgerloom.functions.parsing import is_missing
 from ledgerloom.functions.text import strip
 from ledgerloom.ledger import repairs
 from ledgerloom.ledger.cleaning import (
     DEFAULT_RULES,
+    IS_READABLE,
     CleaningRules,
     as_keyed,
     faults,
@@ -18,8 +19,9 @@ from ledgerloom.ledger.cleaning import (
 from ledgerloom.ledger.fills import FillValues, fill_values
 from ledgerloom.ledger.schema import AMOUNTS, LABELS, LEDGER_COLUMNS, RAW_COLUMNS, UNSIGNED_AMOUNTS
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.medians import SKETCH_ACCURACY, exact_medians
-from ledgerloom.operators.screening import REASONS, accepted, findings, is_rejected
+from ledgerloom.operators.medians import exact_medians
+from ledgerloom.operators.screening import findings
+from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.sources.scratch import stage
 
 
@@ -89,7 +91,7 @@ def repeated_transactions(raw: DataFrame) -> DataFrame:
 
 def change_log(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """One row per value of the cleaned ledger and rule that made it up, respelled it or changed its sign."""
-    readable = accepted(stage(screen(raw.select("line_no", *LEDGER_COLUMNS), rules), "screened"))
+    readable = stage(screen(raw.select("line_no", *LEDGER_COLUMNS), rules), "screened").where(IS_READABLE)
     changes = findings(
         (holds, {"column_name": F.lit(column), "rule": F.lit(rule), "raw_value": as_keyed(column)})
         for column, rule, holds in _changes(fill_values(readable))
@@ -111,8 +113,8 @@ def _changes(fills: FillValues) -> list[tuple[str, str, Column]]:
 
 def reconcile_totals(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per amount: the raw total, what each cleaning step adds or removes, and the cleaned total."""
-    screened = stage(screen(raw, rules).select("line_no", "transaction_id", REASONS, *AMOUNTS), "amounts")
-    medians = exact_medians(accepted(screened), AMOUNTS)
+    screened = stage(screen(raw, rules).select("line_no", "transaction_id", IS_READABLE, *AMOUNTS), "amounts")
+    medians = exact_medians(screened.where(IS_READABLE), AMOUNTS)
 
     def per_transaction(name: str) -> Column:
         filled = F.coalesce(name, F.lit(medians[name]))
@@ -124,12 +126,12 @@ def reconcile_totals(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
         ).alias(name)
 
     def bridge(name: str) -> Column:
-        passed = F.when(~F.col("rejected"), F.col(name))
+        passed = F.when(F.col(IS_READABLE), F.col(name))
         cleaned = F.abs(passed["kept"]) if name in UNSIGNED_AMOUNTS else passed["kept"]
         return F.struct(
             F.lit(name).alias("column_name"),
             total(F.col(name)["read"]).alias("raw_total"),
-            total(F.when(F.col("rejected"), F.col(name)["read"])).alias("rejected_amount"),
+            total(F.when(~F.col(IS_READABLE), F.col(name)["read"])).alias("rejected_amount"),
             total(passed["made_up"]).alias("filled_amount"),
             total(passed["dropped"]).alias("dropped_amount"),
             total(cleaned - passed["kept"]).alias("sign_amount"),
@@ -137,7 +139,7 @@ def reconcile_totals(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
         )
 
     return (
-        screened.groupBy("transaction_id", is_rejected().alias("rejected"))
+        screened.groupBy("transaction_id", IS_READABLE)
         .agg(*map(per_transaction, AMOUNTS))
         .agg(F.array(*map(bridge, AMOUNTS)).alias("bridges"))
         .select(F.inline("bridges"))
@@ -150,8 +152,9 @@ def estimate_medians(raw: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("value_count"),
-            F.percentile_approx(name, 0.5, SKETCH_ACCURACY).alias("approx_median"),
+            F.percentile_approx(name, 0.5, PERCENTILE_ACCURACY).alias("approx_median"),
         )
         for name in AMOUNTS
     ]
-    return repairs.parse_keyed_amounts(raw).agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    amounts = repairs.parse_keyed_amounts(use_all_cores(raw, "line_no"))
+    return amounts.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))

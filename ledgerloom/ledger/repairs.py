@@ -74,7 +74,7 @@ def cast_flags(rows: DataFrame, columns: Sequence[str] = FLAGS, strict: bool = F
 
 def normalize_labels(rows: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
     """Strip and title-case labels. A blank label becomes the empty text, which is still a value."""
-    return _rewrite(rows, columns, lambda label: title_case(strip(label)))
+    return _rewrite(_rewrite(rows, columns, strip), columns, title_case)
 
 
 def fill_nulls(rows: DataFrame, values: Mapping[str, Any]) -> DataFrame:

@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from ledgerloom.dashboard import terms
 from ledgerloom.functions.money import total
 from ledgerloom.models.features import clip, log_ratio, log_size
+from ledgerloom.operators import moments
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.sources.scratch import settle, stage
 
 PEERS = ("product_category", "region")
+MAGNITUDES = ("size", "spend_to_budget", "revenue_to_budget", "cost_to_revenue", "claim_to_revenue")
+EVENTS = ("claim", "unflagged_claim", "negative_revenue", "unbudgeted_spend")
+_SHOWN = ("line_no", "transaction_id", "date", "customer_id", *PEERS)
+
 # A norm learned from few rows leans on the wider one, as if it had this many more rows from there.
 PEER_PRIOR_ROWS = 5
 CUSTOMER_PRIOR_ROWS = 5
@@ -24,78 +29,73 @@ MIN_DEVIATION = 0.05
 MAX_PULL = 3.0
 
 
-def _magnitudes() -> dict[str, Column]:
-    return {
+def _signals(ledger: DataFrame) -> DataFrame:
+    """The transactions with their `MAGNITUDES` as logarithms and their `EVENTS` as 0 or 1."""
+    signals = {
         "size": log_size("budget_amount"),
         "spend_to_budget": log_ratio("actual_amount", "budget_amount"),
         "revenue_to_budget": log_ratio("revenue", "budget_amount"),
         "cost_to_revenue": log_ratio("cost", "revenue"),
         "claim_to_revenue": log_ratio("claim_amount", "revenue"),
-    }
-
-
-def _events() -> dict[str, Column]:
-    return {
         "claim": terms.is_claim(),
         "unflagged_claim": (F.col("claim_amount") > 0) & ~terms.is_claim(),
         "negative_revenue": F.col("revenue") < 0,
         "unbudgeted_spend": (F.col("budget_amount") == 0) & (F.col("actual_amount") > 0),
     }
+    return ledger.select(*_SHOWN, *(signal.cast("double").alias(name) for name, signal in signals.items()))
 
 
-def peer_norms(ledger: DataFrame) -> DataFrame:
+def _peer_norms(signals: DataFrame) -> DataFrame:
     """Per category and region, a column `usual_<signal>` with each signal's `mean` and `deviation`."""
-    signals = _magnitudes() | {name: event.cast("double") for name, event in _events().items()}
-    ledger = ledger.select(*PEERS, *(value.alias(name) for name, value in signals.items()))
-    overall = ledger.agg(*(F.array(F.avg(name), F.var_pop(name)).alias(name) for name in signals)).first()
+    names = (*MAGNITUDES, *EVENTS)
+    groups = settle(signals.groupBy(*PEERS).agg(*(moments.summarize(name).alias(name) for name in names)), "peers")
+    overall = groups.agg(*(moments.merge(F.col(name)).alias(name) for name in names)).first()
 
     def norm(name: str) -> Column:
-        def blend(own: Column, wider: float | None) -> Column:
-            rows = F.count(name)
-            return (rows * F.zeroifnull(own) + PEER_PRIOR_ROWS * (wider or 0.0)) / (rows + PEER_PRIOR_ROWS)
+        own, wider = F.col(name), overall[name]
+        mean, variance = (wider.mean, wider.squares / wider.n) if wider.n else (0.0, 0.0)
+        rows = own["n"] + PEER_PRIOR_ROWS
+        deviation = F.sqrt((F.zeroifnull(own["squares"]) + PEER_PRIOR_ROWS * variance) / rows)
+        return F.struct(
+            ((F.zeroifnull(own["n"] * own["mean"]) + PEER_PRIOR_ROWS * mean) / rows).alias("mean"),
+            F.greatest(deviation, F.lit(MIN_DEVIATION)).alias("deviation"),
+        ).alias(f"usual_{name}")
 
-        mean, variance = overall[name]
-        deviation = F.greatest(F.sqrt(blend(F.var_pop(name), variance)), F.lit(MIN_DEVIATION))
-        return F.struct(blend(F.avg(name), mean).alias("mean"), deviation.alias("deviation")).alias(f"usual_{name}")
+    return groups.select(*PEERS, *map(norm, names))
 
-    return ledger.groupBy(*PEERS).agg(*map(norm, signals))
 
+def _pull(name: str) -> Column:
+    return clip(F.col(name), -MAX_PULL, MAX_PULL)
 
-def rank_unusual(ledger: DataFrame) -> DataFrame:
-    """Every transaction with its `score`, the `main_reason` for it, and its `position` in the review queue."""
-    magnitudes, events = _magnitudes(), _events()
-    compared = lookup(ledger, settle(peer_norms(ledger), "peer-norms"), PEERS, null_safe=True).withColumns(
-        {name: (value - F.col(f"usual_{name}.mean")) / F.col(f"usual_{name}.deviation") for name, value in magnitudes.items()}
-    )
-
-    def pull(name: str) -> Column:
-        return clip(F.col(name), -MAX_PULL, MAX_PULL)
 
+def _customer_habits(compared: DataFrame) -> DataFrame:
+    """Per named customer, a column `habit_<magnitude>` with the `sum` of their deviations from peers over `rows`."""
     habits = (
-        compared.where(terms.is_named_customer())
-        .groupBy("customer_id")
-        .agg(*(F.struct(total(pull(name)).alias("sum"), F.count(name).alias("rows")).alias(f"habit_{name}") for name in magnitudes))
+        F.struct(total(_pull(name)).alias("sum"), F.count(name).alias("rows")).alias(f"habit_{name}") for name in MAGNITUDES
     )
+    return compared.where(terms.is_named_customer()).groupBy("customer_id").agg(*habits)
+
+
+def _surprise(name: str) -> Column:
+    if name in EVENTS:
+        return F.when(F.col(name) == 1, -F.ln(f"usual_{name}.mean"))
+    # The transaction is taken out of its customer's habit, or it would excuse itself.
+    habit = (F.col(f"habit_{name}.sum") - _pull(name)) / (F.col(f"habit_{name}.rows") - 1 + CUSTOMER_PRIOR_ROWS)
+    unexplained = F.col(name) - F.zeroifnull(habit)
+    return unexplained * unexplained / 2
 
-    def magnitude_surprise(name: str) -> Column:
-        # The transaction is taken out of its customer's habit, or it would excuse itself.
-        habit = (F.col(f"habit_{name}.sum") - pull(name)) / (F.col(f"habit_{name}.rows") - 1 + CUSTOMER_PRIOR_ROWS)
-        return (F.col(name) - F.zeroifnull(habit)) ** 2 / 2
 
-    surprises = {name: magnitude_surprise(name) for name in magnitudes}
-    surprises |= {name: F.when(event, -F.ln(f"usual_{name}.mean")) for name, event in events.items()}
-    largest = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("signal")) for name in surprises))
+def rank_unusual(ledger: DataFrame) -> DataFrame:
+    """Every transaction with its `score`, the `main_reason` for it, and its `position` in the review queue."""
+    signals, names = stage(_signals(ledger), "signals"), (*MAGNITUDES, *EVENTS)
+    compared = lookup(signals, _peer_norms(signals), PEERS, null_safe=True).withColumns(
+        {name: (F.col(name) - F.col(f"usual_{name}.mean")) / F.col(f"usual_{name}.deviation") for name in MAGNITUDES}
+    )
+    largest = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("signal")) for name in names))
     scored = (
-        lookup(compared, stage(habits, "habits"), ["customer_id"])
-        .withColumns({name: F.zeroifnull(surprise) for name, surprise in surprises.items()})
-        .select(
-            "line_no",
-            "transaction_id",
-            "date",
-            "customer_id",
-            *PEERS,
-            F.round(sum(map(F.col, surprises)), 6).alias("score"),
-            largest["signal"].alias("main_reason"),
-        )
+        lookup(compared, stage(_customer_habits(compared), "habits"), ["customer_id"])
+        .withColumns({name: F.zeroifnull(_surprise(name)) for name in names})
+        # Rounded, so that the order in which the norms were summed cannot reorder the queue.
+        .select(*_SHOWN, (F.rint(sum(map(F.col, names)) * 1e6) / 1e6).alias("score"), largest["signal"].alias("main_reason"))
     )
     return number_rows(scored, [F.desc("score"), "line_no"], "position")

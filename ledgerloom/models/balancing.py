@@ -19,7 +19,10 @@ from ledgerloom.sources.scratch import stage
 SLOT = ("product_category", "month_year")
 MAX_LOCAL_SLOTS = 100_000
 MAX_PASSES = 1000
-_MEMORY = 20
+
+_MEMORY = 10
+_LONGEST_LEAP = 4.0
+_ROUNDING = 1e-12
 
 
 def balance_budgets(ledger: DataFrame, tolerance: float = 1e-8) -> DataFrame:
@@ -56,27 +59,36 @@ def _rescale(cells: DataFrame, factors: DataFrame) -> DataFrame:
 def _fit_accelerated(cells: DataFrame, slots: pa.Table, tolerance: float) -> DataFrame:
     """Iterate the log factors as one vector, extrapolating from earlier passes (Anderson, 1965).
 
-    That saves most passes over the cells. An extrapolation that does worse is replaced by a plain step.
+    That saves most passes over the cells. Plain steps always lower the divergence of the balanced
+    budgets from actual spend, so an extrapolation that raises it is replaced by one.
     """
     margins = [slots[name].combine_chunks().dictionary_encode("encode").indices.to_numpy() for name in SLOT]
     slots = slots.append_column("slot", pa.array(np.arange(slots.num_rows)))
-    log_factors, steps, plain_results = np.zeros(slots.num_rows), [], []
+    log_factors, steps, plain_results, lowest = np.zeros(slots.num_rows), [], [], np.inf
     for _ in range(MAX_PASSES):
         factors = cells.sparkSession.createDataFrame(slots.append_column("factor", pa.array(np.exp(log_factors))))
-        totals = _rescale(cells, factors).groupBy("slot").sum("actual", "balanced_budget").toArrow().sort_by("slot")
-        step, error = _proportional_step(totals[1].to_numpy(), totals[2].to_numpy(), margins)
+        actual, balanced, divergence = _slot_totals(cells, factors)
+        step, error = _proportional_step(actual, balanced, margins)
         if error <= tolerance:
             return factors
-        if len(steps) > 1 and not np.linalg.norm(step) <= 2 * np.linalg.norm(steps[-1]):
+        if len(steps) > 1 and divergence.sum() > lowest + _ROUNDING * actual.sum():
             log_factors, steps, plain_results = plain_results[-1], [], []
             continue
+        lowest = divergence.sum()
         steps, plain_results = [*steps[-_MEMORY:], step], [*plain_results[-_MEMORY:], log_factors + step]
         mix, *_ = np.linalg.lstsq(np.diff(steps, axis=0).T, step, rcond=1e-10)
         leap = mix @ np.diff(plain_results, axis=0)
-        log_factors = plain_results[-1] - leap / max(1.0, np.abs(leap).max())
+        log_factors = plain_results[-1] - leap / max(1.0, np.abs(leap).max() / _LONGEST_LEAP)
     raise JobError(f"budgets did not balance within {MAX_PASSES} passes")
 
 
+def _slot_totals(cells: DataFrame, factors: DataFrame) -> list[np.ndarray]:
+    """In one pass, each slot's actual spend, its balanced budget, and the divergence between the two."""
+    actual, balanced = F.col("actual"), F.col("balanced_budget")
+    totals = _rescale(cells, factors).groupBy("slot").agg(*map(F.sum, (actual, balanced, actual * F.ln(actual / balanced))))
+    return [column.to_numpy() for column in totals.toArrow().sort_by("slot").columns[1:]]
+
+
 def _proportional_step(actual: np.ndarray, balanced: np.ndarray, margins: list[np.ndarray]) -> tuple[np.ndarray, float]:
     """The change in log factors that meets each margin in turn, and the largest relative miss before it."""
     step, error = np.zeros(len(actual)), 0.0

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import terms
-from ledgerloom.models.features import transaction_shape, with_gap_indicators
+from ledgerloom.models.features import input_names, transaction_shape, with_inputs
 from ledgerloom.sources.files import write_parquet
 
 # The tree keeps a count per class at every split. Spellings beyond the commonest are typos, never worth predicting.
 MAX_CLASSES = 200
 
 
-def _inputs() -> dict[str, Column]:
-    return with_gap_indicators({**transaction_shape(), "claimed": terms.is_claim()})
+def _numbers() -> dict[str, Column]:
+    return {**transaction_shape(), "claimed": terms.is_claim()}
 
 
 def fit_category_model(known: DataFrame, path: str) -> str | None:
@@ -27,11 +27,11 @@ def fit_category_model(known: DataFrame, path: str) -> str | None:
     if not classes:
         PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS predicted_category FROM __THIS__")]).save(path)
         return None
-    inputs = _inputs()
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    numbers = _numbers()
+    assembler = VectorAssembler(inputCols=input_names(numbers), outputCol="features")
     indexer = StringIndexerModel.from_labels(classes, "product_category", "label", handleInvalid="skip")
     tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=10, seed=0)
-    fitted = tree.fit(indexer.transform(assembler.transform(known.withColumns(inputs))))
+    fitted = tree.fit(indexer.transform(assembler.transform(with_inputs(known, numbers))))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes)
     PipelineModel([assembler, fitted, namer]).save(path)
     return classes[0]
@@ -39,19 +39,20 @@ def fit_category_model(known: DataFrame, path: str) -> str | None:
 
 def score_categories(rows: DataFrame, path: str) -> DataFrame:
     """Add `predicted_category` according to the saved model."""
-    scored = PipelineModel.load(path).transform(rows.withColumns(_inputs()))
+    scored = PipelineModel.load(path).transform(with_inputs(rows, _numbers()))
     return scored.select(*rows.columns, "predicted_category")
 
 
 def impute_categories(ledger: DataFrame, cutoff: date, output_dir: str) -> DataFrame:
     """Predict the category of rows without one and of all rows from the cutoff on, which serve as a test.
 
-    Saves `model`, and its `quality` beside that of always filling in the commonest category, in a new folder.
+    A new folder gets the `model`, the `scores`, and their `quality` beside that of the commonest category.
     """
     category = F.col("product_category")
     is_known = category.isNotNull() & (F.col("date") < cutoff)
     commonest = fit_category_model(ledger.where(is_known), f"{output_dir}/model")
-    scored = score_categories(ledger.where(~is_known), f"{output_dir}/model")
+    scores = score_categories(ledger.where(~is_known), f"{output_dir}/model").select("line_no", category, "predicted_category")
+    scored = write_parquet(scores, f"{output_dir}/scores")
     quality = scored.agg(
         F.count(category).alias("tested_rows"),
         F.avg((category == F.col("predicted_category")).cast("double")).alias("accuracy"),

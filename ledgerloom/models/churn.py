@@ -18,11 +18,12 @@ def churn_model(path: str) -> EventModel:
 
 
 def predict_churn(ledger: DataFrame, cutoff: date, output_dir: str) -> DataFrame:
-    """Learn before the cutoff and score from it on, saving `model` and its `quality` in a new folder."""
+    """Learn before the cutoff and score from it on, saving `model`, `scores` and `quality` in a new folder."""
     past, recent = split_at(ledger, cutoff)
     model = churn_model(f"{output_dir}/model")
     model.fit(past)
-    scored = model.score(recent, "churn_probability")
+    scores = model.score(recent, "churn_probability").select("line_no", "customer_id", "churn_probability", "churn_flag")
+    scored = write_parquet(scores, f"{output_dir}/scores")
     quality = scored.agg(
         F.count("*").alias("scored_rows"),
         F.lit(area_under_roc(scored, "churn_probability", model.event)).cast("double").alias("area_under_roc"),
@@ -30,4 +31,4 @@ def predict_churn(ledger: DataFrame, cutoff: date, output_dir: str) -> DataFrame
         F.avg(model.event.cast("double")).alias("churn_share"),
     )
     write_parquet(quality, f"{output_dir}/quality")
-    return scored.select("line_no", "customer_id", "churn_probability")
+    return scored.drop("churn_flag")

@@ -51,10 +51,12 @@ def score_claims(policies: DataFrame, model_dir: str) -> DataFrame:
 
 
 def predict_claims(ledger: DataFrame, cutoff: date, output_dir: str) -> DataFrame:
-    """Learn before the cutoff and score from it on, saving `model` and its `quality` in a new folder."""
+    """Learn before the cutoff and score from it on, saving `model`, `scores` and `quality` in a new folder."""
     past, recent = split_at(ledger.where(terms.is_insurance()), cutoff)
     fit_claim_model(past, f"{output_dir}/model")
-    scored = score_claims(recent, f"{output_dir}/model")
+    outcomes = ("claim_flag", "claim_amount", "revenue")
+    scores = score_claims(recent, f"{output_dir}/model").select("line_no", "claim_probability", "expected_claim", *outcomes)
+    scored = write_parquet(scores, f"{output_dir}/scores")
     quality = scored.agg(
         F.count("*").alias("scored_rows"),
         F.lit(area_under_roc(scored, "claim_probability", terms.is_claim())).cast("double").alias("area_under_roc"),
@@ -62,4 +64,4 @@ def predict_claims(ledger: DataFrame, cutoff: date, output_dir: str) -> DataFram
         ratio(total("claim_amount"), total("revenue")).alias("actual_loss_ratio"),
     )
     write_parquet(quality, f"{output_dir}/quality")
-    return scored.select("line_no", "claim_probability", "expected_claim")
+    return scored.drop(*outcomes)

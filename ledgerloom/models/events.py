@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.models.features import with_gap_indicators
+from ledgerloom.models.features import input_names, with_inputs
 
 # Labels are hashed, so the model keeps its size however many spellings the ledger has.
 LABEL_BUCKETS = 4096
@@ -28,8 +28,8 @@ class EventModel:
 
     def fit(self, rows: DataFrame) -> None:
         """Learn from the rows and save the model. If they never vary it always answers alike; without rows, 0."""
-        inputs = with_gap_indicators(self.numbers)
-        examples = rows.withColumns({**inputs, "label": self.event.cast("double")}).select("label", *inputs, *self.labels)
+        inputs = input_names(self.numbers)
+        examples = with_inputs(rows, self.numbers).select(self.event.cast("double").alias("label"), *inputs, *self.labels)
         rate = examples.agg(F.avg("label")).first()[0] or 0.0
         if rate in (0, 1):
             stages = [SQLTransformer(statement=f"SELECT *, {rate}D AS constant FROM __THIS__")]
@@ -37,13 +37,13 @@ class EventModel:
             stages = [
                 FeatureHasher(numFeatures=LABEL_BUCKETS, inputCols=list(self.labels), outputCol="hashed"),
                 VectorAssembler(inputCols=[*inputs, "hashed"], outputCol="features"),
-                LogisticRegression(regParam=0.001, tol=1e-5),
+                LogisticRegression(regParam=0.001, maxIter=20),
             ]
         Pipeline(stages=stages).fit(examples).save(self.path)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of the event according to the saved model."""
-        scored = PipelineModel.load(self.path).transform(rows.withColumns(with_gap_indicators(self.numbers)))
+        scored = PipelineModel.load(self.path).transform(with_inputs(rows, self.numbers))
         probability = F.col("constant") if "constant" in scored.columns else vector_to_array("probability")[1]
         return scored.select(*rows.columns, probability.alias(name))
 

@@ -1,6 +1,6 @@
 """Model inputs from a ledger row. Amounts are roughly log-normal, so sizes and ratios are logarithms."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +40,15 @@ def transaction_shape() -> dict[str, Column]:
     }
 
 
-def with_gap_indicators(numbers: Mapping[str, Column]) -> dict[str, Column]:
-    """Each number with 0 for null, beside a marker from which a model learns what null means."""
-    filled = {f"x_{name}": F.zeroifnull(value.cast("double")) for name, value in numbers.items()}
-    return filled | {f"no_{name}": value.isNull().cast("double") for name, value in numbers.items()}
+def input_names(numbers: Iterable[str]) -> list[str]:
+    """The columns that `with_inputs` adds."""
+    return [f"{kind}_{name}" for name in numbers for kind in ("x", "no")]
+
+
+def with_inputs(rows: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
+    """Add each number with 0 for null, beside a marker from which a model learns what null means."""
+    return (
+        rows.withColumns({f"x_{name}": value.cast("double") for name, value in numbers.items()})
+        .withColumns({f"no_{name}": F.isnull(f"x_{name}").cast("double") for name in numbers})
+        .fillna(0.0, input_names(numbers))
+    )

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.sizing import fits_broadcast
+
 _HOT_KEYS_TRACKED = 1000
 
 
@@ -22,15 +24,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`.
-
-    Sizes are known for files and literal tables; stage a computed table to have it measured.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:

@@ -1,78 +1,75 @@
 """Exact medians of columns with any number of distinct values.
 
-Spark's `median` gathers every distinct value in one task. Clamping a column to a bracket around
-its median leaves the median unchanged, so sketches first narrow that bracket until few values lie
-inside it. Up to a hundred million rows this takes two passes, and two more per thousandfold.
+Spark's `median` gathers every distinct value in one task. Here each pass makes a histogram of
+bounded size, and the next pass looks only into the bin that holds the middle. The number of passes
+depends on the digits of the values, not on the rows: amounts in cents take two or three.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 10_000
-MAX_VALUES_IN_BRACKET = 100_000
-
-# A bracket reaches this many sketch errors beyond the middle on either side.
-_MARGIN = 4
+# The first histogram is logarithmic; over the whole range of doubles it has under 200,000 bins.
+BINS_PER_E_FOLD = 64
+BINS_PER_REFINEMENT = 65_536
 
 
 @dataclass
-class _Bracket:
-    """Bounds that hold both middle values, and where those rank among the values strictly inside."""
+class _Search:
+    """The search for one column's middle values: the bounds that hold them and their ranks within."""
 
     values: Column
-    low: float = -math.inf
-    high: float = math.inf
-    middle: tuple[float, float] = (0.5, 0.5)
-
-    def inside(self) -> Column:
-        return F.when((self.values > self.low) & (self.values < self.high), self.values)
-
-    def clamped(self) -> Column:
-        raised = F.when(self.values < self.low, self.low)
-        return raised.when(self.values > self.high, self.high).otherwise(self.values)
-
-    def reach(self) -> tuple[float, float]:
-        return self.middle[0] - _MARGIN / SKETCH_ACCURACY, self.middle[1] + _MARGIN / SKETCH_ACCURACY
+    bounds: tuple[float, float] | None = None
+    ranks: np.ndarray | None = None
+
+    def bin(self) -> Column:
+        if self.bounds is None:
+            # The offset exceeds the logarithm of the smallest double, which keeps the two signs apart.
+            magnitude = F.floor((F.ln(F.abs(self.values)) + 750) * BINS_PER_E_FOLD)
+            return F.signum(self.values).cast("bigint") * F.zeroifnull(magnitude)
+        low, high = self.bounds
+        return F.when(self.values.between(low, high), F.floor((self.values - low) / (high - low) * BINS_PER_REFINEMENT))
+
+    def narrow(self, histogram: pa.Table) -> float | None:
+        """The median if the histogram shows it; otherwise None, and the search moves into its bin."""
+        counts, lows, highs = (histogram[name].to_numpy() for name in ("count", "low", "high"))
+        ends = np.cumsum(counts)
+        if self.ranks is None:
+            self.ranks = np.array([(ends[-1] + 1) // 2, ends[-1] // 2 + 1])
+        lower, upper = np.searchsorted(ends, self.ranks)
+        if lower != upper or lows[lower] == highs[lower]:
+            return float(highs[lower] / 2 + lows[upper] / 2)
+        self.bounds = float(lows[lower]), float(highs[lower])
+        self.ranks -= ends[lower] - counts[lower]
+        return None
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's middle value, or the mean of its middle two; None if it has no values."""
-    brackets = [_Bracket(F.col(name).cast("double")) for name in columns]
-    while _narrow(rows, brackets) > MAX_VALUES_IN_BRACKET:
-        _locate_middles(rows, brackets)
-    medians = rows.agg(*(F.median(bracket.clamped()) for bracket in brackets)).first()
-    return dict(zip(columns, medians, strict=True))
-
-
-def _narrow(rows: DataFrame, brackets: Sequence[_Bracket]) -> float:
-    """Tighten the brackets in one pass, and return a bound on the values left inside any of them."""
-
-    def sketch(bracket: _Bracket) -> Column:
-        shares = [min(max(share, 0.0), 1.0) for share in bracket.reach()]
-        inside = bracket.inside()
-        return F.struct(F.count(inside), F.percentile_approx(inside, shares, SKETCH_ACCURACY))
-
-    sketches = rows.agg(*map(sketch, brackets)).first()
-    for bracket, (count, bounds) in zip(brackets, sketches, strict=True):
-        low_share, high_share = bracket.reach()
-        if count and low_share > 0:
-            bracket.low = bounds[0]
-        if count and high_share < 1:
-            bracket.high = bounds[1]
-    return max(count for count, _ in sketches) * 2 * (_MARGIN + 1) / SKETCH_ACCURACY
-
-
-def _locate_middles(rows: DataFrame, brackets: Sequence[_Bracket]) -> None:
-    counts = rows.agg(
-        *(
-            F.array(F.count(bracket.values), F.count_if(bracket.values <= bracket.low), F.count(bracket.inside()))
-            for bracket in brackets
-        )
-    ).first()
-    for bracket, (count, below, inside) in zip(brackets, counts, strict=True):
-        if inside:
-            bracket.middle = ((count + 1) // 2 - below) / inside, (count // 2 + 1 - below) / inside
+    """Each column's middle value, or the mean of its middle two; None if it has no values. Values must be finite."""
+    medians = dict.fromkeys(columns)
+    searches = {index: _Search(F.col(name).cast("double")) for index, name in enumerate(columns)}
+    while searches:
+        histograms = _histograms(rows, searches)
+        for index, search in list(searches.items()):
+            histogram = histograms.filter(pc.field("column") == index)
+            median = medians[columns[index]] = search.narrow(histogram) if histogram else None
+            if median is not None or not histogram:
+                del searches[index]
+    return medians
+
+
+def _histograms(rows: DataFrame, searches: dict[int, _Search]) -> pa.Table:
+    cells = [cell for index, search in searches.items() for cell in (F.lit(index), search.bin(), search.values)]
+    return (
+        rows.select(F.stack(F.lit(len(searches)), *cells).alias("column", "bin", "value"))
+        .dropna(subset="bin")
+        .groupBy("column", "bin")
+        .agg(F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .toArrow()
+        .sort_by("bin")
+    )

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.sources.scratch import stage
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -47,34 +48,26 @@ def aggregate_preceding(
     sums, maxima = sums or {}, maxima or {}
     measures = [(name, F.sum, value) for name, value in sums.items()]
     measures += [(name, F.max, value) for name, value in maxima.items()]
-    ranged = stage(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_group": F.struct(*keys) if keys else F.lit(0)}
-        ),
-        "ranged",
-    )
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    if not keys:
+        ranged, keys = ranged.withColumn("_all", F.lit(True)), ["_all"]
+    ranged = stage(ranged, "ranged")
 
     # Only a range's first group can have begun earlier, so `carried` has at most one row per range.
-    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy("_group", "_range")
-        .agg(*(aggregate(value).alias(name) for name, aggregate, value in measures))
-        .select(
-            "_group",
-            "_range",
-            F.count("*").over(earlier_ranges).alias("_earlier"),
-            F.struct(*(aggregate(name).over(earlier_ranges).alias(name) for name, aggregate, _ in measures)).alias(
-                "_carried"
-            ),
-        )
-        .where(F.col("_earlier") > 0)
-    )
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    summaries = ranged.groupBy(*keys, "_range").agg(*(combine(value).alias(name) for name, combine, value in measures))
+    carried = summaries.select(
+        *keys,
+        "_range",
+        F.count("*").over(earlier_ranges).alias("_earlier"),
+        F.struct(*(combine(name).over(earlier_ranges).alias(name) for name, combine, _ in measures)).alias("_carried"),
+    ).where(F.col("_earlier") > 0)
 
-    earlier_rows = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    in_range = ranged.withColumns({name: aggregate(value).over(earlier_rows) for name, aggregate, value in measures})
+    earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_range = ranged.withColumns({name: combine(value).over(earlier_rows) for name, combine, value in measures})
     return (
-        in_range.join(F.broadcast(carried), ["_group", "_range"], "left")
+        join_null_safe(in_range, F.broadcast(carried), [*keys, "_range"], "left")
         .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums})
         .withColumns({name: F.greatest(name, f"_carried.{name}") for name in maxima})
-        .drop("_group", "_range", "_earlier", "_carried")
+        .drop("_all", "_range", "_earlier", "_carried")
     )

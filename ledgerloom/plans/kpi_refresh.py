@@ -1,4 +1,9 @@
-"""A stored copy of the sales KPI view, kept current from newly loaded fact rows alone."""
+"""Stored copies of the sales KPI view, kept current from newly loaded fact rows alone.
+
+Each copy numbers its commits by how far it has read the fact. The totals and the record of what
+they hold are therefore one write, and no row can be counted twice. A row stays under the names that
+its members had when it was counted; after renaming members, build a copy in a new folder.
+"""
 
 from datetime import datetime, timedelta
 
@@ -10,42 +15,63 @@ from ledgerloom.functions.dates import wall_clock
 from ledgerloom.functions.money import MONEY
 from ledgerloom.sources.scratch import scratch_scope
 from ledgerloom.sources.stored import StoredTable
-from ledgerloom.warehouse.kpis import TOTALS, VIEW_GRAIN, kpi_columns, sales_totals
+from ledgerloom.warehouse.kpis import TOTALS, VIEW_DIMENSIONS, VIEW_GRAIN, kpi_columns, sales_totals
 from ledgerloom.warehouse.schema import FACT, Tables
+from ledgerloom.warehouse.store import WarehouseStore
 
 _TICK = timedelta(microseconds=1)
-_SCHEMA = ", ".join(
-    ["year int", *(f"{name} string" for name in VIEW_GRAIN[1:]), *(f"{name} {MONEY}" for name in TOTALS), "new_rows bigint"]
-)
+_GROUP = "year int, month_name string, segment_name string, country_name string, product_name string"
+_SCHEMA = ", ".join([_GROUP, *(f"{name} {MONEY}" for name in TOTALS), "new_rows bigint"])
+
+
+class _StoredKpis:
+    """The view's sums, partitioned by month; the ratios are derived on reading."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = StoredTable(spark, path, _SCHEMA, keys=VIEW_GRAIN, partition_by=["year", "month_name"])
 
+    def read(self) -> DataFrame:
+        """The KPI view, with the number of `new_rows` merged into each group since the copy was built."""
+        return self.table.read().select(*VIEW_GRAIN, *kpi_columns(), "new_rows")
+
+    @scratch_scope()
+    def _count(self, sales: DataFrame, dimensions: Tables, position: int) -> None:
+        """Add the sales to their groups, whichever month those belong to. No other group is written."""
+        is_new = F.lit(int(self.table.last_commit() is not None))
+        totals = sales_totals({**dimensions, FACT: sales}, VIEW_GRAIN, {"new_rows": is_new})
+        self.table.accumulate(totals, position)
 
-class StoredSalesKpis:
-    """The view's sums under one folder; the ratios are derived on reading.
 
-    A commit is numbered by the load time up to which it counts the fact. The totals and the record
-    of what they hold are therefore one write, and no row can be counted twice.
-    """
+class KpisByLoadTime(_StoredKpis):
+    """For a fact in plain files, whose `record_created` rises from one load to the next."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, _SCHEMA, keys=VIEW_GRAIN, partition_by=["year", "month_name"])
+        super().__init__(spark, f"{location}/by_load_time")
 
     def build(self, warehouse: Tables, cutoff: datetime) -> None:
-        """Store the totals of the rows loaded before the cutoff or at no known time, unless the store exists."""
+        """Store the totals of the rows loaded before the cutoff or at no known time, unless the copy exists."""
         if self.table.last_commit() is None:
-            old = warehouse[FACT].where(F.isnull("record_created") | (F.col("record_created") < wall_clock(cutoff)))
-            totals = sales_totals({**warehouse, FACT: old}, VIEW_GRAIN, {"new_rows": F.lit(0)})
-            self.table.replace(totals, (cutoff - datetime.min) // _TICK)
+            is_old = F.isnull("record_created") | (F.col("record_created") < wall_clock(cutoff))
+            self._count(warehouse[FACT].where(is_old), warehouse, (cutoff - datetime.min) // _TICK)
 
-    @scratch_scope()
     def refresh(self, warehouse: Tables) -> None:
-        """Merge in the rows loaded since, whichever month they belong to. Only their groups are written."""
-        if (counted_until := self.table.last_commit()) is None:
+        """Merge in the rows loaded since the copy was built or last refreshed."""
+        if (position := self.table.last_commit()) is None:
             raise JobError(f"{self.table.path} has not been built yet")
-        new = warehouse[FACT].where(F.col("record_created") >= wall_clock(datetime.min + counted_until * _TICK))
+        new = warehouse[FACT].where(F.col("record_created") >= wall_clock(datetime.min + position * _TICK))
         if (latest := new.agg(F.max("record_created")).first()[0]) is not None:
-            totals = sales_totals({**warehouse, FACT: new}, VIEW_GRAIN, {"new_rows": F.lit(1)})
-            self.table.accumulate(totals, (latest - datetime.min) // _TICK + 1)
+            self._count(new, warehouse, (latest - datetime.min) // _TICK + 1)
 
-    def read(self) -> DataFrame:
-        """The KPI view, with the number of `new_rows` merged into each group since the store was built."""
-        return self.table.read().select(*VIEW_GRAIN, *kpi_columns(), "new_rows")
+
+class KpisByCommit(_StoredKpis):
+    """For a stored warehouse. Its commits tell what is new even where a feed sent old creation times."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, f"{location}/by_commit")
+
+    def refresh(self, store: WarehouseStore) -> None:
+        """Merge in the rows loaded since the last refresh, or all of them on the first."""
+        fact, counted = store.stored[FACT], self.table.last_commit()
+        if (loaded := fact.last_commit()) != counted:
+            new = fact.read(before=loaded + 1) if counted is None else fact.added(after=counted, through=loaded)
+            self._count(new, store.read(VIEW_DIMENSIONS), loaded)

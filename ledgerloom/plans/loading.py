@@ -4,34 +4,26 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.tables import read_delivery, read_table, read_tables
-from ledgerloom.warehouse.schema import TABLES
-from ledgerloom.warehouse.stores import ProductStore, WarehouseStore
-
-
-def run_sales_load(
-    spark: SparkSession, feed_path: str, location: str, load_time: datetime, seed_dir: str | None = None
-) -> DataFrame:
-    """Load a feed into the warehouse at `location`, and return all sales loaded from feeds so far.
-
-    On the first run `seed_dir` names a folder with the six tables to start from.
-    """
-    feed = read_delivery(spark, feed_path, "sales_feed")
-    store = WarehouseStore(spark, location)
-    if seed_dir:
-        store.seed(read_tables(spark, seed_dir, TABLES))
-    store.load(feed, load_time)
-    return store.loaded_sales()
+from ledgerloom.sources.files import require_input
+from ledgerloom.sources.tables import read_delivery
+from ledgerloom.warehouse.store import WarehouseStore
+
+
+def open_warehouse(spark: SparkSession, location: str) -> WarehouseStore:
+    """A warehouse that has been seeded. A mistyped location must not start an empty one."""
+    require_input(spark, location)
+    return WarehouseStore(spark, location)
 
 
-def run_product_upsert(spark: SparkSession, changes_path: str, location: str, seed_dir: str | None = None) -> DataFrame:
-    """Merge product edits into the dimension at `location`, and return the merged dimension.
+def run_sales_load(spark: SparkSession, feed_path: str, location: str, load_time: datetime) -> DataFrame:
+    """Load a feed into the warehouse at `location`, and return all sales loaded from feeds so far."""
+    store = open_warehouse(spark, location)
+    store.load_sales(read_delivery(spark, feed_path, "sales_feed"), load_time)
+    return store.loaded_sales()
+
 
-    On the first run `seed_dir` names a folder with the product dimension to start from.
-    """
-    changes = read_delivery(spark, changes_path, "product_changes")
-    store = ProductStore(spark, location)
-    if seed_dir:
-        store.seed(read_table(spark, seed_dir, "dim_product"))
-    store.apply(changes)
-    return store.read()
+def run_product_upsert(spark: SparkSession, changes_path: str, location: str) -> DataFrame:
+    """Merge product edits into the warehouse at `location`, and return the merged dimension."""
+    store = open_warehouse(spark, location)
+    store.edit_products(read_delivery(spark, changes_path, "product_changes"))
+    return store.table("dim_product")

@@ -13,7 +13,7 @@ from ledgerloom.session import run_concurrently
 from ledgerloom.sources.files import qualified, write_parquet
 from ledgerloom.sources.scratch import scratch_scope, settle, stage
 from ledgerloom.warehouse import schema
-from ledgerloom.warehouse.constraints import screen_table
+from ledgerloom.warehouse.constraints import different_rows, screen_table
 from ledgerloom.warehouse.kpis import VIEW_NAME, kpi_view_sql
 from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, Tables
 
@@ -44,12 +44,17 @@ def publish(spark: SparkSession, warehouse: Tables, database: str, location: str
 
 
 def _screen(spark: SparkSession, warehouse: Tables) -> Tables:
-    def screen(name: str, parents: Tables | None = None) -> DataFrame:
-        return stage(screen_table(name, warehouse[name], parents), name)
+    def screen_dimension(name: str) -> DataFrame:
+        return stage(screen_table(name, different_rows(warehouse[name])), name)
 
-    dimensions = run_concurrently(spark, *(partial(screen, name) for name in DIMENSION_KEYS))
+    sales, *dimensions = run_concurrently(
+        spark,
+        lambda: stage(different_rows(warehouse[FACT]), "different-sales"),
+        *(partial(screen_dimension, name) for name in DIMENSION_KEYS),
+    )
     screened = dict(zip(DIMENSION_KEYS, dimensions, strict=True))
-    return screened | {FACT: screen(FACT, {name: accepted(rows) for name, rows in screened.items()})}
+    parents = {name: accepted(rows) for name, rows in screened.items()}
+    return screened | {FACT: stage(screen_table(FACT, sales, parents), FACT)}
 
 
 def _store(database: str, name: str, screened: DataFrame) -> None:

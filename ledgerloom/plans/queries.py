@@ -3,29 +3,51 @@
 The ledger jobs exchange CSV, so a ledger table is first handed to them, whole and unchanged, as CSV.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.ledger.repairs import clear_missing_tokens
+from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.plans import cleaning, dashboard, end_to_end, layout, loading, publishing, uploads
 from ledgerloom.plans.history import LedgerHistory
-from ledgerloom.plans.kpi_refresh import StoredSalesKpis
-from ledgerloom.sources.csv_files import write_csv
+from ledgerloom.plans.kpi_refresh import KpisByLoadTime
+from ledgerloom.sources.csv_files import SURPLUS_FIELDS, write_csv
 from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.tables import read_table, read_tables, table_path
 from ledgerloom.warehouse.kpis import VIEW_TABLES
 from ledgerloom.warehouse.queries import LOAD_TIME
 from ledgerloom.warehouse.schema import FACT, TABLES
+from ledgerloom.warehouse.store import WarehouseStore
 
 
 def _as_csv(spark: SparkSession, data_dir: str, name: str) -> str:
     """Export an input table as headed CSV and return the folder."""
     folder = new_folder(spark, name)
-    write_csv(read_table(spark, data_dir, name), folder)
+    write_csv(use_all_cores(read_table(spark, data_dir, name), "line_no"), folder)
     return folder
 
 
+def _copy_warehouse(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """Start a stored warehouse from the input tables, which stay untouched, and return its folder."""
+    location = new_folder(spark, "warehouse")
+    WarehouseStore(spark, location).seed(read_tables(spark, data_dir, names))
+    return location
+
+
+def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ledger as the cleaning job reads it from CSV: text, with missing tokens as nulls."""
+    raw = cleaning.read_raw_ledger(spark, _as_csv(spark, data_dir, "raw_transactions"))
+    return clear_missing_tokens(raw.drop(SURPLUS_FIELDS))
+
+
+def scan_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posted ledger as the dashboard job reads it from CSV: typed, with amounts as doubles."""
+    return dashboard.read_cleaned_ledger(spark, _as_csv(spark, data_dir, "posted_transactions"), missing_tokens=())
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the raw ledger, and return the cleaned ledger as written."""
     return cleaning.run_cleaning(spark, _as_csv(spark, data_dir, "raw_transactions"), new_folder(spark, "cleaning"))
@@ -33,7 +55,8 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_display_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the posted ledger with its amounts formatted for people, and return it as written."""
-    return cleaning.export_display(read_table(spark, data_dir, "posted_transactions"), new_folder(spark, "display"))
+    posted = use_all_cores(read_table(spark, data_dir, "posted_transactions"), "line_no")
+    return cleaning.export_display(posted, new_folder(spark, "display"))
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +82,11 @@ def ingest_cleaned_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame
     return uploads.ingest_cleaned_uploads(files, new_folder(spark, "cleaned-uploads"))
 
 
+def clean_uploaded_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all raw uploads as one ledger, so that a transaction uploaded twice counts once."""
+    return uploads.clean_raw_uploads(read_table(spark, data_dir, "ledger_files"), new_folder(spark, "cleaned-branches"))
+
+
 def merge_ledger_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned open ledger into the history of posted transactions, and return monthly totals."""
     history = LedgerHistory(spark, new_folder(spark, "history"))
@@ -75,14 +103,14 @@ def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sales_feed(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Load the sales feed into a copy of the warehouse, and return the loaded sales."""
-    feed_path = table_path(data_dir, "sales_feed")
-    return loading.run_sales_load(spark, feed_path, new_folder(spark, "warehouse"), load_time, seed_dir=data_dir)
+    location = _copy_warehouse(spark, data_dir, TABLES)
+    return loading.run_sales_load(spark, table_path(data_dir, "sales_feed"), location, load_time)
 
 
 def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the product edits into a copy of the product dimension, and return it."""
-    changes_path = table_path(data_dir, "product_changes")
-    return loading.run_product_upsert(spark, changes_path, new_folder(spark, "products"), seed_dir=data_dir)
+    location = _copy_warehouse(spark, data_dir, ["dim_product"])
+    return loading.run_product_upsert(spark, table_path(data_dir, "product_changes"), location)
 
 
 def layout_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +123,7 @@ def layout_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_sales_kpis(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2020, 10, 1)) -> DataFrame:
     """Store the KPI view as of the cutoff, merge in the fact rows loaded since, and return it."""
     warehouse = read_tables(spark, data_dir, VIEW_TABLES)
-    stored = StoredSalesKpis(spark, new_folder(spark, "sales-kpis"))
+    stored = KpisByLoadTime(spark, new_folder(spark, "sales-kpis"))
     stored.build(warehouse, cutoff)
     stored.refresh(warehouse)
     return stored.read()

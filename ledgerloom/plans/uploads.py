@@ -5,9 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.ledger.cleaning import type_handover
+from ledgerloom.ledger.cleaning import DEFAULT_RULES, CleaningRules, clean, type_handover
 from ledgerloom.ledger.schema import LEDGER_COLUMNS, RAW_COLUMNS
 from ledgerloom.ledger.uploads import incomplete_headers, open_uploads, read_records
+from ledgerloom.operators.ordering import number_rows
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources.files import write_parquet
 from ledgerloom.sources.scratch import scratch_scope
@@ -23,6 +24,21 @@ def ingest_cleaned_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
     return _ingest(uploads.where(F.col("stage") == "cleaned"), LEDGER_COLUMNS, type_handover, output_dir)
 
 
+@scratch_scope()
+def clean_raw_uploads(uploads: DataFrame, output_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Ingest the raw uploads and clean them as one ledger, in order of upload and then of position.
+
+    Adds `cleaned`, which is returned, and `unreadable` to the outputs; both keep each row's file and position.
+    """
+    cleaning = clean(number_rows(ingest_raw_uploads(uploads, output_dir), ["file_id", "record_no"], "line_no"), rules)
+    cleaned, _ = run_concurrently(
+        uploads.sparkSession,
+        lambda: write_parquet(cleaning.cleaned, f"{output_dir}/cleaned"),
+        lambda: write_parquet(cleaning.rejected, f"{output_dir}/unreadable"),
+    )
+    return cleaned
+
+
 @scratch_scope()
 def _ingest(
     uploads: DataFrame, columns: Sequence[str], convert: Callable[[DataFrame], DataFrame], output_dir: str

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.csv_text import BYTE_ORDER_MARK, split_fields, split_records
+from ledgerloom.functions.csv_text import BYTE_ORDER_MARK, has_more_fields
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import aggregate_preceding
 from ledgerloom.sources.files import replacing, require_input
@@ -40,10 +40,9 @@ def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     options = {**_READING, "multiLine": multiline, "columnPruning": False, "columnNameOfCorruptRecord": "_uneven"}
     header = spark.read.options(**options).csv(path).schema
     rows = spark.read.options(**options).schema(StructType(list(header)).add("_uneven", "string")).csv(path)
-    width = F.size(split_fields(F.get(split_records(F.col("_uneven")), 0)))
     return (
         rows.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in rows.columns))
-        .withColumn(SURPLUS_FIELDS, F.coalesce(width > len(header), F.lit(False)))
+        .withColumn(SURPLUS_FIELDS, F.coalesce(has_more_fields(F.col("_uneven"), len(header)), F.lit(False)))
         .drop("_uneven")
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.errors import JobError
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.sources.files import glob, size_in_bytes
@@ -65,6 +66,13 @@ class StoredTable:
         stored = self._read_near(rows, self.keys, before)
         return join_null_safe(stored, rows.select(*self.keys), self.keys, "left_semi")
 
+    def added(self, after: int, through: int) -> DataFrame:
+        """The rows that a span of commits added, for a job that follows the table."""
+        span = [commit for commit in self._commits() if after < commit.number <= through and not commit.is_whole]
+        if len(span) != through - after:
+            raise JobError(f"{self.path} was rewritten after commit {after}, so it cannot be followed from there")
+        return self._scan([commit.folder for commit in span]).select(*self.schema.names)
+
     def highest(self, column: str) -> Any:
         """The greatest value of a column that rises from commit to commit, without reading old commits."""
         maxima = (self._scan([commit.folder]).agg(F.max(column)).first()[0] for commit in reversed(self._live()))
@@ -152,7 +160,7 @@ class StoredTable:
         folder = next((c.folder for c in commits if (c.number, c.is_whole) == (number, is_whole)), None)
         if folder is None:
             folder = f"{self.path}/commit={number:018d}_{'whole' if is_whole else 'part'}_{uuid4().hex[:8]}"
-            rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+            rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema))
             if self.partition_by:
                 rows = rows.hint("rebalance", *self.partition_by)
             rows.write.partitionBy(*self.partition_by).parquet(folder)

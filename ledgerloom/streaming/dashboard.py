@@ -23,6 +23,7 @@ class MeasuresStream(StreamJob):
     when first seen churning there.
     """
 
+    source = "posted_transactions"
     GROUP = ("month_year", "region")
     COUNTS = ("transactions", "customers", "churned_customers")
 
@@ -68,6 +69,7 @@ class CustomerStatusStream(StreamJob):
     and emits only the customers that a batch changed.
     """
 
+    source = "posted_transactions"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -105,6 +107,7 @@ class OverspendAlertStream(StreamJob):
     Batches must arrive in `line_no` order, and the first `min_rows - 1` rows never raise an alert.
     """
 
+    source = "posted_transactions"
     ACCOUNT = ("customer_id", "year")
     RUNNING = ("rows_seen", "running_budget", "running_actual")
 

@@ -15,8 +15,12 @@ from ledgerloom.sources.stored import StoredTable
 
 
 class StreamJob(ABC):
-    """A stream that maintains tables under `output_dir`, beside its checkpoint. Restart it on the same folder."""
+    """A stream that maintains tables under `output_dir`, beside its checkpoint.
 
+    `source` names the input table whose rows it takes. To resume, start it again on the same folder.
+    """
+
+    source: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -44,7 +48,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
+            .option("checkpointLocation", f"{self.output_dir}/_checkpoints/{self.source}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(scratch_scope()(self.process))
             .start()

@@ -21,13 +21,15 @@ class CleaningStream(StreamJob):
     The lowest `line_no` of a transaction prevails whenever it arrives, so merging a batch reads nothing.
     """
 
+    source = "raw_transactions"
+
     def __init__(self, spark: SparkSession, output_dir: str, fills: FillValues, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, output_dir)
         self.fills, self.rules = fills, rules
         self.cleaned = self.table(
             "cleaned", f"{TYPED_SCHEMA}, notes string, location string", keys=["transaction_id"], precedence=["line_no"]
         )
-        self.quarantine = self.table("quarantine", f"{SCHEMAS['raw_transactions']}, {REASONS} string")
+        self.quarantine = self.table("quarantine", f"{SCHEMAS[self.source]}, {REASONS} string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         cleaning = clean(batch, self.rules, self.fills)
@@ -47,6 +49,8 @@ class UploadIntakeStream(StreamJob):
     An upload is a `repeat` of an earlier name and content, `empty`, has a `bad_header`, or is `loaded`.
     """
 
+    source = "ledger_files"
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         position = "file_id bigint, stage string, record_no int"

@@ -9,61 +9,61 @@ from ledgerloom.streaming.dashboard import CustomerStatusStream, MeasuresStream,
 from ledgerloom.streaming.ledger import CleaningStream, UploadIntakeStream
 from ledgerloom.streaming.sales import FeedHealthStream, ProductChangeStream, SalesKpiStream, SalesLoadStream
 from ledgerloom.warehouse.kpis import VIEW_DIMENSIONS
-from ledgerloom.warehouse.schema import FACT, TABLES
+from ledgerloom.warehouse.schema import TABLES
 
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw transactions as they arrive, filling gaps with values frozen from the posted ledger."""
     fills = fill_values(read_table(spark, data_dir, "posted_transactions"))
     job = CleaningStream(spark, new_folder(spark, "cleaning-stream"), fills)
-    return job.catch_up(stream_table(spark, data_dir, "raw_transactions"))
+    return job.catch_up(stream_table(spark, data_dir, job.source))
 
 
 def stream_ledger_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in branch uploads as they land, and return the register of what each held."""
     job = UploadIntakeStream(spark, new_folder(spark, "upload-intake"))
-    return job.catch_up(stream_table(spark, data_dir, "ledger_files"))
+    return job.catch_up(stream_table(spark, data_dir, job.source))
 
 
 def stream_dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dashboard's measures per month and region current as transactions are posted."""
     job = MeasuresStream(spark, new_folder(spark, "measures"))
-    return job.catch_up(stream_table(spark, data_dir, "posted_transactions"))
+    return job.catch_up(stream_table(spark, data_dir, job.source))
 
 
 def stream_customer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per customer, with their latest attributes, totals and churn status."""
     job = CustomerStatusStream(spark, new_folder(spark, "customer-status"))
-    return job.catch_up(stream_table(spark, data_dir, "posted_transactions"))
+    return job.catch_up(stream_table(spark, data_dir, job.source))
 
 
 def stream_overspend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert when a customer's running spend for a year first passes their budget by a quarter."""
     job = OverspendAlertStream(spark, new_folder(spark, "overspend-alerts"))
-    return job.catch_up(stream_table(spark, data_dir, "posted_transactions"))
+    return job.catch_up(stream_table(spark, data_dir, job.source))
 
 
 def stream_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly sales KPIs per segment and country current, unharmed by replayed loads."""
     job = SalesKpiStream(spark, new_folder(spark, "sales-kpis"), read_tables(spark, data_dir, VIEW_DIMENSIONS))
-    return job.catch_up(stream_table(spark, data_dir, FACT))
+    return job.catch_up(stream_table(spark, data_dir, job.source))
 
 
 def stream_load_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales feed continuously into a copy of the warehouse, and return the loaded sales."""
     job = SalesLoadStream(spark, new_folder(spark, "warehouse"))
     job.store.seed(read_tables(spark, data_dir, TABLES))
-    return job.catch_up(stream_table(spark, data_dir, "sales_feed"))
+    return job.catch_up(stream_table(spark, data_dir, job.source))
 
 
 def stream_upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply product edits as they arrive to a copy of the dimension, and return it."""
     job = ProductChangeStream(spark, new_folder(spark, "products"))
-    job.store.seed(read_table(spark, data_dir, "dim_product"))
-    return job.catch_up(stream_table(spark, data_dir, "product_changes"))
+    job.store.seed(read_tables(spark, data_dir, ["dim_product"]))
+    return job.catch_up(stream_table(spark, data_dir, job.source))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the sales feed hour by hour for redelivered, late and incomplete rows."""
     job = FeedHealthStream(spark, new_folder(spark, "feed-health"))
-    return job.catch_up(stream_table(spark, data_dir, "sales_feed"))
+    return job.catch_up(stream_table(spark, data_dir, job.source))

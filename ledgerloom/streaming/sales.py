@@ -11,7 +11,7 @@ from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.warehouse.kpis import TOTALS, kpi_columns, sales_totals
 from ledgerloom.warehouse.schema import FACT, Tables
-from ledgerloom.warehouse.stores import ProductStore, WarehouseStore
+from ledgerloom.warehouse.store import WarehouseStore
 
 
 class SalesKpiStream(StreamJob):
@@ -20,6 +20,7 @@ class SalesKpiStream(StreamJob):
     Rows already counted are kept by month of sale, so a batch is compared only with its own months.
     """
 
+    source = FACT
     GROUP = ("year", "month_name", "segment_name", "country_name")
 
     def __init__(self, spark: SparkSession, output_dir: str, dimensions: Tables):
@@ -45,35 +46,43 @@ class SalesLoadStream(StreamJob):
     Batches are stamped with the clock unless `load_time` is given.
     """
 
+    source = "sales_feed"
+
     def __init__(self, spark: SparkSession, output_dir: str, load_time: datetime | None = None):
         super().__init__(spark, output_dir)
         self.store = WarehouseStore(spark, output_dir)
         self.load_time = load_time
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.load(batch, self.load_time or datetime.now())
+        self.store.load_sales(batch, self.load_time or datetime.now())
 
     def result(self) -> DataFrame:
         return self.store.loaded_sales()
 
 
 class ProductChangeStream(StreamJob):
-    """Applies product edits, which must arrive in `change_id` order, ignoring redelivered and outdated ones."""
+    """Applies product edits to the warehouse at `output_dir`, ignoring redelivered and outdated ones.
+
+    Batches must arrive in `change_id` order.
+    """
+
+    source = "product_changes"
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.store = ProductStore(spark, output_dir)
+        self.store = WarehouseStore(spark, output_dir)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.apply(batch, skip_outdated=True)
+        self.store.edit_products(batch, skip_outdated=True)
 
     def result(self) -> DataFrame:
-        return self.store.read()
+        return self.store.table("dim_product")
 
 
 class FeedHealthStream(StreamJob):
     """Counts the feed's deliveries, and its distinct, late and incomplete rows, per hour of sending."""
 
+    source = "sales_feed"
     ESSENTIAL = ("sale_date", "product_name", "segment_name", "country_name", "net_sales")
 
     def __init__(self, spark: SparkSession, output_dir: str, allowed_delay_days: int = 1):

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,11 +94,11 @@ def oversized_values(tables: Tables) -> DataFrame:
     def audit(name: str, table: DataFrame) -> DataFrame:
         texts = [column for column in table.columns if column in MAX_LENGTHS]
         numbers = [column for column in table.columns if column in DECIMAL_TYPES]
-        found = findings(
-            [(is_too_long(column), finding(column, "too_long", F.length(column))) for column in texts]
-            + [(is_too_large(column), finding(column, "too_large", F.lit(None))) for column in numbers]
+        checks = [(is_too_long(column), finding(column, "too_long", F.length(column))) for column in texts]
+        checks += [(is_too_large(column), finding(column, "too_large", F.lit(None))) for column in numbers]
+        return table.where(reduce(or_, (offends for offends, _ in checks))).select(
+            F.lit(name).alias("table_name"), F.col(table.columns[0]).alias("row_key"), F.inline(findings(checks))
         )
-        return table.select(F.lit(name).alias("table_name"), F.col(table.columns[0]).alias("row_key"), F.inline(found))
 
     return union_all(audit(name, table) for name, table in tables.items()).distinct()
 

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.screening import with_reasons
-from ledgerloom.sources.scratch import stage
-from ledgerloom.warehouse.schema import DIMENSION_KEYS, PRIMARY_KEYS, REQUIRED, Tables, value_faults
+from ledgerloom.warehouse.schema import DIMENSION_KEYS, PRIMARY_KEYS, REQUIRED, Tables, largest_first, value_faults
 
 
 def mark_parents(fact: DataFrame, dimensions: Tables, names: Iterable[str]) -> DataFrame:
     """Note on each fact row which of the named dimensions hold its parent, for `lacks_parent` to read."""
-    # Products come first: only they outgrow a broadcast, and finding hot keys should cost a plain scan.
-    for name in sorted(names, key=lambda name: name != "dim_product"):
+    for name in largest_first(names):
         key = DIMENSION_KEYS[name]
         fact = lookup(fact, dimensions[name].select(key, F.lit(True).alias(f"_in_{name}")), [key])
     return fact
@@ -25,16 +23,20 @@ def lacks_parent(dimension: str) -> Column:
     return F.isnull(f"_in_{dimension}")
 
 
-def screen_table(name: str, table: DataFrame, parents: Tables | None = None) -> DataFrame:
-    """The table's different rows, each with its number of `copies` and the rules that it breaks.
+def different_rows(table: DataFrame) -> DataFrame:
+    """Each row once, with its number of identical `copies`."""
+    return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+
+
+def screen_table(name: str, rows: DataFrame, parents: Tables | None = None) -> DataFrame:
+    """A table's different rows with the rules that each breaks.
 
     Rows that conflict over a primary key are all at fault. For the fact, `parents` are the
     dimension rows that may be referred to.
     """
     key, parents = PRIMARY_KEYS[name], parents or {}
-    rows = stage(table.groupBy(*table.columns).agg(F.count("*").alias("copies")), name)
     shared_keys = rows.groupBy(key).agg(F.count("*").alias("_sharers")).where(F.col("_sharers") > 1)
-    faults = value_faults(REQUIRED[name], table.columns) | {f"duplicate:{key}": F.isnotnull("_sharers")}
+    faults = value_faults(REQUIRED[name], rows.columns) | {f"duplicate:{key}": F.isnotnull("_sharers")}
     for parent in parents:
         faults[f"no_parent:{DIMENSION_KEYS[parent]}"] = F.isnotnull(DIMENSION_KEYS[parent]) & lacks_parent(parent)
     marked = mark_parents(lookup(rows, shared_keys, [key]), parents, parents)

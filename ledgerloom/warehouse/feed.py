@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import wall_clock
+from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.screening import with_reasons
-from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, MEASURES, NATURAL_KEYS, Tables, value_faults
+from ledgerloom.warehouse.schema import DIMENSION_KEYS, MEASURES, NATURAL_KEYS, Tables, value_faults
 
 NAMES = ("product_name", "product_category", "segment_name", "country_name")
 
 
 def distinct_sales(feed: DataFrame) -> DataFrame:
     """Each sale once. Rows that share a `feed_id` are deliveries of the same row."""
-    return feed.dropDuplicates(["feed_id"])
+    return keep_first(feed, ["feed_id"], ["sent_at"])
 
 
 def apply_defaults(feed: DataFrame, load_time: datetime) -> DataFrame:

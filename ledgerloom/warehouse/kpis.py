@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY, ratio_or_zero
-from ledgerloom.operators.joins import fits_broadcast, lookup
-from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, Tables
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.sizing import fits_broadcast
+from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, Tables, largest_first
 
 VIEW_NAME = "sales_kpis"
 VIEW_GRAIN = ("year", "month_name", "segment_name", "country_name", "product_name")
@@ -33,7 +34,7 @@ def _attributes(warehouse: Tables, dimension: str, wanted: Sequence[str]) -> Dat
 def join_star(warehouse: Tables, attributes: Sequence[str], dimensions: Sequence[str] = VIEW_DIMENSIONS) -> DataFrame:
     """The fact rows with a parent in each of the dimensions, and the wanted attributes of those parents."""
     sales = warehouse[FACT]
-    for name in dimensions:
+    for name in largest_first(dimensions):
         sales = lookup(sales, _attributes(warehouse, name, attributes), [DIMENSION_KEYS[name]], "inner")
     return sales
 

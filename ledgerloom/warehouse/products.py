@@ -13,14 +13,9 @@ EDITED = NATURAL_KEYS["dim_product"]
 PROGRESS = {"last_change_id": "bigint", "last_changed_at": "timestamp_ntz"}
 
 
-def with_no_progress(dim_product: DataFrame) -> DataFrame:
-    """The dimension before any change was applied to it."""
-    return dim_product.withColumns({name: F.lit(None).cast(kind) for name, kind in PROGRESS.items()})
-
-
 def screen_changes(changes: DataFrame) -> DataFrame:
     """Each change once, with any reasons to reject it."""
-    return with_reasons(changes.dropDuplicates(["change_id"]), value_faults(("product_key", "product_name"), EDITED))
+    return with_reasons(changes.distinct(), value_faults(("product_key", "product_name"), EDITED))
 
 
 def pending_changes(products: DataFrame, changes: DataFrame, skip_outdated: bool = False) -> DataFrame:

@@ -3,13 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.operators.ordering import number_rows
 from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.warehouse import audits, feed, kpis, reports
 from ledgerloom.warehouse.kpis import VIEW_NAME, VIEW_TABLES
-from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, NATURAL_KEYS, TABLES
-from ledgerloom.warehouse.stores import WarehouseStore
+from ledgerloom.warehouse.returns import match_returns
+from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, MEASURES, NATURAL_KEYS, TABLES
+from ledgerloom.warehouse.store import WarehouseStore
 
 # Queries stamp rows with a fixed time unless given one, so that their results repeat.
 LOAD_TIME = datetime(2021, 7, 1)
@@ -63,6 +66,12 @@ def apply_column_defaults(spark: SparkSession, data_dir: str, load_time: datetim
     return defaulted.select("feed_id", "discounts", "record_created", "defaults_applied")
 
 
+def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number every incoming sale consecutively in feed order, starting above the fact's largest key."""
+    largest_key = read_table(spark, data_dir, FACT).agg(F.max("sales_key")).first()[0]
+    return number_rows(_sales(spark, data_dir).select("feed_id"), ["feed_id"], "sales_key", start=(largest_key or 0) + 1)
+
+
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and null primary keys in the six tables."""
     return audits.key_violations(read_tables(spark, data_dir, TABLES))
@@ -98,6 +107,12 @@ def reconcile_view_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.view_reconciliation(read_tables(spark, data_dir, VIEW_TABLES))
 
 
+def join_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single sales behind the KPI view, under the view's names, for drilling through from it."""
+    sales = kpis.join_star(read_tables(spark, data_dir, VIEW_TABLES), ("date", *kpis.VIEW_GRAIN))
+    return sales.select("sales_key", "date", *kpis.VIEW_GRAIN, *MEASURES)
+
+
 def sales_kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales KPIs by year, month, segment, country and product, also registered as the view `sales_kpis`."""
     view = kpis.kpi_view(read_tables(spark, data_dir, VIEW_TABLES))
@@ -125,6 +140,11 @@ def sales_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_volume_bridge(read_tables(spark, data_dir, [FACT, "dim_date", "dim_product"]))
 
 
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each return with the one sale that it cancels, and show the returns that cancel none."""
+    return match_returns(read_table(spark, data_dir, FACT))
+
+
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that sell most often, without keeping a count for every product."""
     return reports.frequent_products(read_tables(spark, data_dir, [FACT, "dim_product"]))

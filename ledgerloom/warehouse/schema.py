@@ -1,6 +1,6 @@
 """The declared rules of the sales warehouse. Plain files enforce none of them, so jobs and audits do."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +80,11 @@ DEFAULT_TO_ZERO = ("min_discount", "max_discount", "discounts")
 DEFAULT_TO_LOAD_TIME = ("created_date", "modified_date", "record_created")
 
 
+def largest_first(dimensions: Iterable[str]) -> list[str]:
+    """The order for joining. Only products outgrow a broadcast, and finding their hot keys is cheapest on a bare scan."""
+    return sorted(dimensions, key=lambda name: name != "dim_product")
+
+
 def is_too_long(column: str) -> Column:
     """Whether a text exceeds its declared length."""
     return F.length(column) > MAX_LENGTHS[column]
@@ -90,7 +95,7 @@ def is_too_large(column: str) -> Column:
     return F.isnotnull(column) & F.col(column).try_cast(DECIMAL_TYPES[column]).isNull()
 
 
-def value_faults(required: tuple[str, ...], sized: list[str] | tuple[str, ...]) -> dict[str, Column]:
+def value_faults(required: Sequence[str], sized: Sequence[str]) -> dict[str, Column]:
     """Named faults: a null in a `required` column, or a value beyond its declared size in a `sized` one."""
     return (
         {f"null:{name}": F.isnull(name) for name in required}
