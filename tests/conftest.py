@@ -1,11 +1,12 @@
-"""One Spark session for all tests, and the sample tables named by `TEST_DATA_DIR`."""
+"""One Spark session for all tests, the sample tables named by `TEST_DATA_DIR`, and made-up awkward ones."""
 
 import os
 
 import pytest
 
 from ledgerloom.session import build_session
-from tests.support import spark_settings
+from ledgerloom.sources.tables import SCHEMAS
+from tests.made_up import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,13 +29,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def spark_at_scale(spark):
+    """A session that plans as for large tables: nothing fits a broadcast, and shuffles keep their partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -42,9 +48,16 @@ def large_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
-@pytest.fixture
-def as_on_a_cluster(spark):
-    """Plans as they are on large tables: nothing fits a broadcast and shuffles keep all their partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with spark_settings(spark, settings):
-        yield
+@pytest.fixture(scope="session")
+def awkward():
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})

@@ -1,7 +1,7 @@
-"""Comparing tables, and running their SQL statements on DuckDB."""
+"""Helpers for the tests: comparing tables, running SQL statements on DuckDB, and stopping jobs."""
 
 import math
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -10,18 +10,6 @@ from ledgerloom.crosscheck import sql_for
 from ledgerloom.sources.tables import SCHEMAS, table_path
 
 
-@contextmanager
-def spark_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def duck(data_dir, statement):
     """The statement's rows as dictionaries, over the tables in the folder."""
     with duckdb.connect() as connection:
@@ -63,3 +51,31 @@ def assert_same_rows(table, expected, tolerance=1e-9):
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order), strict=True):
         assert list(got) == list(wanted)
         assert all(agree(got[name], wanted[name]) for name in got), f"\n{got}\n{wanted}"
+
+
+def run_ahead(request, work):
+    """For a module fixture: start `work(**parameters)` for each selected test that uses it, a few at a time.
+
+    Jobs on small tables leave most cores idle. Yields the futures by test name.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {test.name: pool.submit(work, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+def data_files(folder):
+    """The data files under a folder with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def physical_plan(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_, **__):
+    raise Stopped
