@@ -13,21 +13,24 @@ from ledgerloom.errors import InputError, JobError
 from ledgerloom.functions.parsing import MISSING_TOKENS
 from ledgerloom.ledger.cleaning import CleaningRules
 from ledgerloom.ledger.fills import stored_fill_values
-from ledgerloom.plans.cleaning import run_cleaning
+from ledgerloom.plans.cleaning import read_raw_ledger, run_cleaning
 from ledgerloom.plans.dashboard import run_dashboard_export
 from ledgerloom.plans.end_to_end import run_ledger_to_dashboard
+from ledgerloom.plans.history import LedgerHistory
 from ledgerloom.plans.kpi_refresh import KpisByCommit
+from ledgerloom.plans.layout import write_layouts
 from ledgerloom.plans.loading import open_warehouse, run_product_upsert, run_sales_load
 from ledgerloom.plans.publishing import publish
+from ledgerloom.plans.uploads import clean_raw_uploads, ingest_cleaned_uploads, read_upload_files
 from ledgerloom.session import build_session
 from ledgerloom.sources.files import write_parquet
 from ledgerloom.sources.scratch import scratch_scope
-from ledgerloom.sources.tables import read_tables, stream_files
+from ledgerloom.sources.tables import read_delivery, read_tables, stream_files
 from ledgerloom.streaming.dashboard import CustomerStatusStream, MeasuresStream, OverspendAlertStream
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.ledger import CleaningStream, UploadIntakeStream
 from ledgerloom.streaming.sales import FeedHealthStream, ProductChangeStream, SalesKpiStream, SalesLoadStream
-from ledgerloom.warehouse.schema import TABLES
+from ledgerloom.warehouse.schema import FACT, TABLES
 from ledgerloom.warehouse.store import WarehouseStore
 
 STREAMS: dict[str, type[StreamJob]] = {
@@ -60,6 +63,21 @@ def _run(spark: SparkSession, raw_csv: str, output_dir: str, date_pattern: str |
     run_ledger_to_dashboard(spark, raw_csv, output_dir, rules, multiline).show(vertical=True)
 
 
+@scratch_scope()
+def _ingest(spark: SparkSession, stage: str, uploads_dir: str, output_dir: str) -> None:
+    """Read a folder of CSV ledgers with differing headers into one table, cleaning raw ones."""
+    job = clean_raw_uploads if stage == "raw" else ingest_cleaned_uploads
+    job(read_upload_files(spark, uploads_dir, stage), output_dir)
+
+
+@scratch_scope()
+def _merge_history(spark: SparkSession, posted: str, raw_csv: str, output_dir: str, multiline: bool) -> None:
+    """Clean a raw CSV ledger and merge it into the history, which starts from the posted ledger."""
+    history = LedgerHistory(spark, output_dir)
+    history.seed(read_delivery(spark, posted, "posted_transactions"))
+    history.merge(read_raw_ledger(spark, raw_csv, multiline))
+
+
 def _init_warehouse(spark: SparkSession, tables_dir: str, warehouse: str) -> None:
     """Start a stored warehouse from copies of six Parquet tables."""
     WarehouseStore(spark, warehouse).seed(read_tables(spark, tables_dir, TABLES))
@@ -80,6 +98,11 @@ def _refresh_kpis(spark: SparkSession, warehouse: str, output_dir: str) -> None:
     KpisByCommit(spark, output_dir).refresh(open_warehouse(spark, warehouse))
 
 
+def _lay_out(spark: SparkSession, warehouse: str, output_dir: str) -> None:
+    """Copy a stored warehouse's fact for reads by date and product, and by segment and country."""
+    write_layouts(open_warehouse(spark, warehouse).table(FACT), output_dir)
+
+
 def _publish(spark: SparkSession, warehouse: str, database: str, output_dir: str, strict: bool) -> None:
     """Publish the valid rows of a stored warehouse, and its KPI view, as a database."""
     publish(spark, open_warehouse(spark, warehouse).read(), database, output_dir, strict).show()
@@ -101,6 +124,8 @@ def _stream(
     }
     if job in side_inputs and not using:
         raise InputError(f"the {job} stream needs --using")
+    if job in ("load-sales", "edit-products"):
+        open_warehouse(spark, output_dir)
     stream = STREAMS[job](spark, output_dir, *([side_inputs[job]()] if job in side_inputs else []))
     stream.start(stream_files(spark, landing_dir, stream.source, files_per_batch), every).awaitTermination()
 
@@ -113,13 +138,16 @@ def _query(spark: SparkSession, name: str, tables_dir: str, output: str | None)
 
 
 _ARGUMENTS = {
+    "stage": {"choices": ("raw", "cleaned")},
     "job": {"choices": STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a query shown by `list`"},
     "--strict": {"action": "store_true", "help": "fail, writing only the quarantine, if any row is rejected"},
     "--date-pattern": {"help": "a Spark datetime pattern such as dd/MM/yyyy (default: year-month-day)"},
     "--group-mark": {"default": " ", "help": "between thousands in the display copy (default: a space)"},
     "--decimal-mark": {"default": ",", "help": "before the cents in the display copy (default: a comma)"},
-    "--single-line": {"dest": "multiline", "action": "store_false", "help": "no field has a line break, so files can be split"},
+    "--single-line": {
+        "dest": "multiline", "action": "store_false", "help": "no field has a line break, so files can be split"
+    },
     "--keep-tokens": {"action": "store_true", "help": "take text such as NA as a value, not as missing"},
     "--load-time": {"type": datetime.fromisoformat, "help": "the time stamped on new rows (default: now)"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
@@ -131,10 +159,13 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "clean": (_clean, "raw_csv output_dir --strict --date-pattern --group-mark --decimal-mark --single-line"),
     "dashboard": (_dashboard, "cleaned_csv output_dir --keep-tokens --single-line"),
     "run": (_run, "raw_csv output_dir --date-pattern --single-line"),
+    "ingest": (_ingest, "stage uploads_dir output_dir"),
+    "merge-history": (_merge_history, "posted raw_csv output_dir --single-line"),
     "init-warehouse": (_init_warehouse, "tables_dir warehouse"),
     "load-sales": (_load_sales, "feed warehouse --load-time"),
     "edit-products": (_edit_products, "changes warehouse"),
     "refresh-kpis": (_refresh_kpis, "warehouse output_dir"),
+    "lay-out": (_lay_out, "warehouse output_dir"),
     "publish": (_publish, "warehouse database output_dir --strict"),
     "stream": (_stream, "job landing_dir output_dir --every --files-per-batch --using"),
     "query": (_query, "name tables_dir --output"),

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import terms
-from ledgerloom.functions.money import MONEY, PERCENTILE_ACCURACY, money_total, ratio
+from ledgerloom.functions.money import MONEY, money_total, ratio
 from ledgerloom.operators.dedup import top_per_group
+from ledgerloom.operators.estimates import estimate_quantiles
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.operators.ordering import aggregate_preceding
 
@@ -52,18 +53,8 @@ def burn_down(ledger: DataFrame, by: Sequence[str] = ("region", "product_categor
 def variance_percentiles(ledger: DataFrame, by: Sequence[str] = ("region", "product_category")) -> DataFrame:
     """The median and upper tail of budget variance, from one mergeable sketch per slice."""
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    estimates = F.percentile_approx("variance", list(quantiles.values()), PERCENTILE_ACCURACY)
-    return (
-        terms.with_slicers(ledger)
-        .withColumn("variance", terms.variance().cast("double"))
-        .dropna(subset="variance")
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("value_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
-            F.max("variance").alias("max_variance"),
-        )
-    )
+    estimates = estimate_quantiles(terms.with_slicers(ledger), by, terms.variance(), quantiles)
+    return estimates.select(*by, "value_count", *quantiles, F.col("greatest").alias("max_variance"))
 
 
 def audit_sample(ledger: DataFrame, points_per_year: int = 200) -> DataFrame:
@@ -74,7 +65,11 @@ def audit_sample(ledger: DataFrame, points_per_year: int = 200) -> DataFrame:
     """
     drawn = ("line_no", "year", "transaction_id", "actual_amount")
     spend = ledger.where(F.col("actual_amount") != 0).withColumns(
-        {"year": F.year("date"), "block": F.shiftright("line_no", _BLOCK_BITS), "weight": F.abs("actual_amount").cast(MONEY)}
+        {
+            "year": F.year("date"),
+            "block": F.shiftright("line_no", _BLOCK_BITS),
+            "weight": F.abs("actual_amount").cast(MONEY),
+        }
     )
     weight, before, year_total = F.col("weight"), F.col("before"), F.col("year_total")
 

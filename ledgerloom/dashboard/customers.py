@@ -37,7 +37,9 @@ def attribute_history(ledger: DataFrame) -> DataFrame:
         F.min("date").alias("valid_from"), F.sum("rows").alias("transactions")
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("version"))
-    return versions.select("customer_id", "version", "state.*", "valid_from", valid_to.alias("valid_to"), "transactions")
+    return versions.select(
+        "customer_id", "version", "state.*", "valid_from", valid_to.alias("valid_to"), "transactions"
+    )
 
 
 def with_customer_version(ledger: DataFrame) -> DataFrame:

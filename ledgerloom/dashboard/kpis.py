@@ -40,7 +40,10 @@ def _customer_regions(ledger: DataFrame, by: Sequence[str], sums: Mapping[str, C
     """
     cells = (
         ledger.groupBy(*by, "customer_id", *terms.CUSTOMER_ATTRIBUTES)
-        .agg(moments.summarize(terms.variance().cast("double")).alias("own"), *(F.sum(sums[name]).alias(name) for name in sums))
+        .agg(
+            moments.summarize(terms.variance().cast("double")).alias("own"),
+            *(F.sum(sums[name]).alias(name) for name in sums),
+        )
         # One shuffle of the reduced rows serves both the next aggregate and the windows over a customer.
         .repartition(*by, "customer_id")
         .groupBy(*by, "customer_id", "region")

@@ -46,7 +46,9 @@ def restatements(ledger: DataFrame) -> DataFrame:
     openings = sorted(ledger.groupBy("month").agg(F.min("line_no")).collect(), reverse=True)
     closings = accumulate((first_line for _, first_line in openings), min)
     closes = literal_table(
-        ledger.sparkSession, zip((month for month, _ in openings[1:]), closings, strict=False), "month date, closed_at bigint"
+        ledger.sparkSession,
+        zip((month for month, _ in openings[1:]), closings, strict=False),
+        "month date, closed_at bigint",
     )
     is_late = F.coalesce(F.col("line_no") > F.col("closed_at"), F.lit(False))
     return (

@@ -4,8 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
-# Estimated percentiles are off by at most one in this many ranks.
-PERCENTILE_ACCURACY = 10_000
 
 
 def total(values: Column | str) -> Column:

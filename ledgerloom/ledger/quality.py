@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import PERCENTILE_ACCURACY, total
+from ledgerloom.functions.money import total
 from ledgerloom.functions.parsing import is_missing
 from ledgerloom.functions.text import strip
 from ledgerloom.ledger import repairs
@@ -18,11 +18,12 @@ from ledgerloom.ledger.cleaning import (
 )
 from ledgerloom.ledger.fills import FillValues, fill_values
 from ledgerloom.ledger.schema import AMOUNTS, LABELS, LEDGER_COLUMNS, RAW_COLUMNS, UNSIGNED_AMOUNTS
+from ledgerloom.operators.estimates import estimate_quantiles
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.medians import exact_medians
 from ledgerloom.operators.screening import findings
 from ledgerloom.operators.sizing import use_all_cores
-from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.scratch import literal_table, stage
 
 
 def faulty_values(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -46,7 +47,7 @@ def profile(raw: DataFrame) -> DataFrame:
     """Per text column: missing, distinct and padded values, the greatest length and the commonest value."""
     counts = raw.unpivot([], list(RAW_COLUMNS), "column_name", "value").groupBy("column_name", "value").count()
     # A count of zero for every column keeps an empty ledger from giving an empty profile.
-    zeros = raw.sparkSession.range(1).select(F.explode(F.lit(list(RAW_COLUMNS))), F.lit(None), F.lit(0))
+    zeros = literal_table(raw.sparkSession, [(name, None, 0) for name in RAW_COLUMNS], counts.schema)
     value, count = F.col("value"), F.col("count")
     present = ~is_missing(value)
     top = F.min(F.when(present, F.struct((-count).alias("rank"), value)))
@@ -147,14 +148,9 @@ def reconcile_totals(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
 
 
 def estimate_medians(raw: DataFrame) -> DataFrame:
-    """Each amount's median to within a ten-thousandth in rank, in one pass and fixed memory."""
-    estimates = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, 0.5, PERCENTILE_ACCURACY).alias("approx_median"),
-        )
-        for name in AMOUNTS
-    ]
+    """Each amount's median to within a thousandth of the ranks, in one pass and fixed memory."""
     amounts = repairs.parse_keyed_amounts(use_all_cores(raw, "line_no"))
-    return amounts.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    values = amounts.unpivot([], list(AMOUNTS), "column_name", "amount")
+    estimates = estimate_quantiles(values, ["column_name"], F.col("amount"), {"approx_median": 0.5})
+    names = literal_table(raw.sparkSession, zip(AMOUNTS), "column_name string")
+    return names.join(estimates, "column_name", "left").fillna(0, ["value_count"]).drop("greatest")

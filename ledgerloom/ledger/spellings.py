@@ -22,6 +22,8 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     patterns = forms.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length("form")))).select(
         "form", F.shiftright("step", 1).alias("hole"), F.concat(before, after).alias("rest")
     )
+    # Long texts travel as digests, or the shuffle would grow with the square of their length.
+    patterns = patterns.withColumn("rest", F.when(F.length("rest") < 64, F.col("rest")).otherwise(F.sha2("rest", 256)))
     # The forms of a pattern differ in one character, so the alphabet bounds this window.
     smallest = F.min("form").over(Window.partitionBy("hole", "rest"))
     return patterns.select("form", smallest.alias("other")).where(F.col("form") != F.col("other"))

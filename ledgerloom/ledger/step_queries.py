@@ -30,7 +30,9 @@ def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_amounts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts of the rows that pass validation, read so that any unreadable one would fail the query."""
     rejects = faulty_values(read_table(spark, data_dir, "raw_transactions")).where("fatal")
-    return repairs.parse_keyed_amounts(_raw(spark, data_dir, *AMOUNTS).join(rejects, "line_no", "left_anti"), strict=True)
+    return repairs.parse_keyed_amounts(
+        _raw(spark, data_dir, *AMOUNTS).join(rejects, "line_no", "left_anti"), strict=True
+    )
 
 
 def parse_amounts_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,8 @@ def _pull(name: str) -> Column:
 def _customer_habits(compared: DataFrame) -> DataFrame:
     """Per named customer, a column `habit_<magnitude>` with the `sum` of their deviations from peers over `rows`."""
     habits = (
-        F.struct(total(_pull(name)).alias("sum"), F.count(name).alias("rows")).alias(f"habit_{name}") for name in MAGNITUDES
+        F.struct(total(_pull(name)).alias("sum"), F.count(name).alias("rows")).alias(f"habit_{name}")
+        for name in MAGNITUDES
     )
     return compared.where(terms.is_named_customer()).groupBy("customer_id").agg(*habits)
 
@@ -96,6 +97,8 @@ def rank_unusual(ledger: DataFrame) -> DataFrame:
         lookup(compared, stage(_customer_habits(compared), "habits"), ["customer_id"])
         .withColumns({name: F.zeroifnull(_surprise(name)) for name in names})
         # Rounded, so that the order in which the norms were summed cannot reorder the queue.
-        .select(*_SHOWN, (F.rint(sum(map(F.col, names)) * 1e6) / 1e6).alias("score"), largest["signal"].alias("main_reason"))
+        .select(
+            *_SHOWN, (F.rint(sum(map(F.col, names)) * 1e6) / 1e6).alias("score"), largest["signal"].alias("main_reason")
+        )
     )
     return number_rows(scored, [F.desc("score"), "line_no"], "position")

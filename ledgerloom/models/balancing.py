@@ -85,7 +85,9 @@ def _fit_accelerated(cells: DataFrame, slots: pa.Table, tolerance: float) -> Dat
 def _slot_totals(cells: DataFrame, factors: DataFrame) -> list[np.ndarray]:
     """In one pass, each slot's actual spend, its balanced budget, and the divergence between the two."""
     actual, balanced = F.col("actual"), F.col("balanced_budget")
-    totals = _rescale(cells, factors).groupBy("slot").agg(*map(F.sum, (actual, balanced, actual * F.ln(actual / balanced))))
+    totals = _rescale(cells, factors).groupBy("slot").agg(
+        *map(F.sum, (actual, balanced, actual * F.ln(actual / balanced)))
+    )
     return [column.to_numpy() for column in totals.toArrow().sort_by("slot").columns[1:]]
 
 

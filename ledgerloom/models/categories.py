@@ -25,7 +25,8 @@ def fit_category_model(known: DataFrame, path: str) -> str | None:
     commonest = known.groupBy("product_category").count().orderBy(F.desc("count"), "product_category")
     classes = [row.product_category for row in commonest.take(MAX_CLASSES)]
     if not classes:
-        PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS predicted_category FROM __THIS__")]).save(path)
+        no_answer = SQLTransformer(statement="SELECT *, string(NULL) AS predicted_category FROM __THIS__")
+        PipelineModel([no_answer]).save(path)
         return None
     numbers = _numbers()
     assembler = VectorAssembler(inputCols=input_names(numbers), outputCol="features")
@@ -51,8 +52,8 @@ def impute_categories(ledger: DataFrame, cutoff: date, output_dir: str) -> DataF
     category = F.col("product_category")
     is_known = category.isNotNull() & (F.col("date") < cutoff)
     commonest = fit_category_model(ledger.where(is_known), f"{output_dir}/model")
-    scores = score_categories(ledger.where(~is_known), f"{output_dir}/model").select("line_no", category, "predicted_category")
-    scored = write_parquet(scores, f"{output_dir}/scores")
+    scores = score_categories(ledger.where(~is_known), f"{output_dir}/model")
+    scored = write_parquet(scores.select("line_no", category, "predicted_category"), f"{output_dir}/scores")
     quality = scored.agg(
         F.count(category).alias("tested_rows"),
         F.avg((category == F.col("predicted_category")).cast("double")).alias("accuracy"),

@@ -22,7 +22,9 @@ def predict_churn(ledger: DataFrame, cutoff: date, output_dir: str) -> DataFrame
     past, recent = split_at(ledger, cutoff)
     model = churn_model(f"{output_dir}/model")
     model.fit(past)
-    scores = model.score(recent, "churn_probability").select("line_no", "customer_id", "churn_probability", "churn_flag")
+    scores = model.score(recent, "churn_probability").select(
+        "line_no", "customer_id", "churn_probability", "churn_flag"
+    )
     scored = write_parquet(scores, f"{output_dir}/scores")
     quality = scored.agg(
         F.count("*").alias("scored_rows"),

@@ -55,7 +55,9 @@ def predict_claims(ledger: DataFrame, cutoff: date, output_dir: str) -> DataFram
     past, recent = split_at(ledger.where(terms.is_insurance()), cutoff)
     fit_claim_model(past, f"{output_dir}/model")
     outcomes = ("claim_flag", "claim_amount", "revenue")
-    scores = score_claims(recent, f"{output_dir}/model").select("line_no", "claim_probability", "expected_claim", *outcomes)
+    scores = score_claims(recent, f"{output_dir}/model").select(
+        "line_no", "claim_probability", "expected_claim", *outcomes
+    )
     scored = write_parquet(scores, f"{output_dir}/scores")
     quality = scored.agg(
         F.count("*").alias("scored_rows"),

@@ -29,7 +29,9 @@ class EventModel:
     def fit(self, rows: DataFrame) -> None:
         """Learn from the rows and save the model. If they never vary it always answers alike; without rows, 0."""
         inputs = input_names(self.numbers)
-        examples = with_inputs(rows, self.numbers).select(self.event.cast("double").alias("label"), *inputs, *self.labels)
+        examples = with_inputs(rows, self.numbers).select(
+            self.event.cast("double").alias("label"), *inputs, *self.labels
+        )
         rate = examples.agg(F.avg("label")).first()[0] or 0.0
         if rate in (0, 1):
             stages = [SQLTransformer(statement=f"SELECT *, {rate}D AS constant FROM __THIS__")]

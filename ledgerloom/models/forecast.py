@@ -74,13 +74,15 @@ def forecast_revenue(ledger: DataFrame, start: date, months: int = 6) -> DataFra
 def forecast_errors(forecasts: DataFrame, ledger: DataFrame, start: date) -> DataFrame:
     """One row: the summed absolute errors of forecast and baseline in the months that the ledger has reached."""
     later = ledger.where(F.col("date") >= start.replace(day=1))
-    actual = later.groupBy("product_category", month_label("date").alias("month_year")).agg(F.sum("revenue").alias("actual"))
+    month = month_label("date").alias("month_year")
+    actual = later.groupBy("product_category", month).agg(F.sum("revenue").alias("actual"))
+    errors = {name: F.abs(F.col(name) - F.zeroifnull("actual")) for name in ("forecast", "baseline")}
     return (
         join_null_safe(forecasts, actual, ["product_category", "month_year"], "left")
         .where(F.col("month_year") <= later.agg(month_label(F.max("date"))).scalar())
         .agg(
             F.count("*").alias("tested_rows"),
-            *(F.sum(F.abs(F.col(name) - F.zeroifnull("actual"))).alias(f"{name}_error") for name in ("forecast", "baseline")),
+            *(F.sum(error).alias(f"{name}_error") for name, error in errors.items()),
         )
     )
 

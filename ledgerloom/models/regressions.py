@@ -37,7 +37,9 @@ def discount_response(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     products = (
         fact.where((F.col("units_sold") > 0) & (F.col("gross_sales") > 0) & F.isnotnull("discounts"))
         .groupBy("product_key")
-        .agg(F.count("*").alias("rows"), F.regr_sxy(log_units, rate).alias("xy"), F.regr_sxx(log_units, rate).alias("xx"))
+        .agg(
+            F.count("*").alias("rows"), F.regr_sxy(log_units, rate).alias("xy"), F.regr_sxx(log_units, rate).alias("xx")
+        )
     )
     return (
         products.join(dim_product, "product_key")

@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.estimates import frequent_values
 from ledgerloom.operators.sizing import fits_broadcast
 
-_HOT_KEYS_TRACKED = 1000
+_MAX_HOT_KEYS = 1000
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -36,8 +37,8 @@ def lookup(
         table = F.broadcast(table)
     else:
         salts = _salts_per_key(rows, keys)
-        # The salt comes from the row's values, so a retried task sends each row where it went before.
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts).cast("int"))
+        # Salting by input partition splits even identical rows, and a retried task repeats it exactly.
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, "_salt"]
     joined = join_null_safe(rows, table, keys, how) if null_safe else rows.join(table, list(keys), how)
@@ -47,13 +48,10 @@ def lookup(
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """How many ways to split each key so that no part exceeds half an average shuffle partition."""
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    row_count, commonest = (
-        rows.select(key_hash.alias("key"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key, {_HOT_KEYS_TRACKED})"))
-        .first()
-    )
-    part_size = max(1, row_count / (2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    entries = [f"{key}L, {math.ceil(count / part_size)}" for key, count in commonest if count > part_size]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    commonest = frequent_values(rows, key_hash, _MAX_HOT_KEYS, tracked=10 * _MAX_HOT_KEYS).collect()
+    parts = {key: math.ceil(2 * partitions * count / total) for key, count, total in commonest}
+    entries = [f"{key}L, {count}" for key, count in parts.items() if count > 1]
     if not entries:
         return F.lit(1)
     return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(entries)})"), key_hash), F.lit(1))

@@ -18,7 +18,8 @@ def estimated_bytes(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= threshold
 
 
 def use_all_cores(rows: DataFrame, row_id: str) -> DataFrame:

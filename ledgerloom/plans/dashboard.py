@@ -49,8 +49,8 @@ def write_metrics(kpis: DataFrame, output_dir: str) -> None:
     """Write one JSON object: the KPIs under their display names, nulls kept, and the measures' formulas."""
     formulas = F.struct(*(F.lit(text).alias(name) for name, text in FORMULAS.items()))
     document = kpis.withColumnsRenamed(DISPLAY_NAMES).withColumn("_formulas", formulas)
-    folder = f"{output_dir}/{METRICS}"
-    replacing(document, folder).json(folder, ignoreNullFields=False)
+    with replacing(kpis.sparkSession, f"{output_dir}/{METRICS}") as path:
+        document.write.json(path, mode="append", ignoreNullFields=False)
 
 
 def read_metrics(spark: SparkSession, output_dir: str) -> DataFrame:

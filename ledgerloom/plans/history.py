@@ -21,7 +21,9 @@ class LedgerHistory:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.table = StoredTable(spark, f"{location}/transactions", _SCHEMA, partition_by=["month_year"])
-        self.quarantine = StoredTable(spark, f"{location}/quarantine", f"line_no bigint, record string, {REASONS} string")
+        self.quarantine = StoredTable(
+            spark, f"{location}/quarantine", f"line_no bigint, record string, {REASONS} string"
+        )
 
     def seed(self, posted: DataFrame) -> None:
         """Start from the closed ledger, unless the history exists."""

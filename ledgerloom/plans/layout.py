@@ -14,7 +14,7 @@ from ledgerloom.operators.joins import union_all
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources.files import write_parquet
 from ledgerloom.sources.tables import SCHEMAS
-from ledgerloom.warehouse.schema import FACT
+from ledgerloom.warehouse.schema import FACT, month_key
 
 # Each layout's folder column, and the two keys that it serves.
 LAYOUTS = {
@@ -28,7 +28,7 @@ def write_layouts(fact: DataFrame, output_dir: str) -> None:
 
     def write(layout: str) -> None:
         folder_column, keys = LAYOUTS[layout]
-        rows = fact if folder_column in fact.columns else fact.withColumn(folder_column, F.expr("date_key div 100"))
+        rows = fact if folder_column in fact.columns else fact.withColumn(folder_column, month_key())
         # With its input partition as a last key, even one hot pair of keys spreads over many ranges.
         ranged = rows.withColumn("_input", F.spark_partition_id()).repartitionByRange(*keys, "_input").drop("_input")
         write_parquet(ranged.sortWithinPartitions(folder_column, *keys), f"{output_dir}/{layout}", [folder_column])
@@ -45,13 +45,15 @@ def sales_by_date(
 ) -> DataFrame:
     """The sales of a span of days, optionally of one product, reading only the months in that span."""
     sales = _read(spark, output_dir, "date_product").where(
-        F.col("month_key").between(first_date_key // 100, last_date_key // 100)
+        F.col("month_key").between(month_key(F.lit(first_date_key)), month_key(F.lit(last_date_key)))
         & F.col("date_key").between(first_date_key, last_date_key)
     )
     return (sales if product_key is None else sales.where(F.col("product_key") == product_key)).drop("month_key")
 
 
-def sales_by_market(spark: SparkSession, output_dir: str, segment_key: int, country_key: int | None = None) -> DataFrame:
+def sales_by_market(
+    spark: SparkSession, output_dir: str, segment_key: int, country_key: int | None = None
+) -> DataFrame:
     """The sales of a segment, optionally in one country, reading only that segment."""
     sales = _read(spark, output_dir, "segment_country").where(F.col("segment_key") == segment_key)
     return (sales if country_key is None else sales.where(F.col("country_key") == country_key)).drop("month_key")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.errors import RejectedRowsError
+from ledgerloom.errors import JobError, RejectedRowsError
 from ledgerloom.functions.money import MONEY, money_total, total
 from ledgerloom.operators.joins import union_all
 from ledgerloom.operators.screening import accepted, is_rejected, rejected
@@ -22,9 +22,11 @@ from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, Tables
 def publish(spark: SparkSession, warehouse: Tables, database: str, location: str, strict: bool = False) -> DataFrame:
     """Store the valid rows of the six tables and the KPI view in `database`, and return control totals.
 
-    A new database, and the rejected rows under `quarantine`, go to `location`. A rejected member
+    The tables' files, and the rejected rows under `quarantine`, go to `location`. A rejected member
     takes its sales with it. A strict run that rejects any row writes only the quarantine, and fails.
     """
+    location = qualified(spark, location)
+    _check_target(spark, database, location)
     screened = _screen(spark, warehouse)
     outcomes, *_ = run_concurrently(
         spark,
@@ -34,15 +36,25 @@ def publish(spark: SparkSession, warehouse: Tables, database: str, location: str
     if strict and (count := sum(row.rejected_rows for row in outcomes.collect())):
         raise RejectedRowsError(f"{count} rows rejected; see {location}/quarantine")
 
-    database = f"`{database.replace('`', '``')}`"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{folder}}", folder=qualified(spark, location))
-    run_concurrently(spark, *(partial(_store, database, name, screened[name]) for name in DIMENSION_KEYS))
-    _store(database, FACT, screened[FACT])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{folder}}", folder=location)
+    run_concurrently(spark, *(partial(_store, database, location, name, screened[name]) for name in DIMENSION_KEYS))
+    _store(database, location, FACT, screened[FACT])
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{VIEW_NAME} AS {kpi_view_sql(database)}")
     published = union_all(_published(name, spark.table(f"{database}.{name}")) for name in screened)
     return outcomes.join(published, "table_name")
 
 
+def _check_target(spark: SparkSession, database: str, location: str) -> None:
+    """Refuse a database whose tables of the same names lie elsewhere: they would hide the published ones."""
+    if not (database.isascii() and database.isidentifier()):
+        raise JobError(f"not a database name: {database}")
+    for name in schema.TABLES:
+        if spark.catalog.tableExists(table := f"{database}.{name}"):
+            details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+            if details.get("Location") != f"{location}/{name}":
+                raise JobError(f"{table} already exists outside {location}")
+
+
 def _screen(spark: SparkSession, warehouse: Tables) -> Tables:
     def screen_dimension(name: str) -> DataFrame:
         return stage(screen_table(name, different_rows(warehouse[name])), name)
@@ -57,16 +69,21 @@ def _screen(spark: SparkSession, warehouse: Tables) -> Tables:
     return screened | {FACT: stage(screen_table(FACT, sales, parents), FACT)}
 
 
-def _store(database: str, name: str, screened: DataFrame) -> None:
+def _store(database: str, location: str, name: str, screened: DataFrame) -> None:
+    """Write a table's valid rows under their declared types, and declare the table over those files."""
+    spark, folder = screened.sparkSession, f"{location}/{name}"
     rows = accepted(screened).drop("copies")
-    columns = ", ".join(_declaration(name, column, stored_type) for column, stored_type in rows.dtypes)
-    rows.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet LOCATION '{name}'")
-    rows.write.insertInto(f"{database}.{name}", overwrite=True)
+    decimals = {column: kind for column, kind in schema.DECIMAL_TYPES.items() if column in rows.columns}
+    stored = write_parquet(rows.withColumns({c: F.col(c).cast(kind) for c, kind in decimals.items()}), folder)
+    columns = ", ".join(_declaration(name, column, kind) for column, kind in stored.dtypes)
+    table = f"{database}.{name}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {{folder}}", folder=folder)
+    spark.catalog.refreshTable(table)
 
 
 def _declaration(table: str, column: str, stored_type: str) -> str:
     length = schema.MAX_LENGTHS.get(column)
-    words = [column, f"varchar({length})" if length else schema.DECIMAL_TYPES.get(column, stored_type)]
+    words = [column, f"varchar({length})" if length else stored_type]
     if column in schema.REQUIRED[table]:
         words.append("NOT NULL")
     if column in schema.DEFAULT_TO_ZERO:
@@ -87,4 +104,6 @@ def _outcome(name: str, screened: DataFrame) -> DataFrame:
 
 def _published(name: str, table: DataFrame) -> DataFrame:
     net_sales = money_total("net_sales") if name == FACT else F.lit(None).cast(MONEY)
-    return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("published_rows"), net_sales.alias("net_sales"))
+    return table.agg(
+        F.lit(name).alias("table_name"), F.count("*").alias("published_rows"), net_sales.alias("net_sales")
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ledger.cleaning import DEFAULT_RULES, CleaningRules, clean, type_handover
@@ -10,10 +10,22 @@ from ledgerloom.ledger.schema import LEDGER_COLUMNS, RAW_COLUMNS
 from ledgerloom.ledger.uploads import incomplete_headers, open_uploads, read_records
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.session import run_concurrently
-from ledgerloom.sources.files import write_parquet
+from ledgerloom.sources.files import require_input, write_parquet
 from ledgerloom.sources.scratch import scratch_scope
 
 
+def read_upload_files(spark: SparkSession, path: str, stage: str) -> DataFrame:
+    """The CSV files under a folder as uploads of one stage, numbered by their time of writing and then by name."""
+    require_input(spark, path)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_modification_time").alias("written"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(stage).alias("stage"),
+        F.make_valid_utf8("value").alias("content"),
+    )
+    return number_rows(files, ["written", "file_name"], "file_id").drop("written")
+
+
 def ingest_raw_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
     """Write the raw uploads' `records` as text, with a `quarantine` and `incomplete_headers`; return the records."""
     return _ingest(uploads.where(F.col("stage") == "raw"), RAW_COLUMNS, lambda records: records, output_dir)

@@ -20,7 +20,8 @@ _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSp
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write a folder of CSV parts in place of its earlier version and return the rows as stored."""
-    replacing(rows, folder).options(**_WRITING).csv(folder)
+    with replacing(rows.sparkSession, folder) as path:
+        rows.write.options(**_WRITING).csv(path, mode="append")
     return read_typed_csv(rows.sparkSession, folder, rows.schema)
 
 

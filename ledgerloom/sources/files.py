@@ -1,8 +1,10 @@
 """Paths on any file system that the cluster can reach, and the writers for job outputs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import InputError, JobError
@@ -85,18 +87,31 @@ class OwnedFolder:
         self._file_system.delete(self._path, True)
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output, after checking that the folder holds nothing else."""
-    file_system, path = _locate(rows.sparkSession, folder)
-    if file_system.exists(path):
-        for status in file_system.listStatus(path):
-            name = status.getPath().getName()
-            if not name.startswith(("part-", ".part-", "_", "._")) and "=" not in name:
-                raise JobError(f"refusing to replace {folder}: {name} is not the output of an earlier run")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give an empty path to write to, whose content is at `folder` once the block has ended.
+
+    An earlier output stays readable until then, and is kept under `_replaced` beside the folder.
+    Nothing is deleted, and a folder that holds anything but Spark's files is refused.
+    """
+    file_system, path = _locate(spark, qualified(spark, folder))
+    names = [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+    if not names:
+        yield folder
+        return
+    for name in names:
+        if not name.startswith(("part-", ".part-", "_", "._")) and "=" not in name:
+            raise JobError(f"refusing to replace {folder}: {name} is not the output of an earlier run")
+    aside = f"{path.getParent().toString()}/_replaced/{path.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    draft = f"{aside}-draft"
+    yield draft
+    for source, target in ((folder, aside), (draft, folder)):
+        if not file_system.rename(_locate(spark, source)[1], _locate(spark, target)[1]):
+            raise JobError(f"could not move {source} to {target}")
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of its earlier version and return it as stored."""
-    replacing(rows, folder).partitionBy(*partition_by).parquet(folder)
+    with replacing(rows.sparkSession, folder) as path:
+        rows.write.partitionBy(*partition_by).parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

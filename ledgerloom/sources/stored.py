@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.errors import JobError
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.joins import join_null_safe
+from ledgerloom.operators.sizing import fits_broadcast
 from ledgerloom.sources.files import glob, size_in_bytes
 from ledgerloom.sources.scratch import literal_table, stage
 
@@ -61,10 +62,9 @@ class StoredTable:
             rows = keep_first(rows, self.keys, [*self.precedence, F.desc("commit")])
         return rows.select(*self.schema.names)
 
-    def read_keys(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows whose keys occur in `rows`."""
-        stored = self._read_near(rows, self.keys, before)
-        return join_null_safe(stored, rows.select(*self.keys), self.keys, "left_semi")
+    def matching(self, rows: DataFrame, columns: Sequence[str], before: int | None = None) -> DataFrame:
+        """The stored rows that agree with one of `rows` in the columns."""
+        return join_null_safe(self._read_near(rows, columns, before), rows.select(*columns), columns, "left_semi")
 
     def added(self, after: int, through: int) -> DataFrame:
         """The rows that a span of commits added, for a job that follows the table."""
@@ -95,8 +95,12 @@ class StoredTable:
 
     def add_new(self, rows: DataFrame, identity: Sequence[str], commit: int | None = None) -> DataFrame:
         """Append those rows, unique by `identity`, that the table lacks, and return them as stored."""
-        known = self._read_near(rows, identity, commit).select(*identity)
-        return self.add(join_null_safe(rows, known, identity, "left_anti"), commit)
+        if self._live(commit):
+            rows = stage(rows, "candidates")
+            # A small batch first picks out its matches, so that the table is scanned but not shuffled.
+            read = self.matching if fits_broadcast(rows.select(*identity)) else self._read_near
+            rows = join_null_safe(rows, read(rows, identity, commit).select(*identity), identity, "left_anti")
+        return self.add(rows, commit)
 
     def accumulate(self, increments: DataFrame, commit: int, maxima: Sequence[str] = ()) -> None:
         """Add increments to the stored totals of their keys; columns in `maxima` keep the greater value.
@@ -107,7 +111,7 @@ class StoredTable:
             increments = stage(increments, "increments")
             measures = [name for name in self.schema.names if name not in self.keys]
             increments = (
-                self.read_keys(increments, commit)
+                self.matching(increments, self.keys, commit)
                 .unionByName(increments)
                 .groupBy(*self.keys)
                 .agg(*((F.max if name in maxima else F.sum)(name).alias(name) for name in measures))

@@ -30,7 +30,9 @@ class MeasuresStream(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         group = "month_year string, region string"
-        self.sightings = self.table("sightings", f"{group}, customer_id string, churning boolean", partition_by=["month_year"])
+        self.sightings = self.table(
+            "sightings", f"{group}, customer_id string, churning boolean", partition_by=["month_year"]
+        )
         measures = [*(f"{name} bigint" for name in self.COUNTS), *(f"{name} {MONEY}" for name in additive_amounts())]
         self.totals = self.table("measures", ", ".join([group, *measures]), keys=self.GROUP)
 
@@ -114,7 +116,8 @@ class OverspendAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, limit: Decimal = Decimal("1.25"), min_rows: int = 3):
         super().__init__(spark, output_dir)
         self.limit, self.min_rows = limit, min_rows
-        account, running = "customer_id string, year int", f"rows_seen bigint, running_budget {MONEY}, running_actual {MONEY}"
+        account = "customer_id string, year int"
+        running = f"rows_seen bigint, running_budget {MONEY}, running_actual {MONEY}"
         self.balances = self.table("balances", f"{account}, {running}", keys=self.ACCOUNT, partition_by=["year"])
         self.alerts = self.table("alerts", f"{account}, line_no bigint, date date, {running}", partition_by=["year"])
 
@@ -127,7 +130,7 @@ class OverspendAlertStream(StreamJob):
         )
         movements = entries.groupBy(*self.ACCOUNT).agg(*(F.sum(name).alias(name) for name in self.RUNNING))
         # An opening balance has no `line_no`, so it sorts before the account's entries.
-        opening = self.balances.read_keys(movements, before=batch_id)
+        opening = self.balances.matching(movements, self.ACCOUNT, before=batch_id)
         run_concurrently(
             self.spark,
             lambda: self.alerts.add_new(self._first_breaches(union_all([entries, opening])), self.ACCOUNT, batch_id),
@@ -139,9 +142,10 @@ class OverspendAlertStream(StreamJob):
         running = aggregate_preceding(entries, self.ACCOUNT, ["line_no"], sums=before).withColumns(
             {name: F.col(f"{name}_before") + F.col(name) for name in self.RUNNING}
         )
-        budget = F.col("running_budget")
+        # At 38 digits Spark would round the limit to cents for the comparison.
+        budget, actual = (F.col(name).cast("decimal(28,2)") for name in ("running_budget", "running_actual"))
         breaches = running.dropna(subset="line_no").where(
-            (F.col("rows_seen") >= self.min_rows) & (budget > 0) & (F.col("running_actual") > budget * self.limit)
+            (F.col("rows_seen") >= self.min_rows) & (budget > 0) & (actual > budget * self.limit)
         )
         return keep_first(breaches, self.ACCOUNT, ["line_no"])
 

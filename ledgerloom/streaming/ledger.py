@@ -7,7 +7,7 @@ from ledgerloom.ledger.cleaning import DEFAULT_RULES, CleaningRules, clean
 from ledgerloom.ledger.fills import FillValues
 from ledgerloom.ledger.schema import RAW_COLUMNS, TYPED_SCHEMA
 from ledgerloom.ledger.uploads import absent_columns, open_uploads, read_records
-from ledgerloom.operators.joins import union_all
+from ledgerloom.operators.joins import join_null_safe, union_all
 from ledgerloom.operators.screening import REASONS
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources.scratch import stage
@@ -62,7 +62,8 @@ class UploadIntakeStream(StreamJob):
         )
         self.register = self.table(
             "register",
-            "file_id bigint, file_name string, digest string, status string, loaded_records bigint, rejected_records bigint",
+            """file_id bigint, file_name string, digest string, status string,
+            loaded_records bigint, rejected_records bigint""",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -84,13 +85,9 @@ class UploadIntakeStream(StreamJob):
     def _with_status(self, batch: DataFrame, batch_id: int) -> DataFrame:
         uploads = batch.withColumn("digest", F.sha2("content", 256))
         identity = ["file_name", "digest"]
-        originals = (
-            union_all(rows.select("file_id", *identity) for rows in (uploads, self.register.read(before=batch_id)))
-            .groupBy(*identity)
-            .agg(F.min("file_id").alias("file_id"))
-            .where(F.col("file_id") >= batch.agg(F.min("file_id")).scalar())
-            .select("file_id", F.lit(True).alias("is_original"))
-        )
+        firsts = stage(uploads.groupBy(*identity).agg(F.min("file_id").alias("file_id")), "first-uploads")
+        earlier = self.register.matching(firsts, identity, before=batch_id).select(*identity)
+        originals = join_null_safe(firsts, earlier, identity, "left_anti").selectExpr("file_id", "true AS is_original")
         status = (
             F.when(F.isnull("is_original"), "repeat")
             .when(F.array_size("records") < 2, "empty")

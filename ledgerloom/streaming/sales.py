@@ -10,7 +10,7 @@ from ledgerloom.functions.money import MONEY
 from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.warehouse.kpis import TOTALS, kpi_columns, sales_totals
-from ledgerloom.warehouse.schema import FACT, Tables
+from ledgerloom.warehouse.schema import FACT, Tables, month_key
 from ledgerloom.warehouse.store import WarehouseStore
 
 
@@ -31,7 +31,7 @@ class SalesKpiStream(StreamJob):
         self.totals = self.table("kpis", ", ".join([group, *(f"{name} {MONEY}" for name in TOTALS)]), keys=self.GROUP)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().withColumn("month_key", F.expr("date_key div 100"))
+        rows = batch.distinct().withColumn("month_key", month_key())
         fresh = self.counted.add_new(rows, rows.columns, batch_id)
         increments = sales_totals({**self.dimensions, FACT: fresh}, self.GROUP, {"row_count": F.lit(1)})
         self.totals.accumulate(increments, batch_id)

@@ -53,7 +53,9 @@ def null_counts(tables: Tables) -> DataFrame:
     """The nulls in every required column, from one scan of each table."""
 
     def audit(name: str, table: DataFrame) -> DataFrame:
-        counts = table.agg(F.count("*").alias("row_count"), *(F.count(column).alias(column) for column in REQUIRED[name]))
+        counts = table.agg(
+            F.count("*").alias("row_count"), *(F.count(column).alias(column) for column in REQUIRED[name])
+        )
         return counts.unpivot("row_count", None, "column_name", "present").withColumn("table_name", F.lit(name))
 
     nulls = F.col("row_count") - F.col("present")

@@ -43,7 +43,7 @@ def with_discount_band(feed: DataFrame, bands: DataFrame) -> DataFrame:
     """Add the lowest-keyed band that holds `discount_pct`, ends included, and the number of `matching_bands`.
 
     Bands are listed under each whole percent that they touch, which makes the range join an
-    equi-join that cannot multiply sales.
+    equi-join that cannot multiply sales. The bounds' type allows at most 200,000 such percents.
     """
     touched = F.sequence(F.floor("min_discount").cast("int"), F.floor("max_discount").cast("int"))
     candidates = (

@@ -17,7 +17,9 @@ VIEW_DIMENSIONS = ("dim_date", "dim_segment", "dim_country", "dim_product")
 VIEW_TABLES = (FACT, *VIEW_DIMENSIONS)
 
 # The view's totals with the measure that each sums. Gross sales serve only as a divisor.
-SHOWN_TOTALS = {"total_sales": "net_sales", "total_profit": "profit", "total_cogs": "cogs", "total_discounts": "discounts"}
+SHOWN_TOTALS = {
+    "total_sales": "net_sales", "total_profit": "profit", "total_cogs": "cogs", "total_discounts": "discounts"
+}
 TOTALS = {**SHOWN_TOTALS, "total_gross": "gross_sales"}
 RATIOS = {
     "profit_margin": ("total_profit", "total_sales"),

@@ -69,7 +69,9 @@ def apply_column_defaults(spark: SparkSession, data_dir: str, load_time: datetim
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every incoming sale consecutively in feed order, starting above the fact's largest key."""
     largest_key = read_table(spark, data_dir, FACT).agg(F.max("sales_key")).first()[0]
-    return number_rows(_sales(spark, data_dir).select("feed_id"), ["feed_id"], "sales_key", start=(largest_key or 0) + 1)
+    return number_rows(
+        _sales(spark, data_dir).select("feed_id"), ["feed_id"], "sales_key", start=(largest_key or 0) + 1
+    )
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

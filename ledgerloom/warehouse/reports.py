@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY, money_total, ratio, total
 from ledgerloom.operators.dedup import top_per_group
+from ledgerloom.operators.estimates import frequent_values
 from ledgerloom.operators.joins import join_null_safe, lookup
 from ledgerloom.sources.scratch import settle, stage
 from ledgerloom.warehouse.kpis import kpi_ratio, sales_totals
@@ -72,10 +73,8 @@ def price_volume_bridge(warehouse: Tables) -> DataFrame:
     """
     usable = {**warehouse, FACT: warehouse[FACT].dropna(subset=["units_sold", "net_sales"])}
     grain = ["year", "product_key", "product_category"]
-    yearly = stage(
-        sales_totals(usable, grain, {"units": F.col("units_sold")}, ["dim_date"]).select(*grain, "units", "total_sales"),
-        "product-years",
-    )
+    totals = sales_totals(usable, grain, {"units": F.col("units_sold")}, ["dim_date"])
+    yearly = stage(totals.select(*grain, "units", "total_sales"), "product-years")
 
     def of_year(years_ago: int, measure: str) -> Column:
         return F.max(F.when(F.col("years_ago") == years_ago, F.col(measure)))
@@ -108,16 +107,12 @@ def price_volume_bridge(warehouse: Tables) -> DataFrame:
 
 def frequent_products(warehouse: Tables, share: float = 0.002) -> DataFrame:
     """Every product on at least `share` of the sales and none on less than half that, from a fixed-size sketch."""
-    # The sketch errs by at most 3.5 / tracked of the rows: well under the quarter share allowed on each side.
-    reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    sketch = warehouse[FACT].dropna(subset="product_key").agg(
-        F.expr(f"approx_top_k(product_key, {reported}, {tracked})").alias("items"), F.count("*").alias("total_rows")
-    )
-    frequent = settle(
-        sketch.select(F.inline("items").alias("product_key", "approx_rows"), "total_rows").where(
-            F.col("approx_rows") >= 0.75 * share * F.col("total_rows")
-        ),
-        "frequent",
-    )
+    # Cutting at three quarters of the share leaves a quarter for error; the sketch needs under a fifth.
+    sales = warehouse[FACT].dropna(subset="product_key")
+    commonest = frequent_values(sales, F.col("product_key"), math.ceil(2 / share), tracked=math.ceil(20 / share))
+    frequent = settle(commonest.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows")), "frequent")
+    frequent = frequent.withColumnRenamed("value", "product_key")
     names = lookup(warehouse["dim_product"], frequent.select("product_key"), ["product_key"], "left_semi")
-    return frequent.join(names, "product_key", "left").select("product_key", "product_name", "approx_rows", "total_rows")
+    return frequent.join(names, "product_key", "left").select(
+        "product_key", "product_name", "approx_rows", "total_rows"
+    )

@@ -81,10 +81,15 @@ DEFAULT_TO_LOAD_TIME = ("created_date", "modified_date", "record_created")
 
 
 def largest_first(dimensions: Iterable[str]) -> list[str]:
-    """The order for joining. Only products outgrow a broadcast, and finding their hot keys is cheapest on a bare scan."""
+    """The order for joining: only products outgrow a broadcast, and hot keys are cheapest to find on a bare scan."""
     return sorted(dimensions, key=lambda name: name != "dim_product")
 
 
+def month_key(date_key: Column | str = "date_key") -> Column:
+    """The month as yyyymm, for naming folders. Null and absurd keys share the ends of two centuries."""
+    return F.least(F.greatest(F.call_function("div", date_key, F.lit(100)), F.lit(190000)), F.lit(210000))
+
+
 def is_too_long(column: str) -> Column:
     """Whether a text exceeds its declared length."""
     return F.length(column) > MAX_LENGTHS[column]

@@ -20,12 +20,15 @@ def header_and_records(content):
 
 def uploaded_records(uploads, stage):
     rows = []
-    for upload in sorted((upload for upload in uploads if upload["stage"] == stage), key=lambda upload: upload["file_id"]):
+    for upload in sorted(
+        (upload for upload in uploads if upload["stage"] == stage), key=lambda upload: upload["file_id"]
+    ):
         header, records = header_and_records(upload["content"])
         for record_no, record in enumerate(records, 1):
             fields = {name: text for name, text in zip(header, record, strict=False) if text not in MISSING_TOKENS}
             if len(record) <= len(header):
-                rows.append({"file_id": upload["file_id"], "record_no": record_no} | {name: fields.get(name) for name in RAW_COLUMNS})
+                position = {"file_id": upload["file_id"], "record_no": record_no}
+                rows.append(position | {name: fields.get(name) for name in RAW_COLUMNS})
     return rows
 
 
@@ -114,7 +117,10 @@ def customer_values(ledger):
     means = [float(statistics.mean(profits[key] or [0])) for key in index]
     values = np.linalg.solve(np.eye(len(index)) - 0.9 * moves, means)
     names = ("segment", "region", "product_category", "transactions", "mean_profit", "continue_rate", "expected_profit")
-    return [dict(zip(names, (*key, counts[key], means[at], moves[at].sum(), values[at]), strict=True)) for key, at in index.items()]
+    return [
+        dict(zip(names, (*key, counts[key], means[at], moves[at].sum(), values[at]), strict=True))
+        for key, at in index.items()
+    ]
 
 
 def area_under_roc(scores, events):

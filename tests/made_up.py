@@ -71,7 +71,9 @@ class _Chance(random.Random):
         return self.choice(odd) if self.random() < share else usual
 
     def money(self, nulls=0.05):
-        amount = self.mostly(Decimal(self.randrange(1, 90_000)) / 100, [Decimal(0), Decimal(100), Decimal("-250.05")], 0.3)
+        amount = self.mostly(
+            Decimal(self.randrange(1, 90_000)) / 100, [Decimal(0), Decimal(100), Decimal("-250.05")], 0.3
+        )
         return self.mostly(amount, [None], nulls)
 
     def with_repeats(self, rows):
@@ -92,7 +94,9 @@ def _raw_record(chance):
         "customer_id": chance.mostly(f"C{chance.randrange(30)}", [None, "n/a", "C1", "C1", " C1"], 0.4),
         "segment": chance.mostly(chance.choice(["Retail", "sme"]), ODD_LABELS, 0.4),
         "product_category": chance.mostly(chance.choice(["insurance", "Loans"]), ODD_LABELS, 0.3),
-        "region": chance.choice(["Westrn Cape", "Upper Westrn Cape", "westrn cape", "Moor", " moor", "Mor", None, "NULL"]),
+        "region": chance.choice(
+            ["Westrn Cape", "Upper Westrn Cape", "westrn cape", "Moor", " moor", "Mor", None, "NULL"]
+        ),
         "country": chance.mostly("Marovia", ODD_LABELS, 0.4),
         **{name: amount() for name in AMOUNTS},
         "claim_flag": flag(),
@@ -171,7 +175,11 @@ def _dimensions(chance):
             *((name, chance.choice(CATEGORIES), *chance.choices([created, None], k=2)) for name in PRODUCTS * 2),
         ),
         "dim_segment": rows(
-            ("segment_key", "segment_name", "segment_description"), ("Web", None), ("Web", "d"), ("WEB", "d" * 101), (None, "d")
+            ("segment_key", "segment_name", "segment_description"),
+            ("Web", None),
+            ("Web", "d"),
+            ("WEB", "d" * 101),
+            (None, "d"),
         ),
         "dim_country": rows(
             ("country_key", "country_name", "country_code", "region"),
@@ -204,7 +212,9 @@ def _sale(chance):
         "country_key": key(chance.randint(1, 4)),
         "discount_band_key": key(chance.randint(1, 5)),
         **{name: chance.money(nulls=0.03) for name in MEASURES},
-        "record_created": chance.choice([None, datetime(2020, 10, 1), datetime(2019, 5, 1), datetime(2021, 3, 14, 2, 30)]),
+        "record_created": chance.choice(
+            [None, datetime(2020, 10, 1), datetime(2019, 5, 1), datetime(2021, 3, 14, 2, 30)]
+        ),
     }
 
 
@@ -214,7 +224,9 @@ def _feed_row(chance, feed_id):
     return {
         "feed_id": feed_id,
         "sent_at": sent_at,
-        "sale_date": chance.mostly(sent_at.date() - timedelta(chance.randint(-1, 3)), [None, date(2018, 12, 20), date(2018, 1, 1)]),
+        "sale_date": chance.mostly(
+            sent_at.date() - timedelta(chance.randint(-1, 3)), [None, date(2018, 12, 20), date(2018, 1, 1)]
+        ),
         "product_name": chance.mostly(chance.choice(PRODUCTS), ["New"], 0.33),
         "product_category": chance.mostly("Garden", CATEGORIES, 0.5),
         "segment_name": chance.mostly("Web", ["web", "Fleet", "", None, "s" * 51], 0.3),
@@ -222,7 +234,9 @@ def _feed_row(chance, feed_id):
         "country_name": chance.mostly("Élandor", ["Quoral", "quoral", None, "c" * 51], 0.3),
         "country_code": chance.choice([None, "QRL", "Q", "QRLX"]),
         "region": chance.choice([None, "Isles", "r" * 51]),
-        "discount_pct": chance.mostly(Decimal(10), [None, *map(Decimal, ("-1.5", "-1.51", "4.5", "5", "20.01", "1000"))], 0.4),
+        "discount_pct": chance.mostly(
+            Decimal(10), [None, *map(Decimal, ("-1.5", "-1.51", "4.5", "5", "20.01", "1000"))], 0.4
+        ),
         **{name: chance.mostly(chance.money(nulls=0.01), edges, 0.04) for name in MEASURES},
         "discounts": chance.money(nulls=0.3),
         "record_created": chance.choice([None, sent_at]),

@@ -65,8 +65,9 @@ def run_ahead(request, work):
 
 
 def data_files(folder):
-    """The data files under a folder with their modification times."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+    """The current data files under a folder, with their modification times."""
+    files = (path for path in folder.rglob("part-*") if "_replaced" not in path.relative_to(folder).parts)
+    return {path: path.stat().st_mtime_ns for path in files}
 
 
 def physical_plan(table):

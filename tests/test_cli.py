@@ -28,6 +28,15 @@ def test_a_query_is_written_whole(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)), stated(awkward_dir, "customer_profit_ranking"))
 
 
+def test_a_folder_of_ledgers_with_differing_headers_is_ingested(spark, tmp_path):
+    (tmp_path / "in" / "north").mkdir(parents=True)
+    (tmp_path / "in" / "a.csv").write_text('transaction_id,cost\nT1,"1 234,50"\n')
+    (tmp_path / "in" / "north" / "b.csv").write_text("cost,extra,transaction_id\n7,x,T2\n")
+    assert main(["ingest", "cleaned", str(tmp_path / "in"), str(tmp_path / "out")]) == 0
+    stored = spark.read.parquet(str(tmp_path / "out" / "records")).select("file_id", "transaction_id", "cost")
+    assert sorted(stored.collect()) == [(1, "T1", 1234.5), (2, "T2", 7)]
+
+
 def test_loads_edits_and_the_kpi_refresh_share_one_warehouse(spark, awkward_dir, tmp_path):
     warehouse, kpis = str(tmp_path / "warehouse"), str(tmp_path / "kpis")
     commands = [
@@ -39,4 +48,6 @@ def test_loads_edits_and_the_kpi_refresh_share_one_warehouse(spark, awkward_dir,
         ["refresh-kpis", warehouse, kpis],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
-    assert_same_rows(KpisByCommit(spark, kpis).read().drop("new_rows"), records(kpi_view(WarehouseStore(spark, warehouse).read())))
+    assert_same_rows(
+        KpisByCommit(spark, kpis).read().drop("new_rows"), records(kpi_view(WarehouseStore(spark, warehouse).read()))
+    )

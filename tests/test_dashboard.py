@@ -42,7 +42,8 @@ def test_kpis_and_measures_differ_by_definition(ledger):
 
 
 def test_a_measure_filter_replaces_the_slice_on_its_column(ledger):
-    assert {row[0]: row[-1] for row in measures.loss_ratio(ledger, ["product_category"]).collect()} == {"Insurance": -0.5, "Loans": -0.5}
+    by_category = measures.loss_ratio(ledger, ["product_category"])
+    assert {row[0]: row[-1] for row in by_category.collect()} == {"Insurance": -0.5, "Loans": -0.5}
     assert {row[0]: row[-1] for row in measures.retention_rate(ledger, ["churn_flag"]).collect()} == {0: 0, 1: 0}
 
 
@@ -61,7 +62,9 @@ def test_rolling_windows_of_another_length(ledger):
 
 
 def test_risk_categories_are_a_parameter(ledger):
-    assert dict(star.dim_products(ledger, ["Loans"]).collect()) == {"Loans": "Risk Products", "Insurance": "Transactional Products"}
+    assert dict(star.dim_products(ledger, ["Loans"]).collect()) == {
+        "Loans": "Risk Products", "Insurance": "Transactional Products"
+    }
 
 
 def test_keyed_amounts_are_displayed_as_python_formats_them(spark, sample_dir):

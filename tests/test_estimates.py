@@ -49,7 +49,9 @@ def test_retention(spark, data_dir):
     statement = """
         SELECT region, period, count(DISTINCT customer_id) AS customers,
             count(DISTINCT customer_id) FILTER (churn_flag = 1) AS churned_customers
-        FROM (SELECT *, unnest([strftime(date, '%Y-%m'), strftime(date, '%Y'), 'all']) AS period FROM posted_transactions)
+        FROM (
+            SELECT *, unnest([strftime(date, '%Y-%m'), strftime(date, '%Y'), 'all']) AS period FROM posted_transactions
+        )
         GROUP BY ALL"""
     exact = {(row["region"], row["period"]): row for row in duck(data_dir, statement)}
     for row in approx_retention_rollup(spark, data_dir).collect():
@@ -61,7 +63,7 @@ def test_retention(spark, data_dir):
 
 
 def test_frequent_products(spark, data_dir):
-    counts = Counter(row["product_key"] for row in duck(data_dir, "SELECT product_key FROM fact_sales WHERE product_key NOT NULL"))
+    counts = Counter(row["product_key"] for row in duck(data_dir, "FROM fact_sales WHERE product_key NOT NULL"))
     names = {row["product_key"]: row["product_name"] for row in duck(data_dir, "FROM dim_product")}
     reported, total = records(approx_frequent_products(spark, data_dir)), counts.total()
     assert {key for key, count in counts.items() if count >= 0.002 * total} <= {row["product_key"] for row in reported}

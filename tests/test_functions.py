@@ -40,13 +40,17 @@ def test_flags_truncate_within_32_bits(check):
 
 def test_dates_are_real_days_and_nothing_else(check):
     readable = {"2024-02-29": date(2024, 2, 29), "2025-3-7": date(2025, 3, 7), "0001-01-01": date(1, 1, 1)}
-    unreadable = ["2025-02-29", "0000-01-01", "2025", "2025-01", "25-01-01", "2025-01-01 ", "2025-01-01\n", "2025-01-01T1"]
+    unreadable = [
+        "2025-02-29", "0000-01-01", "2025", "2025-01", "25-01-01", "2025-01-01 ", "2025-01-01\n", "2025-01-01T1"
+    ]
     check(parsing.parse_date, readable | dict.fromkeys(unreadable))
     check(lambda text: parsing.parse_date(text, "dd/MM/yyyy"), {"07/03/2025": date(2025, 3, 7), "2025-03-07": None})
 
 
 def test_title_case_agrees_with_python(check):
-    labels = ["d'arune e-wallets NGO", "high-net o'neil 3rd SME", "a  b", "ÉLANDOR", "straße", "x_y$z\\w", "Ok-Then", "A", ""]
+    labels = [
+        "d'arune e-wallets NGO", "high-net o'neil 3rd SME", "a  b", "ÉLANDOR", "straße", "x_y$z\\w", "Ok-Then", "A", ""
+    ]
     check(title_case, {label: label.title() for label in labels} | {None: None})
 
 
@@ -59,7 +63,12 @@ def test_folding_ignores_case_and_accents_but_not_other_letters(check):
 
 
 def test_amounts_are_formatted_exactly(check):
-    shown = {"1234567.80": "1 234 567,80", "-0.05": "-0,05", "0.00": "0,00", "9999999999999999.99": "9 999 999 999 999 999,99"}
+    shown = {
+        "1234567.80": "1 234 567,80",
+        "-0.05": "-0,05",
+        "0.00": "0,00",
+        "9999999999999999.99": "9 999 999 999 999 999,99",
+    }
     check(format_amount, {Decimal(amount): text for amount, text in shown.items()} | {None: None}, "decimal(18,2)")
     check(format_amount, {2.675: "2,67", 1e15: "1 000 000 000 000 000,00"}, "double")
     check(lambda amount: format_amount(amount, ".", ","), {1234.5: "1.234,50"}, "double")

@@ -41,7 +41,11 @@ def test_trimmed_variance(spark, data_dir):
 
 
 def test_trimming_keeps_equal_values_and_those_exactly_on_a_bound(spark):
-    spends = {"equal": [110] * 30, "on the bound": [0, 200] + [100] * 17, "cascade": [100, 101] * 20 + [10**n for n in range(3, 15)]}
+    spends = {
+        "equal": [110] * 30,
+        "on the bound": [0, 200] + [100] * 17,
+        "cascade": [100, 101] * 20 + [10**n for n in range(3, 15)],
+    }
     rows = [
         {"region": region, "budget_amount": Decimal(100), "actual_amount": Decimal(actual)}
         for region, actuals in spends.items()
@@ -73,7 +77,9 @@ def assert_balanced(result, ledger):
     for key in keys:
         wanted = used.groupby(key)["actual_amount"].sum().astype(float)
         np.testing.assert_allclose(cells.groupby(key)["balanced_budget"].sum(), wanted, rtol=1e-7)
-    design, logs = pd.get_dummies(cells[keys]).to_numpy(float), np.log(cells["balanced_budget"] / cells["budget"].astype(float))
+    design, logs = pd.get_dummies(cells[keys]).to_numpy(float), np.log(
+        cells["balanced_budget"] / cells["budget"].astype(float)
+    )
     np.testing.assert_allclose(design @ np.linalg.lstsq(design, logs)[0], logs, atol=1e-8)
 
 

@@ -75,7 +75,9 @@ def published(spark, raw_path, tmp_path_factory):
 
 
 def test_fills_are_taken_before_deduplication_and_signs(published):
-    shown = ("line_no", "date", "customer_id", "segment", "budget_amount", "cost", "revenue", "claim_amount", "location")
+    shown = (
+        "line_no", "date", "customer_id", "segment", "budget_amount", "cost", "revenue", "claim_amount", "location"
+    )
     assert ["|".join(row[name] for name in shown) for row in csv_rows(published / "cleaned")] == [
         "1|2024-02-29|K1|Retail|1000.0|400.0|2000.0|500.0|Western Cape, South Africa",
         "2|2023-01-01|K1|Retail|0.0|100.0|1000.0|5.0|Gauteng, South Africa",
@@ -109,8 +111,10 @@ def test_star_and_kpis_are_published(published):
 def test_published_formulas_compute_the_measures(spark, published):
     ledger = dashboard.read_cleaned_ledger(spark, str(published / "cleaned"))
     evaluated = ledger.selectExpr(*metrics_document(published)["_formulas"].values()).first()
-    computed = [measure(ledger).first()[-1] for measure in (measures.loss_ratio, measures.retention_rate, measures.budget_variance_pct)]
-    assert list(evaluated) == pytest.approx(computed) and computed == pytest.approx([0.168249, 0.75, 0.214464], abs=1e-6)
+    in_order = (measures.loss_ratio, measures.retention_rate, measures.budget_variance_pct)
+    computed = [measure(ledger).first()[-1] for measure in in_order]
+    assert list(evaluated) == pytest.approx(computed)
+    assert computed == pytest.approx([0.168249, 0.75, 0.214464], abs=1e-6)
 
 
 def test_strict_run_writes_no_ledger(spark, raw_path, tmp_path):
@@ -121,7 +125,12 @@ def test_strict_run_writes_no_ledger(spark, raw_path, tmp_path):
 
 @pytest.mark.parametrize(
     ("content", "message"),
-    [(None, "not found"), ("", "lacks"), (LEDGER.replace("cost", "kost"), "lacks the columns cost"), (LEDGER, "more fields")],
+    [
+        (None, "not found"),
+        ("", "lacks"),
+        (LEDGER.replace("cost", "kost"), "lacks the columns cost"),
+        (LEDGER, "more fields"),
+    ],
     ids=["absent", "empty", "column", "surplus"],
 )
 def test_dashboard_writes_nothing_from_a_faulty_input(spark, tmp_path, content, message):
@@ -156,6 +165,7 @@ def test_a_stopped_run_resumes_and_a_new_input_replaces_everything(spark, tmp_pa
     source.write_text(LEDGER.splitlines()[0])
     assert run() == (0, 0, 0, 0, 0, None, None, 0, 1, 1, 0, None)
     assert not data_files(out).keys() & everything.keys()
+    assert {path.name for path in everything} <= {path.name for path in data_files(out / "_replaced")}
     assert metrics_document(out)["Regional Risk Exposure"] is None
 
 

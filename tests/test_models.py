@@ -85,7 +85,9 @@ def test_forecast(spark, ledger, truth, tmp_path):
         actual[row.product_category, f"{row.date:%Y-%m}"] += float(row.revenue or 0)
     assert len(forecasts) == 6 * truth[truth["date"] < CUTOFF]["product_category"].nunique(dropna=False)
     for row in forecasts:
-        last_year = [revenue for (name, month), revenue in actual.items() if name == row[0] and "2023-07" <= month < "2024-07"]
+        last_year = [
+            revenue for (name, month), revenue in actual.items() if name == row[0] and "2023-07" <= month < "2024-07"
+        ]
         assert row.baseline == pytest.approx(sum(last_year) / 12)
     errors = [sum(abs(row[name] - actual[row[:2]]) for row in forecasts) for name in ("forecast", "baseline")]
     assert errors[0] <= 0.5 * errors[1]
@@ -122,7 +124,10 @@ def test_segments(spark, tables, tmp_path, request):
 
 @pytest.mark.parametrize(("revenues", "clusters"), [([5], 1), ([5, 5, 5], 1), ([5, 5, 90, -1, None], 3)])
 def test_segments_of_a_few_alike_customers(spark, tmp_path, revenues, clusters):
-    rows = [{"customer_id": f"C{n}", "date": CUTOFF, "revenue": revenue and Decimal(revenue)} for n, revenue in enumerate(revenues)]
+    rows = [
+        {"customer_id": f"C{n}", "date": CUTOFF, "revenue": revenue and Decimal(revenue)}
+        for n, revenue in enumerate(revenues)
+    ]
     result = segment_customers(frame(spark, "posted_transactions", rows), str(tmp_path))
     assert len({row.cluster for row in result.collect()}) == clusters
 
@@ -138,7 +143,9 @@ def test_segments_of_a_few_alike_customers(spark, tmp_path, revenues, clusters):
 )
 def test_outcomes_of_scored_rows_do_not_leak(awkward_ledger, tmp_path, model, outcomes):
     is_scored = F.col("date") >= CUTOFF
-    altered = awkward_ledger.withColumns({name: F.when(is_scored, value).otherwise(F.col(name)) for name, value in outcomes.items()})
+    altered = awkward_ledger.withColumns(
+        {name: F.when(is_scored, value).otherwise(F.col(name)) for name, value in outcomes.items()}
+    )
     expected = records(model(awkward_ledger, CUTOFF, str(tmp_path / "one")).drop("was_missing"))
     assert expected and None not in [list(row.values())[-1] for row in expected]
     assert_same_rows(model(altered, CUTOFF, str(tmp_path / "other")).drop("was_missing"), expected)
@@ -168,9 +175,12 @@ def test_planted_anomalies_lead_the_review_queue(spark):
         size = 100 * 1.5**customer * chance.uniform(0.9, 1.1)
         shares = {"budget_amount": 1, "actual_amount": 1, "revenue": 2, "cost": 1, "claim_amount": 0}
         amounts = {name: round(Decimal(size * share * chance.uniform(0.9, 1.1)), 2) for name, share in shares.items()}
-        return {"line_no": line_no, "customer_id": f"C{customer}", "region": [None, "North"][line_no % 7 % 2], "claim_flag": 0} | amounts
+        region = [None, "North"][line_no % 7 % 2]
+        return {"line_no": line_no, "customer_id": f"C{customer}", "region": region, "claim_flag": 0} | amounts
 
-    rows = [ordinary(line_no) for line_no in range(1000)] + [{"line_no": 1000, "customer_id": "ANONYMOUS", "claim_flag": 0}]
+    rows = [ordinary(line_no) for line_no in range(1000)] + [
+        {"line_no": 1000, "customer_id": "ANONYMOUS", "claim_flag": 0}
+    ]
     # Made-up faults. The last is an ordinary transaction of the largest customer, booked on the smallest.
     rows[1]["actual_amount"] *= 10
     rows[2]["revenue"] *= -1

@@ -28,7 +28,9 @@ def skewed(spark, count=6000):
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salted_lookup_equals_the_broadcast_one(spark, spark_at_scale, how, null_safe):
     def joined(session):
-        table = literal_table(session, [(None, "none"), (0, "hot"), (2, "cold"), (-1, "unused")], "key int, name string")
+        table = literal_table(
+            session, [(None, "none"), (0, "hot"), (2, "cold"), (-1, "unused")], "key int, name string"
+        )
         return lookup(skewed(session), table, ["key"], how, null_safe)
 
     assert "Broadcast" not in physical_plan(joined(spark_at_scale))
@@ -88,7 +90,8 @@ def test_medians_are_exact(spark):
 
 def test_merged_deviation_keeps_its_precision_far_from_zero(spark):
     rows = [(group, 1e9 + group + index / 8) for group in range(1, 6) for index in range(group)] + [(9, None)]
-    summaries = literal_table(spark, rows, "weight int, value double").groupBy("weight").agg(moments.summarize("value").alias("s"))
+    values = literal_table(spark, rows, "weight int, value double")
+    summaries = values.groupBy("weight").agg(moments.summarize("value").alias("s"))
     merged = summaries.agg(moments.sample_stddev(moments.merge(moments.repeat(F.col("s"), F.col("weight")))))
     repeated = [value for weight, value in rows[:-1] for _ in range(weight)]
     assert merged.first()[0] == pytest.approx(statistics.stdev(repeated), rel=1e-6)
@@ -98,4 +101,4 @@ def test_components_follow_long_chains(spark):
     chain = random.Random(2).sample(range(100, 400), 300)
     links = [*pairwise(chain), (1, 2), (2, 1), (2, 3), (3, 1), (9, 9), *((50, tip) for tip in range(10, 40))]
     components = dict(connected_components(literal_table(spark, links, "a int, b int")).collect())
-    assert components == dict.fromkeys(chain, 100) | dict.fromkeys([1, 2, 3], 1) | dict.fromkeys([50, *range(10, 40)], 10)
+    assert components == {node: min(nodes) for nodes in (chain, [1, 2, 3], [50, *range(10, 40)]) for node in nodes}

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerloom.errors import InputError, JobError
 from ledgerloom.sources import scratch, stored
@@ -20,7 +19,9 @@ PAIRS = "key string, value bigint"
 
 
 def test_csv_reads_back_unchanged(spark, tmp_path):
-    rows = [(text, index / 7 * 10**index, text) for index, text in enumerate([*HARD_TEXTS, None, '"', "\0", "x" * 20_000])]
+    rows = [
+        (text, index / 7 * 10**index, text) for index, text in enumerate([*HARD_TEXTS, None, '"', "\0", "x" * 20_000])
+    ]
     table = literal_table(spark, rows, "first string, amount double, last string")
     assert sorted(write_csv(table, str(tmp_path / "out")).collect(), key=lambda row: row.amount) == rows
 
@@ -63,6 +64,13 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "precious.txt").read_text() == "keep"
 
 
+def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
+    earlier = write_csv(spark.range(3), str(tmp_path / "out"))
+    with pytest.raises(Exception, match="lost"):
+        write_csv(spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS id"), str(tmp_path / "out"))
+    assert column(earlier, "id", "id") == [0, 1, 2]
+
+
 def test_a_delivery_must_have_its_columns(spark, tmp_path):
     spark.range(1).toDF("change_id").write.parquet(str(tmp_path / "changes"))
     with pytest.raises(InputError, match="product_key"):

@@ -2,6 +2,8 @@
 
 import os
 import random
+from datetime import date
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.cli import STREAMS
 from ledgerloom.ledger.fills import fill_values
 from ledgerloom.sources.tables import read_table, read_tables, stream_files
+from ledgerloom.streaming.dashboard import OverspendAlertStream
 from ledgerloom.warehouse.schema import FACT, TABLES
 from tests import by_hand
-from tests.made_up import arrow_table
+from tests.made_up import arrow_table, frame
 from tests.support import assert_same_rows, records, run_ahead, stated, stop
 
 # Per stream: the query that states its result, the column that it must arrive in order of, and a table that it writes.
@@ -34,7 +37,8 @@ def three_deliveries(rows, order):
     rows = random.Random(3).sample(rows, len(rows))
     if order:
         firsts = {row[order]: position for position, row in enumerate(rows)}
-        rows = [row for position, row in sorted(enumerate(rows), key=lambda at: (firsts[at[1][order]] != at[0], at[1][order]))]
+        arrivals = sorted((firsts[row[order]] != position, row[order], position) for position, row in enumerate(rows))
+        rows = [rows[position] for *_, position in arrivals]
     return rows[: len(rows) // 5], rows[len(rows) // 5 : len(rows) // 2], rows[len(rows) // 2 :]
 
 
@@ -43,7 +47,9 @@ def interrupted(request, spark, awkward, awkward_dir, tmp_path_factory):
     """Streams that got three deliveries, and were stopped amid the second and after storing the third."""
     root = tmp_path_factory.mktemp("streams")
     warehouse = read_tables(spark, awkward_dir, TABLES)
-    side_inputs = {"clean": [fill_values(read_table(spark, awkward_dir, "posted_transactions"))], "sales-kpis": [warehouse]}
+    side_inputs = {
+        "clean": [fill_values(read_table(spark, awkward_dir, "posted_transactions"))], "sales-kpis": [warehouse]
+    }
 
     def run(name):
         _, order, written_table = SCENARIOS[name]
@@ -78,6 +84,18 @@ def interrupted(request, spark, awkward, awkward_dir, tmp_path_factory):
     yield from run_ahead(request, run)
 
 
+def test_an_alert_fires_a_fraction_of_a_cent_above_the_limit(spark, tmp_path):
+    spends = {"just above": ("0.02", "0.03"), "exactly on": ("0.04", "0.05")}
+    rows = [
+        {"line_no": line_no, "date": date(2024, 1, 1), "customer_id": customer}
+        | {"budget_amount": Decimal(budget), "actual_amount": Decimal(actual)}
+        for line_no, (customer, (budget, actual)) in enumerate(spends.items())
+    ]
+    job = OverspendAlertStream(spark, str(tmp_path), min_rows=1)
+    job.process(frame(spark, job.source, rows), 0)
+    assert [alert.customer_id for alert in job.result().collect()] == ["just above"]
+
+
 def check_cleaning(job, awkward_dir):
     fatal_lines = {row["line_no"] for row in stated(awkward_dir, "validate_raw_ledger") if row["fatal"]}
     assert sorted(row.line_no for row in job.quarantine.read().collect()) == sorted(fatal_lines)
@@ -93,7 +111,8 @@ def check_uploads(job, register):
 def test_an_interrupted_stream_stores_what_one_batch_would(name, interrupted, awkward, awkward_dir, request):
     job = interrupted[request.node.name].result()
     query = SCENARIOS[name][0]
-    result, expected = job.result(), stated(awkward_dir, query) if query else by_hand.upload_register(awkward["ledger_files"])
+    expected = stated(awkward_dir, query) if query else by_hand.upload_register(awkward["ledger_files"])
+    result = job.result()
     if name == "load-sales":
         assert sorted(row["sales_key"] for row in records(result)) == sorted(row.pop("sales_key") for row in expected)
         result = result.drop("sales_key")

@@ -18,7 +18,9 @@ def data_dir(request):
 
 def as_raw_ledger(folder, records):
     """The records as a raw ledger table, so that the cleaning statements can be run on them."""
-    return write_tables(folder, {"raw_transactions": [{"line_no": line, **record} for line, record in enumerate(records, 1)]})
+    return write_tables(
+        folder, {"raw_transactions": [{"line_no": line, **record} for line, record in enumerate(records, 1)]}
+    )
 
 
 def test_raw_uploads(spark, data_dir):
@@ -46,7 +48,9 @@ def test_raw_uploads_are_cleaned_as_one_ledger(spark, data_dir, tmp_path):
 
 
 def test_register(spark, data_dir):
-    assert_same_rows(stream_ledger_file_intake(spark, data_dir), by_hand.upload_register(duck(data_dir, "FROM ledger_files")))
+    assert_same_rows(
+        stream_ledger_file_intake(spark, data_dir), by_hand.upload_register(duck(data_dir, "FROM ledger_files"))
+    )
 
 
 def test_faulty_files_are_reported_and_harm_no_other(spark, tmp_path):
@@ -58,8 +62,11 @@ def test_faulty_files_are_reported_and_harm_no_other(spark, tmp_path):
         for file_id, content in enumerate([sound, ",".join(LEDGER_COLUMNS), None, *broken])
     ]
     records = ingest_raw_uploads(frame(spark, "ledger_files", uploads), str(tmp_path))
-    assert dict(records.where("file_id = 0").select("record_no", "notes").collect()) == {1: '5" pipe\rend', 3: '"' * 50_000}
+    notes = dict(records.where("file_id = 0").select("record_no", "notes").collect())
+    assert notes == {1: '5" pipe\rend', 3: '"' * 50_000}
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert quarantine.where("file_id = 0").collect() == [(0, 2, "1,2,3", "surplus_fields")]
-    reported = {row.file_id: row.absent_columns for row in spark.read.parquet(str(tmp_path / "incomplete_headers")).collect()}
+    reported = {
+        row.file_id: row.absent_columns for row in spark.read.parquet(str(tmp_path / "incomplete_headers")).collect()
+    }
     assert reported.keys() == {0, 3, 4, 5} and reported[0] == [name for name in LEDGER_COLUMNS if name != "date"]

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.errors import RejectedRowsError
+from ledgerloom.errors import JobError, RejectedRowsError
 from ledgerloom.plans import layout
 from ledgerloom.plans.kpi_refresh import KpisByLoadTime
 from ledgerloom.plans.publishing import publish
@@ -44,13 +44,16 @@ def test_published_tables_break_no_rule_and_a_rerun_leaves_them(spark, sample_di
     assert [row.data_type for row in declared] == ["bigint", "varchar(20)", "decimal(5,2)", "decimal(5,2)"]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine" / FACT))
     assert quarantine.count() == totals.where(F.col("table_name") == FACT).first().rejected_rows
+    with pytest.raises(JobError, match="already exists outside"):
+        publish(spark, warehouse, "published_twice", str(tmp_path / "elsewhere"))
 
 
 def test_strict_publishing_creates_no_database(spark, warehouse, tmp_path):
     with pytest.raises(RejectedRowsError):
         publish(spark, warehouse, "never_published", str(tmp_path), strict=True)
     assert not spark.catalog.databaseExists("never_published")
-    reasons = spark.read.parquet(str(tmp_path / "quarantine" / "dim_discount_band")).select("discount_band_key", "reject_reasons")
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine" / "dim_discount_band"))
+    reasons = quarantine.select("discount_band_key", "reject_reasons")
     assert dict(reasons.collect()) == {2: "null:band_name", 5: "too_long:band_name;too_large:max_discount"}
 
 
@@ -97,7 +100,9 @@ def test_product_edits_are_applied_once_even_if_an_old_delivery_returns(spark, a
         store.edit_products(delivery)
         assert_same_rows(store.table("dim_product"), stated(awkward_dir, "upsert_dim_product"))
     assert_same_rows(before, records(warehouse["dim_product"]))
-    assert store.rejected_changes.read().count() == changes.distinct().count() - len(stated(awkward_dir, "valid_product_changes"))
+    assert store.rejected_changes.read().count() == changes.distinct().count() - len(
+        stated(awkward_dir, "valid_product_changes")
+    )
 
 
 def test_kpi_refresh_writes_only_months_with_new_rows_and_counts_them_once(spark, sample_dir, tmp_path):
@@ -113,7 +118,9 @@ def test_kpi_refresh_writes_only_months_with_new_rows_and_counts_them_once(spark
     assert_same_rows(stored.read(), expected)
     assert built.items() <= data_files(tmp_path).items()
     written = {path.parts[-3:-1] for path in data_files(tmp_path).keys() - built.keys()}
-    assert written == {(f"year={row['year']}", f"month_name={row['month_name']}") for row in expected if row["new_rows"]}
+    assert written == {
+        (f"year={row['year']}", f"month_name={row['month_name']}") for row in expected if row["new_rows"]
+    }
 
 
 def test_layouts_let_reads_skip_unrelated_data(spark, warehouse, tmp_path):
@@ -121,7 +128,9 @@ def test_layouts_let_reads_skip_unrelated_data(spark, warehouse, tmp_path):
     for _ in range(2):
         layout.write_layouts(fact, str(tmp_path))
     reads = {
-        "date_key BETWEEN 20181220 AND 20190320 AND product_key = 1": layout.sales_by_date(spark, str(tmp_path), 20181220, 20190320, 1),
+        "date_key BETWEEN 20181220 AND 20190320 AND product_key = 1": (
+            layout.sales_by_date(spark, str(tmp_path), 20181220, 20190320, 1)
+        ),
         "segment_key = 2 AND country_key = 3": layout.sales_by_market(spark, str(tmp_path), 2, 3),
     }
     for condition, sales in reads.items():
