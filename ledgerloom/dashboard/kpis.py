@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import terms
 from ledgerloom.functions.money import money_total, ratio, total
+from ledgerloom.ledger.cleaning import first_of_each_transaction
+from ledgerloom.ledger.fills import fill_values
+from ledgerloom.ledger.repairs import abs_amounts, fill_nulls
 from ledgerloom.operators import moments
 from ledgerloom.operators.joins import union_all
+from ledgerloom.sources.scratch import stage
 
 # The KPIs in the order and under the names that the dashboard shows.
 DISPLAY_NAMES = {
@@ -112,6 +116,21 @@ def financial_kpis(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).select(*(F.col(alias).alias(name) for alias, name in slices.items()), *DISPLAY_NAMES)
 
 
+def imputation_impact(readable: DataFrame) -> DataFrame:
+    """Each KPI of the cleaned ledger beside what it would be had its gaps been left empty.
+
+    `readable` is the typed raw ledger before any filling or deduplication.
+    """
+    kept = stage(first_of_each_transaction(readable), "kept")
+    variants = {"filled": fill_nulls(kept, fill_values(readable)), "unfilled": kept}
+    values = union_all(
+        financial_kpis(abs_amounts(ledger)).unpivot([], None, "kpi", name) for name, ledger in variants.items()
+    )
+    return values.groupBy("kpi").agg(
+        *(F.max(name).alias(name) for name in variants), (F.max("filled") - F.max("unfilled")).alias("difference")
+    )
+
+
 def regional_variance(ledger: DataFrame) -> DataFrame:
     """Per region, the spread of variance behind the regional risk KPI, beside that of its own rows."""
     regions = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.dashboard import budgets, customers, kpis, measures, sketches, star, trends
+from ledgerloom.ledger.cleaning import split_readable
 from ledgerloom.ledger.schema import INSURANCE
 from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.sources.csv_files import write_csv
@@ -51,6 +52,12 @@ def monthly_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_as_table(kpis.financial_kpis(_posted(spark, data_dir), ["month_year"]), "monthly-kpis")
 
 
+def kpi_imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each KPI of the open ledger rests on values that cleaning made up."""
+    readable, _ = split_readable(read_table(spark, data_dir, "raw_transactions").drop("notes"))
+    return kpis.imputation_impact(readable)
+
+
 def regional_variance_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of budget variance per region that lies behind the regional risk KPI."""
     return kpis.regional_variance(_posted(spark, data_dir))

@@ -11,7 +11,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_ALREADY_TITLED = r"\A[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"
+_ALREADY_TIDY = r"\A[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"
 
 
 def strip(text: Column | str) -> Column:
@@ -25,9 +25,12 @@ def title_case(text: Column) -> Column:
     `initcap` starts a word only after a space, so one is lent to each non-letter and taken back.
     """
     spaced = F.regexp_replace(text, r"(\P{L})", "$1 ")
-    titled = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
-    # Most labels are keyed correctly, and checking one costs a tenth of rewriting it.
-    return F.when(text.rlike(_ALREADY_TITLED), text).otherwise(titled)
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+
+
+def tidy_label(text: Column) -> Column:
+    """The text stripped and title-cased. Most labels already are, and checking costs far less than rewriting."""
+    return F.when(text.rlike(_ALREADY_TIDY), text).otherwise(title_case(strip(text)))
 
 
 def fold_name(name: Column | str) -> Column:

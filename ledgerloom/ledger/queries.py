@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.ledger import quality
 from ledgerloom.ledger.cleaning import split_readable
+from ledgerloom.ledger.drift import population_drift
 from ledgerloom.ledger.fills import fill_value_table
 from ledgerloom.ledger.spellings import cluster_spellings
 from ledgerloom.sources.scratch import keep_as_table, scratch_scope
@@ -47,6 +48,12 @@ def reconcile_cleaning_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_totals(_raw(spark, data_dir))
 
 
+def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the open ledger has drifted from the posted one, whose fill values the stream uses."""
+    readable, _ = split_readable(_raw(spark, data_dir).drop("notes"))
+    return population_drift(read_table(spark, data_dir, "posted_transactions"), readable)
+
+
 def approx_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the five median fill values in a single pass."""
     return quality.estimate_medians(_raw(spark, data_dir))

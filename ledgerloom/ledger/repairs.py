@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import parsing
 from ledgerloom.functions.money import format_amount
-from ledgerloom.functions.text import strip, title_case
+from ledgerloom.functions.text import tidy_label
 from ledgerloom.ledger.schema import AMOUNTS, FLAGS, LABELS, UNSIGNED_AMOUNTS
 
 
@@ -74,7 +74,7 @@ def cast_flags(rows: DataFrame, columns: Sequence[str] = FLAGS, strict: bool = F
 
 def normalize_labels(rows: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
     """Strip and title-case labels. A blank label becomes the empty text, which is still a value."""
-    return _rewrite(_rewrite(rows, columns, strip), columns, title_case)
+    return _rewrite(rows, columns, tidy_label)
 
 
 def fill_nulls(rows: DataFrame, values: Mapping[str, Any]) -> DataFrame:

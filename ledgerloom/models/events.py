@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -34,14 +34,17 @@ class EventModel:
         )
         rate = examples.agg(F.avg("label")).first()[0] or 0.0
         if rate in (0, 1):
-            stages = [SQLTransformer(statement=f"SELECT *, {rate}D AS constant FROM __THIS__")]
-        else:
-            stages = [
-                FeatureHasher(numFeatures=LABEL_BUCKETS, inputCols=list(self.labels), outputCol="hashed"),
-                VectorAssembler(inputCols=[*inputs, "hashed"], outputCol="features"),
-                LogisticRegression(regParam=0.001, maxIter=20),
-            ]
-        Pipeline(stages=stages).fit(examples).save(self.path)
+            PipelineModel([SQLTransformer(statement=f"SELECT *, {rate}D AS constant FROM __THIS__")]).save(self.path)
+            return
+        hasher = FeatureHasher(numFeatures=LABEL_BUCKETS, inputCols=list(self.labels), outputCol="hashed")
+        assembler = VectorAssembler(inputCols=[*inputs, "hashed"], outputCol="features")
+        # The fit reads its input twice, and assembling the vectors costs more than all its iterations.
+        vectors = assembler.transform(hasher.transform(examples)).select("label", "features").persist()
+        try:
+            fitted = LogisticRegression(regParam=0.001, maxIter=20).fit(vectors)
+        finally:
+            vectors.unpersist()
+        PipelineModel([hasher, assembler, fitted]).save(self.path)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of the event according to the saved model."""

@@ -57,10 +57,8 @@ class StoredTable:
         live = self._live(before)
         if not live:
             return literal_table(self.spark, [], self.schema)
-        rows = self._scan([commit.folder for commit in live])
-        if self.keys and len(live) > 1:
-            rows = keep_first(rows, self.keys, [*self.precedence, F.desc("commit")])
-        return rows.select(*self.schema.names)
+        folders = [commit.folder for commit in live]
+        return (self._merge(folders) if self.keys and len(live) > 1 else self._scan(folders)).select(*self.schema.names)
 
     def matching(self, rows: DataFrame, columns: Sequence[str], before: int | None = None) -> DataFrame:
         """The stored rows that agree with one of `rows` in the columns."""
@@ -157,6 +155,16 @@ class StoredTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
+    def _merge(self, folders: Sequence[str]) -> DataFrame:
+        """The prevailing row of each key. While the changes are small, rows that they do not touch are not shuffled."""
+        order = [*self.precedence, F.desc("commit")]
+        oldest, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        changed_keys = changes.select(*self.keys)
+        if self.precedence or not fits_broadcast(changed_keys):
+            return keep_first(oldest.union(changes), self.keys, order)
+        untouched = join_null_safe(oldest, F.broadcast(changed_keys), self.keys, "left_anti")
+        return untouched.union(keep_first(changes, self.keys, order))
+
     def _write(self, rows: DataFrame, number: int | None, is_whole: bool) -> DataFrame:
         commits = self._commits()
         if number is None:
