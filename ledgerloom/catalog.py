@@ -7,12 +7,15 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.dashboard import queries as dashboard_queries
+from ledgerloom.dashboard import step_queries as dashboard_steps
 from ledgerloom.ledger import queries as ledger_queries
-from ledgerloom.ledger import step_queries
+from ledgerloom.ledger import step_queries as ledger_steps
 from ledgerloom.models import queries as model_queries
 from ledgerloom.plans import queries as job_queries
+from ledgerloom.plans import step_queries as job_steps
 from ledgerloom.streaming import queries as stream_queries
 from ledgerloom.warehouse import queries as warehouse_queries
+from ledgerloom.warehouse import step_queries as warehouse_steps
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -26,12 +29,8 @@ def _queries_in(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-QUERIES = _queries_in(
-    job_queries,
-    ledger_queries,
-    step_queries,
-    dashboard_queries,
-    warehouse_queries,
-    stream_queries,
-    model_queries,
+JOBS_AND_REPORTS = _queries_in(
+    job_queries, ledger_queries, dashboard_queries, warehouse_queries, stream_queries, model_queries
 )
+SINGLE_STEPS = _queries_in(job_steps, ledger_steps, dashboard_steps, warehouse_steps)
+QUERIES = JOBS_AND_REPORTS | SINGLE_STEPS

@@ -7,7 +7,7 @@ a customer's rows are reduced to one summary, weighted by their dimension rows i
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import terms
@@ -36,6 +36,10 @@ DISPLAY_NAMES = {
 }
 
 
+def _regions_of_customer(by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by, "customer_id").orderBy("region")
+
+
 def _customer_regions(ledger: DataFrame, by: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
     """One row per slice, customer and region, with `sums` over the customer's rows in that region.
 
@@ -57,63 +61,63 @@ def _customer_regions(ledger: DataFrame, by: Sequence[str], sums: Mapping[str, C
             *(F.sum(name).alias(name) for name in sums),
         )
     )
-    all_own_rows = moments.merge(F.col("own"), Window.partitionBy(*by, "customer_id"))
-    return cells.withColumn("paired", all_own_rows).withColumn(
-        "paired", moments.repeat(F.col("paired"), F.col("dimension_rows"))
+    all_regions = _regions_of_customer(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = cells.withColumn("paired", moments.merge(F.col("own"), all_regions))
+    return merged.withColumn("paired", moments.repeat(F.col("paired"), F.col("dimension_rows")))
+
+
+def _row_totals(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per slice, the KPIs that are plain aggregates, and the `churn_flags` and `orders` behind two others."""
+    claims, premiums = total(terms.insured("claim_amount")), total(terms.insured("revenue"))
+    aggregates = {
+        "total_revenue": total("revenue"),
+        "total_cost": total("cost"),
+        "total_profit": total(terms.profit()),
+        "total_budget": total("budget_amount"),
+        "total_actual_spend": total("actual_amount"),
+        "avg_budget_variance": ratio(F.sum(terms.variance()), F.count(terms.variance())),
+        "avg_budget_variance_pct": F.avg(terms.variance_pct()),
+        "loss_ratio": F.when(premiums > 0, ratio(claims, premiums)).otherwise(0),
+        "churn_flags": total("churn_flag"),
+        "orders": total("orders_count"),
+    }
+    return ledger.groupBy(*by).agg(*(value.cast("double").alias(name) for name, value in aggregates.items()))
+
+
+def _customer_totals(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per slice, the two KPIs that need a shuffle by customer."""
+    is_first_region = F.row_number().over(_regions_of_customer(by)) == 1
+    regions = (
+        _customer_regions(ledger, by, {})
+        .withColumn("counts_customer", is_first_region & F.isnotnull("customer_id"))
+        .groupBy(*by, "region")
+        .agg(F.count_if("counts_customer").alias("customers"), moments.merge(F.col("paired")).alias("paired"))
+    )
+    spread = F.when(F.col("region").isNotNull(), moments.sample_stddev(F.col("paired")))
+    return regions.groupBy(*by).agg(
+        F.greatest(F.sum("customers"), F.lit(1)).alias("total_customers"), F.avg(spread).alias("regional_risk_exposure")
     )
 
 
-def financial_kpis(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The twelve KPIs: one row, or one per value of `by`, such as `["month_year"]`.
+def financial_kpis(ledger: DataFrame, by: Sequence[str] = (), names: Sequence[str] = tuple(DISPLAY_NAMES)) -> DataFrame:
+    """The named KPIs, by default all twelve: one row, or one per value of `by`, such as `["month_year"]`.
 
     Unlike the sliced measures, retention here subtracts churn flags rather than churned customers,
     variance is a mean of row ratios, and the loss ratio is 0 unless insurance revenue is positive.
     """
-    sums = {
-        "total_revenue": F.col("revenue"),
-        "total_cost": F.col("cost"),
-        "total_profit": terms.profit(),
-        "total_budget": F.col("budget_amount"),
-        "total_actual_spend": F.col("actual_amount"),
-        "variance": terms.variance(),
-        "variances": terms.variance().isNotNull().cast("int"),
-        "variance_pct": terms.variance_pct(),
-        "variance_pcts": terms.variance_pct().isNotNull().cast("int"),
-        "insurance_claims": terms.insured("claim_amount"),
-        "insurance_revenue": terms.insured("revenue"),
-        "churn_flags": F.col("churn_flag"),
-        "orders": F.col("orders_count"),
-    }
+    # Slicers are copied, because the KPIs also group by some of the columns that they can be sliced by.
     slices = {f"_slice_{name}": name for name in by}
     ledger = terms.with_slicers(ledger).withColumns({alias: F.col(name) for alias, name in slices.items()})
-    # The plain sums are taken apart, so that the shuffle by customer carries only variance summaries.
-    amounts = ledger.groupBy(*slices).agg(*(F.sum(value).cast("double").alias(name) for name, value in sums.items()))
-    is_first_region = F.row_number().over(Window.partitionBy(*slices, "customer_id").orderBy("region")) == 1
-    regions = (
-        _customer_regions(ledger, list(slices), {})
-        .withColumn("counts_customer", is_first_region & F.isnotnull("customer_id"))
-        .groupBy(*slices, "region")
-        .agg(F.count_if("counts_customer").alias("customers"), moments.merge(F.col("paired")).alias("paired"))
-    )
-    spread = F.when(F.col("region").isNotNull(), moments.sample_stddev(F.col("paired")))
-    totals = (
-        union_all([amounts, regions])
-        .groupBy(*slices)
-        .agg(
-            F.greatest(F.sum("customers"), F.lit(1)).alias("total_customers"),
-            F.avg(spread).alias("regional_risk_exposure"),
-            *(total(name).alias(name) for name in sums),
+    kpis = _row_totals(ledger, list(slices))
+    if not set(names) <= set(kpis.columns):
+        halves = union_all([kpis, _customer_totals(ledger, list(slices))])
+        kpis = (
+            halves.groupBy(*slices)
+            .agg(*(F.max(name).alias(name) for name in halves.columns if name not in slices))
+            .withColumn("retention_rate", terms.retention_rate("churn_flags", "total_customers"))
+            .withColumn("avg_orders_per_customer", F.col("orders") / F.col("total_customers"))
         )
-    )
-    return totals.withColumns(
-        {
-            "avg_budget_variance": F.try_divide("variance", "variances"),
-            "avg_budget_variance_pct": F.try_divide("variance_pct", "variance_pcts"),
-            "loss_ratio": F.when(F.col("insurance_revenue") > 0, terms.loss_ratio()).otherwise(0.0),
-            "retention_rate": terms.retention_rate("churn_flags", "total_customers"),
-            "avg_orders_per_customer": F.col("orders") / F.col("total_customers"),
-        }
-    ).select(*(F.col(alias).alias(name) for alias, name in slices.items()), *DISPLAY_NAMES)
+    return kpis.select(*(F.col(alias).alias(name) for alias, name in slices.items()), *names)
 
 
 def imputation_impact(readable: DataFrame) -> DataFrame:

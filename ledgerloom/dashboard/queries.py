@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.dashboard import budgets, customers, kpis, measures, sketches, star, trends
 from ledgerloom.ledger.cleaning import split_readable
-from ledgerloom.ledger.schema import INSURANCE
 from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.sources.csv_files import write_csv
 from ledgerloom.sources.scratch import keep_as_table, new_folder
@@ -36,12 +35,6 @@ def star_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_csv(star.dim_products(_posted(spark, data_dir)), new_folder(spark, "dim-products"))
 
 
-def filter_category(spark: SparkSession, data_dir: str, category: str = INSURANCE) -> DataFrame:
-    """The fact rows of exactly one category: by default those behind the loss ratio."""
-    fact = star.fact_transactions(_posted(spark, data_dir))
-    return fact.where(fact["product_category"] == category)
-
-
 def financial_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve KPIs of the posted ledger, without exporting anything."""
     return kpis.financial_kpis(_posted(spark, data_dir))

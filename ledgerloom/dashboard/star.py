@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import terms
 from ledgerloom.functions.dates import month_label
+from ledgerloom.functions.money import total
 from ledgerloom.ledger.repairs import parse_edited_amounts
 from ledgerloom.ledger.schema import AMOUNTS, LEDGER_COLUMNS, RISK_CATEGORIES
+from ledgerloom.operators.joins import union_all
 
 
 class Star(NamedTuple):
@@ -20,6 +22,13 @@ class Star(NamedTuple):
     dim_date: DataFrame
     dim_products: DataFrame
 
+    def row_counts(self) -> DataFrame:
+        """The size of each table, as a control total for whoever loads them."""
+        return union_all(
+            table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+            for name, table in self._asdict().items()
+        )
+
 
 def fact_transactions(ledger: DataFrame) -> DataFrame:
     """Every ledger row without its customer attributes, plus its profit and budget variance."""
@@ -64,6 +73,18 @@ def dim_products(ledger: DataFrame, risk_categories: Sequence[str] = RISK_CATEGO
     return ledger.select("product_category").distinct().withColumn("product_type", terms.product_type(risk_categories))
 
 
+def join_fact_to_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each row of the customer dimension with the totals of all fact rows that have its id.
+
+    The join is many-to-many, so the fact is summed per customer first and no pair is ever made.
+    A customer with several dimension rows shows the same totals on each.
+    """
+    totals = fact.groupBy("customer_id").agg(
+        F.count("*").alias("transactions"), *(total(name).alias(name) for name in ("revenue", "profit", "variance"))
+    )
+    return customers.join(totals, "customer_id")
+
+
 def build_star(ledger: DataFrame) -> Star:
     """All four tables from a cleaned ledger, whose amounts may still be text."""
     ledger = parse_edited_amounts(ledger)

@@ -9,12 +9,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.ledger.repairs import clear_missing_tokens
 from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.plans import cleaning, dashboard, end_to_end, layout, loading, publishing, uploads
 from ledgerloom.plans.history import LedgerHistory
 from ledgerloom.plans.kpi_refresh import KpisByLoadTime
-from ledgerloom.sources.csv_files import SURPLUS_FIELDS, write_csv
+from ledgerloom.sources.csv_files import ledger_as_csv
 from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.tables import read_table, read_tables, table_path
 from ledgerloom.warehouse.kpis import VIEW_TABLES
@@ -23,13 +22,6 @@ from ledgerloom.warehouse.schema import FACT, TABLES
 from ledgerloom.warehouse.store import WarehouseStore
 
 
-def _as_csv(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Export an input table as headed CSV and return the folder."""
-    folder = new_folder(spark, name)
-    write_csv(use_all_cores(read_table(spark, data_dir, name), "line_no"), folder)
-    return folder
-
-
 def _copy_warehouse(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
     """Start a stored warehouse from the input tables, which stay untouched, and return its folder."""
     location = new_folder(spark, "warehouse")
@@ -37,20 +29,11 @@ def _copy_warehouse(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
     return location
 
 
-def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw ledger as the cleaning job reads it from CSV: text, with missing tokens as nulls."""
-    raw = cleaning.read_raw_ledger(spark, _as_csv(spark, data_dir, "raw_transactions"))
-    return clear_missing_tokens(raw.drop(SURPLUS_FIELDS))
-
-
-def scan_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posted ledger as the dashboard job reads it from CSV: typed, with amounts as doubles."""
-    return dashboard.read_cleaned_ledger(spark, _as_csv(spark, data_dir, "posted_transactions"), missing_tokens=())
-
-
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the raw ledger, and return the cleaned ledger as written."""
-    return cleaning.run_cleaning(spark, _as_csv(spark, data_dir, "raw_transactions"), new_folder(spark, "cleaning"))
+    return cleaning.run_cleaning(
+        spark, ledger_as_csv(spark, data_dir, "raw_transactions"), new_folder(spark, "cleaning")
+    )
 
 
 def export_display_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +44,13 @@ def export_display_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dashboard job on the posted ledger, where any text is a value, and return the published KPIs."""
-    ledger_path = _as_csv(spark, data_dir, "posted_transactions")
+    ledger_path = ledger_as_csv(spark, data_dir, "posted_transactions")
     return dashboard.run_dashboard_export(spark, ledger_path, new_folder(spark, "dashboard"), missing_tokens=())
 
 
 def raw_ledger_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run cleaning and the dashboard job on the raw ledger, and return the published KPIs."""
-    raw_path = _as_csv(spark, data_dir, "raw_transactions")
+    raw_path = ledger_as_csv(spark, data_dir, "raw_transactions")
     return end_to_end.run_ledger_to_dashboard(spark, raw_path, new_folder(spark, "ledger-to-dashboard"))
 
 

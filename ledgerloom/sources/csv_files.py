@@ -7,8 +7,10 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.csv_text import BYTE_ORDER_MARK, has_more_fields
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import aggregate_preceding
+from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.sources.files import replacing, require_input
-from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.scratch import new_folder, stage
+from ledgerloom.sources.tables import read_table
 
 SURPLUS_FIELDS = "_surplus_fields"
 
@@ -25,6 +27,13 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     return read_typed_csv(rows.sparkSession, folder, rows.schema)
 
 
+def ledger_as_csv(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Export a ledger table, whole and unchanged, for the jobs that exchange CSV, and return the folder."""
+    folder = new_folder(spark, name)
+    write_csv(use_all_cores(read_table(spark, data_dir, name), "line_no"), folder)
+    return folder
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote, keeping empty text apart from null."""
     return spark.read.schema(schema).options(**_READING, multiLine=True).csv(path)

@@ -121,7 +121,7 @@ class StoredTable:
         return self._write(rows, commit, is_whole=True)
 
     def compact(self) -> None:
-        """Fold the commits into one, so that reading has nothing to merge."""
+        """Fold the commits into one. Keyed tables do so by themselves; for others it cures many small files."""
         if len(live := self._live()) > 1:
             self.replace(self.read(), live[-1].number)
 
@@ -175,7 +175,8 @@ class StoredTable:
             rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema))
             if self.partition_by:
                 rows = rows.hint("rebalance", *self.partition_by)
-            rows.write.partitionBy(*self.partition_by).parquet(folder)
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.partitionBy(*self.partition_by).parquet(folder)
         return self._scan([folder]).select(*self.schema.names)
 
     def _is_worth_compacting(self) -> bool:

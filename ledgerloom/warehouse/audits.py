@@ -12,8 +12,9 @@ from ledgerloom.functions.money import money_sum, money_total, total
 from ledgerloom.functions.text import fold_name
 from ledgerloom.operators.joins import lookup, union_all
 from ledgerloom.operators.screening import findings
+from ledgerloom.operators.sizing import fits_broadcast
 from ledgerloom.sources.scratch import literal_table, stage
-from ledgerloom.warehouse.constraints import lacks_parent, mark_parents
+from ledgerloom.warehouse.constraints import different_rows, lacks_parent, mark_parents
 from ledgerloom.warehouse.kpis import VIEW_DIMENSIONS
 from ledgerloom.warehouse.schema import (
     DECIMAL_TYPES,
@@ -35,12 +36,18 @@ def key_violations(tables: Tables) -> DataFrame:
     """Repeated and null primary keys. One `distinct_rows` means a row was reloaded; more mean a conflict."""
 
     def audit(name: str, table: DataFrame) -> DataFrame:
+        key = PRIMARY_KEYS[name]
+        offends = F.isnull(key) | (F.col("row_count") > 1)
+        if not fits_broadcast(table):
+            # In a large table the offending keys are found first, so that only their rows are compared whole.
+            offenders = table.groupBy(key).agg(F.count("*").alias("row_count")).where(offends).select(key)
+            table = lookup(table, stage(offenders, "offending-keys"), [key], "left_semi", null_safe=True)
         return (
-            table.groupBy(*table.columns)
-            .count()
-            .groupBy(F.col(PRIMARY_KEYS[name]).alias("key_value"))
-            .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-            .where(F.isnull("key_value") | (F.col("row_count") > 1))
+            different_rows(table)
+            .groupBy(key)
+            .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+            .where(offends)
+            .withColumnRenamed(key, "key_value")
             .withColumn("table_name", F.lit(name))
         )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ordering import number_rows
-from ledgerloom.operators.screening import REASONS, accepted, rejected
+from ledgerloom.operators.screening import REASONS, accepted, is_rejected, rejected
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources.scratch import scratch_scope, stage
 from ledgerloom.sources.stored import StoredTable
@@ -69,20 +69,22 @@ class WarehouseStore:
         New members are stored before the sales that use them, so a loaded sale always has its parents.
         """
         fact = self.stored[FACT]
+        largest_key, (first_feed_id,) = run_concurrently(
+            self.spark, partial(fact.highest, "sales_key"), feed.agg(F.min("feed_id")).first
+        )
         # Feed ids rise, so this filter lets the scan skip the files of old loads.
-        loaded = fact.read().where(F.col("feed_id") >= feed.agg(F.min("feed_id")).first()[0])
+        loaded = fact.read().where(F.col("feed_id") >= first_feed_id)
         pending = distinct_sales(feed).join(loaded, "feed_id", "left_anti")
-        screened = stage(screen_feed(pending, self.stored["dim_discount_band"].read(), load_time), "feed")
+        screened = screen_feed(pending, self.table("dim_discount_band"), load_time)
+        # Numbering stages the rows for all the writes below. Rejects come last and use up no key.
+        screened = number_rows(screened, [is_rejected(), "feed_id"], "sales_key", start=(largest_key or 0) + 1)
         sales = accepted(screened)
-        largest_key, *_ = run_concurrently(
+        run_concurrently(
             self.spark,
-            partial(fact.highest, "sales_key"),
             partial(self.rejected_sales.add_new, rejected(screened), ["feed_id"]),
             *(partial(self.extend, name, sales, load_time) for name in NATURAL_KEYS),
         )
-        keyed = with_dimension_keys(sales, self.read(NATURAL_KEYS))
-        keyed = keyed.select(*(name for name in fact.schema.names if name != "sales_key"))
-        fact.add(number_rows(keyed, ["feed_id"], "sales_key", start=(largest_key or 0) + 1))
+        fact.add(with_dimension_keys(sales, self.read(NATURAL_KEYS)))
 
     @scratch_scope()
     def edit_products(self, changes: DataFrame, skip_outdated: bool = False) -> None:
