@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from ledgerloom.catalog import QUERIES
+from ledgerloom.catalog import JOBS_AND_REPORTS, QUERIES, SINGLE_STEPS
 from ledgerloom.errors import InputError, JobError
 from ledgerloom.functions.parsing import MISSING_TOKENS
 from ledgerloom.ledger.cleaning import CleaningRules
@@ -192,7 +192,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
     if command == "list":
-        print("\n".join(f"{name:30} {_summary(query)}" for name, query in QUERIES.items()))
+        for heading, queries in {"Jobs and reports": JOBS_AND_REPORTS, "Single steps": SINGLE_STEPS}.items():
+            print(heading, *(f"  {name:30} {_summary(query)}" for name, query in queries.items()), sep="\n")
         return 0
     try:
         _COMMANDS[command][0](build_session(), **arguments)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.estimates import frequent_values
-from ledgerloom.operators.sizing import fits_broadcast
+from ledgerloom.operators.sizing import fits_broadcast, shuffle_partitions
 
 _MAX_HOT_KEYS = 1000
 
@@ -48,7 +48,7 @@ def lookup(
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """How many ways to split each key so that no part exceeds half an average shuffle partition."""
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     commonest = frequent_values(rows, key_hash, _MAX_HOT_KEYS, tracked=10 * _MAX_HOT_KEYS).collect()
     parts = {key: math.ceil(2 * partitions * count / total) for key, count, total in commonest}
     entries = [f"{key}L, {count}" for key, count in parts.items() if count > 1]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_null_safe
+from ledgerloom.operators.sizing import shuffle_partitions
 from ledgerloom.sources.scratch import stage
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -64,7 +65,10 @@ def aggregate_preceding(
     ).where(F.col("_earlier") > 0)
 
     earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    in_range = ranged.withColumns({name: combine(value).over(earlier_rows) for name, combine, value in measures})
+    # One task per range. Hashing would now and then put several ranges of a hot group into the same task.
+    in_range = ranged.repartitionById(shuffle_partitions(rows), "_range").withColumns(
+        {name: combine(value).over(earlier_rows) for name, combine, value in measures}
+    )
     return (
         join_null_safe(in_range, F.broadcast(carried), [*keys, "_range"], "left")
         .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums})

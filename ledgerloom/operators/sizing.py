@@ -22,6 +22,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= threshold
 
 
+def shuffle_partitions(table: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
     """Before costly work per row, share out a table that lies in too few small files to keep the cores busy.
 

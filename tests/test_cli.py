@@ -15,7 +15,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines() if line[0] == " "] == list(QUERIES)
 
 
 def test_a_job_error_is_a_message_and_a_status(tmp_path, capsys):

@@ -72,6 +72,12 @@ def test_running_aggregates_carry_across_ranges(spark_at_scale, keys):
         assert [row.previous for row in group] == [None, *(row.id for row in group[:-1])]
 
 
+def test_running_aggregates_split_a_hot_group_evenly(spark_at_scale):
+    result = aggregate_preceding(skewed(spark_at_scale), ["key"], ["id"], sums={"turn": F.lit(1)})
+    tasks = Counter(task for task, _ in result.select(F.spark_partition_id(), "turn").collect())
+    assert max(tasks.values()) < 6000 / 3
+
+
 def test_medians_are_exact(spark):
     chance = random.Random(1)
     columns = {
