@@ -69,6 +69,8 @@ def _customer_regions(ledger: DataFrame, by: Sequence[str], sums: Mapping[str, C
 def _row_totals(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per slice, the KPIs that are plain aggregates, and the `churn_flags` and `orders` behind two others."""
     claims, premiums = total(terms.insured("claim_amount")), total(terms.insured("revenue"))
+    # Doubles that cancel out leave a residue, which must not pass for positive revenue.
+    residue = 1e-13 * total(F.abs(terms.insured("revenue"))) if ("revenue", "double") in ledger.dtypes else 0
     aggregates = {
         "total_revenue": total("revenue"),
         "total_cost": total("cost"),
@@ -77,7 +79,7 @@ def _row_totals(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
         "total_actual_spend": total("actual_amount"),
         "avg_budget_variance": ratio(F.sum(terms.variance()), F.count(terms.variance())),
         "avg_budget_variance_pct": F.avg(terms.variance_pct()),
-        "loss_ratio": F.when(premiums > 0, ratio(claims, premiums)).otherwise(0),
+        "loss_ratio": F.when(premiums > residue, ratio(claims, premiums)).otherwise(0),
         "churn_flags": total("churn_flag"),
         "orders": total("orders_count"),
     }

@@ -16,7 +16,7 @@ from ledgerloom.sources.files import write_parquet
 from ledgerloom.sources.scratch import scratch_scope, settle
 
 HISTORY_MONTHS = 60
-# A season or a trend can be told from the other only once some months have come round again.
+# A season or a trend can be told from the other only once some calendar months have recurred.
 MIN_SEASONAL_MONTHS = 18
 # The share of a category's own drift from the common curve that is expected to go on.
 DRIFT_DAMPING = 0.5

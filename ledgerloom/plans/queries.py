@@ -14,7 +14,7 @@ from ledgerloom.plans import cleaning, dashboard, end_to_end, layout, loading, p
 from ledgerloom.plans.history import LedgerHistory
 from ledgerloom.plans.kpi_refresh import KpisByLoadTime
 from ledgerloom.sources.csv_files import ledger_as_csv
-from ledgerloom.sources.scratch import new_folder
+from ledgerloom.sources.scratch import new_folder, scratch_scope
 from ledgerloom.sources.tables import read_table, read_tables, table_path
 from ledgerloom.warehouse.kpis import VIEW_TABLES
 from ledgerloom.warehouse.queries import LOAD_TIME
@@ -29,6 +29,7 @@ def _copy_warehouse(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
     return location
 
 
+@scratch_scope()
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the raw ledger, and return the cleaned ledger as written."""
     return cleaning.run_cleaning(
@@ -42,12 +43,14 @@ def export_display_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.export_display(posted, new_folder(spark, "display"))
 
 
+@scratch_scope()
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dashboard job on the posted ledger, where any text is a value, and return the published KPIs."""
     ledger_path = ledger_as_csv(spark, data_dir, "posted_transactions")
     return dashboard.run_dashboard_export(spark, ledger_path, new_folder(spark, "dashboard"), missing_tokens=())
 
 
+@scratch_scope()
 def raw_ledger_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run cleaning and the dashboard job on the raw ledger, and return the published KPIs."""
     raw_path = ledger_as_csv(spark, data_dir, "raw_transactions")

@@ -9,7 +9,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import aggregate_preceding
 from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.sources.files import replacing, require_input
-from ledgerloom.sources.scratch import new_folder, stage
+from ledgerloom.sources.scratch import scratch_folder, stage
 from ledgerloom.sources.tables import read_table
 
 SURPLUS_FIELDS = "_surplus_fields"
@@ -29,7 +29,7 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
 
 def ledger_as_csv(spark: SparkSession, data_dir: str, name: str) -> str:
     """Export a ledger table, whole and unchanged, for the jobs that exchange CSV, and return the folder."""
-    folder = new_folder(spark, name)
+    folder = scratch_folder(spark, name)
     write_csv(use_all_cores(read_table(spark, data_dir, name), "line_no"), folder)
     return folder
 

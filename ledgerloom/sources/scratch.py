@@ -61,12 +61,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute a table once and read it back, so that later passes prune columns and know its size."""
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder that lasts until the current scope ends."""
     path = new_folder(spark, label)
     if (scope := _staged_in_scope.get()) is not None:
         scope.append(OwnedFolder(spark, path))
+    return path
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Compute a table once and read it back, so that later passes prune columns and know its size."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
     rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 

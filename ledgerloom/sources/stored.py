@@ -160,8 +160,10 @@ class StoredTable:
         order = [*self.precedence, F.desc("commit")]
         oldest, changes = self._scan(folders[:1]), self._scan(folders[1:])
         changed_keys = changes.select(*self.keys)
-        if self.precedence or not fits_broadcast(changed_keys):
+        if not fits_broadcast(changed_keys):
             return keep_first(oldest.union(changes), self.keys, order)
+        if self.precedence:
+            changes = changes.union(join_null_safe(oldest, F.broadcast(changed_keys), self.keys, "left_semi"))
         untouched = join_null_safe(oldest, F.broadcast(changed_keys), self.keys, "left_anti")
         return untouched.union(keep_first(changes, self.keys, order))
 

@@ -79,7 +79,8 @@ def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, as a stream with the table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark silently skips a file that lands with a time a week older than the newest one's.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

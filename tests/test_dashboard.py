@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import measures, star, trends
 from ledgerloom.dashboard.kpis import financial_kpis
@@ -41,6 +42,11 @@ def test_kpis_and_measures_differ_by_definition(ledger):
     assert (measures.retention_rate(ledger).first()[-1], measures.loss_ratio(ledger).first()[-1]) == (0.5, -0.5)
 
 
+def test_insurance_revenue_that_cancels_out_gives_no_loss_ratio(ledger):
+    revenue = F.expr("CASE day(date) WHEN 1 THEN 0.1D WHEN 2 THEN 0.2D ELSE -0.3D END")
+    assert financial_kpis(ledger.withColumn("revenue", revenue), names=["loss_ratio"]).collect() == [(0,)]
+
+
 def test_a_measure_filter_replaces_the_slice_on_its_column(ledger):
     by_category = measures.loss_ratio(ledger, ["product_category"])
     assert {row[0]: row[-1] for row in by_category.collect()} == {"Insurance": -0.5, "Loans": -0.5}

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.cli import STREAMS
 from ledgerloom.ledger.fills import fill_values
 from ledgerloom.sources.tables import read_table, read_tables, stream_files
-from ledgerloom.streaming.dashboard import OverspendAlertStream
+from ledgerloom.streaming.dashboard import CustomerStatusStream, OverspendAlertStream
 from ledgerloom.warehouse.schema import FACT, TABLES
 from tests import by_hand
 from tests.made_up import arrow_table, frame
@@ -96,6 +96,16 @@ def test_an_alert_fires_a_fraction_of_a_cent_above_the_limit(spark, tmp_path):
     assert [alert.customer_id for alert in job.result().collect()] == ["just above"]
 
 
+def test_a_file_that_lands_with_an_old_time_still_counts(spark, awkward, tmp_path):
+    job, landing = CustomerStatusStream(spark, str(tmp_path / "status")), tmp_path / "landing"
+    landing.mkdir()
+    for name, written_at in {"new.parquet": 10**9, "old.parquet": 10**6}.items():
+        pq.write_table(arrow_table(job.source, awkward[job.source][:1]), landing / name)
+        os.utime(landing / name, (written_at, written_at))
+        job.catch_up(stream_files(spark, str(landing), job.source))
+    assert job.result().first().transactions == 2
+
+
 def check_cleaning(job, awkward_dir):
     fatal_lines = {row["line_no"] for row in stated(awkward_dir, "validate_raw_ledger") if row["fatal"]}
     assert sorted(row.line_no for row in job.quarantine.read().collect()) == sorted(fatal_lines)
