@@ -25,6 +25,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def narrow_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Before joining a large table to a small batch, drop its rows whose keys the batch lacks.
+
+    The table is then scanned but not shuffled. At any other sizes it is returned as it is.
+    """
+    if fits_broadcast(table) or not fits_broadcast(wanted := rows.select(*keys)):
+        return table
+    return join_null_safe(table, F.broadcast(wanted.distinct()), keys, "left_semi")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
@@ -36,7 +46,7 @@ def lookup(
     if fits_broadcast(table):
         table = F.broadcast(table)
     else:
-        salts = _salts_per_key(rows, keys)
+        table, salts = narrow_to(table, rows, keys), _salts_per_key(rows, keys)
         # Salting by input partition splits even identical rows, and a retried task repeats it exactly.
         rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.errors import JobError
 from ledgerloom.operators.dedup import keep_first
-from ledgerloom.operators.joins import join_null_safe
+from ledgerloom.operators.joins import join_null_safe, narrow_to
 from ledgerloom.operators.sizing import fits_broadcast
 from ledgerloom.sources.files import glob, size_in_bytes
 from ledgerloom.sources.scratch import literal_table, stage
@@ -95,9 +95,8 @@ class StoredTable:
         """Append those rows, unique by `identity`, that the table lacks, and return them as stored."""
         if self._live(commit):
             rows = stage(rows, "candidates")
-            # A small batch first picks out its matches, so that the table is scanned but not shuffled.
-            read = self.matching if fits_broadcast(rows.select(*identity)) else self._read_near
-            rows = join_null_safe(rows, read(rows, identity, commit).select(*identity), identity, "left_anti")
+            known = self._read_near(rows, identity, commit).select(*identity)
+            rows = join_null_safe(rows, narrow_to(known, rows, identity), identity, "left_anti")
         return self.add(rows, commit)
 
     def accumulate(self, increments: DataFrame, commit: int, maxima: Sequence[str] = ()) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start, wall_clock
-from ledgerloom.operators.joins import join_null_safe
+from ledgerloom.operators.joins import join_null_safe, narrow_to
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.operators.screening import accepted, with_reasons
 from ledgerloom.warehouse.schema import (
@@ -65,7 +65,8 @@ def new_members(name: str, dimension: DataFrame, feed: DataFrame, load_time: dat
         .groupBy(*identity)
         .agg(F.min("feed_id").alias("first_feed_id"), *map(first_that_fits, details))
     )
-    unknown = join_null_safe(sent, dimension.select(*identity).distinct(), identity, "left_anti")
+    known = narrow_to(dimension.select(*identity), feed, identity).distinct()
+    unknown = join_null_safe(sent, known, identity, "left_anti")
     largest_key = dimension.agg(F.max(key)).first()[0]
     return (
         number_rows(unknown, ["first_feed_id"], key, start=(largest_key or 0) + 1)

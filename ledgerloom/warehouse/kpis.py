@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY, ratio_or_zero
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, narrow_to
 from ledgerloom.operators.sizing import fits_broadcast
 from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, Tables, largest_first
 
@@ -59,6 +59,7 @@ def sales_totals(
     if fits_broadcast(products):
         products = F.broadcast(products)
     else:
+        products = narrow_to(products, warehouse[FACT], ["product_key"])
         sales = sales.groupBy("product_key", *(name for name in by if name not in products.columns)).agg(*totals)
     return sales.join(products, "product_key").groupBy(*by).agg(*totals)
 

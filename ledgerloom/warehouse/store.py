@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import narrow_to
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.operators.screening import REASONS, accepted, is_rejected, rejected
 from ledgerloom.session import run_concurrently
@@ -94,7 +95,7 @@ class WarehouseStore:
         """
         screened = stage(screen_changes(changes), "changes")
         table = self.stored["dim_product"]
-        products = table.read()
+        products = narrow_to(table.read(), screened, ["product_key"])
         run_concurrently(
             self.spark,
             lambda: table.add(edited_products(products, pending_changes(products, accepted(screened), skip_outdated))),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import moments
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.dedup import keep_first
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, narrow_to
 from ledgerloom.operators.medians import exact_medians
 from ledgerloom.operators.ordering import aggregate_preceding, number_rows
 from ledgerloom.sources.scratch import literal_table
@@ -45,6 +45,15 @@ def test_lookup_splits_a_hot_key_over_tasks(spark_at_scale):
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 6000 / 8
 
 
+def test_a_small_batch_narrows_a_large_table_before_the_shuffle(spark):
+    batch = literal_table(spark, [(1,), (1,), (None,), (-5,)], "key bigint")
+    table = spark.range(5_000_000).selectExpr("nullif(id, 0) AS key", "id + 10 AS value")
+    assert Counter(narrow_to(table, batch, ["key"]).collect()) == {(None, 10): 1, (1, 11): 1}
+    assert narrow_to(table, table, ["key"]) is table
+    joined = lookup(batch, table, ["key"], null_safe=True)
+    assert Counter(joined.collect()) == {(1, 11): 2, (None, 10): 1, (-5, None): 1}
+
+
 def test_keep_first_trims_groups_before_the_shuffle(spark):
     kept = keep_first(skewed(spark), ["key"], [F.desc("id")])
     assert "row_number(), 1, Partial" in physical_plan(kept)
