@@ -20,8 +20,10 @@ SLOT = ("product_category", "month_year")
 MAX_LOCAL_SLOTS = 100_000
 MAX_PASSES = 1000
 
+# An extrapolation draws on this many earlier passes, and moves no log factor by more than the longest leap.
 _MEMORY = 10
 _LONGEST_LEAP = 4.0
+# A rise in divergence by less than this share of all spend is rounding, not a setback.
 _ROUNDING = 1e-12
 
 

@@ -20,6 +20,8 @@ HISTORY_MONTHS = 60
 MIN_SEASONAL_MONTHS = 18
 # The share of a category's own drift from the common curve that is expected to go on.
 DRIFT_DAMPING = 0.5
+# A month with less than this share of the usual revenue tells nothing about season or growth.
+STRAY_SHARE = 0.02
 
 
 def _monthly_revenue(ledger: DataFrame, start: date) -> DataFrame:
@@ -28,9 +30,14 @@ def _monthly_revenue(ledger: DataFrame, start: date) -> DataFrame:
     return ledger.groupBy("product_category", step).agg(total("revenue").cast("double").alias("revenue"))
 
 
-def common_curve(revenue_by_step: dict[int, float], steps: np.ndarray) -> np.ndarray:
+def _trading_months(revenue_by_step: dict[int, float]) -> dict[int, float]:
+    """The months with real revenue. One that holds only a few misdated rows would fake a steep growth."""
+    usual = np.median([revenue for revenue in revenue_by_step.values() if revenue > 0] or [0.0])
+    return {step: revenue for step, revenue in sorted(revenue_by_step.items()) if revenue > STRAY_SHARE * usual}
+
+
+def _common_curve(observed: dict[int, float], steps: np.ndarray) -> np.ndarray:
     """Relative revenue at the steps, by steady growth times a factor per calendar month. Flat if history is short."""
-    observed = {step: revenue for step, revenue in sorted(revenue_by_step.items()) if revenue > 0}
     if len(observed) < MIN_SEASONAL_MONTHS:
         return np.ones(len(steps))
 
@@ -50,9 +57,9 @@ def forecast_revenue(ledger: DataFrame, start: date, months: int = 6) -> DataFra
     start = start.replace(day=1)
     step, revenue = F.col("step"), F.col("revenue")
     history = settle(_monthly_revenue(ledger.where(F.col("date") < start), start), "monthly-revenue")
-    totals = dict(history.where(step >= -HISTORY_MONTHS).groupBy(step).agg(F.sum(revenue)).collect())
+    totals = _trading_months(dict(history.where(step >= -HISTORY_MONTHS).groupBy(step).agg(F.sum(revenue)).collect()))
     first = min(totals, default=-1)
-    curve = F.get(F.lit(common_curve(totals, np.arange(first, months)).tolist()), step - first)
+    curve = F.get(F.lit(_common_curve(totals, np.arange(first, months)).tolist()), step - first)
 
     # A line through each category's revenue relative to the curve. Idle months add nothing to its sums.
     past = np.arange(first, 0)

@@ -28,9 +28,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def require_input(spark: SparkSession, path: str) -> None:
-    """Fail with a plain message if nothing is at the path."""
+    """Fail with a plain message if nothing is at the path, or only what an unfinished Spark write left."""
     if not glob(spark, path):
         raise InputError(f"input not found: {path}")
+    if glob(spark, f"{path}/_temporary") and not is_complete(spark, path):
+        raise InputError(f"input is only half written: {path}")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -88,7 +90,7 @@ class OwnedFolder:
 
 
 @contextmanager
-def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+def replacing(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> Iterator[str]:
     """Give an empty path to write to, whose content is at `folder` once the block has ended.
 
     An earlier output stays readable until then, and is kept under `_replaced` beside the folder.
@@ -100,7 +102,7 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
         yield folder
         return
     for name in names:
-        if not name.startswith(("part-", ".part-", "_", "._")) and "=" not in name:
+        if not name.startswith(("part-", ".part-", "_", "._", *(f"{column}=" for column in partition_by))):
             raise JobError(f"refusing to replace {folder}: {name} is not the output of an earlier run")
     aside = f"{path.getParent().toString()}/_replaced/{path.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     draft = f"{aside}-draft"
@@ -112,6 +114,6 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of its earlier version and return it as stored."""
-    with replacing(rows.sparkSession, folder) as path:
+    with replacing(rows.sparkSession, folder, partition_by) as path:
         rows.write.partitionBy(*partition_by).parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -94,11 +94,12 @@ def test_forecast(spark, ledger, truth, tmp_path):
     assert quality(spark, tmp_path)[1:] == pytest.approx(errors)
 
 
-def test_forecast_continues_an_exact_season_and_growth(spark):
+def test_forecast_continues_an_exact_season_and_growth_despite_a_misdated_row(spark):
     def revenue(month):
         return round(Decimal(1e6 * 1.01**month * (1 + month % 12 / 10)), 2)
 
     rows = [{"date": date(2022 + month // 12, 1 + month % 12, 5), "revenue": revenue(month)} for month in range(30)]
+    rows.append({"date": date(2020, 1, 5), "revenue": Decimal(9)})
     forecasts = sorted(forecast_revenue(frame(spark, "posted_transactions", rows), CUTOFF).collect())
     assert [row.forecast for row in forecasts] == pytest.approx([float(revenue(month)) for month in range(30, 36)])
 

@@ -64,6 +64,19 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "precious.txt").read_text() == "keep"
 
 
+def test_a_stored_table_is_never_replaced_by_an_output(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), PAIRS).seed(literal_table(spark, [("a", 1)], PAIRS))
+    with pytest.raises(JobError, match="refusing"):
+        write_csv(spark.range(1), str(tmp_path))
+
+
+def test_a_half_written_input_is_refused(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "part-00000.csv").write_text("a,b\n1,2\n")
+    with pytest.raises(InputError, match="half written"):
+        read_text_csv(spark, str(tmp_path))
+
+
 def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
     earlier = write_csv(spark.range(3), str(tmp_path / "out"))
     with pytest.raises(Exception, match="lost"):
