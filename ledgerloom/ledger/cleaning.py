@@ -101,10 +101,18 @@ def _record_faults(raw: DataFrame) -> dict[str, Column]:
 def split_readable(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
     """The typed rows that pass and the rejected rows as keyed. The text is parsed once, into a staged table."""
     is_rejected = ~F.col(IS_READABLE)
-    screened = stage(screen(raw, rules).withColumn(AS_KEYED, F.when(is_rejected, F.col(AS_KEYED))), "screened")
+    # As one mostly null text, the rejects' fields cost the other rows far less than a column each.
+    keyed_if_rejected = F.when(is_rejected, F.to_json(AS_KEYED))
+    screened = stage(screen(raw, rules).withColumn(AS_KEYED, keyed_if_rejected), "screened")
     reasons = {f"{fault.problem}:{fault.column}": fault.holds for fault in faults() if fault.fatal}
-    rejects = with_reasons(screened.where(is_rejected), reasons | _record_faults(raw)).select(f"{AS_KEYED}.*", REASONS)
-    return screened.where(IS_READABLE).drop(AS_KEYED, IS_READABLE), rejects.drop(SURPLUS_FIELDS)
+    rejects = (
+        screened.where(is_rejected)
+        .withColumn(AS_KEYED, F.from_json(AS_KEYED, raw.schema))
+        .transform(with_reasons, reasons | _record_faults(raw))
+        .select(f"{AS_KEYED}.*", REASONS)
+        .drop(SURPLUS_FIELDS)
+    )
+    return screened.where(IS_READABLE).drop(AS_KEYED, IS_READABLE), rejects
 
 
 def first_of_each_transaction(ledger: DataFrame) -> DataFrame:

@@ -152,7 +152,9 @@ class StoredTable:
         return stored
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        """The commits' rows and their `commit`, which is declared because an empty commit may have no files."""
+        schema = StructType(list(self.schema)).add("commit", "string")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def _merge(self, folders: Sequence[str]) -> DataFrame:
         """The prevailing row of each key. While the changes are small, rows that they do not touch are not shuffled."""

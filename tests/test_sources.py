@@ -110,6 +110,14 @@ def test_totals_accumulate_once_per_commit(spark, tmp_path):
     assert dict(table.read(before=1).collect()) == {"a": 1, "b": 1, None: 1}
 
 
+@pytest.mark.parametrize("batches", [([], [("a", 1)], [("a", 2)]), ([("a", 3)], [], [])])
+def test_empty_commits_of_a_partitioned_table_have_no_files_and_do_no_harm(spark, tmp_path, batches):
+    table = StoredTable(spark, str(tmp_path), PAIRS, keys=["key"], partition_by=["key"])
+    for commit, rows in enumerate(batches):
+        table.accumulate(literal_table(spark, rows, PAIRS), commit)
+    assert table.read().collect() == [("a", 3)]
+
+
 def test_compaction_keeps_the_rows_and_removes_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "COMMITS_BETWEEN_COMPACTIONS", 2)
     table = StoredTable(spark, str(tmp_path), PAIRS, keys=["key"])
