@@ -1,5 +1,6 @@
 """Spend against budget: overruns, burn-down, tails and the audit sample."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,6 +58,27 @@ def variance_percentiles(ledger: DataFrame, by: Sequence[str] = ("region", "prod
     return estimates.select(*by, "value_count", *quantiles, F.col("greatest").alias("max_variance"))
 
 
+def first_digit_test(ledger: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
+    """How far the first digits of each slice's spend stray from Benford's law, as invented amounts do.
+
+    With some thousands of amounts, auditors take a `mean_deviation` above 0.015 as a reason to look closer.
+    """
+    digit = F.regexp_extract(F.col("actual_amount").cast("string"), "[1-9]", 0)
+    excess = {d: F.avg((F.col("digit") == str(d)).cast("int")) - math.log10(1 + 1 / d) for d in range(1, 10)}
+    largest = F.greatest(*(F.struct(share.alias("excess"), F.lit(d).alias("digit")) for d, share in excess.items()))
+    return (
+        terms.with_slicers(ledger.where(F.col("actual_amount") != 0))
+        .withColumn("digit", digit)
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("amounts"),
+            (sum(map(F.abs, excess.values())) / len(excess)).alias("mean_deviation"),
+            largest["digit"].alias("most_overused_digit"),
+            largest["excess"].alias("excess_share"),
+        )
+    )
+
+
 def audit_sample(ledger: DataFrame, points_per_year: int = 200) -> DataFrame:
     """A systematic monetary-unit sample: the rows on which evenly spaced points of a year's spend fall.
 

@@ -111,6 +111,11 @@ def approx_variance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return budgets.variance_percentiles(_posted(spark, data_dir))
 
 
+def spend_first_digit_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the first digits of each region's spend with Benford's law, to aim the audit."""
+    return budgets.first_digit_test(_posted(spark, data_dir))
+
+
 def sample_spend_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable audit sample of 200 points a year, with chances in proportion to the amount spent."""
     return budgets.audit_sample(_posted(spark, data_dir))

@@ -27,6 +27,12 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_to_cache(source: DataFrame) -> int:
+    """How many partitions suit a cached table made from the source. Spark does not merge a cache's small ones."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(source), max(cores, estimated_bytes(source) // _SMALLEST_SPLIT))
+
+
 def use_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
     """Before costly work per row, share out a table that lies in too few small files to keep the cores busy.
 

@@ -17,6 +17,7 @@ from ledgerloom.models.claims import predict_claims
 from ledgerloom.models.forecast import forecast_revenue, publish_forecast
 from ledgerloom.models.queries import CUTOFF
 from ledgerloom.models.segments import FEATURES, segment_customers
+from ledgerloom.session import run_concurrently
 from ledgerloom.sources.tables import read_table
 from tests.by_hand import area_under_roc
 from tests.made_up import frame
@@ -147,9 +148,14 @@ def test_outcomes_of_scored_rows_do_not_leak(awkward_ledger, tmp_path, model, ou
     altered = awkward_ledger.withColumns(
         {name: F.when(is_scored, value).otherwise(F.col(name)) for name, value in outcomes.items()}
     )
-    expected = records(model(awkward_ledger, CUTOFF, str(tmp_path / "one")).drop("was_missing"))
+    original, from_altered = run_concurrently(
+        altered.sparkSession,
+        lambda: model(awkward_ledger, CUTOFF, str(tmp_path / "one")).drop("was_missing"),
+        lambda: model(altered, CUTOFF, str(tmp_path / "other")).drop("was_missing"),
+    )
+    expected = records(original)
     assert expected and None not in [list(row.values())[-1] for row in expected]
-    assert_same_rows(model(altered, CUTOFF, str(tmp_path / "other")).drop("was_missing"), expected)
+    assert_same_rows(from_altered, expected)
 
 
 @pytest.mark.parametrize("flag", [0, 1])
