@@ -5,7 +5,6 @@ each row's own labels: going through the customer dimension would count rows sev
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.dashboard import terms
 from ledgerloom.functions.money import money_total, total
 from ledgerloom.ledger.schema import INSURANCE
+from ledgerloom.operators.cubes import count_distinct_cube
 from ledgerloom.operators.joins import union_all
 
 # The measures as Spark SQL aggregates over the exported fact, for tools that evaluate them themselves.
@@ -97,34 +97,26 @@ def budget_variance_pct(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def measure_cube(ledger: DataFrame, by: Sequence[str] = CUBE_SLICERS) -> DataFrame:
     """Revenue, profit and the three measures for every subset of the slicers.
 
-    `level` has one bit per slicer that is not used, the last slicer being the lowest bit. Rows are
-    reduced to the finest grain before they are copied into the subsets, and the copies needed for
-    exact customer counts carry one flag rather than all the amounts.
+    `level` has one bit per slicer that is not used, the last slicer being the lowest bit.
+    Only totals are copied into the subsets, never rows or customers.
     """
     ledger = terms.with_slicers(ledger)
     amounts = additive_amounts()
-    level = sum(F.grouping(name) * 2**bit for bit, name in enumerate(reversed(by))).cast("int").alias("level")
     sums = (
         ledger.groupBy(*by)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .cube(*by)
-        .agg(level, *(F.sum(name).alias(name) for name in amounts))
-    )
-    subsets = [[*subset, "customer_id"] for size in range(len(by) + 1) for subset in combinations(by, size)]
-    customers = (
-        ledger.groupBy(*by, "customer_id")
-        .agg(F.bool_or(terms.is_churn()).alias("churned"))
-        .groupingSets(subsets, *by, "customer_id")
-        .agg(level, F.bool_or("churned").alias("churned"))
-        .groupBy("level", *by)
-        .agg(F.count("*").alias("customers"), F.count_if("churned").alias("churned_customers"))
+        .agg(F.grouping_id().cast("int").alias("level"), *(F.sum(name).alias(name) for name in amounts))
     )
+    sightings = ledger.withColumn("churning", terms.sightings())
+    customers = count_distinct_cube(sightings, "customer_id", by, within=["churning"])
     totals = (
         union_all([sums, customers])
         .groupBy("level", *by)
         .agg(
             *(money_total(name).alias(name) for name in amounts),
-            *(total(name).alias(name) for name in ("customers", "churned_customers")),
+            total(F.when(~F.col("churning"), F.col("members"))).alias("customers"),
+            total(F.when(F.col("churning"), F.col("members"))).alias("churned_customers"),
         )
     )
     return _with_loss_ratio(totals, ["level", *by]).select(

@@ -48,6 +48,11 @@ def is_churn() -> Column:
     return F.col("churn_flag") == 1
 
 
+def sightings() -> Column:
+    """Generator: false for every row, and true once more for a churn row, so both kinds of customer count alike."""
+    return F.explode(F.when(is_churn(), F.lit([False, True])).otherwise(F.lit([False])))
+
+
 def is_claim() -> Column:
     """Whether a claim was made."""
     return F.col("claim_flag") == 1

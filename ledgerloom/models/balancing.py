@@ -14,7 +14,7 @@ from ledgerloom.errors import JobError
 from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.money import money_sum
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.sizing import partitions_to_cache
+from ledgerloom.operators.sizing import partitions_for
 from ledgerloom.sources.scratch import stage
 
 SLOT = ("product_category", "month_year")
@@ -37,7 +37,7 @@ def balance_budgets(ledger: DataFrame, tolerance: float = 1e-8) -> DataFrame:
         ledger.where((F.col("budget_amount") > 0) & (F.col("actual_amount") > 0))
         .groupBy("customer_id", "product_category", month_label("date").alias("month_year"))
         .agg(money_sum("budget_amount").alias("budget"), F.sum("actual_amount").cast("double").alias("actual"))
-        .repartition(partitions_to_cache(ledger), "customer_id")
+        .repartition(partitions_for(ledger), "customer_id")
         .withColumn("customer_actual", F.sum("actual").over(Window.partitionBy("customer_id")))
         .persist()
     )

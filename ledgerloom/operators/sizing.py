@@ -27,8 +27,11 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_to_cache(source: DataFrame) -> int:
-    """How many partitions suit a cached table made from the source. Spark does not merge a cache's small ones."""
+def partitions_for(source: DataFrame) -> int:
+    """A fixed number of partitions for rows made from the source: enough for all cores, and growing with its size.
+
+    For where adaptive execution errs: it leaves a cache's tiny partitions apart, and merges few but costly rows.
+    """
     cores = source.sparkSession.sparkContext.defaultParallelism
     return min(shuffle_partitions(source), max(cores, estimated_bytes(source) // _SMALLEST_SPLIT))
 

@@ -38,8 +38,7 @@ class MeasuresStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("month_year", month_label("date"))
-        roles = F.when(terms.is_churn(), F.lit([False, True])).otherwise(F.lit([False]))
-        seen = batch.select(*self.GROUP, "customer_id", F.explode(roles).alias("churning")).distinct()
+        seen = batch.select(*self.GROUP, "customer_id", terms.sightings().alias("churning")).distinct()
         first_seen = self.sightings.add_new(seen, seen.columns, batch_id).withColumns(
             {"customers": (~F.col("churning")).cast("int"), "churned_customers": F.col("churning").cast("int")}
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import moments
 from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.cubes import count_distinct_cube
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.joins import lookup, narrow_to
 from ledgerloom.operators.medians import exact_medians
@@ -87,6 +88,14 @@ def test_running_aggregates_split_a_hot_group_evenly(spark_at_scale):
     assert max(tasks.values()) < 6000 / 3
 
 
+@pytest.mark.parametrize("by", [["a"], ["a", "b", "c"]])
+def test_distinct_cube_equals_spark_cube(spark, by):
+    rows = skewed(spark, 600).selectExpr("ifnull(key % 50, -1) AS key", "nullif(id % 4, 0) a", "id % 7 b", "id % 5 c")
+    expected = rows.cube(*by).agg(F.grouping_id(), F.count_distinct("key"))
+    counted = count_distinct_cube(rows, "key", by).select(*by, "level", "members")
+    assert Counter(counted.collect()) == Counter(expected.collect())
+
+
 def test_medians_are_exact(spark):
     chance = random.Random(1)
     columns = {
