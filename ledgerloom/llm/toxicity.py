@@ -24,19 +24,19 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrays import offsets_of, owners, text_chunks
 from ledgerloom.llm.frames import unwrap, wrap
 from ledgerloom.llm.sampling import sample_rows, sample_texts
-from ledgerloom.llm.words import Words, join_words, letter_words
+from ledgerloom.llm.words import Words, join_words, letter_words, run_hashes
 from ledgerloom.operators.joins import union_all
 from ledgerloom.sources.scratch import scratch_scope, stage
 
 # A word or a window speaks for toxicity if toxic text has it this many times as often as ordinary text.
-_LIFT = 10
+_LIFT = 6
 # The log-likelihood ratio from which such a difference is not put down to chance.
-_EVIDENCE = 8
-# Inflected forms pool their evidence under their first letters; None stands for the whole word.
-_STEM_LENGTHS = (4, 6, None)
-# Zstandard looks for no matches in the last bytes of its input.
+_EVIDENCE = 11
+# Inflected forms pool their evidence: a stem is a word without an ending of up to so many letters.
+_LONGEST_ENDING, _SHORTEST_STEM = 3, 3
+# Zstandard looks for no matches in the last bytes of its input or of its dictionary.
 _FILLER = bytes(24)
-_TRAINER_SAMPLE_BYTES = 256
+_TOXIC_DICTIONARY_BYTES, _ORDINARY_DICTIONARY_BYTES, _TRAINER_SAMPLE_BYTES = 2048, 16_384, 256
 # Added to the length of every stretch, so that one word does not make a very short text all toxic.
 _PRIOR_WINDOWS = 30
 
@@ -99,9 +99,9 @@ class ToxicityModel:
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        6, source_size=64, dict_size=len(dictionary), min_match=5, write_dict_id=False, write_content_size=False
+        6, source_size=64, dict_size=len(dictionary), min_match=5, search_log=6, write_dict_id=False
     )
-    content = zstandard.ZstdCompressionDict(dictionary)
+    content = zstandard.ZstdCompressionDict(dictionary + b"\1" * len(_FILLER))
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
 
 
@@ -111,7 +111,6 @@ def train_toxicity_model(
     labels: DataFrame,
     rows_per_class: int = 4000,
     sample_bytes: int = 2**24,
-    dictionary_bytes: int = 6144,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit dictionaries and thresholds on a sample of the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks.
@@ -132,31 +131,48 @@ def train_toxicity_model(
     labelled = stage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
     sample = sample_texts(labelled, sample_bytes, seed).toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
     is_toxic = sample["label"].to_numpy()
-    return _fit(letter_words(sample["text"].combine_chunks()), is_toxic, totals[False] / totals[True], dictionary_bytes)
+    return _fit(letter_words(sample["text"].combine_chunks()), is_toxic, totals[False] / totals[True])
 
 
-def _fit(words: Words, is_toxic: np.ndarray, ordinary_per_toxic: float, dictionary_bytes: int) -> ToxicityModel:
+def _fit(words: Words, is_toxic: np.ndarray, ordinary_per_toxic: float) -> ToxicityModel:
     in_toxic = np.repeat(is_toxic, words.counts)
     if in_toxic.all() or not in_toxic.any():
         return ToxicityModel()
-    toxic_text = in_toxic & _telling_words(words, is_toxic)[words.codes]
-    model = ToxicityModel(*(_dictionary(words, text, dictionary_bytes) for text in (toxic_text, ~in_toxic)))
+    toxic_text, ordinary_text = _without_repeats(words, in_toxic), _without_repeats(words, ~in_toxic)
+    # By how much a word's share of toxic text exceeds `_LIFT` times its share of ordinary text.
+    worth = np.bincount(words.codes, toxic_text / toxic_text.sum() - _LIFT * ordinary_text / ordinary_text.sum())
+    telling = _telling_words(words, toxic_text, ordinary_text) & (worth > 0)
+    toxic = _dictionary(words, toxic_text & telling[words.codes], _TOXIC_DICTIONARY_BYTES)
+    # The trainer keeps only frequent passages, so every telling word is added to the content once more.
+    toxic += f" {' '.join(words.vocabulary.filter(telling).to_pylist())} ".encode()
+    model = ToxicityModel(toxic, _dictionary(words, ordinary_text, _ORDINARY_DICTIONARY_BYTES))
     measure = model.measure()
-    model = replace(model, margins=_calibrate_margins(words, in_toxic, measure))
+    model = replace(model, margins=_calibrate_margins(*measure(words), worth))
     shares = model.worst_shares(words, measure)
     return replace(model, threshold=_calibrate_threshold(shares[is_toxic], shares[~is_toxic], ordinary_per_toxic))
 
 
-def _telling_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
+def _without_repeats(words: Words, chosen: np.ndarray) -> np.ndarray:
+    """The chosen words, each only where it first has its neighbours, so that near copies are no new evidence."""
+    positions, contexts = np.flatnonzero(chosen), run_hashes(np.pad(words.hashes(), 1), 3)
+    first = np.zeros_like(chosen)
+    first[positions[np.unique(contexts[positions], return_index=True)[1]]] = True
+    return first
+
+
+def _stems(word: str) -> list[str]:
+    return [f"{word} ", *(word[:end] for end in range(max(len(word) - _LONGEST_ENDING, _SHORTEST_STEM), len(word)))]
+
+
+def _telling_words(words: Words, toxic_text: np.ndarray, ordinary_text: np.ndarray) -> np.ndarray:
     """Which distinct words have a stem that toxic documents use far more often than the others."""
-    distinct = words.distinct()
-    text, code = np.divmod(np.unique(owners(words.counts) * len(distinct) + words.codes), len(distinct))
-    toxic_share = is_toxic[text].mean()
-    toxic, ordinary = Counter(), Counter()
-    for counter, codes in ((toxic, code[is_toxic[text]]), (ordinary, code[~is_toxic[text]])):
-        for index, texts in Counter(codes.tolist()).items():
-            for length in _STEM_LENGTHS:
-                counter[distinct[index][:length], length] += texts
+    distinct, toxic, ordinary = words.distinct(), Counter(), Counter()
+    uses = owners(words.counts) * len(distinct) + words.codes
+    for stems, text in ((toxic, toxic_text), (ordinary, ordinary_text)):
+        for code, documents in Counter((np.unique(uses[text]) % len(distinct)).tolist()).items():
+            for stem in _stems(distinct[code]):
+                stems[stem] += documents
+    toxic_share = toxic.total() / (toxic.total() + ordinary.total())
 
     def tells(hits: int, misses: int) -> bool:
         sides = ((hits, toxic_share), (misses, 1 - toxic_share))
@@ -164,22 +180,20 @@ def _telling_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
         return evidence >= _EVIDENCE and hits / toxic_share >= _LIFT * misses / (1 - toxic_share)
 
     stems = {stem for stem, hits in toxic.items() if hits > 1 and tells(hits, ordinary[stem])}
-    return np.array([any((word[:length], length) in stems for length in _STEM_LENGTHS) for word in distinct])
+    return np.array([not stems.isdisjoint(_stems(word)) for word in distinct])
 
 
 def _dictionary(words: Words, chosen: np.ndarray, size: int) -> bytes:
     """A dictionary for the text that the chosen words make. A text that fits into one is its own dictionary."""
     text = f" {join_words(words, chosen, [chosen.sum()])[0]} ".encode()
     if len(text) <= max(size, 16 * _TRAINER_SAMPLE_BYTES):
-        return text + b"\1" * len(_FILLER)
+        return text
     samples = [text[start : start + _TRAINER_SAMPLE_BYTES] for start in range(0, len(text), _TRAINER_SAMPLE_BYTES)]
     return zstandard.train_dictionary(size, samples, k=64, d=6).as_bytes()
 
 
-def _calibrate_margins(words: Words, in_toxic: np.ndarray, measure: Measure) -> tuple[float, ...]:
+def _calibrate_margins(size: np.ndarray, saved: np.ndarray, worth: np.ndarray) -> tuple[float, ...]:
     """For each compressed size, the saving from which windows are on balance `_LIFT` times likelier in toxic text."""
-    size, saved = measure(words)
-    worth = np.bincount(words.codes, np.where(in_toxic, 1 / in_toxic.sum(), -_LIFT / (~in_toxic).sum()))
     margins = np.full(size[saved > 0].max(initial=0) + 1, np.inf)
     for packed in np.unique(size[saved > 0]):
         rivals = (size == packed) & (saved > 0)
