@@ -50,7 +50,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 13-word repeats of earlier documents, and a checksum of what it keeps."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "spans")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
