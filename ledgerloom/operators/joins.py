@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.estimates import frequent_values
 from ledgerloom.operators.sizing import fits_broadcast, shuffle_partitions
 
-_MAX_HOT_KEYS = 1000
+# Tracking this many keys for each that can be hot makes their counts precise enough, up to Spark's largest sketch.
+_TRACKED_PER_HOT_KEY, _LARGEST_SKETCH = 10, 1_000_000
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -59,7 +60,9 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """How many ways to split each key so that no part exceeds half an average shuffle partition."""
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     partitions = shuffle_partitions(rows)
-    commonest = frequent_values(rows, key_hash, _MAX_HOT_KEYS, tracked=10 * _MAX_HOT_KEYS).collect()
+    # Fewer than 2 * partitions keys can each hold more than half a partition, so none is overlooked.
+    tracked = min(2 * partitions * _TRACKED_PER_HOT_KEY, _LARGEST_SKETCH)
+    commonest = frequent_values(rows, key_hash, min(2 * partitions, tracked), tracked).collect()
     parts = {key: math.ceil(2 * partitions * count / total) for key, count, total in commonest}
     entries = [f"{key}L, {count}" for key, count in parts.items() if count > 1]
     if not entries:
