@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.sources.scratch import stage
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BITMAP_WORDS = 2**19
 
 
 def stage_and_release(rows: DataFrame, label: str) -> DataFrame:
@@ -25,6 +26,17 @@ def stage_and_release(rows: DataFrame, label: str) -> DataFrame:
             conf.set(_RELEASE_SHUFFLES, before)
 
 
+def thin_out(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Before a join, drop most rows whose key is not wanted, so that their texts are not shuffled.
+
+    What is broadcast is a bitmap of key hashes, of at most `_BITMAP_WORDS` rows however many keys are wanted.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns in the struct `row`, where no working column can clash with them."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

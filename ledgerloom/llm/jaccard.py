@@ -3,8 +3,9 @@
 Rows are the distinct shingle sets and columns the shingles, ordered from probably rare to common. Two rows of
 sizes a and b link if they overlap in t / (1 + t) * (a + b) columns, which is at least t times either size.
 
-1. The product is first taken over each row's leading, rarest columns. A pair is discarded if its overlap
-   there, plus all that the trailing columns could add, stays below that bound.
+1. The product is first taken over each row's leading, rarest columns, less those that an exact count shows
+   to be its commonest after all. A pair is discarded if its overlap there, plus all that the other columns
+   could add, stays below that bound.
 2. A column with many rows would give too many pairs. Its rows form a block under a leader instead.
 3. Surviving pairs and blocks are multiplied over all columns, in tiles. Rows that link with their leader are
    connected through it, so only the others are multiplied with the rest of their block.
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import chunked, lowest_reachable, offsets_of, owners, ranges, run_starts
-from ledgerloom.llm.frames import stage_and_release, unwrap, wrap
+from ledgerloom.llm.frames import stage_and_release, thin_out, unwrap, wrap
 from ledgerloom.llm.sampling import draw
 from ledgerloom.llm.tiles import Tiles, compare_in_tiles
 from ledgerloom.llm.words import run_hashes, split_words, windows
@@ -146,7 +147,7 @@ def _describe(
     def leading(shingles: np.ndarray) -> np.ndarray:
         needed = -(-len(shingles) * ratio.numerator // ratio.denominator)
         rarest_first = np.argsort(levels[shingles & (_ORDER_SLOTS - 1)], kind="stable")
-        return shingles[rarest_first[: len(shingles) - needed + 1 + needed // 50]]
+        return shingles[rarest_first[: len(shingles) - needed + 3 + needed // 25]]
 
     for batch in chunked(batches):
         sets = _shingle_sets(batch["text"], width)
@@ -159,19 +160,33 @@ def _describe(
         yield pa.record_batch(columns)
 
 
-def _shared_entries(rows: DataFrame) -> DataFrame:
-    """The leading entries whose `column` has several rows, with that `count`."""
+def _shared_entries(rows: DataFrame, ratio: Fraction) -> DataFrame:
+    """The leading entries that can lead to a link, with the `count` of rows in their `column`.
+
+    A row shares more than `slack` leading columns with any row that it links to. So it is out if it shares no
+    more with all rows together, and it can spare its commonest ones, where boilerplate ends up.
+    """
     rows = stage_and_release(rows, "distinct-sets")
     trailing = (F.col("size") - F.size("leading")).alias("trailing")
     entries = rows.select("id", "size", trailing, F.posexplode("leading").alias("position", "column"))
     shared = stage_and_release(entries.groupBy("column").count().where(F.col("count") > 1), "columns")
-    # Both sides come straight from a shuffle, so adaptive execution splits the partition of a hot column.
-    return stage_and_release(entries.join(shared.hint("shuffle_hash"), "column"), "entries")
+    slack = F.expr(f"(size * {ratio.numerator} - 1) div {ratio.denominator}") - F.col("trailing")
+    row = Window.partitionBy("id")
+    entries = (
+        # Both sides come straight from a shuffle, so adaptive execution splits the partition of a hot column.
+        entries.join(shared.hint("shuffle_hash"), "column")
+        .withColumn("spared", F.floor(slack * 2 / 3))
+        .withColumn("place", F.dense_rank().over(row.orderBy(F.desc("count"), "column")))
+        .withColumn("shared", F.count("*").over(row))
+        .where((F.col("shared") > slack) & (F.col("place") > F.col("spared")))
+    )
+    return stage_and_release(entries.drop("place", "shared"), "entries")
 
 
 def _surviving_pairs(entries: DataFrame, ratio: Fraction) -> DataFrame:
     """The sparse product: each `id` with the smaller ids, as `group`, that it may still overlap enough."""
-    others = entries.select("column", *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "trailing")))
+    others = entries.select("column", *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "trailing", "spared")))
+    unseen = F.greatest("trailing", "other_trailing") + F.greatest("spared", "other_spared")
 
     def suffices(overlap):
         sizes = F.col("size") + F.col("other_size")
@@ -180,7 +195,7 @@ def _surviving_pairs(entries: DataFrame, ratio: Fraction) -> DataFrame:
     return (
         entries.join(others, "column")
         .where((F.col("other_id") < F.col("id")) & suffices(F.least("size", "other_size")))
-        .groupBy("id", "size", "other_id", "other_size", F.greatest("trailing", "other_trailing").alias("unseen"))
+        .groupBy("id", "size", "other_id", "other_size", unseen.alias("unseen"))
         .count()
         .where(suffices(F.col("count") + F.col("unseen")))
         .select(F.col("other_id").alias("group"), "id")
@@ -198,7 +213,7 @@ def _blocks(entries: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame, rows: DataFrame, width: int, ratio: Fraction) -> list[DataFrame]:
     """Tables of `id` and `root` that connect exactly what all links between the rows would."""
-    entries = _shared_entries(rows)
+    entries = _shared_entries(rows, ratio)
     sparse = F.col("count") <= _SPARSE_COLUMN_ROWS
     blocks = stage(_blocks(entries.where(~sparse)), "blocks")
     followers = stage_and_release(_surviving_pairs(entries.where(sparse), ratio).union(blocks).distinct(), "candidates")
@@ -209,7 +224,8 @@ def _links(texts: DataFrame, rows: DataFrame, width: int, ratio: Fraction) -> li
             yield pa.record_batch({"id": batch["id"], "shingles": _as_lists(_shingle_sets(batch["text"], width))})
 
     wanted = stage(followers.select(F.explode(F.array("group", "id")).alias("id")).distinct(), "wanted")
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(with_sets, "id long, shingles array<long>")
+    texts = thin_out(texts, wanted, "id").join(wanted, "id", "left_semi")
+    sets = texts.mapInArrow(with_sets, "id long, shingles array<long>")
     sets = stage_and_release(sets.withColumn("size", F.size("shingles")), "sets")
 
     def multiply(probes: DataFrame, members: DataFrame) -> DataFrame:
