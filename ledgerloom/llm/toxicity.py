@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import offsets_of, owners, text_chunks
+from ledgerloom.llm.arrays import owners, text_chunks
 from ledgerloom.llm.frames import unwrap, wrap
 from ledgerloom.llm.sampling import sample_rows, sample_texts
 from ledgerloom.llm.words import Words, join_words, letter_words, run_hashes
@@ -110,7 +110,7 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 4000,
-    sample_bytes: int = 2**24,
+    sample_bytes: int = 2**23,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit dictionaries and thresholds on a sample of the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks.
@@ -129,7 +129,8 @@ def train_toxicity_model(
         for label, total in totals.items()
     )
     labelled = stage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
-    sample = sample_texts(labelled, sample_bytes, seed).toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    sample = sample_texts(labelled, sample_bytes, seed).toArrow()
+    sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
     is_toxic = sample["label"].to_numpy()
     return _fit(letter_words(sample["text"].combine_chunks()), is_toxic, totals[False] / totals[True])
 
