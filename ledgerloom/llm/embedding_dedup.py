@@ -91,7 +91,7 @@ class Quantiser:
         return pa.record_batch(columns).to_struct_array()
 
     def distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
-        """Squared distances, by table lookup, between the coded members of a list (rows) and exact queries (columns)."""
+        """Squared distances, by table lookup, from a list's coded members (rows) to exact queries (columns)."""
         total = np.zeros((len(codes), len(queries)), np.float32)
         for (part, codebook), code in zip(self._subspaces(queries, home), codes.T, strict=True):
             total += _squared_distances(codebook.astype(np.float32), part.astype(np.float32))[code]
@@ -123,10 +123,8 @@ def embedding_components(
     vectors = usable_vectors(embeddings).groupBy("id").agg(F.min("vector").alias("vector"))
     digest = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high"))
     vectors = stage(vectors.withColumn("digest", digest), "vectors")
-    distinct = stage(
-        vectors.groupBy("digest").agg(F.min("id").alias("id"), F.min("vector").alias("vector"), F.count("*").alias("copies")),
-        "distinct-vectors",
-    )
+    merged = [F.min("id").alias("id"), F.min("vector").alias("vector"), F.count("*").alias("copies")]
+    distinct = stage(vectors.groupBy("digest").agg(*merged), "distinct-vectors")
     links = literal_table(embeddings.sparkSession, [], _LINKS)
     if total := distinct.count():
         sample = unit(as_matrix(sample_vectors(distinct, total, sample_rows, seed)["vector"]))
@@ -138,7 +136,8 @@ def embedding_components(
     outcomes = stage(
         distinct.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(connected_components(links.select("id", "root")).withColumnRenamed("node", "id"), "id", "left")
-        .select("digest", (F.zeroifnull("links") + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("root")),
+        .select("digest", F.zeroifnull("links") + F.col("copies") - 1, F.coalesce("component", "id"))
+        .toDF("digest", "links", "root"),
         "outcomes",
     )
     by_id = lookup(vectors.select(F.col("id").alias("vec_id"), "digest"), outcomes, ["digest"])

@@ -72,7 +72,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
 
     links = stage(union_all([copies, *_links(texts, distinct, width, ratio)]), "links")
     components = connected_components(links).withColumnRenamed("node", "id")
-    grouped = rows.select("id", "size").join(components, "id", "left").select("id", "size", F.coalesce("component", "id"))
+    grouped = rows.join(components, "id", "left").select("id", "size", F.coalesce("component", "id"))
     return keep_as_table(grouped.toDF("doc_id", "n_shingles", "component_id"), "jaccard-components")
 
 
@@ -185,7 +185,8 @@ def _shared_entries(rows: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _surviving_pairs(entries: DataFrame, ratio: Fraction) -> DataFrame:
     """The sparse product: each `id` with the smaller ids, as `group`, that it may still overlap enough."""
-    others = entries.select("column", *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "trailing", "spared")))
+    of_row = ("id", "size", "trailing", "spared")
+    others = entries.select("column", *(F.col(name).alias(f"other_{name}") for name in of_row))
     unseen = F.greatest("trailing", "other_trailing") + F.greatest("spared", "other_spared")
 
     def suffices(overlap):
@@ -231,7 +232,8 @@ def _links(texts: DataFrame, rows: DataFrame, width: int, ratio: Fraction) -> li
     def multiply(probes: DataFrame, members: DataFrame) -> DataFrame:
         probes, members = probes.join(sets, "id"), members.join(sets, "id")
         share = (F.col("size") + _ROW_ENTRIES) / _TILE_ENTRIES
-        linked = compare_in_tiles(probes, members, partial(_link_tiles, ratio=ratio), "group long, id long, root long", share)
+        link = partial(_link_tiles, ratio=ratio)
+        linked = compare_in_tiles(probes, members, link, "group long, id long, root long", share)
         return stage_and_release(linked, "linked")
 
     with_leaders = multiply(leaders, followers)

@@ -66,10 +66,12 @@ def plan_mix(
     rows = wrap(documents, source=F.col("source"), size=size, draw=draw(seed, "doc_id", "text"))
     sizes = stage(rows.groupBy("source", "draw").agg(F.sum("size").alias("size")), "sizes")
     weights = weights.where(F.nanvl("weight", F.lit(0.0)) > 0).groupBy("source").agg(F.sum("weight").alias("weight"))
-    sources = join_null_safe(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, ["source"], "left")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = join_null_safe(sources, weights, ["source"], "left")
     sources = stage(sources.withColumn("weight", F.zeroifnull(F.col("weight").cast("double"))), "sources")
     targets = source_targets(sources, budget, max_epochs).drop("weight")
-    targets = stage(targets.withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size")))), "targets")
+    whole_epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
+    targets = stage(targets.withColumn("epochs", whole_epochs), "targets")
 
     running = aggregate_preceding(sizes, ["source"], ["draw"], sums={"before": F.col("size")})
     fraction = F.col("target") - F.col("epochs") * F.col("source_size")

@@ -145,13 +145,15 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
 
 def _leaves_needed(forest: Forest, rows: DataFrame, trial: pa.RecordBatch, k: int, recall: float) -> int:
     """After how many leaves the trial rows have met the share `recall` of their true neighbours, found by one scan."""
+    # Pickling a slice would send the whole sample along.
     trial = trial.take(np.arange(len(trial)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _rerank(((trial, batch) for batch in batches), k)
 
     nearest = _ranked(rows.mapInArrow(scan, _SCORES), k).select("query_id", F.col("vec_id").alias("id"))
-    truth = rows.join(F.broadcast(nearest), "id").groupBy("query_id", "id").agg(F.min("vector").alias("vector")).toArrow()
+    neighbours = rows.join(F.broadcast(nearest), "id")
+    truth = neighbours.groupBy("query_id", "id").agg(F.min("vector").alias("vector")).toArrow()
     if not len(truth):
         return 0
     homes, needed = forest.leaves(unit(as_matrix(truth["vector"].combine_chunks()))), []

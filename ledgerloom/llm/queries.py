@@ -26,7 +26,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
     """The 49k word-level BPE vocabulary from a folder, by default `$TOKENIZER_DIR`. Id 1 ends a document."""
-    return Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, by_word=True)
+    path = Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return Vocabulary.from_file(path, end_id=1, by_word=True)
 
 
 def _in_fold(fold: int, folds: int) -> Column:

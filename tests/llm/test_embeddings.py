@@ -19,7 +19,8 @@ UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf
 def clustered(seed, rows=1500, dimension=32):
     """Made-up vectors: a third around one centre, the rest in small clusters, and some exact copies."""
     chance = np.random.default_rng(seed)
-    centres = chance.normal(size=(rows // 5, dimension))[chance.integers(rows // 5, size=rows) * (np.arange(rows) % 3 > 0)]
+    cluster = chance.integers(rows // 5, size=rows) * (np.arange(rows) % 3 > 0)
+    centres = chance.normal(size=(rows // 5, dimension))[cluster]
     vectors = (centres + chance.normal(size=centres.shape) * chance.uniform(0.1, 0.35, (rows, 1))).astype(np.float32)
     vectors[100:130] = vectors[99]
     return vectors.astype(float)
@@ -68,11 +69,14 @@ def test_a_walk_starts_at_the_own_leaves_and_reaches_each_leaf_once():
 
 
 def test_neighbours_of_odd_rows(spark):
-    rows = [(index, [2.0, 0.0]) for index in range(1, 7)] + [(7, [0.0, 1.0]), (7, [0.0, 1.0]), (8, [3.0, 4.0]), (None, [0.0, 1.0])]
+    rows = [(index, [2.0, 0.0]) for index in range(1, 7)]
+    rows += [(7, [0.0, 1.0]), (7, [0.0, 1.0]), (8, [3.0, 4.0]), (None, [0.0, 1.0])]
     table = embeddings(spark, rows + list(enumerate(UNUSABLE, 20))).withColumn("id", F.lit("mine"))
     result = nearest_neighbours(table, table.where("vec_id NOT BETWEEN 2 AND 5"), k=2)
     assert sorted(result.collect()) == [
-        (1, 1, 2, 1), (1, 2, 3, 1), (6, 1, 1, 1), (6, 2, 2, 1), (7, 1, 8, 0.8), (7, 2, 1, 0), (8, 1, 7, 0.8), (8, 2, 1, 0.6)
+        (1, 1, 2, 1), (1, 2, 3, 1), (6, 1, 1, 1), (6, 2, 2, 1), (
+            7, 1, 8, 0.8
+        ), (7, 2, 1, 0), (8, 1, 7, 0.8), (8, 2, 1, 0.6)
     ]
 
 
@@ -96,12 +100,22 @@ def test_table_distances_are_off_by_no_more_than_the_coding_error():
     entries = quantiser.encode(vectors[600:], reach=0).to_pylist()
     estimated = np.sqrt(quantiser.distances(vectors[:50], 0, np.array([list(entry["codes"]) for entry in entries])))
     errors = np.array([[entry["error"]] for entry in entries])
-    assert (np.abs(estimated - np.sqrt(2 - 2 * vectors[600:] @ vectors[:50].T)) <= errors + 1e-4).all() and errors.mean() < 0.4
+    assert (np.abs(estimated - np.sqrt(2 - 2 * vectors[600:] @ vectors[:50].T)) <= errors + 1e-4).all()
+    assert errors.mean() < 0.4
 
 
 def test_groups_of_odd_rows(spark):
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [5.0, 1.0]), (3, [5.0, 1.0]), (4, [5.0, 2.0]), (5, [-1.0, 0.0]), (None, [1.0, 0.0])]
+    rows = [
+        (1, [1.0, 0.0]),
+        (1, [1.0, 0.0]),
+        (2, [5.0, 1.0]),
+        (3, [5.0, 1.0]),
+        (4, [5.0, 2.0]),
+        (5, [-1.0, 0.0]),
+        (None, [1.0, 0.0]),
+    ]
     table = embeddings(spark, rows + list(enumerate(UNUSABLE * 2, 20))).withColumn("kept", F.lit("mine"))
-    expected = [(1, 2, 1, True)] * 2 + [(2, 3, 1, False), (3, 3, 1, False), (4, 2, 1, False), (5, 0, 5, True), (None, 0, None, True)]
+    expected = [(1, 2, 1, True)] * 2
+    expected += [(2, 3, 1, False), (3, 3, 1, False), (4, 2, 1, False), (5, 0, 5, True), (None, 0, None, True)]
     expected += [(index, 0, index, True) for index in range(20, 20 + 2 * len(UNUSABLE))]
     assert Counter(embedding_components(table).collect()) == Counter(expected)

@@ -26,7 +26,9 @@ def test_lowest_reachable():
 
 
 def test_a_text_sample_is_bounded_balanced_and_repeatable(spark):
-    table = documents(spark, [(n, f"text {n:04}", "ab"[n % 10 == 0]) for n in range(3000)] + [(0, "x" * 999, "b")], "label string")
+    table = documents(
+        spark, [(n, f"text {n:04}", "ab"[n % 10 == 0]) for n in range(3000)] + [(0, "x" * 999, "b")], "label string"
+    )
     sample = sorted(sample_texts(table, 1000, seed=1).collect())
     assert Counter(row.label for row in sample) == {"a": 50, "b": 50}
     assert sample == sorted(sample_texts(table.repartition(7), 1000, seed=1).collect())
@@ -38,6 +40,8 @@ def test_a_hot_group_is_cut_into_bounded_tiles_that_cover_each_pair_once(spark_a
             yield pa.record_batch({"probes": [len(probes)], "members": [len(members)]})
 
     rows = spark_at_scale.range(3000).withColumn("group", F.when(F.col("id") < 1000, -1).otherwise(F.col("id") % 100))
-    tiles = compare_in_tiles(rows.where("id % 2 = 0"), rows, sizes, "probes long, members long", F.lit(1 / 100)).collect()
+    tiles = compare_in_tiles(
+        rows.where("id % 2 = 0"), rows, sizes, "probes long, members long", F.lit(1 / 100)
+    ).collect()
     assert sum(probes * members for probes, members in tiles) == 500 * 1000 + 50 * 20 * 20
     assert max(map(max, tiles)) < 150

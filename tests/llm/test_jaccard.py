@@ -21,7 +21,9 @@ def brute_force(rows, width, threshold):
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
-    links = [(a, b) for (a, one), (b, other) in combinations(linkable, 2) if len(one & other) >= threshold * len(one | other)]
+    links = [
+        (a, b) for (a, one), (b, other) in combinations(linkable, 2) if len(one & other) >= threshold * len(one | other)
+    ]
     component = lowest_connected([doc_id for doc_id, _ in rows], links)
     return Counter((doc_id, len(own), component[doc_id]) for doc_id, own in sets)
 
@@ -51,7 +53,17 @@ def test_odd_rows_and_the_exact_threshold(spark):
     def counted(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
 
-    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Hi there"), (6, "hi\tTHERE"), (7, "É"), (8, "é"), (None, "hi there")]
+    rows = [
+        (1, None),
+        (2, None),
+        (3, ""),
+        (4, " \n"),
+        (5, "Hi there"),
+        (6, "hi\tTHERE"),
+        (7, "É"),
+        (8, "é"),
+        (None, "hi there"),
+    ]
     rows += [(10, counted("a", 12)), (11, counted("a", 11)), (12, counted("b", 11)), (13, counted("b", 10))]
     rows += [(14, counted("c", 300_000)), (15, counted("c", 280_000)), (16, "é"), (16, "é"), (16, counted("b", 10))]
     table = documents(spark, [(*row, 0, "mine") for row in rows], "id int, size string")

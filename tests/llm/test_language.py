@@ -38,7 +38,9 @@ def test_words_back_off_to_their_longest_known_grams(model):
 
     def gains(word):
         for length in (0, 5, 4, 3, 2, 1):
-            counts = [Counter(gram for seen in text.split() for gram in features(seen, length)) for text in TEXTS.values()]
+            counts = [
+                Counter(gram for seen in text.split() for gram in features(seen, length)) for text in TEXTS.values()
+            ]
             if known := [gram for gram in features(word, length) if any(count[gram] for count in counts)]:
                 return [
                     sum(7.5 + math.log10(count[gram] / count.total()) for gram in known if count[gram]) / len(known)
@@ -56,7 +58,9 @@ def test_odd_rows(spark, model):
     result = identify_language(documents(spark, rows, "SCORE string, row string"), model)
     assert result.columns == ["doc_id", "text", "score", "row", "lang_pred"] and result.count() == 8
     found = {key: (row["lang_pred"], round(row["score"], 2)) for key, row in by_id(result.drop("text")).items()}
-    assert found == {0: ("und", 0), 1: ("und", 0), 2: ("und", 0), 3: ("aa", 1), 4: ("aa", 0.5), 5: ("bb", 1), None: ("bb", 1)}
+    assert found == {
+        0: ("und", 0), 1: ("und", 0), 2: ("und", 0), 3: ("aa", 1), 4: ("aa", 0.5), 5: ("bb", 1), None: ("bb", 1)
+    }
 
 
 def test_nothing_to_learn_from_or_to_score(spark, model):

@@ -45,11 +45,17 @@ def test_groups_equal_those_of_all_pairs(spark_at_scale, matching):
     table = documents(spark_at_scale, [(doc_id, "\n".join(lines[5 * doc_id :][:5])) for doc_id in range(60)])
     simhash = [row.simhash for row in fingerprint_lines(table).orderBy("line").collect()]
     masks = matching.masks()
-    pairs = [pair for pair in combinations(range(300), 2) if any(not (simhash[pair[0]] ^ simhash[pair[1]]) & mask for mask in masks)]
+    pairs = [
+        pair
+        for pair in combinations(range(300), 2)
+        if any(not (simhash[pair[0]] ^ simhash[pair[1]]) & mask for mask in masks)
+    ]
     sides = [[lines[pair[side]] for pair in pairs] for side in (0, 1)]
     statement = "SELECT 1 - levenshtein(a, b) / greatest(len(a), len(b)) FROM (SELECT unnest(?) AS a, unnest(?) AS b)"
     similarities = duckdb.execute(statement, sides).fetchall()
-    links = [pair for pair, (value,) in zip(pairs, similarities, strict=True) if value >= matching.min_similarity - 1e-12]
+    links = [
+        pair for pair, (value,) in zip(pairs, similarities, strict=True) if value >= matching.min_similarity - 1e-12
+    ]
     firsts = sorted(set(lowest_connected(range(300), links).values()))
     result = remove_similar_lines(table, matching).orderBy("doc_id").collect()
     assert [line for row in result for line in row.text.splitlines()] == [lines[first] for first in firsts]
@@ -60,19 +66,30 @@ def test_sample_keeps_no_line_twice_and_most_distinct_ones(spark, sample_dir):
     def lines(table):
         return [form for row in records(table) for line in row["text"].split("\n") if (form := normal(line))]
 
-    before, after = lines(read_corpus_table(spark, sample_dir, "documents")), lines(deduplicated_lines(spark, sample_dir))
+    before = lines(read_corpus_table(spark, sample_dir, "documents"))
+    after = lines(deduplicated_lines(spark, sample_dir))
     assert 0.95 * len(set(before)) < len(after) == len(set(after)) < len(set(before))
 
 
 def test_odd_rows(spark):
     chance = random.Random(8)
     long, many = " ".join(prose(chance, 50_000)), "\n".join(f"line {number * 7919:x}" for number in range(5000))
-    rows = [(1, None), (2, ""), (None, "Sign up!"), (3, "a b\n\n---\nSIGN  UP\r\nA, b.\n---"), (4, "same\nsame"), (4, "same\nsame")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, "Sign up!"),
+        (3, "a b\n\n---\nSIGN  UP\r\nA, b.\n---"),
+        (4, "same\nsame"),
+        (4, "same\nsame"),
+    ]
     rows += [(5, long), (6, f"{long} end\nown"), (7, many), (8, "tied"), (8, "Tied.")]
     table = documents(spark, [(*row, "mine", 0) for row in rows], "document string, n_removed int")
     result = remove_similar_lines(table, LineMatching(min_similarity=0.95))
     assert result.columns == ["doc_id", "text", "document", "n_removed", "n_lines"] and result.count() == len(rows)
-    found = {key: (row["text"], row["n_lines"], row["n_removed"]) for key, row in by_id(result.where("doc_id <=> 8 = false")).items()}
+    found = {
+        key: (row["text"], row["n_lines"], row["n_removed"])
+        for key, row in by_id(result.where("doc_id <=> 8 = false")).items()
+    }
     assert found == {
         1: (None, 0, 0),
         2: ("", 1, 0),

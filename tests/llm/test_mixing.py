@@ -33,7 +33,9 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark, budget,
 def test_each_source_comes_within_half_a_document_of_its_target(spark, sample_dir):
     rows, sources = records(source_mix(spark, sample_dir)), defaultdict(list)
     texts = by_id(read_corpus_table(spark, sample_dir, "documents"))
-    assert {row["doc_id"]: row["size"] for row in rows} == {key: len(words_of(row["text"])) for key, row in texts.items()}
+    assert {row["doc_id"]: row["size"] for row in rows} == {
+        key: len(words_of(row["text"])) for key, row in texts.items()
+    }
     for row in rows:
         sources[row["source"]].append(row)
     for own in sources.values():
@@ -45,7 +47,9 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, sample_di
 
 def test_the_seed_decides_and_the_partitioning_does_not(spark, spark_at_scale):
     def copies(session, seed):
-        table = documents(session, [(n, "x", "ab"[n % 3 > 0], 1 + n % 9) for n in range(300)], "source string, tokens int")
+        table = documents(
+            session, [(n, "x", "ab"[n % 3 > 0], 1 + n % 9) for n in range(300)], "source string, tokens int"
+        )
         plan = plan_mix(table, weights(session, [("a", 1.0), ("b", 1.0)]), size=F.col("tokens"), seed=seed)
         return Counter(row.doc_id for row in repeat_documents(plan).collect())
 
@@ -60,7 +64,9 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
 def test_odd_rows(spark_at_scale):
     rows = [(1, None, "blank"), (2, "", "blank"), (None, "a b", None), (3, "c", "twice"), (3, "c", "twice")]
     rows += [(4, "w " * 500_000, "unweighted")]
-    table = documents(spark_at_scale, [(*row, "mine", "mine") for row in rows], "source string, draw string, size string")
+    table = documents(
+        spark_at_scale, [(*row, "mine", "mine") for row in rows], "source string, draw string, size string"
+    )
     plan = plan_mix(table, weights(spark_at_scale, [("blank", 1.0), (None, 1.0), ("twice", 1.0), ("unweighted", None)]))
     assert Counter(plan.select("doc_id", "draw", "size", "source_size", "target", "copies").collect()) == {
         (1, "mine", 0, 0, 0, 0): 1,

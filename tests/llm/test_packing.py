@@ -8,7 +8,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -36,7 +35,10 @@ def sequence_fills(pieces):
 
 def test_every_id_lies_in_one_piece_with_little_padding(spark, sample_dir):
     result, encode = packed_pieces(spark, sample_dir), plain_encoder(word_vocabulary())
-    ids = {row.doc_id: np.array(encode(row.text), TOKEN) for row in read_corpus_table(spark, sample_dir, "documents").collect()}
+    ids = {
+        row.doc_id: np.array(encode(row.text), TOKEN)
+        for row in read_corpus_table(spark, sample_dir, "documents").collect()
+    }
     pieces, covered = sorted(records(result), key=lambda piece: piece["start"]), Counter()
     for piece in pieces:
         own = ids[piece["doc_id"]]
@@ -54,7 +56,9 @@ def test_encoding_by_word_equals_encoding_whole_texts():
     awkward = st.sampled_from([*" \t\n\x1c\xa0.,!?'sSéİΣ7", "'ll", "<|endoftext|>"])
 
     @settings(max_examples=300, deadline=None, database=None)
-    @given(st.lists(st.none() | st.lists(awkward | st.text(max_size=2), max_size=25).map("".join), min_size=1, max_size=4))
+    @given(
+        st.lists(st.none() | st.lists(awkward | st.text(max_size=2), max_size=25).map("".join), min_size=1, max_size=4)
+    )
     def check(texts):
         ids, sizes = encoder.encode(pa.array(texts, pa.string()))
         assert [part.tolist() for part in np.split(ids, sizes.cumsum()[:-1])] == [encode(text) for text in texts]
@@ -76,7 +80,9 @@ def test_a_document_is_cut_only_when_nothing_has_room():
 def test_odd_rows_in_small_pools_with_a_byte_level_vocabulary(spark):
     vocabulary = Vocabulary.from_file(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=50256)
     chance, encode = random.Random(4), plain_encoder(vocabulary)
-    texts = {0: None, 1: "", None: "no  id", 2: " ".join(prose(chance, 30_000)), 3: "twice", 4: " " * 2**21 + "x", 5: "end"}
+    texts = {
+        0: None, 1: "", None: "no  id", 2: " ".join(prose(chance, 30_000)), 3: "twice", 4: " " * 2**21 + "x", 5: "end"
+    }
     table = documents(spark, [(*row, "mine", 1) for row in [*texts.items(), (3, "twice")]], "ids string, partition int")
     result = pack_documents(table, vocabulary, capacity=64, pool_tokens=100).cache()
     pieces, found = records(result), defaultdict(list)
@@ -87,7 +93,8 @@ def test_odd_rows_in_small_pools_with_a_byte_level_vocabulary(spark):
     fills = sequence_fills(pieces)
     for sequence in records(assemble_sequences(result, capacity=64, pad_id=70_000)):
         ids, fill = np.frombuffer(sequence["ids"], TOKEN), fills.pop(sequence["sequence_id"])
-        assert (len(ids), sum(sequence["lengths"])) == (64, fill) and (ids == 70_000).tolist() == [n >= fill for n in range(64)]
+        assert (len(ids), sum(sequence["lengths"])) == (64, fill)
+        assert (ids == 70_000).tolist() == [n >= fill for n in range(64)]
     assert not fills
     result.unpersist()
 

@@ -15,14 +15,17 @@ def messages(spark, rows):
 
 
 def test_levels_and_attributions():
-    text = "Fine.\r\n\r\nOn Monday, Sam wrote:\r\n> Kim wrote:\n> > first\n>> still first\n>\n> second\n\nSam wrote:\nno quote, 2 > 1"
-    assert parse_quotes(text) == [(0, "Fine."), (2, " first\n still first"), (1, " second"), (0, "Sam wrote:\nno quote, 2 > 1")]
+    text = "Fine.\r\n\r\nOn Monday, Sam wrote:\r\n> Kim wrote:\n> > first\n>> still first\n>\n"
+    text += "> second\n\nSam wrote:\nno quote, 2 > 1"
+    assert parse_quotes(text) == [
+        (0, "Fine."), (2, " first\n still first"), (1, " second"), (0, "Sam wrote:\nno quote, 2 > 1")
+    ]
 
 
 def test_round_trip_of_branching_threads_and_a_long_chain(spark_at_scale):
     chance, rows, expected, own = random.Random(10), [], [], []
     for number in range(150):
-        parent = number - 1 if 0 < number < 40 else chance.choice([None, None, 0, *range(40, number)]) if number else None
+        parent = chance.choice([None, None, 0, *range(40, number)]) if number >= 40 else number - 1 if number else None
         own.append(f"{' '.join(prose(chance, 15))}. {' '.join(prose(chance, 25))}? Thanks.")
         quoted = "" if parent is None else textwrap.indent(rows[parent][2], "> ")
         if parent is not None and number % 2:
@@ -38,9 +41,13 @@ def test_odd_rows(spark):
     long = ". ".join(f"sentence {number}" for number in range(30_000))
     rows = [(1, None, "Is it open?"), (2, 5, "Is it open?"), (3, 5, "> is it\n> open\nYes."), (3, 9, "sent again")]
     rows += [(4, 4, "> A message that was lost.\n> > Is it open?\nPity."), (5, 6, None), (6, 6, ""), (7, 7, "> Yes.")]
-    rows += [(8, 1, "> Pity.\nQuoted too early."), (None, 1, "Yes."), (9, 8, long), (10, 9, "> sentence 29999\nThe last.")]
+    rows += [
+        (8, 1, "> Pity.\nQuoted too early."), (None, 1, "Yes."), (9, 8, long), (10, 9, "> sentence 29999\nThe last.")
+    ]
     result = by_id(rebuild_conversations(messages(spark, rows + rows[:2])), "message_id")
-    assert {key: (row["conversation_id"], row["turn"], row["parent_id"], row["text"]) for key, row in result.items()} == {
+    assert {
+        key: (row["conversation_id"], row["turn"], row["parent_id"], row["text"]) for key, row in result.items()
+    } == {
         1: (1, 0, None, "Is it open?"),
         4: (1, 1, 1, "Pity."),
         2: (2, 0, None, "Is it open?"),

@@ -21,9 +21,12 @@ def brute_force(rows, window):
             first[passage] = min(doc_id, first.get(passage, doc_id))
     for doc_id, text in rows:
         words = words_of(text)
-        starts = [start for start, passage in enumerate(windows(words)) if doc_id is not None and first[passage] < doc_id]
+        starts = [
+            start for start, passage in enumerate(windows(words)) if doc_id is not None and first[passage] < doc_id
+        ]
         removed = {start + shift for start in starts for shift in range(window)}
-        yield doc_id, " ".join(word for place, word in enumerate(words) if place not in removed), len(words), len(removed)
+        kept = " ".join(word for place, word in enumerate(words) if place not in removed)
+        yield doc_id, kept, len(words), len(removed)
 
 
 def assert_like_brute_force(table, rows, window=13):
@@ -52,7 +55,9 @@ def test_spans_need_a_whole_window(spark):
 @pytest.mark.parametrize(("window", "alphabet"), [(1, 500), (4, 9), (8, 3), (13, 2)])
 def test_chance_repeats_of_a_small_alphabet(spark, window, alphabet):
     chance = random.Random(window)
-    rows = [(doc_id, " ".join(str(chance.randrange(alphabet)) for _ in range(chance.randrange(90)))) for doc_id in range(80)]
+    rows = [
+        (doc_id, " ".join(str(chance.randrange(alphabet)) for _ in range(chance.randrange(90)))) for doc_id in range(80)
+    ]
     assert_like_brute_force(documents(spark, rows), rows, window)
 
 
@@ -69,8 +74,12 @@ def test_odd_rows(spark_at_scale):
     chance = random.Random(6)
     one, other, long = (" ".join(prose(chance, count)) for count in (30, 30, 400_000))
     rows = [(1, None), (2, ""), (3, " \r\n"), (None, one), (None, None), (4, f"{one} {one}"), (5, one), (5, one)]
-    rows += [(6, other), (6, f"x {other} {one}"), (7, long), (8, long[-500:]), (9, "a " * 5000), (10, "a\xa0b " + "a " * 13)]
-    assert_like_brute_force(documents(spark_at_scale, [(*row, 0, "mine") for row in rows], "variant int, spans string"), rows)
+    rows += [
+        (6, other), (6, f"x {other} {one}"), (7, long), (8, long[-500:]), (9, "a " * 5000), (10, "a\xa0b " + "a " * 13)
+    ]
+    assert_like_brute_force(
+        documents(spark_at_scale, [(*row, 0, "mine") for row in rows], "variant int, spans string"), rows
+    )
 
 
 def test_empty_table(spark):
