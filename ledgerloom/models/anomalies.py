@@ -14,7 +14,7 @@ from ledgerloom.models.features import clip, log_ratio, log_size
 from ledgerloom.operators import moments
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_rows
-from ledgerloom.sources.scratch import settle, stage
+from ledgerloom.sources.scratch import stage
 
 PEERS = ("product_category", "region")
 MAGNITUDES = ("size", "spend_to_budget", "revenue_to_budget", "cost_to_revenue", "claim_to_revenue")
@@ -48,7 +48,7 @@ def _signals(ledger: DataFrame) -> DataFrame:
 def _peer_norms(signals: DataFrame) -> DataFrame:
     """Per category and region, a column `usual_<signal>` with each signal's `mean` and `deviation`."""
     names = (*MAGNITUDES, *EVENTS)
-    groups = settle(signals.groupBy(*PEERS).agg(*(moments.summarize(name).alias(name) for name in names)), "peers")
+    groups = stage(signals.groupBy(*PEERS).agg(*(moments.summarize(name).alias(name) for name in names)), "peers")
     overall = groups.agg(*(moments.merge(F.col(name)).alias(name) for name in names)).first()
 
     def norm(name: str) -> Column:

@@ -1,33 +1,27 @@
 """Rescaling budgets to agree with actual spend per customer, category and month at once.
 
-This is iterative proportional fitting. Given a factor for each *slot*, a category in a month, one
-window makes every customer's total right, so only the slots' factors are iterated and the cells
-stay partitioned by customer throughout.
+This is iterative proportional fitting. Given a factor for each category and each month, one window makes
+every customer's total right, so only those factors are iterated and the cells stay partitioned by customer.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.errors import JobError
 from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.money import money_sum
+from ledgerloom.operators.fixed_point import solve_fixed_point
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.sizing import partitions_for
-from ledgerloom.sources.scratch import stage
-
-SLOT = ("product_category", "month_year")
-MAX_LOCAL_SLOTS = 100_000
-MAX_PASSES = 1000
+from ledgerloom.sources.scratch import keep_as_table, scratch_scope, stage
 
-# An extrapolation draws on this many earlier passes, and moves no log factor by more than the longest leap.
-_MEMORY = 10
+MARGINS = ("product_category", "month_year")
+# Far from the solution an extrapolation is unreliable, so it moves no log factor by more than this.
 _LONGEST_LEAP = 4.0
-# A rise in divergence by less than this share of all spend is rounding, not a setback.
-_ROUNDING = 1e-12
 
 
+@scratch_scope()
 def balance_budgets(ledger: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Per customer, category and month: the `budget`, and the `balanced_budget` that meets all three totals.
 
@@ -42,79 +36,52 @@ def balance_budgets(ledger: DataFrame, tolerance: float = 1e-8) -> DataFrame:
         .persist()
     )
     try:
-        slots = cells.select(*SLOT).distinct()
-        head = slots.limit(MAX_LOCAL_SLOTS + 1).toArrow()
-        if head.num_rows <= MAX_LOCAL_SLOTS:
-            factors = _fit_accelerated(cells, head, tolerance)
-        else:
-            factors = _fit_as_table(cells, slots, tolerance)
-        return stage(_rescale(cells, factors).select("customer_id", *SLOT, "budget", "balanced_budget"), "balanced")
+        unknowns = cells.select(F.explode(F.array(*map(_unknown, MARGINS))).alias("unknown")).distinct()
+        log_factors = solve_fixed_point(
+            stage(unknowns.withColumn("value", F.lit(0.0)), "factors"),
+            partial(_proportional_steps, cells),
+            error=F.max(F.abs(F.col("balanced") / F.col("actual") - 1)),
+            loss=F.sum("divergence") / F.sum("actual"),
+            tolerance=tolerance,
+            longest_leap=_LONGEST_LEAP,
+        )
+        balanced = _rescale(cells, log_factors).select("customer_id", *MARGINS, "budget", "balanced_budget")
+        return keep_as_table(balanced, "balanced")
     finally:
         cells.unpersist()
 
 
-def _rescale(cells: DataFrame, factors: DataFrame) -> DataFrame:
-    """Apply the slots' factors, then share each customer's actual spend out over their cells."""
-    weight = F.col("budget") * F.col("factor")
-    share = weight / F.sum(weight).over(Window.partitionBy("customer_id"))
-    return lookup(cells, factors, SLOT, null_safe=True).withColumn("balanced_budget", F.col("customer_actual") * share)
+def _unknown(margin: str) -> Column:
+    return F.struct(F.lit(margin).alias("margin"), F.col(margin).alias("member"))
 
 
-def _fit_accelerated(cells: DataFrame, slots: pa.Table, tolerance: float) -> DataFrame:
-    """Iterate the log factors as one vector, extrapolating from earlier passes (Anderson, 1965).
-
-    That saves most passes over the cells. Plain steps always lower the divergence of the balanced
-    budgets from actual spend, so an extrapolation that raises it is replaced by one.
-    """
-    margins = [slots[name].combine_chunks().dictionary_encode("encode").indices.to_numpy() for name in SLOT]
-    slots = slots.append_column("slot", pa.array(np.arange(slots.num_rows)))
-    log_factors, steps, plain_results, lowest = np.zeros(slots.num_rows), [], [], np.inf
-    for _ in range(MAX_PASSES):
-        factors = cells.sparkSession.createDataFrame(slots.append_column("factor", pa.array(np.exp(log_factors))))
-        actual, balanced, divergence = _slot_totals(cells, factors)
-        step, error = _proportional_step(actual, balanced, margins)
-        if error <= tolerance:
-            return factors
-        if len(steps) > 1 and divergence.sum() > lowest + _ROUNDING * actual.sum():
-            log_factors, steps, plain_results = plain_results[-1], [], []
-            continue
-        lowest = divergence.sum()
-        steps, plain_results = [*steps[-_MEMORY:], step], [*plain_results[-_MEMORY:], log_factors + step]
-        mix, *_ = np.linalg.lstsq(np.diff(steps, axis=0).T, step, rcond=1e-10)
-        leap = mix @ np.diff(plain_results, axis=0)
-        log_factors = plain_results[-1] - leap / max(1.0, np.abs(leap).max() / _LONGEST_LEAP)
-    raise JobError(f"budgets did not balance within {MAX_PASSES} passes")
+def _rescale(cells: DataFrame, log_factors: DataFrame) -> DataFrame:
+    """Apply the factors, then share each customer's actual spend out over their cells."""
+    weight = F.col("budget")
+    for margin in MARGINS:
+        factors = log_factors.where(F.col("unknown.margin") == margin).select("unknown.member", F.exp("value"))
+        cells = lookup(cells, factors.toDF(margin, f"{margin}_factor"), [margin], null_safe=True)
+        weight *= F.col(f"{margin}_factor")
+    share = weight / F.sum(weight).over(Window.partitionBy("customer_id"))
+    return cells.withColumn("balanced_budget", F.col("customer_actual") * share)
 
 
-def _slot_totals(cells: DataFrame, factors: DataFrame) -> list[np.ndarray]:
-    """In one pass, each slot's actual spend, its balanced budget, and the divergence between the two."""
+def _proportional_steps(cells: DataFrame, log_factors: DataFrame) -> DataFrame:
+    """In one pass over the cells, the changes of log factors that meet the categories' totals and then the months'."""
     actual, balanced = F.col("actual"), F.col("balanced_budget")
-    totals = _rescale(cells, factors).groupBy("slot").agg(
-        *map(F.sum, (actual, balanced, actual * F.ln(actual / balanced)))
+    totals = {"actual": actual, "balanced": balanced, "divergence": actual * F.ln(actual / balanced)}
+    # A category has one row per month here, so this window is small.
+    category = Window.partitionBy("product_category")
+    after_categories = F.when(F.col("unknown.margin") == "month_year", F.col("correction")).otherwise(1)
+    return (
+        _rescale(cells, log_factors)
+        .groupBy(*MARGINS)
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .withColumn("correction", F.sum("actual").over(category) / F.sum("balanced").over(category))
+        .withColumn("unknown", F.explode(F.array(*map(_unknown, MARGINS))))
+        .groupBy("unknown")
+        .agg(
+            F.ln(F.sum("actual") / F.sum(F.col("balanced") * after_categories)).alias("step"),
+            *(F.sum(name).alias(name) for name in totals),
+        )
     )
-    return [column.to_numpy() for column in totals.toArrow().sort_by("slot").columns[1:]]
-
-
-def _proportional_step(actual: np.ndarray, balanced: np.ndarray, margins: list[np.ndarray]) -> tuple[np.ndarray, float]:
-    """The change in log factors that meets each margin in turn, and the largest relative miss before it."""
-    step, error = np.zeros(len(actual)), 0.0
-    for group in margins:
-        wanted = np.bincount(group, actual)
-        error = max(error, np.abs(np.bincount(group, balanced) / wanted - 1).max(initial=0.0))
-        step += np.log(wanted / np.bincount(group, balanced * np.exp(step)))[group]
-    return step, error
-
-
-def _fit_as_table(cells: DataFrame, slots: DataFrame, tolerance: float) -> DataFrame:
-    """The same fit in plain steps, for more slots than one process should hold."""
-    factors, errors = slots.withColumn("factor", F.lit(1.0)), dict.fromkeys(SLOT, np.inf)
-    for index in range(MAX_PASSES):
-        margin = SLOT[index % len(SLOT)]
-        correction = (F.sum("actual") / F.sum("balanced_budget")).alias("correction")
-        corrections = stage(_rescale(cells, factors).groupBy(margin).agg(correction), "corrections")
-        errors[margin] = corrections.agg(F.max(F.abs(F.col("correction") - 1))).first()[0]
-        if sum(errors.values()) <= tolerance:
-            return factors
-        corrected = lookup(factors, corrections, [margin], null_safe=True)
-        factors = stage(corrected.select(*SLOT, (F.col("factor") * F.col("correction")).alias("factor")), "factors")
-    raise JobError(f"budgets did not balance within {MAX_PASSES} passes")

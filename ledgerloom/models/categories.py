@@ -1,46 +1,69 @@
-"""Filling missing product categories from a transaction's other values."""
+"""Filling missing product categories from a transaction's other values.
+
+A decision tree sorts transactions into leaves of like ones, and a table gives each leaf the category that
+most of its training rows have. Every row trains it and any category can be predicted, however many there are.
+"""
 
 from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import terms
 from ledgerloom.models.features import input_names, transaction_shape, with_inputs
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ordering import number_rows
 from ledgerloom.sources.files import write_parquet
+from ledgerloom.sources.scratch import scratch_scope, stage
 
-# The tree keeps a count per class at every split. Spellings beyond the commonest are typos, never worth predicting.
-MAX_CLASSES = 200
+# The tree keeps a count per label at every split, so categories are dealt to this many labels in order of
+# frequency. Labels only guide the splits; the leaves count the categories themselves.
+_TREE_LABELS = 256
+# The deepest tree that MLlib grows: a billion leaves.
+_DEEPEST = 30
 
 
 def _numbers() -> dict[str, Column]:
     return {**transaction_shape(), "claimed": terms.is_claim()}
 
 
+def _commonest() -> Column:
+    return F.min_by("product_category", F.struct(-F.col("count"), "product_category"))
+
+
+@scratch_scope()
 def fit_category_model(known: DataFrame, path: str) -> str | None:
     """Learn from rows that have a category, save the model at a new path, and return the commonest category."""
-    commonest = known.groupBy("product_category").count().orderBy(F.desc("count"), "product_category")
-    classes = [row.product_category for row in commonest.take(MAX_CLASSES)]
-    if not classes:
-        no_answer = SQLTransformer(statement="SELECT *, string(NULL) AS predicted_category FROM __THIS__")
-        PipelineModel([no_answer]).save(path)
-        return None
-    numbers = _numbers()
-    assembler = VectorAssembler(inputCols=input_names(numbers), outputCol="features")
-    indexer = StringIndexerModel.from_labels(classes, "product_category", "label", handleInvalid="skip")
-    tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=10, seed=0)
-    fitted = tree.fit(indexer.transform(assembler.transform(with_inputs(known, numbers))))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes)
-    PipelineModel([assembler, fitted, namer]).save(path)
-    return classes[0]
+    categories = stage(known.groupBy("product_category").count(), "categories")
+    count, commonest = categories.agg(F.count("*"), _commonest()).first()
+    rows = with_inputs(known, _numbers())
+    if count:
+        ranked = number_rows(categories, [F.desc("count"), "product_category"], "rank", start=0)
+        labels = ranked.select("product_category", (F.col("rank") % _TREE_LABELS).alias("label"))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(min(count, _TREE_LABELS), 2)}}
+        labelled = lookup(rows, labels, ["product_category"]).withMetadata("label", nominal)
+        assembler = VectorAssembler(inputCols=input_names(_numbers()), outputCol="features")
+        depth = min(count.bit_length() + 4, _DEEPEST)
+        tree = DecisionTreeClassifier(
+            maxDepth=depth, minInstancesPerNode=10, impurity="entropy", leafCol="leaf", seed=0
+        )
+        sorter = PipelineModel([assembler, tree.fit(assembler.transform(labelled))])
+    else:
+        # Without training rows the table of leaves is empty, so any column will do as the leaf.
+        sorter = PipelineModel([SQLTransformer(statement="SELECT *, x_size AS leaf FROM __THIS__")])
+    sorter.save(f"{path}/tree")
+    tallies = sorter.transform(rows).groupBy("leaf", "product_category").count()
+    write_parquet(tallies.groupBy("leaf").agg(_commonest().alias("predicted_category")), f"{path}/leaves")
+    return commonest
 
 
 def score_categories(rows: DataFrame, path: str) -> DataFrame:
     """Add `predicted_category` according to the saved model."""
-    scored = PipelineModel.load(path).transform(with_inputs(rows, _numbers()))
+    in_leaves = PipelineModel.load(f"{path}/tree").transform(with_inputs(rows, _numbers()))
+    scored = lookup(in_leaves, rows.sparkSession.read.parquet(f"{path}/leaves"), ["leaf"])
     return scored.select(*rows.columns, "predicted_category")
 
 

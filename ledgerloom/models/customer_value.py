@@ -4,24 +4,24 @@ A state is a transaction's segment, region and category, and customers move betw
 transaction to the next until they churn or stop.
 """
 
-import math
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import terms
 from ledgerloom.functions.money import ratio, total
+from ledgerloom.operators.fixed_point import solve_fixed_point
 from ledgerloom.operators.joins import lookup, union_all
 from ledgerloom.operators.ordering import aggregate_preceding
-from ledgerloom.sources.scratch import stage
+from ledgerloom.operators.sizing import fits_broadcast
+from ledgerloom.sources.scratch import keep_as_table, scratch_scope, stage
 
 STATE = ("segment", "region", "product_category")
-MAX_LOCAL_TERMS = 500_000
+_SWEEPS_PER_ROUND = 4
 
 
+@scratch_scope()
 def expected_value(ledger: DataFrame, discount: float = 0.9, tolerance: float = 1e-12) -> DataFrame:
     """Per state: its mean profit, how often a customer goes on from it, and the profit expected from it on."""
     if not 0 < discount < 1:
@@ -30,26 +30,27 @@ def expected_value(ledger: DataFrame, discount: float = 0.9, tolerance: float =
     departures = arrivals.dropna(subset="origin").select(
         F.col("origin").alias("state"), F.col("state").alias("successor"), F.col("rows").alias("continued")
     )
-    states = (
+    states = stage(
         union_all([arrivals, departures])
         .groupBy("state")
         .agg(
             F.sum("rows").alias("transactions"),
             F.zeroifnull(ratio(F.sum("profit"), F.sum("profits"))).alias("mean_profit"),
             (total("continued") / F.sum("rows")).alias("continue_rate"),
-        )
-    )
-    # A state's value is the sum of its terms: a weight times a successor's value, or a constant.
-    moves = departures.join(states, "state").withColumn("weight", discount * F.col("continued") / F.col("transactions"))
-    equations = union_all([states.withColumn("weight", F.col("mean_profit")), moves]).select(
-        F.to_json("state").alias("name"), F.to_json("successor").alias("successor"), "weight"
-    )
-    values = _solve(equations, sweeps=math.ceil(math.log(tolerance * (1 - discount), discount)))
-    return (
-        states.withColumn("name", F.to_json("state"))
-        .join(values, "name")
-        .select("state.*", "transactions", "mean_profit", "continue_rate", F.col("value").alias("expected_profit"))
+        ),
+        "states",
     )
+    weight = discount * F.col("continued") / F.col("transactions")
+    moves = lookup(departures, states, ["state"]).select("state", "successor", weight)
+    moves = stage(moves.toDF("unknown", "successor", "weight"), "moves")
+    profits = states.select("state", "mean_profit").toDF("unknown", "value")
+    # Sweeps contract by the discount, so the largest step bounds how far any value still is from its limit.
+    largest_step = F.max(F.abs("step"))
+    distance = F.try_divide(largest_step / (1 - discount**_SWEEPS_PER_ROUND), F.max(F.abs("value")))
+    sweep = partial(_sweep, moves, profits)
+    values = solve_fixed_point(profits, sweep, error=distance, loss=largest_step, tolerance=tolerance)
+    solved = states.join(values.toDF("state", "expected_profit"), "state")
+    return keep_as_table(solved.select("state.*", *solved.columns[1:]), "customer-value")
 
 
 def _arrivals(ledger: DataFrame) -> DataFrame:
@@ -70,27 +71,16 @@ def _arrivals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _solve(equations: DataFrame, sweeps: int) -> DataFrame:
-    """Each state's `value` by value iteration: in memory while the chain is small, else as joins."""
-    head = equations.limit(MAX_LOCAL_TERMS + 1).toArrow()
-    if head.num_rows <= MAX_LOCAL_TERMS:
-        return equations.sparkSession.createDataFrame(_solve_in_memory(head, sweeps))
-    equations = stage(equations, "equations")
-    constants = equations.where(F.isnull("successor")).select("name", F.col("weight").alias("value"))
-    values = constants
-    for _ in range(sweeps):
-        onward = lookup(equations.dropna(), values.withColumnRenamed("name", "successor"), ["successor"])
-        parts = constants.union(onward.select("name", F.col("weight") * F.col("value")))
-        values = stage(parts.groupBy("name").agg(F.sum("value").alias("value")), "values")
-    return values
-
-
-def _solve_in_memory(equations: pa.Table, sweeps: int) -> pa.Table:
-    names = equations["name"].unique()
-    state = pc.index_in(equations["name"], names).to_numpy()
-    # Constants point to one extra entry that is always 1.
-    successor = pc.index_in(equations["successor"], names).fill_null(len(names)).to_numpy()
-    weight, values = equations["weight"].to_numpy(), np.zeros(len(names))
-    for _ in range(sweeps + 1):
-        values = np.bincount(state, weight * np.append(values, 1.0)[successor], len(names))
-    return pa.table({"name": names, "value": pa.array(values, pa.float64())})
+def _sweep(moves: DataFrame, profits: DataFrame, values: DataFrame) -> DataFrame:
+    """The `step` by which each state's value changes when it is recomputed a few times from its successors'."""
+    # Every sweep has one row per state, so the size check of the first holds for all.
+    is_small, swept = fits_broadcast(values), values
+    for _ in range(_SWEEPS_PER_ROUND):
+        ahead = swept.toDF("successor", "value")
+        if is_small:
+            onward = moves.join(F.broadcast(ahead), "successor")
+        else:
+            onward = lookup(moves, stage(ahead, "values"), ["successor"])
+        parts = profits.union(onward.select("unknown", F.col("weight") * F.col("value")))
+        swept = parts.groupBy("unknown").agg(F.sum("value").alias("value"))
+    return parts.union(values.select("unknown", -F.col("value"))).groupBy("unknown").agg(F.sum("value").alias("step"))

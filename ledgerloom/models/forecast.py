@@ -4,6 +4,7 @@ One category's months are too noisy to show a season, so that is learned from al
 """
 
 from datetime import date
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,17 +12,19 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_label, months_apart
 from ledgerloom.functions.money import total
-from ledgerloom.operators.joins import join_null_safe
+from ledgerloom.operators.joins import join_null_safe, lookup
 from ledgerloom.sources.files import write_parquet
-from ledgerloom.sources.scratch import scratch_scope, settle
+from ledgerloom.sources.scratch import literal_table, scratch_scope, stage
 
-HISTORY_MONTHS = 60
-# A season or a trend can be told from the other only once some calendar months have recurred.
-MIN_SEASONAL_MONTHS = 18
+# Every month counts, but half as much as one this many months later.
+HALF_LIFE_MONTHS = 36
+# How large yearly growth and a calendar month's factor usually are, in log revenue. With little or noisy
+# history, estimates shrink towards no growth and no season accordingly.
+USUAL_GROWTH, USUAL_SEASON = 0.15, 0.2
 # The share of a category's own drift from the common curve that is expected to go on.
 DRIFT_DAMPING = 0.5
-# A month with less than this share of the usual revenue tells nothing about season or growth.
-STRAY_SHARE = 0.02
+# A drift is trusted by half once it rests on a year of months, whose squared distances from their middle sum to this.
+DRIFT_PRIOR = 143
 
 
 def _monthly_revenue(ledger: DataFrame, start: date) -> DataFrame:
@@ -30,23 +33,35 @@ def _monthly_revenue(ledger: DataFrame, start: date) -> DataFrame:
     return ledger.groupBy("product_category", step).agg(total("revenue").cast("double").alias("revenue"))
 
 
-def _trading_months(revenue_by_step: dict[int, float]) -> dict[int, float]:
-    """The months with real revenue. One that holds only a few misdated rows would fake a steep growth."""
-    usual = np.median([revenue for revenue in revenue_by_step.values() if revenue > 0] or [0.0])
-    return {step: revenue for step, revenue in sorted(revenue_by_step.items()) if revenue > STRAY_SHARE * usual}
+def _month_weights(steps: np.ndarray, revenue: np.ndarray) -> np.ndarray:
+    """Lower for old months and for very quiet ones, whose few misdated rows would fake a steep growth."""
+    substance = np.minimum(2 * revenue / np.quantile(revenue, 0.75), 1) ** 2
+    return substance * 0.5 ** ((steps.max() - steps) / HALF_LIFE_MONTHS)
 
 
-def _common_curve(observed: dict[int, float], steps: np.ndarray) -> np.ndarray:
-    """Relative revenue at the steps, by steady growth times a factor per calendar month. Flat if history is short."""
-    if len(observed) < MIN_SEASONAL_MONTHS:
-        return np.ones(len(steps))
+def _common_curve(past: np.ndarray, revenue: np.ndarray, weights: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Relative revenue at the steps: steady growth times a factor per calendar month, by weighted ridge regression.
+
+    The noise level, and with it the shrinkage, is the one under which the history is most likely.
+    """
 
     def design(at: np.ndarray) -> np.ndarray:
-        return np.column_stack([at / 12, np.eye(12)[at % 12]])
+        return np.column_stack([USUAL_GROWTH * at / 12, USUAL_SEASON * np.eye(12)[at % 12]])
+
+    centre, logs = np.average(design(past), axis=0, weights=weights), np.log(revenue)
+    inputs = np.sqrt(weights)[:, None] * (design(past) - centre)
+    outputs = np.sqrt(weights) * (logs - np.average(logs, weights=weights))
+    freedom = weights.sum() ** 2 / (weights**2).sum() - 1
+
+    def fit(noise: float) -> tuple[float, np.ndarray]:
+        precision = np.eye(len(centre)) + inputs.T @ inputs / noise
+        effects = np.linalg.solve(precision, inputs.T @ outputs / noise)
+        misfit = ((outputs - inputs @ effects) ** 2).sum() / noise + effects @ effects
+        return misfit + freedom * np.log(noise) + np.linalg.slogdet(precision)[1], effects
 
-    logs = np.log(list(observed.values()))
-    weights, *_ = np.linalg.lstsq(design(np.array(list(observed))), logs - logs.mean())
-    return np.exp(design(steps) @ weights)
+    _, effects = min(map(fit, np.geomspace(1, 1e-10, 81)), key=itemgetter(0))
+    # A date that is centuries off must not overflow the curve.
+    return np.exp(np.clip((design(steps) - centre) @ effects, -20, 20))
 
 
 def forecast_revenue(ledger: DataFrame, start: date, months: int = 6) -> DataFrame:
@@ -56,25 +71,29 @@ def forecast_revenue(ledger: DataFrame, start: date, months: int = 6) -> DataFra
     """
     start = start.replace(day=1)
     step, revenue = F.col("step"), F.col("revenue")
-    history = settle(_monthly_revenue(ledger.where(F.col("date") < start), start), "monthly-revenue")
-    totals = _trading_months(dict(history.where(step >= -HISTORY_MONTHS).groupBy(step).agg(F.sum(revenue)).collect()))
-    first = min(totals, default=-1)
-    curve = F.get(F.lit(_common_curve(totals, np.arange(first, months)).tolist()), step - first)
-
-    # A line through each category's revenue relative to the curve. Idle months add nothing to its sums.
-    past = np.arange(first, 0)
-    centred, spread = step - float(past.mean()), float(past.var() * len(past))
-    damping = DRIFT_DAMPING / spread if len(past) >= MIN_SEASONAL_MONTHS else 0.0
-    lines = history.groupBy("product_category").agg(
+    history = stage(_monthly_revenue(ledger.where(F.col("date") < start), start), "monthly-revenue")
+    # One row per calendar month. A month without positive revenue has no logarithm, and would have no weight.
+    totals = history.groupBy(step).agg(F.sum(revenue).alias("revenue")).where(revenue > 0).collect()
+    past, past_revenue = map(np.array, zip(*sorted(totals) or [(-1, 1.0)], strict=True))
+    weights = _month_weights(past, past_revenue)
+    fitted, ahead = np.split(_common_curve(past, past_revenue, weights, np.append(past, range(months))), [len(past)])
+
+    # A weighted line through each category's revenue relative to the curve. Idle months add nothing to its sums.
+    exposure = weights * fitted
+    middle = float(np.average(past, weights=exposure))
+    spread = float(exposure @ (past - middle) ** 2) + DRIFT_PRIOR
+    by_month = literal_table(ledger.sparkSession, zip(past.tolist(), weights.tolist()), "step int, weight double")
+    weighted, centred = F.col("weight") * revenue, step - middle
+    lines = lookup(history, by_month, ["step"]).groupBy("product_category").agg(
         (total(F.when(step >= -12, revenue)) / 12).alias("baseline"),
-        (total(revenue / curve) / len(past)).alias("level"),
-        (total(centred * revenue / curve) * damping).alias("drift"),
+        (total(weighted) / float(exposure.sum())).alias("level"),
+        (total(centred * weighted) * DRIFT_DAMPING / spread).alias("drift"),
     )
     return lines.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).select(
         "product_category",
         month_label(F.add_months(F.lit(start), step)).alias("month_year"),
         "baseline",
-        (curve * (F.col("level") + F.col("drift") * centred)).alias("forecast"),
+        (F.get(F.lit(ahead.tolist()), step) * (F.col("level") + F.col("drift") * centred)).alias("forecast"),
     )
 
 

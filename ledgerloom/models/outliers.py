@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import terms
 from ledgerloom.operators.joins import lookup, union_all
-from ledgerloom.sources.scratch import settle, stage
+from ledgerloom.sources.scratch import stage
 
 # Widens the bounds by a rounding error, so that a value exactly on one is kept.
 _SLACK = 1 + 1e-12
@@ -29,7 +29,7 @@ def trimmed_variance(ledger: DataFrame, deviations: float = 3.0) -> DataFrame:
     has_outliers = (F.zeroifnull("stddev_pct") > 0) & ((F.col("least") < low) | (F.col("greatest") > high))
     settled = []
     for removals in count():
-        regions = settle(
+        regions = stage(
             kept.groupBy("region").agg(
                 F.count("*").alias("kept_rows"),
                 F.coalesce(F.max("all_rows"), F.count("*")).alias("all_rows"),

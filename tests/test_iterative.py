@@ -1,4 +1,4 @@
-"""Iterative results against plain Python, on both their small-state and their large-state paths."""
+"""Iterative results against plain Python."""
 
 from datetime import date
 from decimal import Decimal
@@ -6,11 +6,14 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom.errors import JobError
 from ledgerloom.ledger.queries import cluster_region_spellings
 from ledgerloom.ledger.spellings import cluster_spellings
 from ledgerloom.models import balancing, customer_value, queries
 from ledgerloom.models.outliers import trimmed_variance
+from ledgerloom.operators import fixed_point
 from ledgerloom.sources.scratch import literal_table
 from tests import by_hand
 from tests.made_up import frame
@@ -60,11 +63,21 @@ def test_customer_value(spark, data_dir):
     assert_same_rows(queries.expected_customer_value(spark, data_dir), expected)
 
 
-def test_customer_value_of_a_large_chain_is_iterated_as_joins(spark, awkward, monkeypatch):
-    ledger = frame(spark, "posted_transactions", awkward["posted_transactions"])
-    expected = records(customer_value.expected_value(ledger, discount=0.1))
-    monkeypatch.setattr(customer_value, "MAX_LOCAL_TERMS", 10)
-    assert_same_rows(customer_value.expected_value(ledger, discount=0.1, tolerance=1e-9), expected, tolerance=1e-7)
+def test_customer_value_along_a_long_chain_with_large_table_plans(spark_at_scale):
+    visit = {"customer_id": "K", "date": date(2024, 1, 1), "revenue": Decimal(11), "cost": Decimal(1), "churn_flag": 0}
+    rows = [visit | {"line_no": left, "region": str(-left)} for left in range(-12, 0)]
+    values = customer_value.expected_value(frame(spark_at_scale, "posted_transactions", rows), discount=0.9)
+    expected = {str(left): 100 * (1 - 0.9**left) for left in range(1, 13)}
+    assert dict(values.select("region", "expected_profit").collect()) == pytest.approx(expected, rel=1e-10)
+
+
+def test_an_iteration_that_stands_still_fails(spark, monkeypatch):
+    monkeypatch.setattr(fixed_point, "_PATIENCE", 3)
+    start = literal_table(spark, [("x", 0.0)], "unknown string, value double")
+    with pytest.raises(JobError, match="stopped improving"):
+        fixed_point.solve_fixed_point(
+            start, lambda values: values.select("unknown", F.lit(1.0).alias("step")), F.max("step"), F.max("step"), 0.1
+        )
 
 
 def assert_balanced(result, ledger):
@@ -98,11 +111,10 @@ def test_balanced_budgets(spark, data_dir):
 
 
 def test_budgets_balance_along_a_weakly_linked_chain(spark):
-    rows = [spend(f"C{link}", "A", link + step, 1 + 999 * step, 500) for link in range(8) for step in (0, 1)]
+    rows = [spend(f"C{link}", "A", link + step, 1 + 999 * step, 500) for link in range(12) for step in (0, 1)]
     assert_balanced(balancing.balance_budgets(frame(spark, "posted_transactions", rows)), rows)
 
 
-def test_budgets_with_many_slots_balance_as_tables(spark, monkeypatch):
-    monkeypatch.setattr(balancing, "MAX_LOCAL_SLOTS", 1)
+def test_budgets_balance_with_large_table_plans(spark_at_scale):
     rows = [spend(f"C{n % 3}", [None, "A"][n % 2], n % 5, 100 + n, 90 + n * 7 % 40) for n in range(30)]
-    assert_balanced(balancing.balance_budgets(frame(spark, "posted_transactions", rows)), rows)
+    assert_balanced(balancing.balance_budgets(frame(spark_at_scale, "posted_transactions", rows)), rows)

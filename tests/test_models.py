@@ -79,6 +79,18 @@ def test_categories(spark, ledger, truth, tmp_path):
     assert quality(spark, tmp_path)[1:] == pytest.approx((accuracy, commonest))
 
 
+def test_each_of_hundreds_of_categories_can_be_predicted(spark, tmp_path):
+    def row(line_no):
+        kind, day = line_no % 300, date(2023 if line_no < 3600 else 2025, 1, 1)
+        shape = {"budget_amount": Decimal(2 ** (kind % 20)), "orders_count": kind // 20}
+        return {"line_no": line_no, "date": day, "product_category": f"kind {kind}"} | shape
+
+    predicted = impute_categories(
+        frame(spark, "posted_transactions", list(map(row, range(3900)))), CUTOFF, str(tmp_path)
+    )
+    assert [row.predicted_category for row in sorted(predicted.collect())] == [f"kind {n}" for n in range(300)]
+
+
 def test_forecast(spark, ledger, truth, tmp_path):
     forecasts = publish_forecast(ledger, CUTOFF, str(tmp_path)).collect()
     actual = Counter()
@@ -105,6 +117,25 @@ def test_forecast_continues_an_exact_season_and_growth_despite_a_misdated_row(sp
     assert [row.forecast for row in forecasts] == pytest.approx([float(revenue(month)) for month in range(30, 36)])
 
 
+def forecast_of(spark, revenues):
+    """From the revenue of the months before the cutoff, by how many months back each lies."""
+    months = {12 * CUTOFF.year + CUTOFF.month - 1 - back: Decimal(revenue) for back, revenue in revenues.items()}
+    rows = [{"date": date(month // 12, 1 + month % 12, 5), "revenue": revenue} for month, revenue in months.items()]
+    return [
+        row.forecast for row in sorted(forecast_revenue(frame(spark, "posted_transactions", rows), CUTOFF).collect())
+    ]
+
+
+def test_a_season_seen_only_over_five_years_ago_is_learned(spark):
+    revenues = {back: 1000 if back % 12 else 2000 for back in range(1, 100) if back % 12 or back > 60}
+    assert forecast_of(spark, revenues) == pytest.approx([2000, *[1000] * 5], rel=1e-4)
+
+
+def test_short_histories_and_ancient_dates_give_sane_forecasts(spark):
+    assert forecast_of(spark, {1: 500}) == pytest.approx([500] * 6)
+    assert all(110 < value < 250 for value in forecast_of(spark, {24_000: 90, 4: 100, 3: 110, 2: 120, 1: 130}))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
 def test_segments(spark, tables, tmp_path, request):
     data_dir = request.getfixturevalue(tables)
