@@ -51,16 +51,16 @@ def _clean(spark: SparkSession, raw_csv: str, output_dir: str, date_pattern: str
     run_cleaning(spark, raw_csv, output_dir, rules=CleaningRules(date_pattern=date_pattern), **options)
 
 
-def _dashboard(spark: SparkSession, cleaned_csv: str, output_dir: str, keep_tokens: bool, multiline: bool) -> None:
+def _dashboard(spark: SparkSession, cleaned_csv: str, output_dir: str, keep_tokens: bool, **options) -> None:
     """Export the star schema and KPIs of a cleaned CSV ledger."""
     tokens = () if keep_tokens else MISSING_TOKENS
-    run_dashboard_export(spark, cleaned_csv, output_dir, tokens, multiline).show(vertical=True)
+    run_dashboard_export(spark, cleaned_csv, output_dir, tokens, **options).show(vertical=True)
 
 
-def _run(spark: SparkSession, raw_csv: str, output_dir: str, date_pattern: str | None, multiline: bool) -> None:
+def _run(spark: SparkSession, raw_csv: str, output_dir: str, date_pattern: str | None) -> None:
     """Clean a raw CSV ledger and export its dashboard, resuming after a stop."""
     rules = CleaningRules(date_pattern=date_pattern)
-    run_ledger_to_dashboard(spark, raw_csv, output_dir, rules, multiline).show(vertical=True)
+    run_ledger_to_dashboard(spark, raw_csv, output_dir, rules).show(vertical=True)
 
 
 @scratch_scope()
@@ -71,11 +71,11 @@ def _ingest(spark: SparkSession, stage: str, uploads_dir: str, output_dir: str)
 
 
 @scratch_scope()
-def _merge_history(spark: SparkSession, posted: str, raw_csv: str, output_dir: str, multiline: bool) -> None:
+def _merge_history(spark: SparkSession, posted: str, raw_csv: str, output_dir: str) -> None:
     """Clean a raw CSV ledger and merge it into the history, which starts from the posted ledger."""
     history = LedgerHistory(spark, output_dir)
     history.seed(read_delivery(spark, posted, "posted_transactions"))
-    history.merge(read_raw_ledger(spark, raw_csv, multiline))
+    history.merge(read_raw_ledger(spark, raw_csv))
 
 
 def _init_warehouse(spark: SparkSession, tables_dir: str, warehouse: str) -> None:
@@ -142,12 +142,9 @@ _ARGUMENTS = {
     "job": {"choices": STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a query shown by `list`"},
     "--strict": {"action": "store_true", "help": "fail, writing only the quarantine, if any row is rejected"},
-    "--date-pattern": {"help": "a Spark datetime pattern such as dd/MM/yyyy (default: year-month-day)"},
+    "--date-pattern": {"help": "a Spark datetime pattern such as dd/MM/yyyy, or `auto` (default: year-month-day)"},
     "--group-mark": {"default": " ", "help": "between thousands in the display copy (default: a space)"},
     "--decimal-mark": {"default": ",", "help": "before the cents in the display copy (default: a comma)"},
-    "--single-line": {
-        "dest": "multiline", "action": "store_false", "help": "no field has a line break, so files can be split"
-    },
     "--keep-tokens": {"action": "store_true", "help": "take text such as NA as a value, not as missing"},
     "--load-time": {"type": datetime.fromisoformat, "help": "the time stamped on new rows (default: now)"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
@@ -156,11 +153,11 @@ _ARGUMENTS = {
     "--output": {"help": "write the whole result here as Parquet"},
 }
 _COMMANDS: dict[str, tuple[Callable, str]] = {
-    "clean": (_clean, "raw_csv output_dir --strict --date-pattern --group-mark --decimal-mark --single-line"),
-    "dashboard": (_dashboard, "cleaned_csv output_dir --keep-tokens --single-line"),
-    "run": (_run, "raw_csv output_dir --date-pattern --single-line"),
+    "clean": (_clean, "raw_csv output_dir --strict --date-pattern --group-mark --decimal-mark"),
+    "dashboard": (_dashboard, "cleaned_csv output_dir --keep-tokens --date-pattern"),
+    "run": (_run, "raw_csv output_dir --date-pattern"),
     "ingest": (_ingest, "stage uploads_dir output_dir"),
-    "merge-history": (_merge_history, "posted raw_csv output_dir --single-line"),
+    "merge-history": (_merge_history, "posted raw_csv output_dir"),
     "init-warehouse": (_init_warehouse, "tables_dir warehouse"),
     "load-sales": (_load_sales, "feed warehouse --load-time"),
     "edit-products": (_edit_products, "changes warehouse"),

@@ -20,7 +20,7 @@ from ledgerloom.ledger.schema import AMOUNTS, ANONYMOUS, FLAGS, REGION_SPELLINGS
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.screening import REASONS, with_reasons
 from ledgerloom.operators.sizing import use_all_cores
-from ledgerloom.sources.csv_files import SURPLUS_FIELDS
+from ledgerloom.sources.csv_files import FAULTY_RECORD, RECORD_FAULT, RECORD_FAULTS
 from ledgerloom.sources.scratch import stage
 
 AS_KEYED = "_as_keyed"
@@ -29,7 +29,7 @@ IS_READABLE = "_is_readable"
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """What may differ between ledgers. Without a `date_pattern`, dates are year-month-day."""
+    """What may differ between ledgers. Without a `date_pattern`, dates are year-month-day; `auto` detects it."""
 
     region_spellings: tuple[tuple[str, str], ...] = REGION_SPELLINGS
     unknown_customer: str = ANONYMOUS
@@ -90,12 +90,12 @@ def screen(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
         .transform(repairs.fill_nulls, {"customer_id": rules.unknown_customer})
         .transform(repairs.normalize_labels)
         .withColumn(IS_READABLE, ~reduce(or_, unreadable))
-        .drop(SURPLUS_FIELDS)
+        .drop(RECORD_FAULT, FAULTY_RECORD)
     )
 
 
 def _record_faults(raw: DataFrame) -> dict[str, Column]:
-    return {"surplus_fields": as_keyed(SURPLUS_FIELDS)} if SURPLUS_FIELDS in raw.columns else {}
+    return {fault: as_keyed(RECORD_FAULT).eqNullSafe(fault) for fault in RECORD_FAULTS if RECORD_FAULT in raw.columns}
 
 
 def split_readable(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
@@ -110,7 +110,7 @@ def split_readable(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> tupl
         .withColumn(AS_KEYED, F.from_json(AS_KEYED, raw.schema))
         .transform(with_reasons, reasons | _record_faults(raw))
         .select(f"{AS_KEYED}.*", REASONS)
-        .drop(SURPLUS_FIELDS)
+        .drop(RECORD_FAULT)
     )
     return screened.where(IS_READABLE).drop(AS_KEYED, IS_READABLE), rejects
 
@@ -135,11 +135,13 @@ def clean(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, fills: FillValue
     return Cleaning(cleaned, rejects)
 
 
-def type_handover(text: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+def type_handover(
+    text: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS, date_pattern: str | None = None
+) -> DataFrame:
     """Type a cleaned ledger that was handed over as text. Nothing is repaired; the unreadable is null."""
     return (
         text.transform(repairs.parse_edited_amounts)
-        .transform(repairs.parse_dates)
+        .transform(repairs.parse_dates, pattern=date_pattern)
         .transform(repairs.parse_counts, [*FLAGS, "orders_count"])
         .transform(repairs.clear_missing_tokens, missing_tokens)
     )

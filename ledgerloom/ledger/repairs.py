@@ -11,6 +11,16 @@ from ledgerloom.functions.money import format_amount
 from ledgerloom.functions.text import tidy_label
 from ledgerloom.ledger.schema import AMOUNTS, FLAGS, LABELS, UNSIGNED_AMOUNTS
 
+_ANY_TIME = "[[ ]['T']H:mm[:ss][.SSSSSS]]"
+# The date notations that can be detected, in order of preference. None is plain year-month-day.
+DATE_PATTERNS = (
+    None,
+    *(day + _ANY_TIME for day in ("yyyy-M-d", "yyyy/M/d", "M/d/yyyy", "d/M/yyyy", "M-d-yyyy", "d-M-yyyy", "d.M.yyyy")),
+    "yyyyMMdd",
+    "d MMM yyyy",
+    "MMM d, yyyy",
+)
+
 
 def _rewrite(rows: DataFrame, columns: Iterable[str], change: Callable[[Column], Column]) -> DataFrame:
     return rows.withColumns({name: change(F.col(f"`{name.replace('`', '``')}`")) for name in columns})
@@ -52,8 +62,16 @@ def parse_edited_amounts(rows: DataFrame, columns: Sequence[str] = AMOUNTS) -> D
     return _rewrite(rows, text_columns, parsing.parse_amount)
 
 
+def detect_date_pattern(rows: DataFrame, column: str = "date") -> str | None:
+    """The one of `DATE_PATTERNS` that reads most values of the whole column; the earlier one on a tie."""
+    counts = rows.agg(*(F.count(parsing.parse_date(F.col(column), pattern)) for pattern in DATE_PATTERNS)).first()
+    return DATE_PATTERNS[counts.index(max(counts))]
+
+
 def parse_dates(rows: DataFrame, column: str = "date", pattern: str | None = None) -> DataFrame:
-    """Read dates; text that is no date becomes null."""
+    """Read dates; text that is no date becomes null. The pattern `auto` costs one more pass, to detect it."""
+    if pattern == "auto":
+        pattern = detect_date_pattern(rows, column)
     return _rewrite(rows, [column], lambda text: parsing.parse_date(text, pattern))
 
 

@@ -37,12 +37,11 @@ def partitions_for(source: DataFrame) -> int:
 
 
 def use_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
-    """Before costly work per row, share out a table that lies in too few small files to keep the cores busy.
+    """Before costly work per row, share out a table that is read in too few splits to keep the cores busy.
 
-    A large table already has enough splits and is returned as it is.
+    That may be a small table, or a large one in a file that cannot be split.
     """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // _WORTH_A_TASK)
-    if 2 * size >= cores * _SMALLEST_SPLIT or 2 * max(len(rows.inputFiles()), 1) > tasks:
-        return rows
-    return rows.repartition(tasks, row_id)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _WORTH_A_TASK)
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    splits = max(scans.apply(index).execute().getNumPartitions() for index in range(scans.size()))
+    return rows.repartition(tasks, row_id) if 2 * max(splits, 1) <= tasks else rows

@@ -8,20 +8,20 @@ from ledgerloom.ledger.cleaning import DEFAULT_RULES, CleaningRules, clean
 from ledgerloom.ledger.repairs import format_amounts
 from ledgerloom.ledger.schema import LEDGER_COLUMNS
 from ledgerloom.session import run_concurrently
-from ledgerloom.sources.csv_files import number_in_file_order, read_text_csv, write_csv
-from ledgerloom.sources.scratch import scratch_scope
+from ledgerloom.sources.csv_files import RECORD_FAULT, read_text_csv, write_csv
+from ledgerloom.sources.scratch import scratch_scope, stage
 from ledgerloom.sources.tables import require_columns
 
 CLEANED, DISPLAY, QUARANTINE = OUTPUTS = ("cleaned", "display", "quarantine")
 
 
-def read_raw_ledger(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_raw_ledger(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV ledger as text. Its order is its `line_no` column or, lacking one, its order on file."""
-    raw = read_text_csv(spark, path, multiline)
+    raw = read_text_csv(spark, path, number_as="line_no")
     require_columns(raw, LEDGER_COLUMNS, path)
-    if "line_no" in raw.columns:
-        return raw.withColumn("line_no", F.col("line_no").cast("bigint"))
-    return number_in_file_order(raw, "line_no")
+    # A faulty record is rejected anyway, and may have any text in this column.
+    line_no, is_sound = F.col("line_no"), F.isnull(RECORD_FAULT)
+    return raw.withColumn("line_no", F.when(is_sound, line_no.cast("bigint")).otherwise(line_no.try_cast("bigint")))
 
 
 def export_display(ledger: DataFrame, folder: str, group_mark: str = " ", decimal_mark: str = ",") -> DataFrame:
@@ -38,20 +38,23 @@ def run_cleaning(
     rules: CleaningRules = DEFAULT_RULES,
     group_mark: str = " ",
     decimal_mark: str = ",",
-    multiline: bool = True,
 ) -> DataFrame:
     """Write `cleaned`, `display` and `quarantine` under `output_dir`, and return the cleaned ledger as written.
 
     A strict run that rejects any row writes only the quarantine, and fails.
     """
-    cleaning = clean(read_raw_ledger(spark, raw_path, multiline), rules)
+    cleaning = clean(read_raw_ledger(spark, raw_path), rules)
 
     def write_quarantine() -> DataFrame:
         return write_csv(cleaning.rejected, f"{output_dir}/{QUARANTINE}")
 
     def write_ledgers() -> DataFrame:
-        written = write_csv(cleaning.cleaned, f"{output_dir}/{CLEANED}")
-        export_display(written, f"{output_dir}/{DISPLAY}", group_mark, decimal_mark)
+        ledger = stage(cleaning.cleaned, "cleaned")
+        written, _ = run_concurrently(
+            spark,
+            lambda: write_csv(ledger, f"{output_dir}/{CLEANED}"),
+            lambda: export_display(ledger, f"{output_dir}/{DISPLAY}", group_mark, decimal_mark),
+        )
         return written
 
     if strict and not cleaning.rejected.isEmpty():

@@ -14,7 +14,7 @@ from ledgerloom.functions.parsing import MISSING_TOKENS
 from ledgerloom.ledger.cleaning import type_handover
 from ledgerloom.ledger.schema import LEDGER_COLUMNS
 from ledgerloom.session import run_concurrently
-from ledgerloom.sources.csv_files import SURPLUS_FIELDS, read_text_csv, write_csv
+from ledgerloom.sources.csv_files import RECORD_FAULT, read_text_csv, write_csv
 from ledgerloom.sources.files import replacing
 from ledgerloom.sources.scratch import scratch_scope, stage
 from ledgerloom.sources.tables import require_columns
@@ -24,19 +24,20 @@ OUTPUTS = (*Star._fields, METRICS)
 
 
 def read_cleaned_ledger(
-    spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS, multiline: bool = True
+    spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS, date_pattern: str | None = None
 ) -> DataFrame:
     """A headed CSV ledger, parsed once into a typed table. Unreadable values and `missing_tokens` are null.
 
-    A record with surplus fields has its values in the wrong columns, so it fails the read.
+    A record with surplus fields or an unclosed quote has its values in the wrong columns, so it fails the read.
     """
-    text = read_text_csv(spark, path, multiline)
+    text = read_text_csv(spark, path)
     require_columns(text, LEDGER_COLUMNS, path)
     order = [F.col("line_no").try_cast("bigint")] if "line_no" in text.columns else []
-    ledger = stage(type_handover(text.select(*order, *LEDGER_COLUMNS, SURPLUS_FIELDS), missing_tokens), "ledger")
-    if uneven := ledger.where(SURPLUS_FIELDS).count():
-        raise InputError(f"{path} has {uneven} records with more fields than its header")
-    return ledger.drop(SURPLUS_FIELDS)
+    typed = type_handover(text.select(*order, *LEDGER_COLUMNS, RECORD_FAULT), missing_tokens, date_pattern)
+    ledger = stage(typed, "ledger")
+    if faulty := ledger.dropna(subset=RECORD_FAULT).count():
+        raise InputError(f"{path} has {faulty} records with an unclosed quote or with more fields than its header")
+    return ledger.drop(RECORD_FAULT)
 
 
 def write_star(star: Star, output_dir: str) -> Star:
@@ -67,13 +68,13 @@ def run_dashboard_export(
     ledger_path: str,
     output_dir: str,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
-    multiline: bool = True,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """Write the star and `metrics` under `output_dir`, and return the KPIs as published.
 
     The whole input is read and checked first, so a faulty one leaves earlier outputs as they were.
     """
-    ledger = read_cleaned_ledger(spark, ledger_path, missing_tokens, multiline)
+    ledger = read_cleaned_ledger(spark, ledger_path, missing_tokens, date_pattern)
     run_concurrently(
         spark,
         lambda: write_star(build_star(ledger), output_dir),

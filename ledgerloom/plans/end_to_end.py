@@ -10,7 +10,7 @@ from ledgerloom.sources.files import fingerprint, is_complete, read_note, requir
 
 
 def run_ledger_to_dashboard(
-    spark: SparkSession, raw_path: str, output_dir: str, rules: CleaningRules = DEFAULT_RULES, multiline: bool = True
+    spark: SparkSession, raw_path: str, output_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the outputs of both jobs under `output_dir`, and return the KPIs as published.
 
@@ -31,9 +31,9 @@ def run_ledger_to_dashboard(
     run_stage(
         "cleaning",
         raw_path,
-        (rules, multiline),
+        rules,
         cleaning.OUTPUTS,
-        lambda: cleaning.run_cleaning(spark, raw_path, output_dir, rules=rules, multiline=multiline),
+        lambda: cleaning.run_cleaning(spark, raw_path, output_dir, rules=rules),
     )
     run_stage(
         "dashboard",

@@ -7,7 +7,7 @@ from ledgerloom.dashboard.star import build_star
 from ledgerloom.ledger.cleaning import clean
 from ledgerloom.ledger.repairs import clear_missing_tokens
 from ledgerloom.plans import cleaning, dashboard
-from ledgerloom.sources.csv_files import SURPLUS_FIELDS, ledger_as_csv, write_csv
+from ledgerloom.sources.csv_files import FAULTY_RECORD, RECORD_FAULT, ledger_as_csv, write_csv
 from ledgerloom.sources.scratch import new_folder, scratch_scope
 from ledgerloom.sources.tables import read_table
 
@@ -15,7 +15,7 @@ from ledgerloom.sources.tables import read_table
 def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ledger as the cleaning job reads it from CSV: text, with missing tokens as nulls."""
     raw = cleaning.read_raw_ledger(spark, ledger_as_csv(spark, data_dir, "raw_transactions"))
-    return clear_missing_tokens(raw.drop(SURPLUS_FIELDS))
+    return clear_missing_tokens(raw.drop(RECORD_FAULT, FAULTY_RECORD))
 
 
 def scan_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Headed CSV files with doubled quotes, written so that they read back unchanged."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.csv_text import BYTE_ORDER_MARK, has_more_fields
-from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.ordering import aggregate_preceding
+from ledgerloom.functions.csv_text import has_stray_quote, split_fields, unquote
 from ledgerloom.operators.sizing import use_all_cores
-from ledgerloom.sources.files import replacing, require_input
-from ledgerloom.sources.scratch import scratch_folder, stage
+from ledgerloom.sources.csv_records import read_records
+from ledgerloom.sources.files import replacing
+from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.tables import read_table
 
-SURPLUS_FIELDS = "_surplus_fields"
+# What is wrong with a record as a whole, and its whole text. Both are null for a sound record.
+RECORD_FAULT, FAULTY_RECORD = "_record_fault", "faulty_record"
+RECORD_FAULTS = UNCLOSED_QUOTE, SURPLUS_FIELDS = "unclosed_quote", "surplus_fields"
 
 _DIALECT = {"header": True, "escape": '"'}
 # By default Spark reads `""` as null. With a noncharacter as the null text, only a bare field is null.
@@ -39,46 +42,37 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).options(**_READING, multiLine=True).csv(path)
 
 
-def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a file, or parts that share a header, as text columns named by that header.
+def read_text_csv(spark: SparkSession, path: str, number_as: str | None = None) -> DataFrame:
+    """Read a file, or parts that share a header, as text columns named by that header. No text is lost.
 
-    Short records are padded with nulls, and the column `SURPLUS_FIELDS` marks over-long ones.
-    Line breaks inside quotes make a file unsplittable: pass `multiline=False` for huge single
-    files that have none.
+    Short records are padded with nulls. A record with surplus fields or an unclosed quote has a `RECORD_FAULT`
+    and comes whole as `FAULTY_RECORD`. Unless the header has it, a column `number_as` counts the records from 1.
     """
-    require_input(spark, path)
-    options = {**_READING, "multiLine": multiline, "columnPruning": False, "columnNameOfCorruptRecord": "_uneven"}
-    header = spark.read.options(**options).csv(path).schema
-    rows = spark.read.options(**options).schema(StructType(list(header)).add("_uneven", "string")).csv(path)
-    return (
-        rows.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in rows.columns))
-        .withColumn(SURPLUS_FIELDS, F.coalesce(has_more_fields(F.col("_uneven"), len(header)), F.lit(False)))
-        .drop("_uneven")
-    )
+    header, records = read_records(spark, path)
+    names = _column_names(header or "")
 
+    def value(index: int) -> Column:
+        field = F.get("fields", index)
+        return F.when(field != "", unquote(field))
 
-def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and then by position, without sorting them.
-
-    Spark packs file splits into tasks by size, so its row ids are ordered only within a split.
-    """
-    split = ["_file", "_start"]
-    located = stage(
-        scan.withColumns(
-            {
-                "_file": F.col("_metadata.file_path"),
-                "_start": F.col("_metadata.file_block_start"),
-                name: F.monotonically_increasing_id(),
-            }
-        ),
-        "located",
-    )
-    splits = located.groupBy(*split).agg(F.count("*").alias("rows"), F.min(name).alias("first_id"))
-    shifts = aggregate_preceding(splits, [], split, sums={"rows_before": F.col("rows")}).select(
-        *split, (F.col("rows_before") + 1 - F.col("first_id")).alias("_shift")
-    )
+    unclosed, surplus = F.col("cut_off") | has_stray_quote(F.col("text")), F.size("fields") > len(names)
+    fault = F.when(unclosed, UNCLOSED_QUOTE).when(surplus, SURPLUS_FIELDS)
     return (
-        lookup(located, stage(shifts, "shifts"), split)
-        .withColumn(name, F.col(name) + F.col("_shift"))
-        .drop(*split, "_shift")
+        records.withColumn("fields", split_fields(F.col("text")))
+        .withColumn(RECORD_FAULT, fault)
+        .select(
+            *(value(index).alias(name) for index, name in enumerate(names)),
+            *([F.col("number").alias(number_as)] if number_as and number_as not in names else []),
+            RECORD_FAULT,
+            F.when(F.isnotnull(RECORD_FAULT), F.col("text")).alias(FAULTY_RECORD),
+        )
     )
+
+
+def _column_names(header: str) -> list[str]:
+    """The header's names. One that is empty or already taken gets its position appended."""
+    names, taken = [], {"", RECORD_FAULT, FAULTY_RECORD}
+    for index, name in enumerate(next(csv.reader([header.replace("\r", " ")]))):
+        names.append(f"{name}_c{index}" if name.lower() in taken else name)
+        taken.add(name.lower())
+    return names

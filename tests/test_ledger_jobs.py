@@ -99,6 +99,34 @@ def test_quarantine_keeps_rows_as_keyed_with_their_reasons(published):
         ("1", "missing_flag:churn_flag"),
         ("1", "surplus_fields"),
     ]
+    assert [row["faulty_record"] for row in csv_rows(published / "quarantine")] == ["", "", LEDGER.splitlines()[-1]]
+
+
+def test_an_unclosed_quote_fails_a_strict_run(spark, tmp_path):
+    header, *records = LEDGER.splitlines()[:5]
+    (tmp_path / "in.csv").write_text(
+        f'{header},notes\r\n{records[0]}\n{records[1]},"oops\n{records[2]}\n{records[3]}\n'
+    )
+    with pytest.raises(RejectedRowsError, match="3 rows"):
+        cleaning.run_cleaning(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"), strict=True)
+    assert {row["reject_reasons"] for row in csv_rows(tmp_path / "out" / "quarantine")} == {"unclosed_quote"}
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        ("2024-1-5", "2024-02-13"),
+        ("2024/01/05", "2024/2/13"),
+        ("2024-01-05 10:30:00", "2024-02-13T23:59:59.5"),
+        ("01/05/2024", "02/13/2024 9:15"),
+        ("05/01/2024", "13/02/2024"),
+        ("5 Jan 2024", "13 Feb 2024"),
+    ],
+)
+def test_the_date_notation_is_detected_on_request(spark, texts):
+    rows = literal_table(spark, [(text,) for text in ("soon", *texts)], "date string")
+    parsed = repairs.parse_dates(rows, pattern="auto").collect()
+    assert [row.date for row in parsed] == [None, date(2024, 1, 5), date(2024, 2, 13)]
 
 
 def test_star_and_kpis_are_published(published):
