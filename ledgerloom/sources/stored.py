@@ -3,10 +3,14 @@
 Each write is an ordinary Spark write to a new numbered folder, a *commit*, which counts only once
 Spark has marked it `_SUCCESS`. Nothing is overwritten, so readers keep a whole earlier version and
 a retry finds the table as it was. A table takes one writer at a time.
+
+Runs of commits are merged as they pile up, and runs of merged ones again, so that the number of
+folders to read grows only with the logarithm of the number of writes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -18,17 +22,32 @@ from ledgerloom.errors import JobError
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.joins import join_null_safe, narrow_to
 from ledgerloom.operators.sizing import fits_broadcast
-from ledgerloom.sources.files import glob, size_in_bytes
+from ledgerloom.sources.files import glob, is_complete, size_in_bytes
 from ledgerloom.sources.scratch import literal_table, stage
 
 COMMITS_BETWEEN_COMPACTIONS = 16
+# In a merged commit, the number of the commit that first held each row.
+_ORIGIN = "_origin"
 
 
 class _Commit(NamedTuple):
+    """A folder with what the commits from `first` to `number` added. For a whole version, `first` is -1."""
+
     number: int
-    is_whole: bool
+    first: int
     folder: str
 
+    @classmethod
+    def at(cls, folder: str) -> "_Commit":
+        number, kind, _ = folder.rpartition("=")[2].split("_")
+        return cls(int(number), int({"whole": -1, "part": number}.get(kind) or kind.removeprefix("from")), folder)
+
+    @property
+    def tier(self) -> int:
+        """How often its rows have been merged, judging by the commits that it spans."""
+        span = self.number - self.first + 1
+        return next(tier for tier in count() if span < COMMITS_BETWEEN_COMPACTIONS ** (tier + 1))
+
 
 @dataclass
 class StoredTable:
@@ -50,7 +69,7 @@ class StoredTable:
 
     def last_commit(self) -> int | None:
         """The highest finished commit number, or None if the table was never written."""
-        return max((commit.number for commit in self._commits()), default=None)
+        return next((commit.number for commit in self._newest_first()), None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a commit number."""
@@ -66,10 +85,13 @@ class StoredTable:
 
     def added(self, after: int, through: int) -> DataFrame:
         """The rows that a span of commits added, for a job that follows the table."""
-        span = [commit for commit in self._commits() if after < commit.number <= through and not commit.is_whole]
-        if len(span) != through - after:
+        span, needed = [], through
+        for commit in self._newest_first(whole=False):
+            if after < needed and commit.first <= needed <= commit.number:
+                span, needed = [*span, commit.folder], commit.first - 1
+        if needed > after:
             raise JobError(f"{self.path} was rewritten after commit {after}, so it cannot be followed from there")
-        return self._scan([commit.folder for commit in span]).select(*self.schema.names)
+        return self._scan(span).where(F.col(_ORIGIN).between(after + 1, through)).select(*self.schema.names)
 
     def highest(self, column: str) -> Any:
         """The greatest value of a column that rises from commit to commit, without reading old commits."""
@@ -86,17 +108,19 @@ class StoredTable:
 
         A commit number that is already finished is not written again, which makes a replay harmless.
         """
-        stored = self._write(rows, commit, is_whole=False)
-        if self.keys and self._is_worth_compacting():
-            self.compact()
+        stored = self._write(rows, commit, "part")
+        self._merge_recent_commits()
         return stored
 
     def add_new(self, rows: DataFrame, identity: Sequence[str], commit: int | None = None) -> DataFrame:
-        """Append those rows, unique by `identity`, that the table lacks, and return them as stored."""
+        """Append those rows, unique by `identity`, that the table lacks, and return them as stored.
+
+        Stored rows are first narrowed down by the leading column of `identity`, which should be selective.
+        """
         if self._live(commit):
             rows = stage(rows, "candidates")
             known = self._read_near(rows, identity, commit).select(*identity)
-            rows = join_null_safe(rows, narrow_to(known, rows, identity), identity, "left_anti")
+            rows = join_null_safe(rows, narrow_to(known, rows, identity[:1]), identity, "left_anti")
         return self.add(rows, commit)
 
     def accumulate(self, increments: DataFrame, commit: int, maxima: Sequence[str] = ()) -> None:
@@ -117,10 +141,10 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
         """Write a whole new version. The previous one stays current until this one is complete."""
-        return self._write(rows, commit, is_whole=True)
+        return self._write(rows, commit, "whole")
 
     def compact(self) -> None:
-        """Fold the commits into one. Keyed tables do so by themselves; for others it cures many small files."""
+        """Fold all commits into one. Keyed tables do so by themselves once enough has changed."""
         if len(live := self._live()) > 1:
             self.replace(self.read(), live[-1].number)
 
@@ -129,18 +153,17 @@ class StoredTable:
         needed = {commit.folder for commit in self._live() + self._live(before=self.last_commit())}
         return [folder for folder in glob(self.spark, f"{self.path}/commit=*") if folder not in needed]
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in glob(self.spark, f"{self.path}/commit=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = folder.rpartition("=")[2].split("_")
-            commits.append(_Commit(int(number), kind == "whole", folder))
-        return sorted(commits)
+    def _newest_first(self, before: int | None = None, whole: bool = True) -> Iterator[_Commit]:
+        """The finished commits that no later or wider one covers. The others cost nothing beyond their names."""
+        commits = map(_Commit.at, glob(self.spark, f"{self.path}/commit=*"))
+        for commit in sorted(commits, key=lambda commit: (-commit.number, commit.first)):
+            is_wanted = (before is None or commit.number < before) and (whole or commit.first >= 0)
+            if is_wanted and is_complete(self.spark, commit.folder):
+                yield commit
+                before = commit.first
 
     def _live(self, before: int | None = None) -> list[_Commit]:
-        commits = [commit for commit in self._commits() if before is None or commit.number < before]
-        start = max((index for index, commit in enumerate(commits) if commit.is_whole), default=0)
-        return commits[start:]
+        return sorted(self._newest_first(before))
 
     def _read_near(self, rows: DataFrame, matched: Sequence[str], before: int | None) -> DataFrame:
         """The table without the partitions in which none of the rows can find a match."""
@@ -152,13 +175,15 @@ class StoredTable:
         return stored
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """The commits' rows and their `commit`, which is declared because an empty commit may have no files."""
-        schema = StructType(list(self.schema)).add("commit", "string")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        """The commits' rows and their origin. `commit` is declared because an empty commit may have no files."""
+        schema = StructType(list(self.schema)).add(_ORIGIN, "long").add("commit", "string")
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        origin = F.coalesce(_ORIGIN, F.substring_index("commit", "_", 1).cast("long"))
+        return rows.select(*self.schema.names, origin.alias(_ORIGIN))
 
     def _merge(self, folders: Sequence[str]) -> DataFrame:
         """The prevailing row of each key. While the changes are small, rows that they do not touch are not shuffled."""
-        order = [*self.precedence, F.desc("commit")]
+        order = [*self.precedence, F.desc(_ORIGIN)]
         oldest, changes = self._scan(folders[:1]), self._scan(folders[1:])
         changed_keys = changes.select(*self.keys)
         if not fits_broadcast(changed_keys):
@@ -168,24 +193,35 @@ class StoredTable:
         untouched = join_null_safe(oldest, F.broadcast(changed_keys), self.keys, "left_anti")
         return untouched.union(keep_first(changes, self.keys, order))
 
-    def _write(self, rows: DataFrame, number: int | None, is_whole: bool) -> DataFrame:
-        commits = self._commits()
+    def _write(self, rows: DataFrame, number: int | None, kind: str) -> DataFrame:
         if number is None:
-            number = commits[-1].number + 1 if commits else 0
-        folder = next((c.folder for c in commits if (c.number, c.is_whole) == (number, is_whole)), None)
+            number = 0 if (last := self.last_commit()) is None else last + 1
+        prefix = f"{self.path}/commit={number:018d}_{kind}_"
+        folder = next((marker.removesuffix("/_SUCCESS") for marker in glob(self.spark, f"{prefix}*/_SUCCESS")), None)
         if folder is None:
-            folder = f"{self.path}/commit={number:018d}_{'whole' if is_whole else 'part'}_{uuid4().hex[:8]}"
-            rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema))
+            folder = prefix + uuid4().hex[:8]
+            declared = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
+            rows = rows.selectExpr(*declared, *({_ORIGIN} & set(rows.columns)))
             if self.partition_by:
                 rows = rows.hint("rebalance", *self.partition_by)
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.partitionBy(*self.partition_by).parquet(folder)
         return self._scan([folder]).select(*self.schema.names)
 
-    def _is_worth_compacting(self) -> bool:
-        """Wait until the changes weigh half the table, so that rewriting stays in proportion to them."""
-        oldest, *later = self._live()
-        if not later or len(later) % COMMITS_BETWEEN_COMPACTIONS:
-            return False
-        changes = sum(size_in_bytes(self.spark, commit.folder) for commit in later)
-        return 2 * changes >= size_in_bytes(self.spark, oldest.folder)
+    def _merge_recent_commits(self) -> None:
+        """Merge the latest commits while a full run of them is of one tier or lower.
+
+        A keyed table is rewritten instead once its changes weigh half of it, which keeps that in proportion.
+        """
+        while True:
+            oldest, *later = self._live()
+            run = later[-COMMITS_BETWEEN_COMPACTIONS:]
+            if len(run) < COMMITS_BETWEEN_COMPACTIONS or run[0].tier > run[-1].tier:
+                return
+            changes = sum(size_in_bytes(self.spark, commit.folder) for commit in later) if self.keys else None
+            if self.keys and 2 * changes >= size_in_bytes(self.spark, oldest.folder):
+                return self.compact()
+            rows = self._scan([commit.folder for commit in run])
+            if self.keys:
+                rows = keep_first(rows, self.keys, [*self.precedence, F.desc(_ORIGIN)])
+            self._write(rows, run[-1].number, f"from{run[0].first}")

@@ -77,13 +77,16 @@ def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
     return rows
 
 
-def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first, as a stream with the table's schema."""
+def stream_files(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None, bytes_per_batch: int = 2**35
+) -> DataFrame:
+    """The Parquet files that land in a folder, oldest first, as a stream with the table's schema.
+
+    A backlog is worked off in batches of `files_per_batch` or, without that, of about `bytes_per_batch`.
+    """
+    batch = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
     # By default Spark silently skips a file that lands with a time a week older than the newest one's.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **batch).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

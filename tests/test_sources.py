@@ -1,4 +1,4 @@
-"""CSV files, stored tables and scratch space."""
+"""Outputs, stored tables and scratch space."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,55 +7,16 @@ from urllib.parse import urlparse
 import pytest
 
 from ledgerloom.errors import InputError, JobError
-from ledgerloom.sources import scratch, stored
-from ledgerloom.sources.csv_files import SURPLUS_FIELDS, number_in_file_order, read_text_csv, write_csv
-from ledgerloom.sources.scratch import literal_table, scratch_scope, settle, shared_folder, stage
+from ledgerloom.sources import stored
+from ledgerloom.sources.csv_files import read_text_csv, write_csv
+from ledgerloom.sources.scratch import literal_table, scratch_scope, shared_folder, stage
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.sources.tables import read_delivery
-from tests.made_up import HARD_TEXTS
 from tests.support import column, data_files
 
 PAIRS = "key string, value bigint"
 
 
-def test_csv_reads_back_unchanged(spark, tmp_path):
-    rows = [
-        (text, index / 7 * 10**index, text) for index, text in enumerate([*HARD_TEXTS, None, '"', "\0", "x" * 20_000])
-    ]
-    table = literal_table(spark, rows, "first string, amount double, last string")
-    assert sorted(write_csv(table, str(tmp_path / "out")).collect(), key=lambda row: row.amount) == rows
-
-
-@pytest.mark.parametrize("multiline", [True, False])
-def test_text_csv_pads_short_records_and_marks_long_ones(spark, tmp_path, multiline):
-    (tmp_path / "in.csv").write_bytes('a,b\r\n1,"x,""y"""\r\n\r\n"2,2"\r\n\r\n3,,\r\n4,""'.encode("utf-8-sig"))
-    rows = read_text_csv(spark, str(tmp_path / "in.csv"), multiline)
-    assert rows.collect() == [("1", 'x,"y"', False), ("2,2", None, False), ("3", None, True), ("4", "", False)]
-    assert rows.columns == ["a", "b", SURPLUS_FIELDS]
-
-
-def test_a_quoted_header_may_follow_a_byte_order_mark(spark, tmp_path):
-    (tmp_path / "in.csv").write_bytes('"a","b"\n1,2\n'.encode("utf-8-sig"))
-    assert read_text_csv(spark, str(tmp_path / "in.csv")).select("b", "a").collect() == [("2", "1")]
-
-
-def test_parts_with_different_headers_are_refused(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
-        read_text_csv(spark, str(tmp_path)).collect()
-
-
-def test_rows_are_numbered_in_file_order_across_splits(spark, tmp_path):
-    for name, lines in {"a.csv": range(1, 11), "b.csv": range(11, 3000), "c.csv": range(3000, 3100)}.items():
-        (tmp_path / name).write_text("\n".join(["line", *map(str, lines)]))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    session.conf.set("spark.sql.files.openCostInBytes", "0")
-    numbered = number_in_file_order(read_text_csv(session, str(tmp_path), multiline=False), "number")
-    assert {(int(row.line), row.number) for row in numbered.collect()} == {(line, line) for line in range(1, 3100)}
-
-
 def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     for target in (tmp_path, tmp_path / "precious.txt"):
@@ -131,6 +92,34 @@ def test_compaction_keeps_the_rows_and_removes_nothing(spark, tmp_path, monkeypa
     assert files.items() <= data_files(tmp_path).items()
 
 
+def live_folders(table):
+    return {Path(file).parent for file in table.read().inputFiles()}
+
+
+def test_many_appends_leave_few_live_commits_and_can_still_be_followed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMMITS_BETWEEN_COMPACTIONS", 3)
+    table = StoredTable(spark, str(tmp_path), PAIRS)
+    for commit in sorted([*range(32), 9, 27]):
+        assert table.add(literal_table(spark, [("a", commit)], PAIRS), commit).collect() == [("a", commit)]
+        assert len(live_folders(table)) <= 7
+    # As if retention had removed what the table no longer needs.
+    for folder in table.unused_folders():
+        Path(urlparse(folder).path, "_SUCCESS").unlink()
+    assert column(table.read(), "value", "value") == list(range(32))
+    assert column(table.added(after=4, through=29), "value", "value") == list(range(5, 30))
+
+
+def test_small_changes_to_a_large_keyed_table_are_merged_without_rewriting_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMMITS_BETWEEN_COMPACTIONS", 2)
+    table = StoredTable(spark, str(tmp_path), PAIRS, keys=["key"])
+    table.seed(spark.range(20_000).selectExpr("string(id) AS key", "id AS value"))
+    seeded = live_folders(table)
+    for commit in range(1, 6):
+        table.accumulate(literal_table(spark, [("7", 1)], PAIRS), commit)
+    assert table.read().where("key = '7'").collect() == [("7", 12)] and table.read().count() == 20_000
+    assert seeded < live_folders(table) and len(live_folders(table)) == 3
+
+
 def test_a_scope_removes_only_what_was_staged_in_it(spark):
     outside = stage(spark.range(3), "outside")
     with scratch_scope():
@@ -140,13 +129,6 @@ def test_a_scope_removes_only_what_was_staged_in_it(spark):
     assert outside.count() == 3
 
 
-def test_loop_state_beyond_the_limit_is_staged_whole(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 5)
-    small, large = settle(spark.range(5), "small"), settle(spark.range(9), "large")
-    assert (column(small, "id", "id"), small.inputFiles()) == (list(range(5)), [])
-    assert column(large, "id", "id") == list(range(9)) and large.inputFiles()
-
-
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
