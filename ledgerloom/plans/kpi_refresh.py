@@ -5,7 +5,7 @@ they hold are therefore one write, and no row can be counted twice. A row stays
 its members had when it was counted; after renaming members, build a copy in a new folder.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from ledgerloom.errors import JobError
 from ledgerloom.functions.dates import wall_clock
 from ledgerloom.functions.money import MONEY
-from ledgerloom.sources.scratch import scratch_scope
+from ledgerloom.operators.joins import union_all
+from ledgerloom.sources.scratch import literal_table, scratch_scope, stage
 from ledgerloom.sources.stored import StoredTable
+from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.warehouse.kpis import TOTALS, VIEW_DIMENSIONS, VIEW_GRAIN, kpi_columns, sales_totals
 from ledgerloom.warehouse.schema import FACT, Tables
 from ledgerloom.warehouse.store import WarehouseStore
 
-_TICK = timedelta(microseconds=1)
+_FILE = ["path", "length"]
 _GROUP = "year int, month_name string, segment_name string, country_name string, product_name string"
 _SCHEMA = ", ".join([_GROUP, *(f"{name} {MONEY}" for name in TOTALS), "new_rows bigint"])
 
@@ -42,25 +44,51 @@ class _StoredKpis:
         self.table.accumulate(totals, position)
 
 
-class KpisByLoadTime(_StoredKpis):
-    """For a fact in plain files, whose `record_created` rises from one load to the next."""
+class KpisByFile(_StoredKpis):
+    """For a fact in plain Parquet files, to which loads add files. What is new is told by file, not by time.
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, f"{location}/by_load_time")
+    The files of a merge are recorded first, under the commit number that its totals will have.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, fact_path: str):
+        super().__init__(spark, f"{location}/by_file")
+        self.spark, self.fact_path = spark, fact_path
+        self.files = StoredTable(spark, f"{location}/files", "path string, length bigint, cutoff timestamp_ntz")
 
-    def build(self, warehouse: Tables, cutoff: datetime) -> None:
+    def build(self, dimensions: Tables, cutoff: datetime) -> None:
         """Store the totals of the rows loaded before the cutoff or at no known time, unless the copy exists."""
         if self.table.last_commit() is None:
-            is_old = F.isnull("record_created") | (F.col("record_created") < wall_clock(cutoff))
-            self._count(warehouse[FACT].where(is_old), warehouse, (cutoff - datetime.min) // _TICK)
+            files = self.files.add(self._listing().withColumn("cutoff", wall_clock(cutoff)), commit=0)
+            self._count(self._rows(files, since_cutoff=False), dimensions, 0)
 
-    def refresh(self, warehouse: Tables) -> None:
-        """Merge in the rows loaded since the copy was built or last refreshed."""
-        if (position := self.table.last_commit()) is None:
+    @scratch_scope()
+    def refresh(self, dimensions: Tables) -> None:
+        """Merge in all rows that are not counted yet, whatever creation times they carry."""
+        if (counted := self.table.last_commit()) is None:
             raise JobError(f"{self.table.path} has not been built yet")
-        new = warehouse[FACT].where(F.col("record_created") >= wall_clock(datetime.min + position * _TICK))
-        if (latest := new.agg(F.max("record_created")).first()[0]) is not None:
-            self._count(new, warehouse, (latest - datetime.min) // _TICK + 1)
+        listing, known = stage(self._listing(), "files"), self.files.read()
+        if changed := known.join(listing, _FILE, "left_anti").first():
+            raise JobError(f"{changed.path} was changed or removed after it was counted; build a new copy")
+        unknown = listing.join(known, _FILE, "left_anti").withColumn("cutoff", F.lit(None))
+        if self.files.last_commit() == 0 or not unknown.isEmpty():
+            self.files.add(unknown)
+        for commit in range(counted + 1, self.files.last_commit() + 1):
+            # The first merge also takes what the build left of its own files.
+            files = self.files.added(after=commit - 1 if commit > 1 else -1, through=commit)
+            self._count(self._rows(files, since_cutoff=True), dimensions, commit)
+
+    def _listing(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.fact_path).select(*_FILE)
+
+    def _rows(self, files: DataFrame, since_cutoff: bool) -> DataFrame:
+        """The fact rows of the files on one side of their cutoff. In a file without one, all rows are new."""
+        parts = [literal_table(self.spark, [], SCHEMAS[FACT])]
+        # A scan needs the names of its files in one place.
+        for cutoff, paths in files.groupBy("cutoff").agg(F.collect_list("path")).collect():
+            is_new = F.lit(True) if cutoff is None else (F.col("record_created") >= wall_clock(cutoff)).eqNullSafe(True)
+            rows = self.spark.read.schema(SCHEMAS[FACT]).parquet(*paths)
+            parts.append(rows.where(is_new if since_cutoff else ~is_new))
+        return union_all(parts)
 
 
 class KpisByCommit(_StoredKpis):

@@ -11,9 +11,9 @@ from ledgerloom.operators.joins import union_all
 from ledgerloom.operators.screening import accepted, is_rejected, rejected
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources.files import qualified, write_parquet
-from ledgerloom.sources.scratch import scratch_scope, settle, stage
+from ledgerloom.sources.scratch import literal_table, scratch_scope, stage
 from ledgerloom.warehouse import schema
-from ledgerloom.warehouse.constraints import different_rows, screen_table
+from ledgerloom.warehouse.constraints import screen_dimension, screen_fact
 from ledgerloom.warehouse.kpis import VIEW_NAME, kpi_view_sql
 from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, Tables
 
@@ -28,12 +28,13 @@ def publish(spark: SparkSession, warehouse: Tables, database: str, location: str
     location = qualified(spark, location)
     _check_target(spark, database, location)
     screened = _screen(spark, warehouse)
+    counts = union_all(_outcome(name, rows) for name, rows in screened.items())
     outcomes, *_ = run_concurrently(
         spark,
-        lambda: settle(union_all(_outcome(name, rows) for name, rows in screened.items()), "outcomes"),
+        counts.collect,
         *(partial(write_parquet, rejected(rows), f"{location}/quarantine/{name}") for name, rows in screened.items()),
     )
-    if strict and (count := sum(row.rejected_rows for row in outcomes.collect())):
+    if strict and (count := sum(row.rejected_rows for row in outcomes)):
         raise RejectedRowsError(f"{count} rows rejected; see {location}/quarantine")
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{folder}}", folder=location)
@@ -41,7 +42,7 @@ def publish(spark: SparkSession, warehouse: Tables, database: str, location: str
     _store(database, location, FACT, screened[FACT])
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{VIEW_NAME} AS {kpi_view_sql(database)}")
     published = union_all(_published(name, spark.table(f"{database}.{name}")) for name in screened)
-    return outcomes.join(published, "table_name")
+    return literal_table(spark, outcomes, counts.schema).join(published, "table_name")
 
 
 def _check_target(spark: SparkSession, database: str, location: str) -> None:
@@ -56,28 +57,31 @@ def _check_target(spark: SparkSession, database: str, location: str) -> None:
 
 
 def _screen(spark: SparkSession, warehouse: Tables) -> Tables:
-    def screen_dimension(name: str) -> DataFrame:
-        return stage(screen_table(name, different_rows(warehouse[name])), name)
+    def staged(name: str) -> DataFrame:
+        return stage(screen_dimension(name, warehouse[name]), name)
 
-    sales, *dimensions = run_concurrently(
-        spark,
-        lambda: stage(different_rows(warehouse[FACT]), "different-sales"),
-        *(partial(screen_dimension, name) for name in DIMENSION_KEYS),
-    )
+    dimensions = run_concurrently(spark, *(partial(staged, name) for name in DIMENSION_KEYS))
     screened = dict(zip(DIMENSION_KEYS, dimensions, strict=True))
-    parents = {name: accepted(rows) for name, rows in screened.items()}
-    return screened | {FACT: stage(screen_table(FACT, sales, parents), FACT)}
+    return screened | {FACT: screen_fact(warehouse[FACT], {name: accepted(rows) for name, rows in screened.items()})}
 
 
 def _store(database: str, location: str, name: str, screened: DataFrame) -> None:
-    """Write a table's valid rows under their declared types, and declare the table over those files."""
+    """Write a table's valid rows under their declared types, and declare the table over those files.
+
+    Without a shuffle, each file of the fact gets one year in order of date. By their statistics a read by date
+    then skips the other years' files and most pages of the rest.
+    """
     spark, folder = screened.sparkSession, f"{location}/{name}"
     rows = accepted(screened).drop("copies")
-    decimals = {column: kind for column, kind in schema.DECIMAL_TYPES.items() if column in rows.columns}
-    stored = write_parquet(rows.withColumns({c: F.col(c).cast(kind) for c, kind in decimals.items()}), folder)
-    columns = ", ".join(_declaration(name, column, kind) for column, kind in stored.dtypes)
-    table = f"{database}.{name}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {{folder}}", folder=folder)
+    rows = rows.withColumns({c: F.col(c).cast(kind) for c, kind in schema.DECIMAL_TYPES.items() if c in rows.columns})
+    if name == FACT:
+        dated = rows.withColumn("sale_year", F.expr("date_key div 10000"))
+        write_parquet(dated.sortWithinPartitions("sale_year", "date_key", "product_key"), folder, ["sale_year"])
+    else:
+        write_parquet(rows, folder)
+    columns = ", ".join(_declaration(name, column, kind) for column, kind in rows.dtypes)
+    table, storage = f"{database}.{name}", "USING parquet OPTIONS (recursiveFileLookup true) LOCATION {folder}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) {storage}", folder=folder)
     spark.catalog.refreshTable(table)
 
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.plans import cleaning, dashboard, end_to_end, layout, loading, publishing, uploads
 from ledgerloom.plans.history import LedgerHistory
-from ledgerloom.plans.kpi_refresh import KpisByLoadTime
+from ledgerloom.plans.kpi_refresh import KpisByFile
 from ledgerloom.sources.csv_files import ledger_as_csv
 from ledgerloom.sources.scratch import new_folder, scratch_scope
 from ledgerloom.sources.tables import read_table, read_tables, table_path
-from ledgerloom.warehouse.kpis import VIEW_TABLES
+from ledgerloom.warehouse.kpis import VIEW_DIMENSIONS
 from ledgerloom.warehouse.queries import LOAD_TIME
 from ledgerloom.warehouse.schema import FACT, TABLES
 from ledgerloom.warehouse.store import WarehouseStore
@@ -108,8 +108,8 @@ def layout_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_sales_kpis(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2020, 10, 1)) -> DataFrame:
     """Store the KPI view as of the cutoff, merge in the fact rows loaded since, and return it."""
-    warehouse = read_tables(spark, data_dir, VIEW_TABLES)
-    stored = KpisByLoadTime(spark, new_folder(spark, "sales-kpis"))
-    stored.build(warehouse, cutoff)
-    stored.refresh(warehouse)
+    dimensions = read_tables(spark, data_dir, VIEW_DIMENSIONS)
+    stored = KpisByFile(spark, new_folder(spark, "sales-kpis"), table_path(data_dir, FACT))
+    stored.build(dimensions, cutoff)
+    stored.refresh(dimensions)
     return stored.read()

@@ -1,13 +1,24 @@
 """Checking whole tables against the declared rules, row by row."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.screening import with_reasons
-from ledgerloom.warehouse.schema import DIMENSION_KEYS, PRIMARY_KEYS, REQUIRED, Tables, largest_first, value_faults
+from ledgerloom.operators.joins import lookup, union_all
+from ledgerloom.operators.screening import REASONS, with_reasons
+from ledgerloom.session import run_concurrently
+from ledgerloom.sources.scratch import stage
+from ledgerloom.warehouse.schema import (
+    DIMENSION_KEYS,
+    FACT,
+    PRIMARY_KEYS,
+    REQUIRED,
+    Tables,
+    largest_first,
+    value_faults,
+)
 
 
 def mark_parents(fact: DataFrame, dimensions: Tables, names: Iterable[str]) -> DataFrame:
@@ -28,16 +39,45 @@ def different_rows(table: DataFrame) -> DataFrame:
     return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
 
 
-def screen_table(name: str, rows: DataFrame, parents: Tables | None = None) -> DataFrame:
-    """A table's different rows with the rules that each breaks.
+def screen_dimension(name: str, table: DataFrame) -> DataFrame:
+    """A dimension's different rows with the rules that each breaks. Rows that conflict over a key are all at fault."""
+    rows = different_rows(table)
+    conflicts = _repeated_keys(rows, PRIMARY_KEYS[name], "_conflicts")
+    return with_reasons(lookup(rows, conflicts, [PRIMARY_KEYS[name]]), _own_faults(name, table)).drop("_conflicts")
 
-    Rows that conflict over a primary key are all at fault. For the fact, `parents` are the
-    dimension rows that may be referred to.
+
+def screen_fact(fact: DataFrame, parents: Tables) -> DataFrame:
+    """The same for the fact, whose rows also need a parent among the rows of each of `parents`.
+
+    Repeated and orphaned keys are found on the key columns alone. The whole fact is then staged once, and only
+    rows that share a key are compared in full.
     """
-    key, parents = PRIMARY_KEYS[name], parents or {}
-    shared_keys = rows.groupBy(key).agg(F.count("*").alias("_sharers")).where(F.col("_sharers") > 1)
-    faults = value_faults(REQUIRED[name], rows.columns) | {f"duplicate:{key}": F.isnotnull("_sharers")}
-    for parent in parents:
-        faults[f"no_parent:{DIMENSION_KEYS[parent]}"] = F.isnotnull(DIMENSION_KEYS[parent]) & lacks_parent(parent)
-    marked = mark_parents(lookup(rows, shared_keys, [key]), parents, parents)
-    return with_reasons(marked, faults).drop("_sharers", *(f"_in_{parent}" for parent in parents))
+    key = PRIMARY_KEYS[FACT]
+
+    def orphans(parent: str) -> DataFrame:
+        used = fact.select(DIMENSION_KEYS[parent]).distinct()
+        absent = used.join(parents[parent], DIMENSION_KEYS[parent], "left_anti")
+        return stage(absent.withColumn(f"_not_in_{parent}", F.lit(True)), "orphans")
+
+    repeated, *orphaned = run_concurrently(
+        fact.sparkSession,
+        lambda: stage(_repeated_keys(fact, key, "_repeats"), "repeated-keys"),
+        *(partial(orphans, parent) for parent in parents),
+    )
+    marked, faults = fact, _own_faults(FACT, fact)
+    for parent, keys in zip(parents, orphaned, strict=True):
+        marked = lookup(marked, keys, [DIMENSION_KEYS[parent]])
+        faults[f"no_parent:{DIMENSION_KEYS[parent]}"] = F.isnotnull(f"_not_in_{parent}")
+    marked = stage(lookup(marked, repeated, [key], null_safe=True), FACT)
+    sharers = stage(different_rows(marked.where("_repeats")), "key-sharers")
+    sharers = lookup(sharers, stage(_repeated_keys(sharers, key, "_conflicts"), "conflicts"), [key])
+    rows = union_all([marked.where(F.isnull("_repeats")).withColumn("copies", F.lit(1)), sharers])
+    return with_reasons(rows, faults).select(*fact.columns, "copies", REASONS)
+
+
+def _repeated_keys(rows: DataFrame, key: str, mark: str) -> DataFrame:
+    return rows.groupBy(key).agg((F.count("*") > 1).alias(mark)).where(mark)
+
+
+def _own_faults(name: str, table: DataFrame) -> dict[str, Column]:
+    return value_faults(REQUIRED[name], table.columns) | {f"duplicate:{PRIMARY_KEYS[name]}": F.isnotnull("_conflicts")}

@@ -9,6 +9,7 @@ from ledgerloom.functions.dates import month_start, wall_clock
 from ledgerloom.operators.joins import join_null_safe, narrow_to
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.operators.screening import accepted, with_reasons
+from ledgerloom.sources.scratch import stage
 from ledgerloom.warehouse.schema import (
     DEFAULT_TO_LOAD_TIME,
     DIMENSION_KEYS,
@@ -66,7 +67,9 @@ def new_members(name: str, dimension: DataFrame, feed: DataFrame, load_time: dat
         .agg(F.min("feed_id").alias("first_feed_id"), *map(first_that_fits, details))
     )
     known = narrow_to(dimension.select(*identity), feed, identity).distinct()
-    unknown = join_null_safe(sent, known, identity, "left_anti")
+    unknown = stage(join_null_safe(sent, known, identity, "left_anti"), "new-members")
+    if unknown.isEmpty():
+        return dimension.limit(0)
     largest_key = dimension.agg(F.max(key)).first()[0]
     return (
         number_rows(unknown, ["first_feed_id"], key, start=(largest_key or 0) + 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, narrow_to
 from ledgerloom.operators.ordering import aggregate_preceding
 from ledgerloom.operators.screening import with_reasons
 from ledgerloom.warehouse.schema import NATURAL_KEYS, value_faults
@@ -13,9 +13,18 @@ EDITED = NATURAL_KEYS["dim_product"]
 PROGRESS = {"last_change_id": "bigint", "last_changed_at": "timestamp_ntz"}
 
 
-def screen_changes(changes: DataFrame) -> DataFrame:
-    """Each change once, with any reasons to reject it."""
-    return with_reasons(changes.distinct(), value_faults(("product_key", "product_name"), EDITED))
+def screen_changes(changes: DataFrame, products: DataFrame, accepted_before: DataFrame) -> DataFrame:
+    """Each change once, with any reasons to reject it.
+
+    One that is delivered for the first time after a change with a higher id was applied to its product can no
+    longer be put in its place, and is rejected as out of order.
+    """
+    known = accepted_before.select("change_id", F.lit(True).alias("is_known"))
+    marked = changes.distinct().join(narrow_to(known, changes, ["change_id"]), "change_id", "left")
+    marked = lookup(marked, products.select("product_key", "last_change_id").dropna(), ["product_key"])
+    is_overtaken = F.isnull("is_known") & (F.col("change_id") < F.col("last_change_id"))
+    faults = value_faults(("product_key", "product_name"), EDITED) | {"out_of_order:change_id": is_overtaken}
+    return with_reasons(marked, faults).drop("is_known", "last_change_id")
 
 
 def pending_changes(products: DataFrame, changes: DataFrame, skip_outdated: bool = False) -> DataFrame:

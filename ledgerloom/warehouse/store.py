@@ -15,7 +15,7 @@ from ledgerloom.operators.joins import narrow_to
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.operators.screening import REASONS, accepted, is_rejected, rejected
 from ledgerloom.session import run_concurrently
-from ledgerloom.sources.scratch import scratch_scope, stage
+from ledgerloom.sources.scratch import literal_table, scratch_scope, stage
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.warehouse.dimensions import new_members
@@ -39,6 +39,7 @@ class WarehouseStore:
         self.stored = {name: stored(location, name, _PROVENANCE.get(name, {})) for name in TABLES}
         self.rejected_sales = stored(f"{location}/quarantine", "sales_feed", {REASONS: "string"})
         self.rejected_changes = stored(f"{location}/quarantine", "product_changes", {REASONS: "string"})
+        self.accepted_changes = StoredTable(spark, f"{location}/accepted_changes", "change_id bigint")
 
     def seed(self, tables: Tables) -> None:
         """Start from copies of existing tables. Those that the store already has are left alone."""
@@ -61,6 +62,8 @@ class WarehouseStore:
     def extend(self, dimension: str, feed: DataFrame, load_time: datetime) -> DataFrame:
         """Add the feed's unknown dates, products, segments or countries to that dimension, and return them."""
         members = new_members(dimension, self.table(dimension), feed, load_time)
+        if members.isEmpty():
+            return literal_table(self.spark, [], members.schema)
         return self.stored[dimension].add(_without_provenance(dimension, members)).select(*members.columns)
 
     @scratch_scope()
@@ -89,13 +92,14 @@ class WarehouseStore:
 
     @scratch_scope()
     def edit_products(self, changes: DataFrame, skip_outdated: bool = False) -> None:
-        """Merge the valid changes that are not applied yet, and quarantine the invalid ones.
+        """Merge the valid changes that are not applied yet, and quarantine the invalid and the overtaken ones.
 
-        Deliveries must come in order of `change_id`.
+        A delivery that was stopped must be run again before the next one.
         """
-        screened = stage(screen_changes(changes), "changes")
         table = self.stored["dim_product"]
-        products = narrow_to(table.read(), screened, ["product_key"])
+        products = narrow_to(table.read(), changes, ["product_key"])
+        screened = stage(screen_changes(changes, products, self.accepted_changes.read()), "changes")
+        self.accepted_changes.add_new(accepted(screened).select("change_id").distinct(), ["change_id"])
         run_concurrently(
             self.spark,
             lambda: table.add(edited_products(products, pending_changes(products, accepted(screened), skip_outdated))),

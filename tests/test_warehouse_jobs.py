@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.errors import JobError, RejectedRowsError
 from ledgerloom.plans import layout
-from ledgerloom.plans.kpi_refresh import KpisByLoadTime
+from ledgerloom.plans.kpi_refresh import KpisByFile
 from ledgerloom.plans.publishing import publish
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.warehouse import audits, queries
@@ -16,6 +16,7 @@ from ledgerloom.warehouse.kpis import kpi_view
 from ledgerloom.warehouse.queries import LOAD_TIME
 from ledgerloom.warehouse.schema import FACT, NATURAL_KEYS, TABLES
 from ledgerloom.warehouse.store import WarehouseStore
+from tests.made_up import frame
 from tests.support import Stopped, assert_same_rows, data_files, physical_plan, records, stated, stop
 
 
@@ -42,6 +43,8 @@ def test_published_tables_break_no_rule_and_a_rerun_leaves_them(spark, sample_di
     assert_same_rows(spark.table("published_twice.sales_kpis"), records(kpi_view(published)))
     declared = spark.sql("DESCRIBE published_twice.dim_discount_band").take(4)
     assert [row.data_type for row in declared] == ["bigint", "varchar(20)", "decimal(5,2)", "decimal(5,2)"]
+    files = published[FACT].groupBy(F.input_file_name()).agg((F.max("date_key") - F.min("date_key")).alias("span"))
+    assert published[FACT].columns == warehouse[FACT].columns and files.where("span > 1130").isEmpty()
     quarantine = spark.read.parquet(str(tmp_path / "quarantine" / FACT))
     assert quarantine.count() == totals.where(F.col("table_name") == FACT).first().rejected_rows
     with pytest.raises(JobError, match="already exists outside"):
@@ -85,7 +88,8 @@ def test_extending_a_dimension_twice_adds_nothing(spark, awkward_dir, warehouse,
     store, feed = WarehouseStore(spark, str(tmp_path)), read_table(spark, awkward_dir, "sales_feed")
     store.seed({dimension: warehouse[dimension]})
     added = store.extend(dimension, feed, LOAD_TIME)
-    assert store.extend(dimension, feed, LOAD_TIME).isEmpty()
+    written = data_files(tmp_path)
+    assert store.extend(dimension, feed, LOAD_TIME).isEmpty() and data_files(tmp_path) == written
     assert_same_rows(store.table(dimension), records(warehouse[dimension].union(added)))
 
 
@@ -105,24 +109,62 @@ def test_product_edits_are_applied_once_even_if_an_old_delivery_returns(spark, a
     )
 
 
+def test_an_overtaken_edit_is_quarantined_and_a_replayed_one_is_not(spark, store):
+    def edit(change_id):
+        values = {
+            "product_key": 9999, "product_name": f"name {change_id}", "changed_at": datetime(2021, 1, 9 - change_id)
+        }
+        return {"change_id": change_id} | values
+
+    for delivery in ([5], [7], [3, 5], [3, 7]):
+        store.edit_products(frame(spark, "product_changes", list(map(edit, delivery))))
+    assert store.table("dim_product").where("product_key = 9999").first().product_name == "name 7"
+    quarantine = store.rejected_changes.read()
+    assert quarantine.select("change_id", "reject_reasons").collect() == [(3, "out_of_order:change_id")]
+
+
 def test_kpi_refresh_writes_only_months_with_new_rows_and_counts_them_once(spark, sample_dir, tmp_path):
-    warehouse, stored = read_tables(spark, sample_dir, TABLES), KpisByLoadTime(spark, str(tmp_path))
+    warehouse, fact_path, folder = read_tables(spark, sample_dir, TABLES), str(tmp_path / "fact"), tmp_path / "by_file"
+    stored = KpisByFile(spark, str(tmp_path), fact_path)
+    comes_later = "record_created >= '2020-10-01' AND sales_key % 3 = 0"
+    warehouse[FACT].where(f"({comes_later}) IS NOT TRUE").write.parquet(fact_path)
     stored.build(warehouse, datetime(2020, 10, 1))
-    built = data_files(tmp_path)
-    stored.refresh({**warehouse, FACT: warehouse[FACT].where("record_created < '2020-11-15'")})
+    built = data_files(folder)
+    stored.refresh(warehouse)
+    warehouse[FACT].where(comes_later).write.parquet(fact_path, mode="append")
     for _ in range(2):
         stored.build(warehouse, datetime(2020, 10, 1))
         stored.refresh(warehouse)
 
     expected = stated(sample_dir, "refresh_sales_kpis")
     assert_same_rows(stored.read(), expected)
-    assert built.items() <= data_files(tmp_path).items()
-    written = {path.parts[-3:-1] for path in data_files(tmp_path).keys() - built.keys()}
+    assert built.items() <= data_files(folder).items()
+    written = {path.parts[-3:-1] for path in data_files(folder).keys() - built.keys()}
     assert written == {
         (f"year={row['year']}", f"month_name={row['month_name']}") for row in expected if row["new_rows"]
     }
 
 
+def test_kpi_refresh_counts_loads_with_old_times_also_after_a_stop(spark, warehouse, tmp_path, monkeypatch):
+    stored = KpisByFile(spark, str(tmp_path), str(tmp_path / "fact"))
+
+    def load(number, mode="append"):
+        warehouse[FACT].where(f"pmod(hash(sales_key), 3) = {number}").write.parquet(stored.fact_path, mode=mode)
+
+    load(0)
+    stored.build(warehouse, datetime(2030, 1, 1))
+    load(1)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(stored.table, "accumulate", stop)
+        stored.refresh(warehouse)
+    load(2)
+    stored.refresh(warehouse)
+    assert_same_rows(stored.read().drop("new_rows"), records(kpi_view(warehouse)))
+    load(0, mode="overwrite")
+    with pytest.raises(JobError, match="changed or removed"):
+        stored.refresh(warehouse)
+
+
 def test_layouts_let_reads_skip_unrelated_data(spark, warehouse, tmp_path):
     fact = warehouse[FACT]
     for _ in range(2):
