@@ -1,6 +1,7 @@
 """How the measures move over time."""
 
 from collections.abc import Sequence
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from ledgerloom.dashboard import terms
 from ledgerloom.functions.dates import month_label, month_start
 from ledgerloom.functions.money import money_total, ratio, total
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ordering import aggregate_preceding
 from ledgerloom.operators.series import fill_idle_months
 from ledgerloom.sources.scratch import literal_table
 
@@ -36,14 +38,24 @@ def profit_trend(ledger: DataFrame, by: Sequence[str] = ("product_category", "re
     ).withColumn("profit_growth", ratio(F.col("profit") - prior_year, F.abs(prior_year)))
 
 
-def restatements(ledger: DataFrame) -> DataFrame:
+def _month_openings(ledger: DataFrame, share: float) -> list[tuple[date, int]]:
+    """Each `month` that gets under way, with the line by which that share of a usual month's rows has arrived."""
+    # Both results have one row per calendar month.
+    sizes = sorted(size for _, size in ledger.groupBy("month").count().collect())
+    usual = next((size for size, rows in zip(sizes, accumulate(sizes)) if 2 * rows >= sum(sizes)), 0)
+    lines = ledger.select("month", "line_no")
+    arrivals = aggregate_preceding(lines, ["month"], ["line_no"], sums={"earlier": F.lit(1)})
+    return arrivals.where(F.col("earlier") == max(int(share * usual), 1)).select("month", "line_no").collect()
+
+
+def restatements(ledger: DataFrame, opening_share: float = 0.02) -> DataFrame:
     """Per month: revenue and profit as they stood at its close, and what rows posted afterwards changed.
 
-    A month closes when the first row dated in a later month arrives.
+    A month closes once a later one is under way: when that has more than `opening_share` of the rows of a usual
+    month, and at least two. A few misdated rows therefore close nothing.
     """
     ledger = ledger.withColumn("month", month_start("date"))
-    # One row per calendar month, so the closing lines can be worked out here and broadcast.
-    openings = sorted(ledger.groupBy("month").agg(F.min("line_no")).collect(), reverse=True)
+    openings = sorted(_month_openings(ledger, opening_share), reverse=True)
     closings = accumulate((first_line for _, first_line in openings), min)
     closes = literal_table(
         ledger.sparkSession,

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY, ratio_or_zero
+from ledgerloom.functions.text import fold_name
 from ledgerloom.operators.joins import lookup, narrow_to
 from ledgerloom.operators.sizing import fits_broadcast
+from ledgerloom.sources.scratch import stage
 from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, Tables, largest_first
 
 VIEW_NAME = "sales_kpis"
@@ -80,6 +82,21 @@ def kpi_view(warehouse: Tables, by: Sequence[str] = VIEW_GRAIN) -> DataFrame:
     return sales_totals(warehouse, by).select(*by, *kpi_columns())
 
 
+def merge_lookalike_names(warehouse: Tables) -> Tables:
+    """The warehouse with segment, country and product names made equal where only case or accents differ.
+
+    Each takes the spelling of the member with the lowest key. Only the dimensions are touched.
+    """
+    merged = dict(warehouse)
+    for column in ("segment_name", "country_name", "product_name"):
+        name = f"dim_{column.removesuffix('_name')}"
+        members = warehouse[name].withColumn("_folded", fold_name(column))
+        spellings = members.groupBy("_folded").agg(F.min_by(column, DIMENSION_KEYS[name]).alias(column))
+        renamed = lookup(members.drop(column), spellings, ["_folded"])
+        merged[name] = stage(renamed.select(*warehouse[name].columns), name)
+    return merged
+
+
 def kpi_view_sql(database: str) -> str:
     """The same view as SQL text over a database's tables, for the catalog to keep."""
     before_product = ", ".join(name for name in VIEW_GRAIN if name != "product_name")

@@ -106,6 +106,11 @@ def sales_kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return view
 
 
+def sales_kpis_by_folded_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI view with names that differ only in case or accents taken as one."""
+    return kpis.kpi_view(kpis.merge_lookalike_names(read_tables(spark, data_dir, VIEW_TABLES)))
+
+
 def sales_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales KPIs with subtotals from year through quarter and region down to country."""
     return kpis.kpi_rollup(read_tables(spark, data_dir, VIEW_TABLES))

@@ -14,8 +14,8 @@ _TERMS = ("product_key", "segment_key", "country_key", "units", "amount")
 def match_returns(fact: DataFrame) -> DataFrame:
     """One row per return, with the sale that it cancels or with `matched` false. Reloaded rows count once.
 
-    Among rows on equal terms the first return takes the first sale, the second the second, and so on.
-    No sale is cancelled twice, and however many such rows there are, no pairs are tried out.
+    A return takes the oldest sale on equal terms that is still open on its day; if there is none, it takes no
+    later one. Unknown dates come first. However many rows are on equal terms, no pairs are tried out.
     """
     is_return = F.col("units_sold") < 0
     entries = fact.where(F.col("units_sold") != 0).select(
@@ -28,10 +28,17 @@ def match_returns(fact: DataFrame) -> DataFrame:
     )
     returned_terms = stage(entries.where("is_return").select(*_TERMS).distinct(), "returned-terms")
     candidates = lookup(entries, returned_terms, _TERMS, "left_semi", null_safe=True).distinct()
-    queued = aggregate_preceding(candidates, [*_TERMS, "is_return"], ["date_key", "sales_key"], sums={"turn": F.lit(1)})
-
-    def of_side(returned: bool, column: str) -> Column:
-        return F.max(F.when(F.col("is_return") == returned, F.col(column)))
+    in_time, returned = ["date_key", "is_return", "sales_key"], F.col("is_return")
+    sides = {"sales": (~returned).cast("int"), "returns": returned.cast("int")}
+    # Each return that takes the excess of returns over sales to a new height is one that found no open sale.
+    excess = F.when(returned, F.col("returns") + 1 - F.col("sales"))
+    counted = aggregate_preceding(candidates, _TERMS, in_time, sums=sides)
+    orphans = F.greatest("highest_excess", F.lit(0))
+    turn = F.when(~returned, F.col("sales")).when(excess > orphans, -excess).otherwise(F.col("returns") - orphans)
+    queued = aggregate_preceding(counted, _TERMS, in_time, maxima={"highest_excess": excess}).withColumn("turn", turn)
+
+    def of_side(side: bool, column: str) -> Column:
+        return F.max(F.when(returned == side, F.col(column)))
 
     return (
         queued.groupBy(*_TERMS, "turn")
