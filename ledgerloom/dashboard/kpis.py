@@ -34,6 +34,7 @@ DISPLAY_NAMES = {
     "avg_orders_per_customer": "Avg Orders per Customer",
     "regional_risk_exposure": "Regional Risk Exposure",
 }
+_PER_CUSTOMER = {"total_customers", "retention_rate", "avg_orders_per_customer"}
 
 
 def _regions_of_customer(by: Sequence[str]) -> WindowSpec:
@@ -101,6 +102,22 @@ def _customer_totals(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _customer_counts(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per slice, from one scan, all that the KPIs per customer need."""
+    sums = {"churn_flags": "churn_flag", "orders": "orders_count"}
+    customers = ledger.groupBy(*by, "customer_id").agg(*(F.sum(column).alias(name) for name, column in sums.items()))
+    return customers.groupBy(*by).agg(
+        F.greatest(F.count("customer_id"), F.lit(1)).alias("total_customers"),
+        *(total(name).cast("double").alias(name) for name in sums),
+    )
+
+
+def _with_customer_rates(totals: DataFrame) -> DataFrame:
+    retention = terms.retention_rate("churn_flags", "total_customers")
+    orders = F.col("orders") / F.col("total_customers")
+    return totals.withColumns({"retention_rate": retention, "avg_orders_per_customer": orders})
+
+
 def financial_kpis(ledger: DataFrame, by: Sequence[str] = (), names: Sequence[str] = tuple(DISPLAY_NAMES)) -> DataFrame:
     """The named KPIs, by default all twelve: one row, or one per value of `by`, such as `["month_year"]`.
 
@@ -111,14 +128,12 @@ def financial_kpis(ledger: DataFrame, by: Sequence[str] = (), names: Sequence[st
     slices = {f"_slice_{name}": name for name in by}
     ledger = terms.with_slicers(ledger).withColumns({alias: F.col(name) for alias, name in slices.items()})
     kpis = _row_totals(ledger, list(slices))
-    if not set(names) <= set(kpis.columns):
+    if set(names) <= _PER_CUSTOMER:
+        kpis = _with_customer_rates(_customer_counts(ledger, list(slices)))
+    elif not set(names) <= set(kpis.columns):
         halves = union_all([kpis, _customer_totals(ledger, list(slices))])
-        kpis = (
-            halves.groupBy(*slices)
-            .agg(*(F.max(name).alias(name) for name in halves.columns if name not in slices))
-            .withColumn("retention_rate", terms.retention_rate("churn_flags", "total_customers"))
-            .withColumn("avg_orders_per_customer", F.col("orders") / F.col("total_customers"))
-        )
+        merged = (F.max(name).alias(name) for name in halves.columns if name not in slices)
+        kpis = _with_customer_rates(halves.groupBy(*slices).agg(*merged))
     return kpis.select(*(F.col(alias).alias(name) for alias, name in slices.items()), *names)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.ledger.schema import AMOUNTS, LABELS
 from ledgerloom.operators.joins import union_all
-from ledgerloom.sources.scratch import settle
+from ledgerloom.sources.scratch import stage
 
 COMPARED = (*AMOUNTS, *LABELS, "region")
 # Added to each bin's rows, so that a bin which only one ledger has gives a large but finite term.
@@ -30,7 +30,7 @@ def population_drift(older: DataFrame, newer: DataFrame) -> DataFrame:
         ledger.select(F.lit(is_newer).alias("is_newer"), *(_bin(name).alias(name) for name in COMPARED))
         for is_newer, ledger in ((False, older), (True, newer))
     )
-    bins = settle(
+    bins = stage(
         binned.unpivot("is_newer", None, "column_name", "bin")
         .groupBy("column_name", "bin")
         .agg(

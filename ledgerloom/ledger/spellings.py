@@ -11,22 +11,22 @@ from ledgerloom.sources.scratch import stage
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:
-    """Links that connect all distinct values of `form` that differ by one character, without comparing pairs.
+    """Links by `form_id` that connect all distinct values of `form` that differ by one character, without pairing them.
 
     A pattern is a form with a hole over one character or between two. Forms are one edit apart
-    exactly if they share a pattern, so each needs only a link to the smallest form of that pattern.
+    exactly if they share a pattern, so each needs only a link to the smallest id of that pattern.
     """
     # Even steps put the hole before a character, odd steps over it.
     before = F.substr("form", F.lit(1), F.shiftright("step", 1))
     after = F.substr("form", F.shiftright(F.col("step") + 1, 1) + 1)
     patterns = forms.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length("form")))).select(
-        "form", F.shiftright("step", 1).alias("hole"), F.concat(before, after).alias("rest")
+        "form_id", F.shiftright("step", 1).alias("hole"), F.concat(before, after).alias("rest")
     )
     # Long texts travel as digests, or the shuffle would grow with the square of their length.
     patterns = patterns.withColumn("rest", F.when(F.length("rest") < 64, F.col("rest")).otherwise(F.sha2("rest", 256)))
     # The forms of a pattern differ in one character, so the alphabet bounds this window.
-    smallest = F.min("form").over(Window.partitionBy("hole", "rest"))
-    return patterns.select("form", smallest.alias("other")).where(F.col("form") != F.col("other"))
+    smallest = F.min("form_id").over(Window.partitionBy("hole", "rest"))
+    return patterns.select("form_id", smallest.alias("other")).where(F.col("form_id") != F.col("other"))
 
 
 def cluster_spellings(rows: DataFrame, column: str) -> DataFrame:
@@ -35,15 +35,16 @@ def cluster_spellings(rows: DataFrame, column: str) -> DataFrame:
         rows.where(~is_missing(F.col(column)))
         .groupBy(column)
         .agg(F.count("*").alias("row_count"))
-        .withColumn("form", F.lower(strip(column))),
+        .withColumn("form", F.lower(strip(column)))
+        .withColumn("form_id", F.sha2("form", 256)),
         "spellings",
     )
-    components = connected_components(one_edit_links(spellings.select("form").distinct()))
-    clustered = lookup(spellings, components.withColumnRenamed("node", "form"), ["form"]).withColumn(
-        "component", F.coalesce("component", "form")
+    components = connected_components(one_edit_links(spellings.select("form", "form_id").distinct()))
+    clustered = lookup(spellings, components.withColumnRenamed("node", "form_id"), ["form_id"]).withColumn(
+        "component", F.coalesce("component", "form_id")
     )
     clusters = clustered.groupBy("component").agg(
         F.min_by(column, F.struct(-F.col("row_count"), column)).alias(f"standard_{column}"),
         F.count("*").alias("cluster_size"),
     )
-    return lookup(clustered, stage(clusters, "clusters"), ["component"]).drop("component", "form")
+    return lookup(clustered, stage(clusters, "clusters"), ["component"]).drop("component", "form", "form_id")

@@ -4,10 +4,10 @@ No row is rejected here, so fill values can differ slightly from those of the wh
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.ledger import fills, repairs
 from ledgerloom.ledger.cleaning import first_of_each_transaction
-from ledgerloom.ledger.quality import faulty_values
 from ledgerloom.ledger.schema import AMOUNTS, ANONYMOUS, FLAGS, LABELS, RAW_COLUMNS, REGION_SPELLINGS
 from ledgerloom.operators.medians import exact_medians
 from ledgerloom.sources.tables import read_table
@@ -28,11 +28,10 @@ def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_amounts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts of the rows that pass validation, read so that any unreadable one would fail the query."""
-    rejects = faulty_values(read_table(spark, data_dir, "raw_transactions")).where("fatal")
-    return repairs.parse_keyed_amounts(
-        _raw(spark, data_dir, *AMOUNTS).join(rejects, "line_no", "left_anti"), strict=True
-    )
+    """The amounts of the rows in which each is readable or missing. Cleaning rejects the other rows."""
+    keyed = _raw(spark, data_dir, *AMOUNTS).withColumn("keyed", F.array_size(F.array_compact(F.array(*AMOUNTS))))
+    parsed = repairs.parse_keyed_amounts(keyed)
+    return parsed.where(F.array_size(F.array_compact(F.array(*AMOUNTS))) == F.col("keyed")).drop("keyed")
 
 
 def parse_amounts_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

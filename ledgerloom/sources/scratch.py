@@ -15,8 +15,6 @@ from pyspark.sql.types import StructType
 from ledgerloom.errors import JobError
 from ledgerloom.sources.files import OwnedFolder, write_parquet
 
-SMALL_TABLE_ROWS = 10_000
-
 _staged_in_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -77,14 +75,6 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Cut the lineage of a loop's state: as a literal table while it is small, else by staging it."""
-    head = rows.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS:
-        return stage(rows, label)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few Python rows as a table whose size the optimizer knows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -9,7 +9,7 @@ from ledgerloom.functions.money import MONEY, money_total, ratio, total
 from ledgerloom.operators.dedup import top_per_group
 from ledgerloom.operators.estimates import frequent_values
 from ledgerloom.operators.joins import join_null_safe, lookup
-from ledgerloom.sources.scratch import settle, stage
+from ledgerloom.sources.scratch import stage
 from ledgerloom.warehouse.kpis import kpi_ratio, sales_totals
 from ledgerloom.warehouse.schema import FACT, Tables
 
@@ -47,7 +47,7 @@ def top_products(warehouse: Tables, count: int = 5) -> DataFrame:
         "product-totals",
     )
     standing = F.struct((-F.col("total_profit")).alias("loss"), "product_name")
-    leaders = settle(top_per_group(totals, market, [F.desc("total_profit"), "product_name"], count), "leaders")
+    leaders = stage(top_per_group(totals, market, [F.desc("total_profit"), "product_name"], count), "leaders")
 
     year_before = leaders.select(*product).withColumn("year", F.col("year") - 1)
     contenders = (
@@ -56,7 +56,7 @@ def top_products(warehouse: Tables, count: int = 5) -> DataFrame:
         .agg(F.collect_list(standing).alias("contenders"))
     )
     places = (
-        lookup(totals, settle(contenders, "contenders"), market, "inner", null_safe=True)
+        lookup(totals, stage(contenders, "contenders"), market, "inner", null_safe=True)
         .select(*market, standing.alias("rival"), F.explode("contenders").alias("contender"))
         .groupBy((F.col("year") + 1).alias("year"), *market[1:], "contender.product_name")
         .agg(F.count_if(F.col("rival") <= F.col("contender")).cast("int").alias("prior_position"))
@@ -110,7 +110,7 @@ def frequent_products(warehouse: Tables, share: float = 0.002) -> DataFrame:
     # Cutting at three quarters of the share leaves a quarter for error; the sketch needs under a fifth.
     sales = warehouse[FACT].dropna(subset="product_key")
     commonest = frequent_values(sales, F.col("product_key"), math.ceil(2 / share), tracked=math.ceil(20 / share))
-    frequent = settle(commonest.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows")), "frequent")
+    frequent = stage(commonest.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows")), "frequent")
     frequent = frequent.withColumnRenamed("value", "product_key")
     names = lookup(warehouse["dim_product"], frequent.select("product_key"), ["product_key"], "left_semi")
     return frequent.join(names, "product_key", "left").select(

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.operators.screening import accepted
-from ledgerloom.sources.scratch import literal_table
+from ledgerloom.sources.scratch import literal_table, stage
 from ledgerloom.sources.tables import SCHEMAS, read_table, read_tables
 from ledgerloom.warehouse import feed
 from ledgerloom.warehouse.dimensions import new_members
 from ledgerloom.warehouse.kpis import SHOWN_TOTALS, VIEW_GRAIN, VIEW_TABLES, join_star, kpi_view
 from ledgerloom.warehouse.queries import LOAD_TIME
-from ledgerloom.warehouse.schema import DECIMAL_TYPES, DIMENSION_KEYS, FACT, MEASURES
+from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, MEASURES, NATURAL_KEYS
 
 
 def _view(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
@@ -70,12 +70,15 @@ def sales_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the load: the valid sales in cents, with the five keys that today's dimensions give them."""
+    """The fact rows that loading the feed adds: its valid sales, numbered, with the keys of old and new members."""
     dimensions = read_tables(spark, data_dir, DIMENSION_KEYS)
-    sales = feed.distinct_sales(read_table(spark, data_dir, "sales_feed"))
+    fact, sales = read_table(spark, data_dir, FACT), feed.distinct_sales(read_table(spark, data_dir, "sales_feed"))
     valid = accepted(feed.screen_feed(sales, dimensions["dim_discount_band"], LOAD_TIME))
-    in_cents = (F.col(name).cast(DECIMAL_TYPES[name]) for name in MEASURES)
-    return feed.with_dimension_keys(valid, dimensions).select("feed_id", *DIMENSION_KEYS.values(), *in_cents)
+    valid = number_rows(valid, ["feed_id"], "sales_key", start=(fact.agg(F.max("sales_key")).first()[0] or 0) + 1)
+    for name in NATURAL_KEYS:
+        dimensions[name] = dimensions[name].union(stage(new_members(name, dimensions[name], valid, LOAD_TIME), name))
+    declared = (F.col(name).cast(kind) for name, kind in fact.dtypes)
+    return feed.with_dimension_keys(valid, dimensions).select(*declared)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             # A zone with daylight saving and a half-hour offset, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

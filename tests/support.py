@@ -1,10 +1,13 @@
 """Helpers for the tests: comparing tables, running SQL statements on DuckDB, and stopping jobs."""
 
+import io
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import zstandard
 
 from ledgerloom.crosscheck import sql_for
 from ledgerloom.sources.tables import SCHEMAS, table_path
@@ -74,6 +77,15 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_operators(spark):
+    """The operators of every plan that the session has run, staged and written work included, from its event log."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.zstd.inprogress")
+    with log.open("rb") as file:
+        events = io.BufferedReader(zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True))
+        return {name.decode() for event in events for name in re.findall(rb'"nodeName":"(\w+)', event)}
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerloom.catalog import QUERIES
 from ledgerloom.crosscheck import has_sql
-from tests.support import assert_same_rows, physical_plan, records, run_ahead, stated
+from tests.support import assert_same_rows, executed_operators, physical_plan, records, run_ahead, stated
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -35,3 +35,19 @@ def test_query_matches_its_statement(name, tables, comparisons, request):
 @pytest.mark.parametrize("tables", ["empty"])
 def test_other_queries_take_empty_tables(name, tables, comparisons, request):
     comparisons[request.node.name].result()
+
+
+def test_no_plan_run_so_far_pairs_all_rows_or_calls_python_per_row(spark, awkward_dir):
+    QUERIES["clean_transactions"](spark, awkward_dir)
+    operators = executed_operators(spark)
+    assert {"WriteFiles", "WindowGroupLimit"} <= operators and operators.isdisjoint(FORBIDDEN_OPERATORS)
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [
+        ("parse_amounts_strict", 0), ("total_customers", 2), ("retention_rate", 2), ("avg_orders_per_customer", 2)
+    ]
+)
+def test_single_steps_scan_once(spark, sample_dir, name, shuffles):
+    plan = physical_plan(QUERIES[name](spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
