@@ -8,19 +8,21 @@ A line is named by the struct of its document and its number there, so the lowes
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import stage_and_release, unwrap, wrap
+from ledgerloom.llm.frames import stage_and_release, thin_out, unwrap, wrap
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.scratch import keep_as_table, scratch_scope, stage
 
 _BITS = 64
-# Edit distances are tried within these narrow bands first, which settle most pairs at a fraction of the cost.
-_BANDS = (16, 128, 1024)
+# One sum counts the votes for two bits, one in each half of a long.
+_BOTH_HALVES = 1 << 32 | 1
+# Edit distances are tried within narrow bands first, which settle most pairs at a fraction of the cost.
+_BANDS = (32, 256, 2048, 2**31 - 1)
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class LineMatching:
 
 def _words(line: Column | str) -> Column:
     """The normal form of a line: its lower-cased runs of letters, marks and digits."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{LD}\p{M}]+"), 0)
 
 
 def _document() -> Column:
@@ -61,26 +63,25 @@ def _document() -> Column:
 
 def fingerprint_lines(documents: DataFrame) -> DataFrame:
     """For every `line`: the `digest`, `length` and `simhash` of its normal form."""
+    normal = [F.xxhash64("normal").alias("digest"), F.length("normal").alias("length")]
     words = (
-        documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        .select("document.*", "number", _words("text").alias("words"))
+        documents.select(_document().alias("document"), "text")
+        .select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+        .withColumn("words", _words("text"))
         .withColumn("normal", F.array_join("words", " "))
-        .select("doc_id", "variant", "number", "words", F.xxhash64("normal").alias("digest"), F.length("normal").alias("length"))
+        .select("doc_id", "variant", "number", "words", *normal)
         .withColumn("word", F.explode_outer(F.array_distinct("words")))
         .withColumn("hash", F.xxhash64("word"))
     )
-    # One sum counts the votes for two bits, one in each half of a long.
-    votes = [F.expr(f"sum(shiftright(hash, {bit}) & {1 << 32 | 1}L) AS votes_{bit}") for bit in range(32)]
-    # The digest breaks ties, so that bits stay unbiased on short lines.
-    bits = (
-        f"if(2 * (shiftright(votes_{bit % 32}, {bit & 32}) & {2**32 - 1}L) + getbit(digest, {bit}) > voters,"
-        f" shiftleft(1L, {bit}), 0L)"
-        for bit in range(_BITS)
-    )
+    votes = [F.expr(f"sum(shiftright(hash, {bit}) & {_BOTH_HALVES}L) AS votes_{bit}") for bit in range(32)]
+    # The digest casts half a vote, which breaks ties. With the bias added, a majority carries into bit 30 of its half.
+    bias = (2**30 - 1 - F.count("*")) * _BOTH_HALVES
+    tallies = (f"(shiftleft(votes_{bit}, 1) | shiftright(digest, {bit}) & {_BOTH_HALVES}L) + bias" for bit in range(32))
+    bits = (f"shiftleft(shiftright({tally}, 30) & {_BOTH_HALVES}L, {bit})" for bit, tally in enumerate(tallies))
     line = F.struct(F.struct("doc_id", "variant").alias("document"), "number")
     return (
         words.groupBy("doc_id", "variant", "number", "digest", "length")
-        .agg(F.count("*").alias("voters"), *votes)
+        .agg(bias.alias("bias"), *votes)
         .select(line.alias("line"), "digest", "length", F.expr(" | ".join(bits)).alias("simhash"))
     )
 
@@ -124,7 +125,8 @@ def remove_similar_lines(documents: DataFrame, matching: LineMatching = LineMatc
 
 def _pick_lines(text: Column | str, numbers: Column | str) -> Column:
     """The lines with these numbers. The outer lambda only makes sure that the text is split once."""
-    return F.transform(F.array(F.split(text, "\n")), lambda lines: F.transform(numbers, lambda number: lines[number]))[0]
+    split = F.array(F.split(text, "\n"))
+    return F.transform(split, lambda lines: F.transform(numbers, lambda number: lines[number]))[0]
 
 
 def _links(documents: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -144,8 +146,8 @@ def _links(documents: DataFrame, lines: DataFrame, matching: LineMatching) -> Da
     followers = stage(lookup(members, pivots, ["bucket"]).where(F.col("line") != F.col("other")), "followers")
     to_pivots = _verify(followers, texts, matching)
 
-    strays = followers.join(to_pivots, ["line", "other"], "left_anti")
-    strays = stage(strays.select("bucket", F.col("line").alias("other"), F.col("length").alias("other_length")), "strays")
+    strays = followers.join(to_pivots, ["line", "other"], "left_anti").select("bucket", "line", "length")
+    strays = stage(strays.toDF("bucket", "other", "other_length"), "strays")
     near_in_length = F.abs(F.col("length") - F.col("other_length")) <= matching.allowed_edits("length", "other_length")
     rest = followers.drop("other").join(strays, "bucket").where(near_in_length & (F.col("line") != F.col("other")))
     rest = rest.select(F.greatest("line", "other").alias("line"), F.least("line", "other").alias("other"))
@@ -154,10 +156,10 @@ def _links(documents: DataFrame, lines: DataFrame, matching: LineMatching) -> Da
 
 def _normal_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `normal` form of each wanted `line`."""
-    numbers = wanted.groupBy("line.document").agg(F.collect_set("line.number").alias("numbers"))
+    numbers = stage(wanted.groupBy("line.document").agg(F.collect_set("line.number").alias("numbers")), "wanted-lines")
     return (
-        documents.select(_document().alias("document"), "text")
-        .join(stage(numbers, "wanted-lines"), "document")
+        thin_out(documents.select(_document().alias("document"), "text"), numbers, "document")
+        .join(numbers, "document")
         .select("document", F.inline(F.arrays_zip("numbers", _pick_lines("text", "numbers"))).alias("number", "text"))
         .select(F.struct("document", "number").alias("line"), F.array_join(_words("text"), " ").alias("normal"))
         .distinct()
@@ -167,15 +169,16 @@ def _normal_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 def _verify(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The distinct pairs of `line` and `other` whose edit similarity is high enough."""
     pairs = stage(pairs.select("line", "other").distinct(), "line-pairs")
-    bands = [*(f"least({band}, allowed)" for band in _BANDS), "allowed"]
-    similar = " OR ".join(
-        f"(allowed > {tried} AND levenshtein(normal, other_normal, {band}) >= 0)"
-        for tried, band in zip((-1, *_BANDS), bands, strict=True)
-    )
+    # Rewriting each word that differs from the one in its place is one way to edit, and often enough.
+    rewrite = "(a, b) -> if(a = b, 0, greatest(len(a), len(b)) + 1)"
+    costs = f"zip_with(split(normal, ' '), split(other_normal, ' '), {rewrite})"
+    proofs = [f"aggregate({costs}, 0, (sum, cost) -> sum + cost) <= allowed"]
+    for tried, band in pairwise((-1, *_BANDS)):
+        proofs.append(f"(allowed > {tried} AND levenshtein(normal, other_normal, least({band}, allowed)) >= 0)")
     links = (
         lookup(pairs, texts.toDF("other", "other_normal"), ["other"])
         .join(texts, "line")
         .withColumn("allowed", matching.allowed_edits(F.length("normal"), F.length("other_normal")))
-        .where(similar)
+        .where(" OR ".join(proofs))
     )
     return stage_and_release(links.select("line", "other"), "line-links")
