@@ -176,7 +176,7 @@ def _rerank(tiles: Tiles, k: int) -> Iterator[pa.RecordBatch]:
         wanted = min(k + len(ids) - len(set(ids.tolist())), len(ids))
         floor = np.partition(rough, -wanted, axis=1)[:, [-wanted]]
         query, member = np.nonzero(rough > floor - 1e-12)
-        found.append((query_ids[query], ids[member], cosines(queries[query], candidates[member])))
+        found.append((query_ids[query], ids[member], cosines(queries, candidates, query, member)))
         if (size := size + len(query)) > _MERGE_AFTER_ROWS:
             yield _best(found, k)
             found, size = [], 0

@@ -37,9 +37,14 @@ def unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The cosine of each pair of rows. Unlike a matrix product, it rounds alike wherever the pair stands."""
-    return (one * other).sum(axis=1) / np.sqrt((one * one).sum(axis=1) * (other * other).sum(axis=1))
+def cosines(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The cosine of each listed pair of rows. Unlike a matrix product, it rounds alike wherever the pair stands."""
+    found = np.empty(len(left_rows))
+    for start in range(0, len(found), TILE_VECTORS):
+        pairs = slice(start, start + TILE_VECTORS)
+        one, other = left[left_rows[pairs]], right[right_rows[pairs]]
+        found[pairs] = (one * other).sum(axis=1) / np.sqrt((one * one).sum(axis=1) * (other * other).sum(axis=1))
+    return found
 
 
 def sample_vectors(vectors: DataFrame, total: int, count: int, seed: int) -> pa.RecordBatch:
