@@ -1,27 +1,31 @@
 """Turning texts into token ids with a `tokenizers` vocabulary."""
 
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.arrays import offsets_of
 from ledgerloom.llm.words import split_words
 
 TOKEN = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
+# A letter that no normalisation changes or combines with its neighbours.
+_GLUE = "ǁ"
+_CLOSED_BY_A_MARK = "[A-Za-zß-öø-ÿа-я][.,;:!?]$"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON `definition`, which travels with the tasks, and the id that ends each document.
 
-    `by_word` declares that the tokenizer drops white space and never merges a letter with the punctuation
-    after it. A task then encodes each word once, which gives the same ids several times faster.
+    `by_word` declares that the tokenizer drops white space and hands each run of letters to its model as one
+    unit. A task then encodes each word once, which gives the same ids several times faster.
     """
 
     definition: str
@@ -42,7 +46,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text closed by the end id, and how many each has."""
@@ -50,27 +54,55 @@ class Encoder:
         return np.insert(ids, offsets[1:], self._vocabulary.end_id), np.diff(offsets) + 1
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        ids = [text.ids for text in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of([len(text) for text in ids])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        distinct, known = words.distinct(), self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = {word for word in distinct if word not in known}
-        closing = {word for word in new if word[-1] in ".,;:!?" and word[-2:-1].islower() and word[-2].isalpha()}
-        parts = {part for word in closing for part in (word[:-1], word[-1]) if part not in known}
-        self._learn(list(new - closing | parts))
-        known.update({word: known[word[:-1]] + known[word[-1]] for word in closing})
-        _, offsets, ids = pa.array([known[word] for word in distinct], pa.large_binary()).take(words.codes).buffers()
+        distinct = words.vocabulary.cast(pa.large_string())
+        closed = pc.match_substring_regex(distinct, _CLOSED_BY_A_MARK)
+        bare = pc.if_else(closed, pc.utf8_slice_codeunits(distinct, 0, -1), distinct)
+        ids = self._look_up(pa.concat_arrays([bare, pc.if_else(closed, pc.utf8_slice_codeunits(distinct, -1), "")]))
+        ids = pc.binary_join_element_wise(ids[: len(bare)], ids[len(bare) :], pa.scalar(b"", ids.type))
+        _, offsets, ids = ids.take(words.codes).buffers()
         offsets = np.frombuffer(offsets, np.int64, len(words.codes) + 1)[words.offsets] // TOKEN.itemsize
         return np.frombuffer(ids, TOKEN, offsets[-1]), offsets
 
-    def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, TOKEN).tobytes()
-            bounds = (np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * TOKEN.itemsize).tolist()
-            self._known.update({word: ids[low:high] for word, low, high in zip(some, bounds, bounds[1:])})
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Only words that this task does not remember go to the tokenizer."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        known = len(self._words)
+        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = encoded.dictionary[known:]
+        is_run, new = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False), new.to_numpy(zero_copy_only=False)
+        ids = np.empty(len(new), object)
+        for chosen, encode in ((is_run, self._encode_runs), (~is_run, self._encode_words)):
+            places = np.flatnonzero(chosen)
+            for start in range(0, len(places), _WORDS_PER_CALL):
+                some = places[start : start + _WORDS_PER_CALL]
+                ids[some] = encode(new[some].tolist())
+        self._words, self._ids = encoded.dictionary, pa.concat_arrays([self._ids, pa.array(ids, self._ids.type)])
+        return self._ids.take(encoded.indices[known:])
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return _cut(encoded.ids, np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)))
+
+    def _encode_runs(self, runs: list[str]) -> list[bytes]:
+        """Preparing a word for the model costs more than encoding it, so the runs are prepared glued into one."""
+        (glued, *rest), (glue,) = self._prepare(_GLUE.join(runs)), self._prepare(_GLUE)
+        if rest or len(units := glued.split(glue)) != len(runs):
+            return self._encode_words(runs)
+        tokens = list(map(self._tokenizer.model.tokenize, units))
+        return _cut([token.id for unit in tokens for token in unit], offsets_of(list(map(len, tokens))))
+
+    def _prepare(self, text: str) -> list[str]:
+        if (normalizer := self._tokenizer.normalizer) is not None:
+            text = normalizer.normalize_str(text)
+        return [unit for unit, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _cut(ids: list[int], offsets: np.ndarray) -> list[bytes]:
+    packed = np.array(ids, TOKEN).tobytes()
+    return [packed[low:high] for low, high in pairwise((offsets * TOKEN.itemsize).tolist())]
