@@ -54,8 +54,8 @@ def plan_mix(
 
     `weights` has a `weight` per `source`; `size` defaults to the number of words. Every document is taken
     once per whole epoch of its source. For the fractional epoch, documents are taken in a seeded order of
-    `doc_id` and `text` until the target is nearest, so a source misses it by at most half a document. That
-    running total is computed over ranges, however large a source is, and on sizes only.
+    `doc_id` and `text` while they fit, and the last gap is closed with the smallest ones left. A source thus misses
+    its target by at most half of such a document. Running totals are computed over ranges, on sizes only.
 
     The null source is a source like any other. One without a positive weight is not taken, and repeated
     weights add up. A null or empty text has size 0; a source of size 0 has target 0. Repeated rows count
@@ -64,29 +64,45 @@ def plan_mix(
     """
     size = word_count() if size is None else F.zeroifnull(size).cast("long")
     rows = wrap(documents, source=F.col("source"), size=size, draw=draw(seed, "doc_id", "text"))
-    sizes = stage(rows.groupBy("source", "draw").agg(F.sum("size").alias("size")), "sizes")
+    sizes = stage(rows.groupBy("source", "draw", "size").agg(F.sum("size").alias("total")), "sizes")
     weights = weights.where(F.nanvl("weight", F.lit(0.0)) > 0).groupBy("source").agg(F.sum("weight").alias("weight"))
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source").agg(F.sum("total").alias("source_size"))
     sources = join_null_safe(sources, weights, ["source"], "left")
     sources = stage(sources.withColumn("weight", F.zeroifnull(F.col("weight").cast("double"))), "sources")
     targets = source_targets(sources, budget, max_epochs).drop("weight")
-    whole_epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-    targets = stage(targets.withColumn("epochs", whole_epochs), "targets")
-
-    running = aggregate_preceding(sizes, ["source"], ["draw"], sums={"before": F.col("size")})
-    fraction = F.col("target") - F.col("epochs") * F.col("source_size")
-    last_draws = (
-        lookup(running, targets, ["source"], null_safe=True)
-        .where(F.col("before") + F.col("size") / 2 < fraction)
-        .groupBy("source")
-        .agg(F.max("draw").alias("last_draw"))
-    )
-    rules = keep_as_table(join_null_safe(targets, last_draws, ["source"], "left"), "mix")
-    copies = F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    rules = keep_as_table(_sampling_rules(sizes, targets), "mix")
+    in_fraction = (F.col("draw") <= F.col("last_draw")) | (_filler() <= F.col("last_filler"))
+    copies = F.col("epochs") + F.when(in_fraction, 1).otherwise(0)
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
     return unwrap(lookup(rows, rules, ["source"], null_safe=True), results | {"copies": copies})
 
 
+def _filler() -> Column:
+    """The order in which documents close a gap. Empty ones cannot."""
+    return F.when(F.col("size") > 0, F.struct("size", "draw"))
+
+
+def _sampling_rules(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add each source's whole `epochs`, and the `last_draw` and `last_filler` that its fractional epoch takes."""
+    before, total, gap = F.col("before"), F.col("total"), F.col("gap")
+    rules = targets.withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
+    rules = stage(rules.withColumn("gap", F.col("target") - F.col("epochs") * F.col("source_size")), "targets")
+    running = aggregate_preceding(sizes, ["source"], ["draw"], sums={"before": total})
+    drawn = (
+        lookup(running, rules, ["source"], null_safe=True)
+        .where((before + total <= gap) & (gap > 0))
+        .groupBy("source")
+        .agg(F.max("draw").alias("last_draw"), F.sum(total).alias("drawn"))
+    )
+    after_drawing = {"gap": gap - F.zeroifnull("drawn"), "last_draw": F.coalesce("last_draw", F.lit(-1.0))}
+    rules = stage(join_null_safe(rules, drawn, ["source"], "left").withColumns(after_drawing), "gaps")
+
+    left = lookup(sizes, rules, ["source"], null_safe=True).where(F.col("draw") > F.col("last_draw"))
+    running = aggregate_preceding(left, ["source"], ["size", "draw"], sums={"before": total})
+    filled = running.where(before + total / 2 < gap).groupBy("source").agg(F.max(_filler()).alias("last_filler"))
+    return join_null_safe(rules, filled, ["source"], "left")
+
+
 def repeat_documents(plan: DataFrame) -> DataFrame:
     """The mix itself: each row of a plan `copies` times, with its `epoch` from 1."""
     return plan.where(F.col("copies") > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))

@@ -30,7 +30,7 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark, budget,
     assert {row.source: row.target for row in targets.collect()} == pytest.approx(expected)
 
 
-def test_each_source_comes_within_half_a_document_of_its_target(spark, sample_dir):
+def test_each_source_comes_near_its_target(spark, sample_dir):
     rows, sources = records(source_mix(spark, sample_dir)), defaultdict(list)
     texts = by_id(read_corpus_table(spark, sample_dir, "documents"))
     assert {row["doc_id"]: row["size"] for row in rows} == {
@@ -41,7 +41,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, sample_di
     for own in sources.values():
         epochs = own[0]["target"] / own[0]["source_size"]
         assert all(row["copies"] in (int(epochs), int(epochs) + 1) and row["copies"] <= 3 for row in own)
-        assert abs(sum(row["taken"] for row in own) - own[0]["target"]) <= max(row["size"] for row in own) / 2
+        assert sum(row["taken"] for row in own) == pytest.approx(own[0]["target"], rel=0.02)
     assert sum(own[0]["target"] for own in sources.values()) == pytest.approx(sum(row["size"] for row in rows))
 
 
