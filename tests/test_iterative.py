@@ -17,7 +17,7 @@ from ledgerloom.operators import fixed_point
 from ledgerloom.sources.scratch import literal_table
 from tests import by_hand
 from tests.made_up import frame
-from tests.support import assert_same_rows, duck, records
+from tests.support import assert_same_rows, duck, records, run_ahead
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -106,15 +106,22 @@ def spend(customer, category, month, budget, actual):
     }
 
 
-def test_balanced_budgets(spark, data_dir):
-    assert_balanced(queries.rebalance_budgets(spark, data_dir), duck(data_dir, "FROM posted_transactions"))
+@pytest.fixture(scope="module")
+def balancings(request, spark, spark_at_scale, sample_dir, awkward_dir):
+    tables = {"sample": sample_dir, "awkward": awkward_dir}
+    chain = [spend(f"C{link}", "A", link + step, 1 + 999 * step, 500) for link in range(12) for step in (0, 1)]
+    mesh = [spend(f"C{n % 3}", [None, "A"][n % 2], n % 5, 100 + n, 90 + n * 7 % 40) for n in range(30)]
+    made_up = {"weakly linked chain": (spark, chain), "large-table plans": (spark_at_scale, mesh)}
 
+    def balance(case):
+        if case in tables:
+            return queries.rebalance_budgets(spark, tables[case]), duck(tables[case], "FROM posted_transactions")
+        session, rows = made_up[case]
+        return balancing.balance_budgets(frame(session, "posted_transactions", rows)), rows
 
-def test_budgets_balance_along_a_weakly_linked_chain(spark):
-    rows = [spend(f"C{link}", "A", link + step, 1 + 999 * step, 500) for link in range(12) for step in (0, 1)]
-    assert_balanced(balancing.balance_budgets(frame(spark, "posted_transactions", rows)), rows)
+    yield from run_ahead(request, balance)
 
 
-def test_budgets_balance_with_large_table_plans(spark_at_scale):
-    rows = [spend(f"C{n % 3}", [None, "A"][n % 2], n % 5, 100 + n, 90 + n * 7 % 40) for n in range(30)]
-    assert_balanced(balancing.balance_budgets(frame(spark_at_scale, "posted_transactions", rows)), rows)
+@pytest.mark.parametrize("case", ["sample", "awkward", "weakly linked chain", "large-table plans"])
+def test_balanced_budgets(case, balancings, request):
+    assert_balanced(*balancings[request.node.name].result())
