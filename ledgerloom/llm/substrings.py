@@ -174,16 +174,24 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
         codes = segments.dictionary_encode().indices.to_numpy()
         copied = doc_ids[text] > doc_ids[text[np.unique(codes, return_index=True)[1]]][codes]
-        yield _located(batch, words, text, start, start + length, pa.array(anchor, mask=crowded), segments).filter(~copied)
+        # Overlapping repeats of one window, as in a word said a thousand times, go as one row that spans them all.
+        sent = np.flatnonzero(~copied)[np.argsort(codes[~copied], kind="stable")]
+        stands_apart = ~crowded[sent] | (np.diff(start[sent], prepend=0) > window)
+        first = run_starts(codes[sent], text[sent], stands_apart.cumsum())
+        first, end = sent[first], np.maximum.reduceat((start + length)[sent], first)
+        anchors = pa.array(anchor[first], mask=crowded[first])
+        yield _located(batch, words, text[first], start[first], end, anchors, segments.take(first))
         text, start, end = _spans(words, _covered(words, start[copied], (start + length)[copied]))
-        yield _located(batch, words, text, start, end, pa.nulls(len(text), pa.int64()), pa.nulls(len(text), segments.type))
+        blanks = (pa.nulls(len(text), column.type) for column in (anchors, segments))
+        yield _located(batch, words, text, start, end, *blanks)
 
 
 def _located(
     batch: pa.RecordBatch, words: Words, text: np.ndarray, start: np.ndarray, end: np.ndarray, *more: pa.Array
 ) -> pa.RecordBatch:
     """Rows for ranges of a chunk's words, with positions counted from the start of their own document."""
-    place = [batch["doc_id"].take(text), batch["variant"].take(text), start - words.offsets[text], end - words.offsets[text]]
+    base = words.offsets[text]
+    place = [batch["doc_id"].take(text), batch["variant"].take(text), start - base, end - base]
     return pa.record_batch([*place, *more], [*_FACTOR.names, "anchor", "segment"])
 
 
@@ -199,7 +207,7 @@ def _factor_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
                         continue
                     own.add(segment)
                     for low, high in reference.factors(segment):
-                        yield doc_id, variant, start + low, start + high
+                        yield doc_id, variant, start + low, end - (segment.count(" ") + 1 - high)
                 reference.extend(own)
 
     columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
