@@ -1,4 +1,4 @@
-"""Customers over time: attribute history, cohorts, ranking, and churn after claims.
+"""Customers over time: attribute history, cohorts, revenue retention, ranking, and churn after claims.
 
 Rows are first reduced to a customer's days or months, so the calendar bounds every window over a
 customer, however many transactions that customer has.
@@ -98,6 +98,53 @@ def cohort_retention(ledger: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(ledger: DataFrame) -> DataFrame:
+    """Each category's revenue from one quarter to the next, by what its named customers did.
+
+    `current_revenue` is `prior_revenue` plus that of new and returning customers and the `expansion` of those who
+    stayed, minus their `contraction` and `lost_revenue`. Any row makes a customer active, even without revenue.
+    `revenue_retention` is what those who stayed bring now, as a share of a positive prior revenue.
+    """
+    named, quarter = ledger.where(terms.is_named_customer()), F.year("date") * 4 + F.quarter("date") - 1
+    period, revenue, now, before = map(F.col, ("period", "revenue", "now", "before"))
+    timeline = Window.partitionBy("customer_id", "product_category").orderBy("period")
+    customer_quarters = (
+        named.groupBy("customer_id", "product_category", quarter.alias("period"))
+        .agg(total("revenue").alias("revenue"))
+        .withColumns(
+            {
+                "is_first": F.lag(period).over(timeline).isNull(),
+                "before": F.when(F.lag(period).over(timeline) == period - 1, F.lag(revenue).over(timeline)),
+                "stays": F.lead(period).over(timeline) == period + 1,
+            }
+        )
+        # A customer who does not stay gets one more row, for the quarter that loses them.
+        .withColumn("is_loss", F.explode(F.when(F.col("stays"), F.lit([False])).otherwise(F.lit([False, True]))))
+        .withColumns(
+            {
+                "period": period + F.col("is_loss").cast("int"),
+                "now": F.when(~F.col("is_loss"), revenue),
+                "before": F.when(F.col("is_loss"), revenue).otherwise(before),
+            }
+        )
+    )
+    steps = {
+        "prior_revenue": before,
+        "new_revenue": F.when(F.col("is_first"), now),
+        "returning_revenue": F.when(before.isNull() & ~F.col("is_first"), now),
+        "expansion": F.when(now > before, now - before),
+        "contraction": F.when(now < before, before - now),
+        "lost_revenue": F.when(now.isNull(), before),
+        "current_revenue": now,
+    }
+    retention = F.when(total(before) > 0, ratio(total(F.when(before.isNotNull(), now)), total(before)))
+    return (
+        customer_quarters.where(period <= named.agg(F.max(quarter)).scalar())
+        .groupBy("product_category", F.floor(period / 4).cast("int").alias("year"), (period % 4 + 1).alias("quarter"))
+        .agg(*(money_total(amount).alias(name) for name, amount in steps.items()), retention.alias("revenue_retention"))
+    )
+
+
 def profit_ranking(ledger: DataFrame) -> DataFrame:
     """All named customers by profit, with the share of all gains earned by them and those ahead."""
     customers = stage(

@@ -136,6 +136,11 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(_posted(spark, data_dir))
 
 
+def customer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's quarterly change in revenue, split into new, returning, growing, shrinking and lost customers."""
+    return customers.revenue_bridge(_posted(spark, data_dir))
+
+
 def customer_profit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all customers by profit and show how concentrated it is."""
     return customers.profit_ranking(_posted(spark, data_dir))

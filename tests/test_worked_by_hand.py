@@ -61,6 +61,19 @@ def test_a_transaction_gets_the_version_of_its_day(spark):
     ]
 
 
+def test_a_customer_is_new_then_grows_is_lost_and_returns(spark):
+    visits = [("K", 1, 10), ("K", 4, 9), ("K", 5, 6), ("K", 12, 7), ("L", 2, 8), ("L", 6, None), ("ANONYMOUS", 1, 99)]
+    rows = [(customer, date(2024, month, 1), revenue and Decimal(revenue)) for customer, month, revenue in visits]
+    rows.append(("ANONYMOUS", date(2025, 1, 1), Decimal(1)))
+    bridge = customers.revenue_bridge(table(spark, "posted_transactions", "customer_id date revenue", rows))
+    assert bridge.drop("product_category").orderBy("quarter").collect() == [
+        (2024, 1, 0, 18, 0, 0, 0, 0, 18, None),
+        (2024, 2, 18, 0, 0, 5, 8, 0, 15, 15 / 18),
+        (2024, 3, 15, 0, 0, 0, 0, 15, 0, 0),
+        (2024, 4, 0, 0, 7, 0, 0, 0, 7, None),
+    ]
+
+
 def test_drift_of_a_label_and_of_an_amount_that_stays_in_its_bin(spark):
     older = table(spark, "posted_transactions", "region cost", [(region, Decimal(9)) for region in "AAAB"])
     newer = table(spark, "posted_transactions", "region cost", [(region, Decimal(15)) for region in "BBBB"])
