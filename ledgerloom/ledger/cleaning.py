@@ -29,7 +29,10 @@ IS_READABLE = "_is_readable"
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """What may differ between ledgers. Without a `date_pattern`, dates are year-month-day; `auto` detects it."""
+    """What may differ between ledgers.
+
+    Without a `date_pattern`, dates are year-month-day. `auto` takes the notation of most dates, `first` of the first.
+    """
 
     region_spellings: tuple[tuple[str, str], ...] = REGION_SPELLINGS
     unknown_customer: str = ANONYMOUS
@@ -136,12 +139,15 @@ def clean(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, fills: FillValue
 
 
 def type_handover(
-    text: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS, date_pattern: str | None = None
+    text: DataFrame,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    date_pattern: str | None = None,
+    order: str = "line_no",
 ) -> DataFrame:
     """Type a cleaned ledger that was handed over as text. Nothing is repaired; the unreadable is null."""
     return (
         text.transform(repairs.parse_edited_amounts)
-        .transform(repairs.parse_dates, pattern=date_pattern)
+        .transform(repairs.parse_dates, pattern=date_pattern, order=order)
         .transform(repairs.parse_counts, [*FLAGS, "orders_count"])
         .transform(repairs.clear_missing_tokens, missing_tokens)
     )

@@ -1,12 +1,15 @@
 """Ledger reports as queries over a folder of input tables. What they store goes to the shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.ledger import quality
+from ledgerloom.ledger import date_formats, quality
 from ledgerloom.ledger.cleaning import split_readable
 from ledgerloom.ledger.drift import population_drift
 from ledgerloom.ledger.fills import fill_value_table
 from ledgerloom.ledger.spellings import cluster_spellings
+from ledgerloom.ledger.uploads import open_uploads, read_records
+from ledgerloom.operators.joins import union_all
 from ledgerloom.sources.scratch import keep_as_table, scratch_scope
 from ledgerloom.sources.tables import read_table
 
@@ -25,6 +28,13 @@ def profile_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile(_raw(spark, data_dir))
 
 
+def detect_ledger_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates of the raw ledger and of each raw upload, read in the format of that ledger's first date."""
+    uploads = read_table(spark, data_dir, "ledger_files").where(F.col("stage") == "raw")
+    records = read_records(open_uploads(uploads), ["date"]).accepted
+    return union_all([date_formats.upload_dates(records), date_formats.ledger_dates(_raw(spark, data_dir))])
+
+
 @scratch_scope()
 def ledger_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store the nine values that cleaning fills gaps with."""

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import parsing
 from ledgerloom.functions.money import format_amount
 from ledgerloom.functions.text import tidy_label
+from ledgerloom.ledger import date_formats
 from ledgerloom.ledger.schema import AMOUNTS, FLAGS, LABELS, UNSIGNED_AMOUNTS
 
+# In place of a date pattern, these ask for the notation of most of a ledger's dates or of its first.
+BY_MOST_DATES, BY_FIRST_DATE = "auto", "first"
+
 _ANY_TIME = "[[ ]['T']H:mm[:ss][.SSSSSS]]"
 # The date notations that can be detected, in order of preference. None is plain year-month-day.
 DATE_PATTERNS = (
@@ -68,9 +72,15 @@ def detect_date_pattern(rows: DataFrame, column: str = "date") -> str | None:
     return DATE_PATTERNS[counts.index(max(counts))]
 
 
-def parse_dates(rows: DataFrame, column: str = "date", pattern: str | None = None) -> DataFrame:
-    """Read dates; text that is no date becomes null. The pattern `auto` costs one more pass, to detect it."""
-    if pattern == "auto":
+def parse_dates(rows: DataFrame, column: str = "date", pattern: str | None = None, order: str = "line_no") -> DataFrame:
+    """Read dates; text that is no date becomes null.
+
+    Detecting the pattern, `BY_MOST_DATES` or `BY_FIRST_DATE` in the given `order`, costs one more pass.
+    """
+    if pattern == BY_FIRST_DATE:
+        date_format = date_formats.detect_format(rows, column, order)
+        return _rewrite(rows, [column], lambda text: date_formats.read_date(text, date_format))
+    if pattern == BY_MOST_DATES:
         pattern = detect_date_pattern(rows, column)
     return _rewrite(rows, [column], lambda text: parsing.parse_date(text, pattern))
 

@@ -12,6 +12,7 @@ from ledgerloom.dashboard.star import Star, build_star
 from ledgerloom.errors import InputError
 from ledgerloom.functions.parsing import MISSING_TOKENS
 from ledgerloom.ledger.cleaning import type_handover
+from ledgerloom.ledger.repairs import BY_FIRST_DATE
 from ledgerloom.ledger.schema import LEDGER_COLUMNS
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources.csv_files import RECORD_FAULT, read_text_csv, write_csv
@@ -21,6 +22,7 @@ from ledgerloom.sources.tables import require_columns
 
 METRICS = "metrics"
 OUTPUTS = (*Star._fields, METRICS)
+_ON_FILE = "_position_on_file"
 
 
 def read_cleaned_ledger(
@@ -30,11 +32,12 @@ def read_cleaned_ledger(
 
     A record with surplus fields or an unclosed quote has its values in the wrong columns, so it fails the read.
     """
-    text = read_text_csv(spark, path)
+    text = read_text_csv(spark, path, number_as=_ON_FILE if date_pattern == BY_FIRST_DATE else None)
     require_columns(text, LEDGER_COLUMNS, path)
-    order = [F.col("line_no").try_cast("bigint")] if "line_no" in text.columns else []
-    typed = type_handover(text.select(*order, *LEDGER_COLUMNS, RECORD_FAULT), missing_tokens, date_pattern)
-    ledger = stage(typed, "ledger")
+    order = "line_no" if "line_no" in text.columns else _ON_FILE
+    position = [F.col(order).try_cast("bigint")] if order in text.columns else []
+    typed = type_handover(text.select(*position, *LEDGER_COLUMNS, RECORD_FAULT), missing_tokens, date_pattern, order)
+    ledger = stage(typed.drop(_ON_FILE), "ledger")
     if faulty := ledger.dropna(subset=RECORD_FAULT).count():
         raise InputError(f"{path} has {faulty} records with an unclosed quote or with more fields than its header")
     return ledger.drop(RECORD_FAULT)
