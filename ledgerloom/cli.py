@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,8 @@ from ledgerloom.plans.history import LedgerHistory
 from ledgerloom.plans.kpi_refresh import KpisByCommit
 from ledgerloom.plans.layout import write_layouts
 from ledgerloom.plans.loading import open_warehouse, run_product_upsert, run_sales_load
+from ledgerloom.plans.merging import run_member_merge
+from ledgerloom.plans.period_report import daily_sales
 from ledgerloom.plans.publishing import publish
 from ledgerloom.plans.uploads import clean_raw_uploads, ingest_cleaned_uploads, read_upload_files
 from ledgerloom.session import build_session
@@ -108,6 +110,17 @@ def _publish(spark: SparkSession, warehouse: str, database: str, output_dir: str
     publish(spark, open_warehouse(spark, warehouse).read(), database, output_dir, strict).show()
 
 
+def _report_period(spark: SparkSession, published: str, first_day: date, last_day: date, output: str | None) -> None:
+    """Report a period's daily sales beside the year before, from the folder of a published warehouse."""
+    report = daily_sales(spark, published, first_day, last_day)
+    (write_parquet(report, output) if output else report).orderBy("date").show((last_day - first_day).days + 1)
+
+
+def _merge_members(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
+    """Merge duplicate products, segments and countries, and move their sales to the surviving keys."""
+    run_member_merge(spark, tables_dir, output_dir).where("merged_members > 0").show(truncate=False)
+
+
 def _stream(
     spark: SparkSession,
     job: str,
@@ -141,8 +154,13 @@ _ARGUMENTS = {
     "stage": {"choices": ("raw", "cleaned")},
     "job": {"choices": STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a query shown by `list`"},
+    "first_day": {"type": date.fromisoformat},
+    "last_day": {"type": date.fromisoformat},
     "--strict": {"action": "store_true", "help": "fail, writing only the quarantine, if any row is rejected"},
-    "--date-pattern": {"help": "a Spark datetime pattern such as dd/MM/yyyy, or `auto` (default: year-month-day)"},
+    "--date-pattern": {
+        "help": "a Spark datetime pattern such as dd/MM/yyyy, `auto` for the notation of most dates, "
+        "or `first` for that of the first date (default: year-month-day)"
+    },
     "--group-mark": {"default": " ", "help": "between thousands in the display copy (default: a space)"},
     "--decimal-mark": {"default": ",", "help": "before the cents in the display copy (default: a comma)"},
     "--keep-tokens": {"action": "store_true", "help": "take text such as NA as a value, not as missing"},
@@ -164,6 +182,8 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "refresh-kpis": (_refresh_kpis, "warehouse output_dir"),
     "lay-out": (_lay_out, "warehouse output_dir"),
     "publish": (_publish, "warehouse database output_dir --strict"),
+    "report-period": (_report_period, "published first_day last_day --output"),
+    "merge-members": (_merge_members, "tables_dir output_dir"),
     "stream": (_stream, "job landing_dir output_dir --every --files-per-batch --using"),
     "query": (_query, "name tables_dir --output"),
 }

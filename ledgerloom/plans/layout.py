@@ -6,7 +6,7 @@ Parquet's statistics let it skip days, products or countries as well.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import money_sum
@@ -23,31 +23,41 @@ LAYOUTS = {
 }
 
 
+def write_layout(fact: DataFrame, layout: str, folder: str) -> None:
+    """Write every row of the fact in one of the `LAYOUTS`, in place of an earlier copy."""
+    folder_column, keys = LAYOUTS[layout]
+    rows = fact if folder_column in fact.columns else fact.withColumn(folder_column, month_key())
+    # With its input partition as a last key, even one hot pair of keys spreads over many ranges.
+    ranged = rows.withColumn("_input", F.spark_partition_id()).repartitionByRange(*keys, "_input").drop("_input")
+    write_parquet(ranged.sortWithinPartitions(folder_column, *keys), folder, [folder_column])
+
+
 def write_layouts(fact: DataFrame, output_dir: str) -> None:
-    """Write every row of the fact in both layouts, in place of earlier copies."""
+    """Write the fact in both layouts, each under its name."""
+    writes = (partial(write_layout, fact, layout, f"{output_dir}/{layout}") for layout in LAYOUTS)
+    run_concurrently(fact.sparkSession, *writes)
+
 
-    def write(layout: str) -> None:
-        folder_column, keys = LAYOUTS[layout]
-        rows = fact if folder_column in fact.columns else fact.withColumn(folder_column, month_key())
-        # With its input partition as a last key, even one hot pair of keys spreads over many ranges.
-        ranged = rows.withColumn("_input", F.spark_partition_id()).repartitionByRange(*keys, "_input").drop("_input")
-        write_parquet(ranged.sortWithinPartitions(folder_column, *keys), f"{output_dir}/{layout}", [folder_column])
+def read_laid_out(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact as `write_layout` stored it, with the `month_key` of its folders if it has such."""
+    return spark.read.schema(f"{SCHEMAS[FACT]}, month_key bigint").parquet(folder)
 
-    run_concurrently(fact.sparkSession, *(partial(write, layout) for layout in LAYOUTS))
+
+def in_date_span(first_date_key: int, last_date_key: int) -> Column:
+    """Whether a sale lies in a span of days, stated so that the other months' folders are never opened."""
+    in_months = F.col("month_key").between(month_key(F.lit(first_date_key)), month_key(F.lit(last_date_key)))
+    return in_months & F.col("date_key").between(first_date_key, last_date_key)
 
 
 def _read(spark: SparkSession, output_dir: str, layout: str) -> DataFrame:
-    return spark.read.schema(f"{SCHEMAS[FACT]}, month_key bigint").parquet(f"{output_dir}/{layout}")
+    return read_laid_out(spark, f"{output_dir}/{layout}")
 
 
 def sales_by_date(
     spark: SparkSession, output_dir: str, first_date_key: int, last_date_key: int, product_key: int | None = None
 ) -> DataFrame:
     """The sales of a span of days, optionally of one product, reading only the months in that span."""
-    sales = _read(spark, output_dir, "date_product").where(
-        F.col("month_key").between(month_key(F.lit(first_date_key)), month_key(F.lit(last_date_key)))
-        & F.col("date_key").between(first_date_key, last_date_key)
-    )
+    sales = _read(spark, output_dir, "date_product").where(in_date_span(first_date_key, last_date_key))
     return (sales if product_key is None else sales.where(F.col("product_key") == product_key)).drop("month_key")
 
 

@@ -9,6 +9,7 @@ from ledgerloom.errors import JobError, RejectedRowsError
 from ledgerloom.functions.money import MONEY, money_total, total
 from ledgerloom.operators.joins import union_all
 from ledgerloom.operators.screening import accepted, is_rejected, rejected
+from ledgerloom.plans.layout import write_layout
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources.files import qualified, write_parquet
 from ledgerloom.sources.scratch import literal_table, scratch_scope, stage
@@ -68,15 +69,14 @@ def _screen(spark: SparkSession, warehouse: Tables) -> Tables:
 def _store(database: str, location: str, name: str, screened: DataFrame) -> None:
     """Write a table's valid rows under their declared types, and declare the table over those files.
 
-    Without a shuffle, each file of the fact gets one year in order of date. By their statistics a read by date
-    then skips the other years' files and most pages of the rest.
+    The fact gets a folder per month, whose files each hold one range of dates and products. SQL skips the
+    other files by their statistics; `period_report` does not even open the other months.
     """
     spark, folder = screened.sparkSession, f"{location}/{name}"
     rows = accepted(screened).drop("copies")
     rows = rows.withColumns({c: F.col(c).cast(kind) for c, kind in schema.DECIMAL_TYPES.items() if c in rows.columns})
     if name == FACT:
-        dated = rows.withColumn("sale_year", F.expr("date_key div 10000"))
-        write_parquet(dated.sortWithinPartitions("sale_year", "date_key", "product_key"), folder, ["sale_year"])
+        write_layout(rows, "date_product", folder)
     else:
         write_parquet(rows, folder)
     columns = ", ".join(_declaration(name, column, kind) for column, kind in rows.dtypes)

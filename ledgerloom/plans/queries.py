@@ -4,13 +4,13 @@ The ledger jobs exchange CSV, so a ledger table is first handed to them, whole a
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.sizing import use_all_cores
-from ledgerloom.plans import cleaning, dashboard, end_to_end, layout, loading, publishing, uploads
+from ledgerloom.plans import cleaning, dashboard, end_to_end, layout, loading, merging, period_report, publishing, uploads
 from ledgerloom.plans.history import LedgerHistory
 from ledgerloom.plans.kpi_refresh import KpisByFile
 from ledgerloom.sources.csv_files import ledger_as_csv
@@ -29,6 +29,10 @@ def _copy_warehouse(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
     return location
 
 
+def _publish(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+    return publishing.publish(spark, read_tables(spark, data_dir, TABLES), f"sales_{uuid4().hex[:12]}", location)
+
+
 @scratch_scope()
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the raw ledger, and return the cleaned ledger as written."""
@@ -83,8 +87,21 @@ def merge_ledger_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid rows of the warehouse and its KPI view as a new database, and return control totals."""
-    warehouse = read_tables(spark, data_dir, TABLES)
-    return publishing.publish(spark, warehouse, f"sales_{uuid4().hex[:12]}", new_folder(spark, "database"))
+    return _publish(spark, data_dir, new_folder(spark, "database"))
+
+
+def report_published_period(
+    spark: SparkSession, data_dir: str, first_day: date = date(2020, 10, 1), last_day: date = date(2020, 12, 31)
+) -> DataFrame:
+    """Publish the warehouse, and report from it a period's daily sales beside those of the year before."""
+    location = new_folder(spark, "database")
+    _publish(spark, data_dir, location)
+    return period_report.daily_sales(spark, location, first_day, last_day)
+
+
+def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the warehouse with duplicate products, segments and countries merged, and return the members left."""
+    return merging.run_member_merge(spark, data_dir, new_folder(spark, "merged-members"))
 
 
 def load_sales_feed(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:

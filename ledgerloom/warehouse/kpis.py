@@ -13,6 +13,7 @@ from ledgerloom.sources.scratch import stage
 from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, Tables, largest_first
 
 VIEW_NAME = "sales_kpis"
+MERGED_VIEW_NAME = "sales_kpis_merged_names"
 VIEW_GRAIN = ("year", "month_name", "segment_name", "country_name", "product_name")
 # A fact row needs a parent in each of these to be in the view. The discount band plays no part.
 VIEW_DIMENSIONS = ("dim_date", "dim_segment", "dim_country", "dim_product")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.warehouse import audits, feed, kpis, reports
-from ledgerloom.warehouse.kpis import VIEW_NAME, VIEW_TABLES
+from ledgerloom.warehouse.kpis import MERGED_VIEW_NAME, VIEW_NAME, VIEW_TABLES
 from ledgerloom.warehouse.returns import match_returns
 from ledgerloom.warehouse.schema import DIMENSION_KEYS, FACT, NATURAL_KEYS, TABLES
 from ledgerloom.warehouse.store import WarehouseStore
@@ -111,6 +111,13 @@ def sales_kpis_by_folded_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_view(kpis.merge_lookalike_names(read_tables(spark, data_dir, VIEW_TABLES)))
 
 
+def sales_kpis_merged_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPIs regardless of case and accents, registered for SQL as the view `sales_kpis_merged_names`."""
+    view = sales_kpis_by_folded_name(spark, data_dir)
+    view.createOrReplaceTempView(MERGED_VIEW_NAME)
+    return view
+
+
 def sales_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales KPIs with subtotals from year through quarter and region down to country."""
     return kpis.kpi_rollup(read_tables(spark, data_dir, VIEW_TABLES))

@@ -44,7 +44,7 @@ def test_published_tables_break_no_rule_and_a_rerun_leaves_them(spark, sample_di
     declared = spark.sql("DESCRIBE published_twice.dim_discount_band").take(4)
     assert [row.data_type for row in declared] == ["bigint", "varchar(20)", "decimal(5,2)", "decimal(5,2)"]
     files = published[FACT].groupBy(F.input_file_name()).agg((F.max("date_key") - F.min("date_key")).alias("span"))
-    assert published[FACT].columns == warehouse[FACT].columns and files.where("span > 1130").isEmpty()
+    assert published[FACT].columns == warehouse[FACT].columns and files.where("span > 30").isEmpty()
     quarantine = spark.read.parquet(str(tmp_path / "quarantine" / FACT))
     assert quarantine.count() == totals.where(F.col("table_name") == FACT).first().rejected_rows
     with pytest.raises(JobError, match="already exists outside"):
@@ -65,6 +65,11 @@ def test_the_kpi_view_can_be_queried_by_name(spark, awkward_dir):
     assert_same_rows(spark.sql("SELECT * FROM sales_kpis"), stated(awkward_dir, "sales_kpi_view"))
 
 
+def test_the_view_with_merged_names_can_be_queried_by_name(spark, awkward_dir):
+    queries.sales_kpis_merged_names(spark, awkward_dir)
+    assert_same_rows(spark.sql("SELECT * FROM sales_kpis_merged_names"), stated(awkward_dir, "sales_kpis_merged_names"))
+
+
 def test_a_load_stopped_before_the_fact_is_finished_once(spark, awkward_dir, warehouse, store, monkeypatch):
     feed = read_table(spark, awkward_dir, "sales_feed")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
