@@ -1,8 +1,9 @@
 """DataFrame plumbing that the corpus operators share."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.scratch import stage
@@ -11,19 +12,25 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BITMAP_WORDS = 2**19
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting this value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
+
+
 def stage_and_release(rows: DataFrame, label: str) -> DataFrame:
     """Stage a table, and have Spark free the shuffle files behind it now instead of at some garbage collection.
 
     A job then needs the disk of its largest step, not of all its steps together.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         return stage(rows, label)
-    finally:
-        if before != "true":
-            conf.set(_RELEASE_SHUFFLES, before)
 
 
 def thin_out(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

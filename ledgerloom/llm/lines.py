@@ -4,6 +4,9 @@ Lines are normalised and given a 64-bit SimHash of their distinct words. Cut int
 in at most d bits agree on all but d of the blocks, so each such choice of blocks is a join key. See Manku,
 Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007).
 
+Those keys gather large families of close variants cheaply, but miss most similar pairs. The search in
+`edit_candidates`, which misses none, then supplies the pairs that no family holds yet.
+
 A line is named by the struct of its document and its number there, so the lowest name is the first occurrence.
 """
 
@@ -13,9 +16,11 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.edit_candidates import candidate_pairs
 from ledgerloom.llm.frames import stage_and_release, thin_out, unwrap, wrap
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.sizing import partitions_for
 from ledgerloom.sources.scratch import keep_as_table, scratch_scope, stage
 
 _BITS = 64
@@ -27,10 +32,10 @@ _BANDS = (32, 256, 2048, 2**31 - 1)
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Two lines are linked if their SimHashes agree on all but `max_distance` of `blocks` blocks, which any two
-    within `max_distance` bits do, and their edit similarity is at least `min_similarity`.
+    """Two lines are linked if their edit similarity is at least `min_similarity`.
 
-    The defaults give six keys of 32 bits. Beyond some billions of distinct lines, raise `blocks` for longer keys.
+    Lines whose SimHashes agree on all but `max_distance` of `blocks` blocks are tried first. The defaults give six
+    keys of 32 bits. These two settings change the work done, never the result.
     """
 
     min_similarity: float = 0.85
@@ -132,26 +137,24 @@ def _pick_lines(text: Column | str, numbers: Column | str) -> Column:
 def _links(documents: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Enough links between similar lines to connect all that every link would.
 
-    In each bucket, lines are first compared with its first line, the pivot. Those that match it are connected
-    and need no comparing with each other, so a large family of variants costs one comparison per line. Only
-    the strays that do not match are compared with the rest of their bucket.
+    In each bucket, lines are first compared with its first line, the pivot. Those that this connects are a
+    family and need no comparing with each other. All lines then take part in the search between families.
     """
     keys = [F.xxhash64(F.lit(index), F.col("simhash").bitwiseAND(mask)) for index, mask in enumerate(matching.masks())]
-    keyed = lines.select("line", "length", F.explode(F.array(*keys)).alias("bucket"))
+    keyed = lines.select("line", F.explode(F.array(*keys)).alias("bucket"))
     shared = stage_and_release(keyed.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), "buckets")
     members = stage_and_release(keyed.join(shared.hint("shuffle_hash"), "bucket", "left_semi"), "members")
-    texts = stage_and_release(_normal_texts(documents, members), "line-texts")
+    texts = stage_and_release(_normal_texts(documents, lines), "line-texts")
 
     pivots = stage(members.groupBy("bucket").agg(F.min("line").alias("other")), "pivots")
-    followers = stage(lookup(members, pivots, ["bucket"]).where(F.col("line") != F.col("other")), "followers")
+    followers = lookup(members, pivots, ["bucket"]).where(F.col("line") != F.col("other"))
     to_pivots = _verify(followers, texts, matching)
 
-    strays = followers.join(to_pivots, ["line", "other"], "left_anti").select("bucket", "line", "length")
-    strays = stage(strays.toDF("bucket", "other", "other_length"), "strays")
-    near_in_length = F.abs(F.col("length") - F.col("other_length")) <= matching.allowed_edits("length", "other_length")
-    rest = followers.drop("other").join(strays, "bucket").where(near_in_length & (F.col("line") != F.col("other")))
-    rest = rest.select(F.greatest("line", "other").alias("line"), F.least("line", "other").alias("other"))
-    return to_pivots.union(_verify(rest, texts, matching))
+    families = connected_components(to_pivots).toDF("line", "other")
+    family = F.xxhash64(F.coalesce("other", "line")).alias("family")
+    allowed = matching.allowed_edits(F.length("normal"), F.length("normal")).alias("allowed")
+    searched = texts.join(families, "line", "left").select("line", "normal", family, allowed)
+    return families.union(_verify(candidate_pairs(searched), texts, matching))
 
 
 def _normal_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -177,6 +180,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataF
         proofs.append(f"(allowed > {tried} AND levenshtein(normal, other_normal, least({band}, allowed)) >= 0)")
     links = (
         lookup(pairs, texts.toDF("other", "other_normal"), ["other"])
+        .repartition(partitions_for(texts), "line")
         .join(texts, "line")
         .withColumn("allowed", matching.allowed_edits(F.length("normal"), F.length("other_normal")))
         .where(" OR ".join(proofs))

@@ -2,12 +2,13 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import edit_candidates
 from ledgerloom.llm.lines import LineMatching, fingerprint_lines, remove_similar_lines
 from ledgerloom.llm.queries import deduplicated_lines, read_corpus_table
 from tests.llm.support import altered, by_id, documents, lowest_connected, prose
@@ -18,6 +19,17 @@ def normal(line):
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
+def firsts_of_all_pairs(lines, min_similarity):
+    """The first index of each connected group of ASCII lines, by edit similarity alone."""
+    statement = """
+        WITH lines AS (SELECT unnest($1) AS line, unnest(range(len($1))) AS id)
+        SELECT a.id, b.id FROM lines a JOIN lines b ON a.id < b.id
+        WHERE 1 - levenshtein(a.line, b.line) / greatest(len(a.line), len(b.line)) >= $2
+    """
+    links = duckdb.execute(statement, [lines, min_similarity - 1e-12]).fetchall()
+    return sorted(set(lowest_connected(range(len(lines)), links).values()))
+
+
 def test_simhash_is_the_majority_of_the_distinct_words(spark):
     words = ["kalo", "mi", "nupe", "rasi"]
     hashes = spark.range(1).select(*(F.xxhash64(F.lit(text)) for text in [*words, "kalo mi kalo nupe rasi"])).first()
@@ -43,25 +55,36 @@ def test_groups_equal_those_of_all_pairs(spark_at_scale, matching):
             lines += [words := altered(chance, words, 1), altered(chance, words, 1)]
     lines = [" ".join(words) for words in chance.choices(lines, k=300)]
     table = documents(spark_at_scale, [(doc_id, "\n".join(lines[5 * doc_id :][:5])) for doc_id in range(60)])
-    simhash = [row.simhash for row in fingerprint_lines(table).orderBy("line").collect()]
-    masks = matching.masks()
-    pairs = [
-        pair
-        for pair in combinations(range(300), 2)
-        if any(not (simhash[pair[0]] ^ simhash[pair[1]]) & mask for mask in masks)
-    ]
-    sides = [[lines[pair[side]] for pair in pairs] for side in (0, 1)]
-    statement = "SELECT 1 - levenshtein(a, b) / greatest(len(a), len(b)) FROM (SELECT unnest(?) AS a, unnest(?) AS b)"
-    similarities = duckdb.execute(statement, sides).fetchall()
-    links = [
-        pair for pair, (value,) in zip(pairs, similarities, strict=True) if value >= matching.min_similarity - 1e-12
-    ]
-    firsts = sorted(set(lowest_connected(range(300), links).values()))
+    firsts = firsts_of_all_pairs(lines, matching.min_similarity)
     result = remove_similar_lines(table, matching).orderBy("doc_id").collect()
     assert [line for row in result for line in row.text.splitlines()] == [lines[first] for first in firsts]
     assert len(firsts) < 0.8 * len(set(lines))
 
 
+@pytest.mark.parametrize("percent", [15, 40])
+def test_edits_of_any_kind_link_up_to_the_threshold_and_no_further(spark_at_scale, monkeypatch, percent):
+    monkeypatch.setattr(edit_candidates, "TILE_CHARACTERS", 4000)
+    # Made-up lines, each with a copy that is corrupted on purpose: evenly, at the start, or at random.
+    chance, lines = random.Random(9), []
+    for length, edit, excess in product((7, 13, 20, 41, 80, 200), ("z", "", "z{}"), (0, 1)):
+        count = length * percent // 100 + excess
+        even = [number * length // count for number in range(count)]
+        for places in (even, range(count), chance.sample(range(length), count)):
+            line = "".join(prose(chance, length))[:length]
+            lines += [line, "".join(edit.format(old) if place in places else old for place, old in enumerate(line))]
+    matching = LineMatching(1 - percent / 100)
+    result = remove_similar_lines(documents(spark_at_scale, enumerate(lines)), matching)
+    kept = sorted(row.doc_id for row in result.collect() if row.text)
+    assert kept == firsts_of_all_pairs(lines, matching.min_similarity)
+
+
+def test_edits_count_characters_however_they_are_encoded(spark):
+    # Made-up lines of 40 letters beyond the basic plane, with six and seven of them replaced.
+    line = "".join(chr(0x20000 + number) for number in range(40))
+    result = remove_similar_lines(documents(spark, enumerate([line, "é" * 6 + line[6:], line[:-7] + "a" * 7])))
+    assert [row.n_removed for row in result.orderBy("doc_id").collect()] == [0, 1, 0]
+
+
 def test_sample_keeps_no_line_twice_and_most_distinct_ones(spark, sample_dir):
     def lines(table):
         return [form for row in records(table) for line in row["text"].split("\n") if (form := normal(line))]
