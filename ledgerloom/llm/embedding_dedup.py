@@ -102,7 +102,6 @@ class Quantiser:
 def embedding_components(
     embeddings: DataFrame,
     threshold: float = 0.95,
-    deviations: float = 4.0,
     subspaces: int = 8,
     sample_rows: int = 16_384,
     seed: int = 0,
@@ -112,9 +111,8 @@ def embedding_components(
     Returns per row: `vec_id`, `n_links` to other ids, `component_id`, the smallest id reachable, and whether
     that is its own, as `kept`. The quantiser is fitted on at most `sample_rows` rows, and indexes all.
 
-    Two linked vectors are at most r apart, and along any one direction typically r / sqrt(dimension). Probes
-    suffice for pairs that lie up to `deviations` times that far apart across the border of their lists; from
-    sqrt(dimension) on, no link can be missed. The table distances allow for each code's error and lose none.
+    Two linked vectors are at most r apart, so one of them lies within r / 2 of the border between their lists.
+    Probes reach that far, and the table distances allow for each code's error, so no link is missed.
 
     Equal vectors are compared once and counted with their number. Rows that `usable_vectors` leaves out link
     with nothing; a null vec_id has a null component and is kept. Rows that share an id are one vector, the
@@ -130,7 +128,7 @@ def embedding_components(
         sample = unit(as_matrix(sample_vectors(distinct, total, sample_rows, seed)["vector"]))
         lists = max(min(isqrt(total), len(sample) // _SAMPLE_ROWS_PER_LIST), 1)
         # Whichever of a pair is nearer to the border finds the other, so each needs only half the reach.
-        reach = _radius(threshold) * min(deviations / sqrt(sample.shape[1]), 1) / 2
+        reach = _radius(threshold) / 2
         links = _links(distinct.drop("digest"), Quantiser.fit(sample, lists, subspaces), threshold, reach)
 
     outcomes = stage(

@@ -94,6 +94,13 @@ def test_links_near_the_threshold_in_a_hot_list(spark_at_scale, monkeypatch):
     assert sorted(result.collect()) == expected_groups(vectors)
 
 
+def test_links_between_vectors_that_vary_in_few_of_their_dimensions(spark):
+    varying = np.random.default_rng(5).normal(size=(300, 3)).astype(np.float32)
+    vectors = np.pad(varying, ((0, 0), (0, 253))).astype(float)
+    result = embedding_components(embeddings(spark, enumerate(vectors.tolist())))
+    assert sorted(result.collect()) == expected_groups(vectors)
+
+
 def test_table_distances_are_off_by_no_more_than_the_coding_error():
     vectors = unit(clustered(4))
     quantiser = Quantiser.fit(vectors[:600], lists=1, subspaces=8)
