@@ -22,6 +22,17 @@ def altered(chance: random.Random, words: list[str], changes: int) -> list[str]:
     return [replaced.get(position, word) for position, word in enumerate(words)]
 
 
+def lines_with_edited_copies(count: int) -> tuple[list[str], list[str]]:
+    """Unrelated made-up lines of 300 characters, and for each a copy with 30 of them corrupted on purpose."""
+    chance = random.Random(12)
+    lines = ["".join(prose(chance, 300))[:300] for _ in range(count)]
+    edits = [set(chance.sample(range(300), 30)) for _ in lines]
+    return lines, [
+        "".join("z" if place in places else old for place, old in enumerate(line))
+        for line, places in zip(lines, edits, strict=True)
+    ]
+
+
 def documents(spark, rows, more: str = ""):
     """A table of (doc_id, text, ...) rows in three partitions."""
     return literal_table(spark, rows, f"doc_id long, text string{more and ', ' + more}").repartition(3)

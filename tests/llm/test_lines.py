@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import edit_candidates
 from ledgerloom.llm.lines import LineMatching, fingerprint_lines, remove_similar_lines
 from ledgerloom.llm.queries import deduplicated_lines, read_corpus_table
-from tests.llm.support import altered, by_id, documents, lowest_connected, prose
-from tests.support import records
+from tests.llm.support import altered, by_id, documents, lines_with_edited_copies, lowest_connected, prose
+from tests.support import records, shuffle_sizes
 
 
 def normal(line):
@@ -78,6 +78,16 @@ def test_edits_of_any_kind_link_up_to_the_threshold_and_no_further(spark_at_scal
     assert kept == firsts_of_all_pairs(lines, matching.min_similarity)
 
 
+def test_the_search_shuffles_little_more_than_the_text_at_a_time(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(edit_candidates, "TILE_CHARACTERS", 6000)
+    originals, copies = lines_with_edited_copies(400)
+    table = documents(spark_at_scale, enumerate(originals + copies))
+    with shuffle_sizes(spark_at_scale) as sizes:
+        result = remove_similar_lines(table).collect()
+    assert sorted(row.text for row in result if row.text) == sorted(originals)
+    assert 0 < max(sizes) < 4 * sum(map(len, originals + copies))
+
+
 def test_edits_count_characters_however_they_are_encoded(spark):
     # Made-up lines of 40 letters beyond the basic plane, with six and seven of them replaced.
     line = "".join(chr(0x20000 + number) for number in range(40))

@@ -1,10 +1,14 @@
 """Helpers for the tests: comparing tables, running SQL statements on DuckDB, and stopping jobs."""
 
 import io
+import json
 import math
 import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import zstandard
@@ -77,13 +81,38 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
-def executed_operators(spark):
-    """The operators of every plan that the session has run, staged and written work included, from its event log."""
+def _logged_events(spark):
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.zstd.inprogress")
     with log.open("rb") as file:
-        events = io.BufferedReader(zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True))
-        return {name.decode() for event in events for name in re.findall(rb'"nodeName":"(\w+)', event)}
+        yield from io.BufferedReader(zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True))
+
+
+def executed_operators(spark):
+    """The operators of every plan that the session has run, staged and written work included, from its event log."""
+    return {name.decode() for event in _logged_events(spark) for name in re.findall(rb'"nodeName":"(\w+)', event)}
+
+
+@contextmanager
+def shuffle_sizes(spark):
+    """A list that, after the block, holds the bytes of shuffle files written by each action within it."""
+    tag, sizes = uuid4().hex, []
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield sizes
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    actions, written = {}, Counter()
+    for line in _logged_events(spark):
+        if line.startswith(b'{"Event":"SparkListenerJobStart"') and tag.encode() in line:
+            job = json.loads(line)
+            actions |= dict.fromkeys(job["Stage IDs"], job["Properties"].get("spark.sql.execution.id"))
+        elif actions and line.startswith(b'{"Event":"SparkListenerStageCompleted"'):
+            stage = json.loads(line)["Stage Info"]
+            for metric in stage["Accumulables"]:
+                if metric["Name"] == "internal.metrics.shuffle.write.bytesWritten" and stage["Stage ID"] in actions:
+                    written[actions[stage["Stage ID"]]] += int(metric["Value"])
+    sizes.extend(written.values())
 
 
 class Stopped(Exception):
