@@ -33,6 +33,12 @@ def lines_with_edited_copies(count: int) -> tuple[list[str], list[str]]:
     ]
 
 
+def incompressible_texts(count: int) -> list[str]:
+    """Unrelated made-up texts of five random lines, which take as many bytes in a shuffle as they have characters."""
+    chance = random.Random(13)
+    return ["\n".join(chance.randbytes(500).hex() for _ in range(5)) for _ in range(count)]
+
+
 def documents(spark, rows, more: str = ""):
     """A table of (doc_id, text, ...) rows in three partitions."""
     return literal_table(spark, rows, f"doc_id long, text string{more and ', ' + more}").repartition(3)
