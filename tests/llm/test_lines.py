@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import edit_candidates
 from ledgerloom.llm.lines import LineMatching, fingerprint_lines, remove_similar_lines
 from ledgerloom.llm.queries import deduplicated_lines, read_corpus_table
-from tests.llm.support import altered, by_id, documents, lines_with_edited_copies, lowest_connected, prose
+from ledgerloom.sources.scratch import stage
+from tests.llm.support import (
+    altered,
+    by_id,
+    documents,
+    incompressible_texts,
+    lines_with_edited_copies,
+    lowest_connected,
+    prose,
+)
 from tests.support import records, shuffle_sizes
 
 
@@ -88,6 +97,15 @@ def test_the_search_shuffles_little_more_than_the_text_at_a_time(spark_at_scale,
     assert 0 < max(sizes) < 4 * sum(map(len, originals + copies))
 
 
+def test_no_step_shuffles_the_texts_more_than_twice(spark_at_scale):
+    texts = incompressible_texts(60)
+    table = stage(documents(spark_at_scale, enumerate(texts)), "documents")
+    with shuffle_sizes(spark_at_scale) as sizes:
+        result = remove_similar_lines(table).collect()
+    assert [row.text for row in sorted(result)] == texts
+    assert 0 < max(sizes) < 2.5 * sum(map(len, texts))
+
+
 def test_edits_count_characters_however_they_are_encoded(spark):
     # Made-up lines of 40 letters beyond the basic plane, with six and seven of them replaced.
     line = "".join(chr(0x20000 + number) for number in range(40))
