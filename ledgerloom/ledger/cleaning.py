@@ -20,6 +20,7 @@ from ledgerloom.ledger.schema import AMOUNTS, ANONYMOUS, FLAGS, REGION_SPELLINGS
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.screening import REASONS, with_reasons
 from ledgerloom.operators.sizing import use_all_cores
+from ledgerloom.session import compilable_code
 from ledgerloom.sources.csv_files import FAULTY_RECORD, RECORD_FAULT, RECORD_FAULTS
 from ledgerloom.sources.scratch import stage
 
@@ -106,7 +107,8 @@ def split_readable(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> tupl
     is_rejected = ~F.col(IS_READABLE)
     # As one mostly null text, the rejects' fields cost the other rows far less than a column each.
     keyed_if_rejected = F.when(is_rejected, F.to_json(AS_KEYED))
-    screened = stage(screen(raw, rules).withColumn(AS_KEYED, keyed_if_rejected), "screened")
+    with compilable_code(raw.sparkSession):
+        screened = stage(screen(raw, rules).withColumn(AS_KEYED, keyed_if_rejected), "screened")
     reasons = {f"{fault.problem}:{fault.column}": fault.holds for fault in faults() if fault.fatal}
     rejects = (
         screened.where(is_rejected)

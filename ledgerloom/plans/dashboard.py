@@ -14,7 +14,7 @@ from ledgerloom.functions.parsing import MISSING_TOKENS
 from ledgerloom.ledger.cleaning import type_handover
 from ledgerloom.ledger.repairs import BY_FIRST_DATE
 from ledgerloom.ledger.schema import LEDGER_COLUMNS
-from ledgerloom.session import run_concurrently
+from ledgerloom.session import compilable_code, run_concurrently
 from ledgerloom.sources.csv_files import RECORD_FAULT, read_text_csv, write_csv
 from ledgerloom.sources.files import replacing
 from ledgerloom.sources.scratch import scratch_scope, stage
@@ -37,7 +37,8 @@ def read_cleaned_ledger(
     order = "line_no" if "line_no" in text.columns else _ON_FILE
     position = [F.col(order).try_cast("bigint")] if order in text.columns else []
     typed = type_handover(text.select(*position, *LEDGER_COLUMNS, RECORD_FAULT), missing_tokens, date_pattern, order)
-    ledger = stage(typed.drop(_ON_FILE), "ledger")
+    with compilable_code(spark):
+        ledger = stage(typed.drop(_ON_FILE), "ledger")
     if faulty := ledger.dropna(subset=RECORD_FAULT).count():
         raise InputError(f"{path} has {faulty} records with an unclosed quote or with more fields than its header")
     return ledger.drop(RECORD_FAULT)

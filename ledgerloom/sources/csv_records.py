@@ -48,9 +48,10 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
         *(F.max(f"record{case}").alias(f"records{case}") for case in (0, 1)),
     )
     # One row per split, as in the list of tasks that Spark itself keeps.
+    splits = sorted(summaries.collect())
     layout = literal_table(
         spark,
-        _lay_out(sorted(summaries.collect())),
+        _lay_out(splits),
         "file string, start long, inside boolean, before long, header_at long, cut_off long",
     )
 
@@ -59,7 +60,9 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
 
     placed, number = lookup(lines, layout, _SPLIT), F.col("before") + actual("record")
     is_header = F.col("position").eqNullSafe(F.col("header_at"))
-    headers = placed.where(is_header)
+    # This bound lets the scan skip all but the first page of each split.
+    is_early = F.col("position") <= max((split.first_filled or 0 for split in splits), default=0)
+    headers = placed.where(is_early & is_header)
     first, last, is_open = headers.agg(F.min(_bare("line")), F.max(_bare("line")), F.max("state0")).first()
     if first != last or is_open:
         raise InputError(f"{path}: a header does not conform to the others, or leaves a quote open")

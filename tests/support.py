@@ -81,6 +81,15 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def fused_method_sizes(table):
+    """The bytes of the longest method of each stage that the table's session would now run fused."""
+    spark = table.sparkSession
+    debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package")
+    stages = debug.codegenStringSeq(table._jdf.queryExecution().executedPlan())
+    sizes = (stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size()))
+    return [size for size in sizes if size <= int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))]
+
+
 def _logged_events(spark):
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.zstd.inprogress")

@@ -5,6 +5,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import measures
@@ -17,7 +18,7 @@ from ledgerloom.plans.end_to_end import run_ledger_to_dashboard
 from ledgerloom.plans.history import LedgerHistory
 from ledgerloom.sources.scratch import literal_table
 from ledgerloom.sources.tables import read_table
-from tests.support import Stopped, assert_same_rows, data_files, stated, stop
+from tests.support import Stopped, assert_same_rows, data_files, fused_method_sizes, stated, stop
 
 # Made up for the tests, with deliberately garbled values. The last three records are unreadable.
 LEDGER = """\
@@ -222,3 +223,20 @@ def test_history_takes_a_ledger_once_and_rewrites_nothing(spark, awkward_dir, tm
     assert seeded.items() <= data_files(tmp_path).items()
     fatal_lines = {row["line_no"] for row in stated(awkward_dir, "validate_raw_ledger") if row["fatal"]}
     assert sorted(row.line_no for row in history.quarantine.read().collect()) == sorted(fatal_lines)
+
+
+def test_an_untuned_session_parses_in_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    session, sizes, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def measured_write(writer, *arguments, **options):
+        sizes.extend(fused_method_sizes(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
+    (path := tmp_path / "ledger.csv").write_text("\n".join(LEDGER.splitlines()[:5]))
+    readable, _ = split_readable(cleaning.read_raw_ledger(session, str(path)))
+    assert readable.count() == dashboard.read_cleaned_ledger(session, str(path)).count() == 4
+    assert 0 < max(sizes) <= 8000
+    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "65535"
