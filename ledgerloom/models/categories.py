@@ -39,7 +39,8 @@ def fit_category_model(known: DataFrame, path: str) -> str | None:
     """Learn from rows that have a category, save the model at a new path, and return the commonest category."""
     categories = stage(known.groupBy("product_category").count(), "categories")
     count, commonest = categories.agg(F.count("*"), _commonest()).first()
-    rows = with_inputs(known, _numbers())
+    # Staged, the inputs serve every pass, and even a constant category stays a key to join on.
+    rows = stage(with_inputs(known, _numbers()).select("product_category", *input_names(_numbers())), "known")
     if count:
         ranked = number_rows(categories, [F.desc("count"), "product_category"], "rank", start=0)
         labels = ranked.select("product_category", (F.col("rank") % _TREE_LABELS).alias("label"))
