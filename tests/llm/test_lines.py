@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import edit_candidates
 from ledgerloom.llm.lines import LineMatching, fingerprint_lines, remove_similar_lines
 from ledgerloom.llm.queries import deduplicated_lines, read_corpus_table
-from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.scratch import literal_table, stage
 from tests.llm.support import (
     altered,
     by_id,
@@ -21,7 +21,7 @@ from tests.llm.support import (
     lowest_connected,
     prose,
 )
-from tests.support import records, shuffle_sizes
+from tests.support import records, rows_made, shuffle_sizes
 
 
 def normal(line):
@@ -97,6 +97,51 @@ def test_the_search_shuffles_little_more_than_the_text_at_a_time(spark_at_scale,
     assert 0 < max(sizes) < 4 * sum(map(len, originals + copies))
 
 
+def test_more_tiles_and_repeated_words_do_not_multiply_the_seeds(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(edit_candidates, "TILE_CHARACTERS", 12_000)
+    originals, copies = lines_with_edited_copies(400)
+    # Made-up junk: lines of one word, of which the first is too short to resemble the others.
+    junk = [" ".join(["of"] * count) for count in (5, 1000, 1010, 1020)]
+    with rows_made(spark_at_scale) as rows:
+        result = remove_similar_lines(documents(spark_at_scale, enumerate(originals + copies + junk))).collect()
+    assert sorted(row.text for row in result if row.text) == sorted(originals + junk[:2])
+    assert 0 < sum(rows) < 25 * sum(map(len, originals + copies + junk))
+
+
+@pytest.mark.parametrize(("percent", "tile_characters"), [(15, 1500), (15, 10**6), (5, 3000), (45, 10_000)])
+def test_the_search_finds_every_pair_however_it_is_tiled(spark_at_scale, monkeypatch, percent, tile_characters):
+    monkeypatch.setattr(edit_candidates, "TILE_CHARACTERS", tile_characters)
+    monkeypatch.setattr(edit_candidates, "_MOST_HASH_PARTS", 2)
+    monkeypatch.setattr(edit_candidates, "_SMALLEST_WAVE", 1000)
+    # Made-up lines, some of one repeated word, with copies that are corrupted on purpose in one stretch.
+    chance, lines = random.Random(14), []
+    for number in range(600):
+        length = chance.randint(7, 200)
+        line = "".join(prose(chance, 1) * length if number % 5 == 0 else prose(chance, length))[:length]
+        count = length * percent // 100
+        start = chance.randint(0, length - count)
+        stretch = chance.choice([range(start, length), range(start + count), range(0, length, 100 // percent)])
+        places, edits = chance.sample(stretch, count), chance.sample(["z", "", "z{}"], chance.randint(1, 3))
+        edited = (chance.choice(edits).format(old) if place in places else old for place, old in enumerate(line))
+        lines += [line, "".join(edited)]
+    statement = """
+        WITH lines AS (SELECT unnest($1) AS line, unnest(range(len($1))) AS id)
+        SELECT a.id, b.id FROM lines a JOIN lines b ON a.id < b.id
+        WHERE CASE WHEN 100 * abs(len(a.line) - len(b.line)) <= $2 * greatest(len(a.line), len(b.line))
+            THEN 100 * levenshtein(a.line, b.line) <= $2 * greatest(len(a.line), len(b.line)) END
+    """
+    similar = set(duckdb.execute(statement, [lines, percent]).fetchall())
+    letters = str.maketrans("aez", "äéж")
+    rows = [(number, number, line.translate(letters), len(line)) for number, line in enumerate(lines)]
+    table, found = literal_table(spark_at_scale, rows, "id long, family long, normal string, length int"), []
+    edit_candidates.search_pairs(
+        table, lambda length: F.floor(length * percent / 100), lambda pairs: found.extend(pairs.collect())
+    )
+    assert len(similar) >= 600
+    missed = similar - {tuple(sorted(pair)) for pair in found}
+    assert not [pair for pair in missed if lines[pair[0]] != lines[pair[1]]]
+
+
 def test_no_step_shuffles_the_texts_more_than_twice(spark_at_scale):
     texts = incompressible_texts(60)
     table = stage(documents(spark_at_scale, enumerate(texts)), "documents")

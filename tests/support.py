@@ -102,9 +102,18 @@ def executed_operators(spark):
     return {name.decode() for event in _logged_events(spark) for name in re.findall(rb'"nodeName":"(\w+)', event)}
 
 
-@contextmanager
 def shuffle_sizes(spark):
     """A list that, after the block, holds the bytes of shuffle files written by each action within it."""
+    return _metric_by_action(spark, "internal.metrics.shuffle.write.bytesWritten")
+
+
+def rows_made(spark):
+    """A list that, after the block, holds the rows that all operators of each action within it put out."""
+    return _metric_by_action(spark, "number of output rows")
+
+
+@contextmanager
+def _metric_by_action(spark, name):
     tag, sizes = uuid4().hex, []
     spark.sparkContext.addJobTag(tag)
     try:
@@ -119,7 +128,7 @@ def shuffle_sizes(spark):
         elif actions and line.startswith(b'{"Event":"SparkListenerStageCompleted"'):
             stage = json.loads(line)["Stage Info"]
             for metric in stage["Accumulables"]:
-                if metric["Name"] == "internal.metrics.shuffle.write.bytesWritten" and stage["Stage ID"] in actions:
+                if metric["Name"] == name and stage["Stage ID"] in actions:
                     written[actions[stage["Stage ID"]]] += int(metric["Value"])
     sizes.extend(written.values())
 
