@@ -21,7 +21,7 @@ from tests.llm.support import (
     lowest_connected,
     prose,
 )
-from tests.support import records, rows_made, shuffle_sizes
+from tests.support import fused_method_sizes, records, rows_made, shuffle_sizes
 
 
 def normal(line):
@@ -39,6 +39,16 @@ def firsts_of_all_pairs(lines, min_similarity):
     return sorted(set(lowest_connected(range(len(lines)), links).values()))
 
 
+def candidate_batches(spark, lines):
+    """The pairs of indices that the search proposes at a similarity of 0.85, batch by batch."""
+    rows = [(number, number, line, len(line)) for number, line in enumerate(lines)]
+    table, batches = literal_table(spark, rows, "id long, family long, normal string, length int"), []
+    edit_candidates.search_pairs(
+        table, lambda length: F.floor(length * 15 / 100), lambda pairs: batches.append(pairs.collect())
+    )
+    return [{tuple(sorted(pair)) for pair in batch} for batch in batches]
+
+
 def test_simhash_is_the_majority_of_the_distinct_words(spark):
     words = ["kalo", "mi", "nupe", "rasi"]
     hashes = spark.range(1).select(*(F.xxhash64(F.lit(text)) for text in [*words, "kalo mi kalo nupe rasi"])).first()
@@ -142,6 +152,29 @@ def test_the_search_finds_every_pair_however_it_is_tiled(spark_at_scale, monkeyp
     assert not [pair for pair in missed if lines[pair[0]] != lines[pair[1]]]
 
 
+def test_a_shared_seed_with_too_many_edits_after_it_makes_no_candidate(spark):
+    # Made-up lines: the second only begins like the first, the third is a copy that is corrupted on purpose.
+    chance = random.Random(15)
+    line, unrelated = ("".join(chance.choices("abcdefghijklmnopqrstuvwxy", k=200)) for _ in range(2))
+    lookalike = line[:9] + "zzz" + line[12:15] + "zzz" + line[18:30] + unrelated[30:]
+    assert candidate_batches(spark, [line, lookalike, "z" * 30 + line[30:]]) == [{(0, 2)}]
+
+
+def test_the_search_runs_in_methods_that_the_jvm_compiles(spark, monkeypatch):
+    session, sizes = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+
+    def measured(rows, label):
+        sizes.extend(fused_method_sizes(rows))
+        return stage(rows, label)
+
+    monkeypatch.setattr(edit_candidates, "stage_and_release", measured)
+    originals, copies = lines_with_edited_copies(1)
+    assert candidate_batches(session, originals + copies) == [{(0, 1)}]
+    assert 0 < max(sizes) <= 8000
+
+
 def test_no_step_shuffles_the_texts_more_than_twice(spark_at_scale):
     texts = incompressible_texts(60)
     table = stage(documents(spark_at_scale, enumerate(texts)), "documents")
