@@ -175,6 +175,15 @@ def test_the_search_runs_in_methods_that_the_jvm_compiles(spark, monkeypatch):
     assert 0 < max(sizes) <= 8000
 
 
+def test_the_texts_of_a_batch_are_well_below_those_of_the_corpus(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(edit_candidates, "TILE_CHARACTERS", 40_000)
+    monkeypatch.setattr(edit_candidates, "_SMALLEST_WAVE", 1)
+    originals, copies = lines_with_edited_copies(100)
+    batches = candidate_batches(spark_at_scale, originals + copies)
+    assert set().union(*batches) >= {(number, number + 100) for number in range(100)}
+    assert 2 * max(map(len, batches)) <= 0.75 * len(originals + copies)
+
+
 def test_no_step_shuffles_the_texts_more_than_twice(spark_at_scale):
     texts = incompressible_texts(60)
     table = stage(documents(spark_at_scale, enumerate(texts)), "documents")
