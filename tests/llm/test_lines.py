@@ -21,7 +21,7 @@ from tests.llm.support import (
     lowest_connected,
     prose,
 )
-from tests.support import fused_method_sizes, records, rows_made, shuffle_sizes
+from tests.support import fused_method_sizes, physical_plan, records, rows_made, shuffle_sizes
 
 
 def normal(line):
@@ -175,6 +175,26 @@ def test_the_search_runs_in_methods_that_the_jvm_compiles(spark, monkeypatch):
     assert 0 < max(sizes) <= 8000
 
 
+def test_a_wave_is_planned_once_and_after_earlier_garbage_has_gone(spark, monkeypatch):
+    jvm, settings, waves = spark._jvm, spark.conf.getAll, []
+    garbage = jvm.Object()
+    watched = jvm.java.lang.ref.WeakReference(garbage)
+    # Like the plan of a finished wave, the object has outlived a collection by the time it is dropped.
+    jvm.System.gc()
+    spark.sparkContext._gateway._gateway_client.garbage_collect_object(garbage._target_id, False)
+
+    def watching(rows, label):
+        if label == "matches":
+            waves.append({"replanned": "AdaptiveSparkPlan" in physical_plan(rows), "freed": watched.refersTo(None)})
+        return stage(rows, label)
+
+    monkeypatch.setattr(edit_candidates, "stage_and_release", watching)
+    originals, copies = lines_with_edited_copies(1)
+    assert candidate_batches(spark, originals + copies) == [{(0, 1)}]
+    assert waves == [{"replanned": False, "freed": True}]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == settings.get("spark.sql.adaptive.enabled", "true")
+
+
 def test_the_texts_of_a_batch_are_well_below_those_of_the_corpus(spark_at_scale, monkeypatch):
     monkeypatch.setattr(edit_candidates, "TILE_CHARACTERS", 40_000)
     monkeypatch.setattr(edit_candidates, "_SMALLEST_WAVE", 1)
