@@ -21,7 +21,7 @@ from tests.llm.support import (
     lowest_connected,
     prose,
 )
-from tests.support import fused_method_sizes, physical_plan, records, rows_made, shuffle_sizes
+from tests.support import cpu_nanoseconds, fused_method_sizes, physical_plan, records, rows_made, shuffle_sizes
 
 
 def normal(line):
@@ -220,6 +220,16 @@ def test_edits_count_characters_however_they_are_encoded(spark):
     assert [row.n_removed for row in result.orderBy("doc_id").collect()] == [0, 1, 0]
 
 
+def test_a_long_copy_with_shifted_words_is_not_compared_in_quadratic_time(spark):
+    # A made-up line of about 200,000 characters, and a copy that lacks every thousandth word on purpose.
+    words = prose(random.Random(17), 33_001)
+    line, copy = " ".join(words), " ".join(word for place, word in enumerate(words) if place % 1000)
+    with cpu_nanoseconds(spark) as times:
+        result = remove_similar_lines(documents(spark, enumerate([line, copy]))).collect()
+    assert [row.text for row in sorted(result)] == [line, ""]
+    assert 0 < max(times) < 10e9
+
+
 def test_sample_keeps_no_line_twice_and_most_distinct_ones(spark, sample_dir):
     def lines(table):
         return [form for row in records(table) for line in row["text"].split("\n") if (form := normal(line))]

@@ -112,6 +112,11 @@ def rows_made(spark):
     return _metric_by_action(spark, "number of output rows")
 
 
+def cpu_nanoseconds(spark):
+    """A list that, after the block, holds the processor time that the tasks of each action within it took."""
+    return _metric_by_action(spark, "internal.metrics.executorCpuTime")
+
+
 @contextmanager
 def _metric_by_action(spark, name):
     tag, sizes = uuid4().hex, []
