raw_ledger_to_dashboard: read staged CSV lines back once

Symptom: Each CSV ledger was scanned again in full to summarize its splits and to find records that span lines, and the handed-over one once more to count faulty records.
Evidence: On 1.2 M raw rows the job read 28,832,182 rows in 53 stages; those passes and the header lookups took 6.5 M of them and need about 2% of the lines.
Fix: A staged table can be written in sections, without a sort. The few lines that these passes need, and faulty records, get sections of their own.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1730 -> 1711 s, shuffle 1.51 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 8.92 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 268 -> 436 MB; at 6 GB of input CPU 7046 -> 6636 s, shuffle 9.42 -> 8.77 GB, spill 0.00 -> 0.00 GB, read 78.35 -> 54.16 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1589 -> 1654 s, shuffle 1.52 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 12.89 -> 8.91 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 268 -> 436 MB.

@@ -17,7 +17,7 @@ from ledgerloom.ledger.schema import LEDGER_COLUMNS
 from ledgerloom.session import compilable_code, run_concurrently
 from ledgerloom.sources.csv_files import RECORD_FAULT, read_text_csv, write_csv
 from ledgerloom.sources.files import replacing
-from ledgerloom.sources.scratch import scratch_scope, stage
+from ledgerloom.sources.scratch import SECTION, scratch_scope, stage
 from ledgerloom.sources.tables import require_columns
 
 METRICS = "metrics"
@@ -38,10 +38,10 @@ def read_cleaned_ledger(
     position = [F.col(order).try_cast("bigint")] if order in text.columns else []
     typed = type_handover(text.select(*position, *LEDGER_COLUMNS, RECORD_FAULT), missing_tokens, date_pattern, order)
     with compilable_code(spark):
-        ledger = stage(typed.drop(_ON_FILE), "ledger")
-    if faulty := ledger.dropna(subset=RECORD_FAULT).count():
+        ledger = stage(typed.withColumn(SECTION, F.isnotnull(RECORD_FAULT)).drop(_ON_FILE, RECORD_FAULT), "ledger")
+    if faulty := ledger.where(SECTION).count():
         raise InputError(f"{path} has {faulty} records with an unclosed quote or with more fields than its header")
-    return ledger.drop(RECORD_FAULT)
+    return ledger.drop(SECTION)
 
 
 def write_star(star: Star, output_dir: str) -> Star:

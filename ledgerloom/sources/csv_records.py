@@ -2,6 +2,7 @@
 
 A task that starts in the middle of a file cannot know whether it starts inside quotes, so it follows both
 cases. One summary per split then tells which case holds. Only the lines of records that span several are shuffled.
+The lines that these steps need are staged apart, so all others are read back just once.
 """
 
 from collections.abc import Iterator
@@ -17,11 +18,14 @@ from ledgerloom.errors import InputError
 from ledgerloom.functions.csv_text import ends_inside_quotes
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.files import require_input
-from ledgerloom.sources.scratch import literal_table, stage
+from ledgerloom.sources.scratch import SECTION, literal_table, stage
 
 # A record that runs on over splits of this many bytes is taken for a stray quote, and fails the read.
 LONGEST_RECORD_BYTES = 2**26
 _SPLIT = ["file", "start"]
+# The sections of the staged lines. A marked line is a landmark or, if its split starts outside quotes, part of a longer
+# record. A doubtful one is part of a longer record only if its split starts inside them. A plain one never is.
+_MARKED, _DOUBTFUL, _PLAIN = range(3)
 
 
 class CsvRecords(NamedTuple):
@@ -39,7 +43,8 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     """Read a file, or parts that share a header. Records end in LF or CRLF in any mix; empty lines are skipped."""
     require_input(spark, path)
     lines = stage(_traced_lines(spark, path), "lines")
-    summaries = lines.groupBy(*_SPLIT).agg(
+    marked = lines.where(F.col(SECTION) == _MARKED)
+    summaries = marked.groupBy(*_SPLIT).agg(
         F.max("bytes").alias("bytes"),
         F.min(F.when(_is_filled(), F.col("position"))).alias("first_filled"),
         F.max("position").alias("last"),
@@ -49,9 +54,10 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     )
     # One row per split, as in the list of tasks that Spark itself keeps.
     splits = sorted(summaries.collect())
+    placements = list(_lay_out(splits))
     layout = literal_table(
         spark,
-        _lay_out(splits),
+        placements,
         "file string, start long, inside boolean, before long, header_at long, cut_off long",
     )
 
@@ -62,7 +68,7 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     is_header = F.col("position").eqNullSafe(F.col("header_at"))
     # This bound lets the scan skip all but the first page of each split.
     is_early = F.col("position") <= max((split.first_filled or 0 for split in splits), default=0)
-    headers = placed.where(is_early & is_header)
+    headers = placed.where((F.col(SECTION) == _MARKED) & is_early & is_header)
     first, last, is_open = headers.agg(F.min(_bare("line")), F.max(_bare("line")), F.max("state0")).first()
     if first != last or is_open:
         raise InputError(f"{path}: a header does not conform to the others, or leaves a quote open")
@@ -70,7 +76,9 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     placed = placed.where(~is_header).withColumns({"number": number, "cut_off": number.eqNullSafe(F.col("cut_off"))})
     is_alone = (actual("state") == 0) | F.col("cut_off")
     in_order = F.array_sort(F.collect_list(F.struct("start", "position", "line")))["line"]
-    joined = placed.where(~is_alone).groupBy("number", "cut_off").agg(F.array_join(in_order, "\n").alias("line"))
+    any_starts_inside = any(inside for _, _, inside, *_ in placements)
+    parts = placed.where(F.col(SECTION).isin([_MARKED, _DOUBTFUL] if any_starts_inside else [_MARKED]) & ~is_alone)
+    joined = parts.groupBy("number", "cut_off").agg(F.array_join(in_order, "\n").alias("line"))
     records = placed.where(is_alone & _is_filled()).select(*joined.columns).union(joined)
     return CsvRecords(first, records.select("number", _bare("line").alias("text"), "cut_off"))
 
@@ -88,10 +96,11 @@ def _traced_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each `line` with its split and `position` there, traced for a split that starts outside (0) or inside (1) quotes.
 
     A `state` has the bit 2 if the line begins inside quotes and the bit 1 if it ends there. A `record` counts
-    the records begun in the split so far.
+    the records begun in the split so far. The landmarks, the first filled line and the last line of each batch of
+    a split, are enough to summarize it.
     """
 
-    @F.arrow_udf("position long, state0 byte, record0 long, state1 byte, record1 long")
+    @F.arrow_udf("position long, state0 byte, record0 long, state1 byte, record1 long, landmark boolean")
     def trace(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         current = None
         for batch in batches:
@@ -111,6 +120,7 @@ def _traced_lines(spark: SparkSession, path: str) -> DataFrame:
                     records = begun + np.cumsum(filled & ~before)
                     traced |= {f"state{case}": (2 * before + after).astype(np.int8), f"record{case}": records}
                     carried[case] = after[-1], records[-1]
+                traced["landmark"] = (index == filled.argmax()) | (index == index[-1])
                 position += len(split)
                 yield pa.record_batch(traced).to_struct_array()
 
@@ -122,7 +132,9 @@ def _traced_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_length").alias("bytes"),
     )
     traced = trace(F.xxhash64(*_SPLIT), _is_filled(), ends_inside_quotes(line, False), ends_inside_quotes(line, True))
-    return lines.withColumn("traced", traced).select(*lines.columns, "traced.*")
+    lines = lines.withColumn("traced", traced).select(*lines.columns, "traced.*")
+    section = F.when(F.col("landmark") | (F.col("state0") != 0), _MARKED).when(F.col("state1") != 0, _DOUBTFUL)
+    return lines.withColumn(SECTION, section.otherwise(_PLAIN)).drop("landmark")
 
 
 def _lay_out(summaries: list[Row]) -> Iterator[tuple]:

@@ -112,6 +112,11 @@ def rows_made(spark):
     return _metric_by_action(spark, "number of output rows")
 
 
+def rows_read(spark):
+    """A list that, after the block, holds the rows that each action within it read from files."""
+    return _metric_by_action(spark, "internal.metrics.input.recordsRead")
+
+
 def cpu_nanoseconds(spark):
     """A list that, after the block, holds the processor time that the tasks of each action within it took."""
     return _metric_by_action(spark, "internal.metrics.executorCpuTime")

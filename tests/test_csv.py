@@ -14,6 +14,7 @@ from ledgerloom.sources import csv_records
 from ledgerloom.sources.csv_files import FAULTY_RECORD, RECORD_FAULT, read_text_csv, write_csv
 from ledgerloom.sources.scratch import literal_table, stage
 from tests.made_up import HARD_TEXTS
+from tests.support import rows_read
 
 SOUND = (None, None)
 
@@ -83,6 +84,18 @@ def test_files_with_quoted_line_breaks_are_read_in_order_by_many_tasks(with_spli
     assert len(read_text_csv(session, str(tmp_path / "b.csv")).inputFiles()) > 10
 
 
+@pytest.mark.parametrize(("usual", "rare"), [("x", "y"), ("x,y", "x\n\ny")], ids=["unquoted", "quoted"])
+def test_staged_lines_are_read_back_once(with_splits_of, tmp_path, usual, rare):
+    rows = [(str(index // 2), None if index % 7 == 0 else usual if index % 200 else rare) for index in range(4000)]
+    with (tmp_path / "in.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), (), *rows])
+    session = with_splits_of(5000)
+    with rows_read(session) as counts:
+        found = read_text_csv(session, str(tmp_path), number_as="n").collect()
+    assert sorted(found, key=lambda row: row.n) == [(*row, number, *SOUND) for number, row in enumerate(rows, 1)]
+    assert 2 * len(rows) < sum(counts) < 2.2 * len(rows)
+
+
 @pytest.mark.parametrize("split_size", [7, 10**6])
 def test_unclosed_quotes_are_reported_and_swallow_nothing(with_splits_of, tmp_path, split_size):
     (tmp_path / "1.csv").write_text('a,b\n1,"open\n2,y\n3,"z"\n4,fine\n5,"open again\n6,w\n')

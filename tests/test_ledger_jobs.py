@@ -13,12 +13,13 @@ from ledgerloom.errors import InputError, RejectedRowsError
 from ledgerloom.ledger import repairs
 from ledgerloom.ledger.cleaning import CleaningRules, split_readable
 from ledgerloom.ledger.fills import fill_value_table, stored_fill_values
+from ledgerloom.ledger.schema import LEDGER_COLUMNS
 from ledgerloom.plans import cleaning, dashboard
 from ledgerloom.plans.end_to_end import run_ledger_to_dashboard
 from ledgerloom.plans.history import LedgerHistory
 from ledgerloom.sources.scratch import literal_table
 from ledgerloom.sources.tables import read_table
-from tests.support import Stopped, assert_same_rows, data_files, fused_method_sizes, stated, stop
+from tests.support import Stopped, assert_same_rows, data_files, fused_method_sizes, rows_read, stated, stop
 
 # Made up for the tests, with deliberately garbled values. The last three records are unreadable.
 LEDGER = """\
@@ -35,6 +36,7 @@ B2,X7,2030-01-01,K4,sme,Loans,Gauteng,Namibia,R12.50,1,1,1,Y,1,0,1
 B2,X8,2030-01-01,K4,sme,Loans,Gauteng,Namibia,1,1,1,1,0,1
 B2,X9,2030-01-01,K4,sme,Loans,Gauteng,Namibia,1,000,1,1,1,0,1,0,1
 """
+LONG_ROWS = 2100
 KPIS = {
     "Total Revenue": 4801.5,
     "Total Cost": 1175,
@@ -68,6 +70,16 @@ def raw_path(tmp_path_factory):
     return str(path)
 
 
+@pytest.fixture(scope="module")
+def long_path(tmp_path_factory):
+    """The readable records over and over, each time under new transaction ids."""
+    header, *records = LEDGER.splitlines()[:-3]
+    copies = (records[index % 7].replace(",X", f",X{index // 7}-") for index in range(LONG_ROWS))
+    path = tmp_path_factory.mktemp("long") / "ledger.csv"
+    path.write_text("\n".join([header, *copies]))
+    return str(path)
+
+
 @pytest.fixture(scope="module")
 def published(spark, raw_path, tmp_path_factory):
     folder = tmp_path_factory.mktemp("published")
@@ -170,6 +182,13 @@ def test_dashboard_writes_nothing_from_a_faulty_input(spark, tmp_path, content,
     assert not (tmp_path / "out").exists()
 
 
+def test_looking_for_faulty_records_reads_no_sound_ones(spark, long_path):
+    with rows_read(spark) as counts:
+        ledger = dashboard.read_cleaned_ledger(spark, long_path)
+    assert (ledger.columns, ledger.count()) == (list(LEDGER_COLUMNS), LONG_ROWS)
+    assert 2 * LONG_ROWS < sum(counts) < 2.1 * LONG_ROWS
+
+
 def test_a_stopped_run_resumes_and_a_new_input_replaces_everything(spark, tmp_path, monkeypatch):
     source, out = tmp_path / "ledger.csv", tmp_path / "out"
     source.write_text(LEDGER)
