raw_ledger_to_dashboard: share two rollups between dimensions and KPIs

Symptom: The three dimensions and both halves of the KPIs each scanned the typed ledger, and two of them grouped it by the same customer attributes.
Evidence: On 1.2 M raw rows, five stages read 1,149,963 rows each, and the same 407,366 customer groups were shuffled twice.
Fix: The ledger is reduced once per day and category and once per customer and attributes. Dimensions and KPIs are built from these; besides them only the fact reads the ledger.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1730 -> 1711 s, shuffle 1.51 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 8.92 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 268 -> 436 MB; at 6 GB of input CPU 7046 -> 6636 s, shuffle 9.42 -> 8.77 GB, spill 0.00 -> 0.00 GB, read 78.35 -> 54.16 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1589 -> 1654 s, shuffle 1.52 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 12.89 -> 8.91 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 268 -> 436 MB.

@@ -5,12 +5,13 @@ is many-to-many, and largest for the customers with the most rows. It is never c
 a customer's rows are reduced to one summary, weighted by their dimension rows in each region.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import terms
+from ledgerloom.dashboard.rollups import Rollups, customer_cells, summands
 from ledgerloom.functions.money import money_total, ratio, total
 from ledgerloom.ledger.cleaning import first_of_each_transaction
 from ledgerloom.ledger.fills import fill_values
@@ -41,20 +42,15 @@ def _regions_of_customer(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by, "customer_id").orderBy("region")
 
 
-def _customer_regions(ledger: DataFrame, by: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
-    """One row per slice, customer and region, with `sums` over the customer's rows in that region.
+def _customer_regions(cells: DataFrame, by: Sequence[str] = (), sums: Collection[str] = ()) -> DataFrame:
+    """The `customer_cells` as one row per slice, customer and region, with their `sums` added up.
 
     `dimension_rows` counts the customer's attribute combinations in the region. `own` summarizes the
     variance of those rows, and `paired` that of all the customer's rows, once per dimension row.
     """
-    cells = (
-        ledger.groupBy(*by, "customer_id", *terms.CUSTOMER_ATTRIBUTES)
-        .agg(
-            moments.summarize(terms.variance().cast("double")).alias("own"),
-            *(F.sum(sums[name]).alias(name) for name in sums),
-        )
+    regions = (
         # One shuffle of the reduced rows serves both the next aggregate and the windows over a customer.
-        .repartition(*by, "customer_id")
+        cells.repartition(*by, "customer_id")
         .groupBy(*by, "customer_id", "region")
         .agg(
             F.count("*").alias("dimension_rows"),
@@ -63,35 +59,35 @@ def _customer_regions(ledger: DataFrame, by: Sequence[str], sums: Mapping[str, C
         )
     )
     all_regions = _regions_of_customer(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    merged = cells.withColumn("paired", moments.merge(F.col("own"), all_regions))
+    merged = regions.withColumn("paired", moments.merge(F.col("own"), all_regions))
     return merged.withColumn("paired", moments.repeat(F.col("paired"), F.col("dimension_rows")))
 
 
-def _row_totals(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per slice, the KPIs that are plain aggregates, and the `churn_flags` and `orders` behind two others."""
-    claims, premiums = total(terms.insured("claim_amount")), total(terms.insured("revenue"))
+def _row_totals(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per slice, from the `summands`, the plain KPIs, and the `churn_flags` and `orders` behind two others."""
+    claims, premiums = total("sum_claims"), total("sum_premiums")
     # Doubles that cancel out leave a residue, which must not pass for positive revenue.
-    residue = 1e-13 * total(F.abs(terms.insured("revenue"))) if ("revenue", "double") in ledger.dtypes else 0
+    residue = 1e-13 * total("sum_abs_premiums") if ("sum_premiums", "double") in parts.dtypes else 0
     aggregates = {
-        "total_revenue": total("revenue"),
-        "total_cost": total("cost"),
-        "total_profit": total(terms.profit()),
-        "total_budget": total("budget_amount"),
-        "total_actual_spend": total("actual_amount"),
-        "avg_budget_variance": ratio(F.sum(terms.variance()), F.count(terms.variance())),
-        "avg_budget_variance_pct": F.avg(terms.variance_pct()),
+        "total_revenue": total("sum_revenue"),
+        "total_cost": total("sum_cost"),
+        "total_profit": total("sum_profit"),
+        "total_budget": total("sum_budget"),
+        "total_actual_spend": total("sum_actual"),
+        "avg_budget_variance": ratio(F.sum("sum_variance"), F.sum("count_variance")),
+        "avg_budget_variance_pct": ratio(F.sum("sum_variance_pct"), F.sum("count_variance_pct")),
         "loss_ratio": F.when(premiums > residue, ratio(claims, premiums)).otherwise(0),
-        "churn_flags": total("churn_flag"),
-        "orders": total("orders_count"),
+        "churn_flags": total("sum_churn_flags"),
+        "orders": total("sum_orders"),
     }
-    return ledger.groupBy(*by).agg(*(value.cast("double").alias(name) for name, value in aggregates.items()))
+    return parts.groupBy(*by).agg(*(value.cast("double").alias(name) for name, value in aggregates.items()))
 
 
-def _customer_totals(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per slice, the two KPIs that need a shuffle by customer."""
+def _customer_totals(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per slice, from the `customer_cells`, the two KPIs that need a shuffle by customer."""
     is_first_region = F.row_number().over(_regions_of_customer(by)) == 1
     regions = (
-        _customer_regions(ledger, by, {})
+        _customer_regions(cells, by)
         .withColumn("counts_customer", is_first_region & F.isnotnull("customer_id"))
         .groupBy(*by, "region")
         .agg(F.count_if("counts_customer").alias("customers"), moments.merge(F.col("paired")).alias("paired"))
@@ -118,20 +114,28 @@ def _with_customer_rates(totals: DataFrame) -> DataFrame:
     return totals.withColumns({"retention_rate": retention, "avg_orders_per_customer": orders})
 
 
-def financial_kpis(ledger: DataFrame, by: Sequence[str] = (), names: Sequence[str] = tuple(DISPLAY_NAMES)) -> DataFrame:
+def financial_kpis(
+    ledger: DataFrame,
+    by: Sequence[str] = (),
+    names: Sequence[str] = tuple(DISPLAY_NAMES),
+    rollups: Rollups | None = None,
+) -> DataFrame:
     """The named KPIs, by default all twelve: one row, or one per value of `by`, such as `["month_year"]`.
 
     Unlike the sliced measures, retention here subtracts churn flags rather than churned customers,
     variance is a mean of row ratios, and the loss ratio is 0 unless insurance revenue is positive.
+    The ledger's `rollups`, if given, spare the passes over it unless it is sliced.
     """
     # Slicers are copied, because the KPIs also group by some of the columns that they can be sliced by.
     slices = {f"_slice_{name}": name for name in by}
     ledger = terms.with_slicers(ledger).withColumns({alias: F.col(name) for alias, name in slices.items()})
-    kpis = _row_totals(ledger, list(slices))
+    rollups = None if by else rollups
+    kpis = _row_totals(rollups.days if rollups else ledger.withColumns(summands()), list(slices))
     if set(names) <= _PER_CUSTOMER:
         kpis = _with_customer_rates(_customer_counts(ledger, list(slices)))
     elif not set(names) <= set(kpis.columns):
-        halves = union_all([kpis, _customer_totals(ledger, list(slices))])
+        cells = rollups.customers if rollups else customer_cells(ledger, list(slices), {})
+        halves = union_all([kpis, _customer_totals(cells, list(slices))])
         merged = (F.max(name).alias(name) for name in halves.columns if name not in slices)
         kpis = _with_customer_rates(halves.groupBy(*slices).agg(*merged))
     return kpis.select(*(F.col(alias).alias(name) for alias, name in slices.items()), *names)
@@ -155,7 +159,7 @@ def imputation_impact(readable: DataFrame) -> DataFrame:
 def regional_variance(ledger: DataFrame) -> DataFrame:
     """Per region, the spread of variance behind the regional risk KPI, beside that of its own rows."""
     regions = (
-        _customer_regions(ledger, (), {})
+        _customer_regions(customer_cells(ledger, (), {}))
         .where(F.col("region").isNotNull())
         .groupBy("region")
         .agg(moments.merge(F.col("paired")).alias("paired"), moments.merge(F.col("own")).alias("own"))
@@ -174,7 +178,7 @@ def join_fanout(ledger: DataFrame) -> DataFrame:
     sums = {"rows": F.lit(1), "revenue": F.col("revenue")}
     customer = Window.partitionBy("customer_id")
     return (
-        _customer_regions(ledger, (), sums)
+        _customer_regions(customer_cells(ledger, (), sums), sums=sums)
         .withColumns({f"joined_{name}": F.sum(name).over(customer) * F.col("dimension_rows") for name in sums})
         .groupBy("region")
         .agg(

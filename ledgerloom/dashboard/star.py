@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import terms
+from ledgerloom.dashboard.rollups import Rollups
 from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.money import total
 from ledgerloom.ledger.repairs import parse_edited_amounts
@@ -85,7 +86,11 @@ def join_fact_to_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return customers.join(totals, "customer_id")
 
 
-def build_star(ledger: DataFrame) -> Star:
-    """All four tables from a cleaned ledger, whose amounts may still be text."""
+def build_star(ledger: DataFrame, rollups: Rollups | None = None) -> Star:
+    """All four tables from a cleaned ledger, whose amounts may still be text.
+
+    Given the ledger's `rollups`, only the fact reads the ledger itself.
+    """
     ledger = parse_edited_amounts(ledger)
-    return Star(fact_transactions(ledger), dim_customers(ledger), dim_date(ledger), dim_products(ledger))
+    days, customers = rollups or (ledger, ledger)
+    return Star(fact_transactions(ledger), dim_customers(customers), dim_date(days), dim_products(days))

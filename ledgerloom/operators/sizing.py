@@ -36,6 +36,11 @@ def partitions_for(source: DataFrame) -> int:
     return min(shuffle_partitions(source), max(cores, estimated_bytes(source) // _SMALLEST_SPLIT))
 
 
+def together_if_small(table: DataFrame) -> DataFrame:
+    """A table no larger than one split as one partition, which is then grouped without a shuffle."""
+    return table.coalesce(1) if estimated_bytes(table) <= _SMALLEST_SPLIT else table
+
+
 def use_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
     """Before costly work per row, share out a table that is read in too few splits to keep the cores busy.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.dashboard.kpis import DISPLAY_NAMES, financial_kpis
 from ledgerloom.dashboard.measures import FORMULAS
+from ledgerloom.dashboard.rollups import roll_up
 from ledgerloom.dashboard.star import Star, build_star
 from ledgerloom.errors import InputError
 from ledgerloom.functions.parsing import MISSING_TOKENS
@@ -79,9 +80,10 @@ def run_dashboard_export(
     The whole input is read and checked first, so a faulty one leaves earlier outputs as they were.
     """
     ledger = read_cleaned_ledger(spark, ledger_path, missing_tokens, date_pattern)
+    rollups = roll_up(ledger)
     run_concurrently(
         spark,
-        lambda: write_star(build_star(ledger), output_dir),
-        lambda: write_metrics(financial_kpis(ledger), output_dir),
+        lambda: write_star(build_star(ledger, rollups), output_dir),
+        lambda: write_metrics(financial_kpis(ledger, rollups=rollups), output_dir),
     )
     return read_metrics(spark, output_dir)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import measures, star, trends
 from ledgerloom.dashboard.kpis import financial_kpis
+from ledgerloom.dashboard.rollups import roll_up
 from ledgerloom.ledger.schema import AMOUNTS
 from ledgerloom.ledger.step_queries import format_amounts
+from ledgerloom.sources.tables import read_table
 from tests.made_up import frame
-from tests.support import assert_same_rows, physical_plan, stated
+from tests.support import assert_same_rows, physical_plan, records, stated
 
 
 @pytest.fixture
@@ -58,6 +60,18 @@ def test_kpis_can_be_sliced_by_a_column_that_they_use(ledger, slicer, customers)
     assert dict(financial_kpis(ledger, [slicer]).select(slicer, "total_customers").collect()) == customers
 
 
+@pytest.mark.parametrize("kept", ["true", "line_no IS NULL", "false"], ids=["repeats", "nulls", "empty"])
+def test_rollups_give_the_same_star_and_kpis_as_their_ledger(spark, awkward_dir, kept):
+    posted = read_table(spark, awkward_dir, "posted_transactions")
+    blank = spark.range(2).select(*(F.lit(None).cast(kind).alias(name) for name, kind in posted.dtypes))
+    keyless = posted.withColumns({name: F.lit(None) for name in ("customer_id", "date")})
+    ledger = posted.union(posted).union(keyless).union(blank).where(kept)
+    rollups = roll_up(ledger)
+    assert_same_rows(financial_kpis(ledger, rollups=rollups), records(financial_kpis(ledger)))
+    for shared, direct in zip(star.build_star(ledger, rollups)[1:], star.build_star(ledger)[1:], strict=True):
+        assert_same_rows(shared, records(direct))
+
+
 def test_regional_risk_joins_nothing(ledger):
     assert "Join" not in physical_plan(financial_kpis(ledger))
 

@@ -189,6 +189,14 @@ def test_looking_for_faulty_records_reads_no_sound_ones(spark, long_path):
     assert 2 * LONG_ROWS < sum(counts) < 2.1 * LONG_ROWS
 
 
+def test_dimensions_and_kpis_share_their_passes_over_the_ledger(spark, long_path, tmp_path):
+    with rows_read(spark) as counts:
+        dashboard.run_dashboard_export(spark, long_path, str(tmp_path))
+    assert [len(csv_rows(tmp_path / name)) for name in dashboard.OUTPUTS[:4]] == [LONG_ROWS, 7, 5, 7]
+    # Two passes to parse the CSV, one for the fact, one by day and one by customer.
+    assert 5 * LONG_ROWS < sum(counts) < 5.1 * LONG_ROWS
+
+
 def test_a_stopped_run_resumes_and_a_new_input_replaces_everything(spark, tmp_path, monkeypatch):
     source, out = tmp_path / "ledger.csv", tmp_path / "out"
     source.write_text(LEDGER)
