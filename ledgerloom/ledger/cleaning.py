@@ -22,7 +22,7 @@ from ledgerloom.operators.screening import REASONS, with_reasons
 from ledgerloom.operators.sizing import use_all_cores
 from ledgerloom.session import compilable_code
 from ledgerloom.sources.csv_files import FAULTY_RECORD, RECORD_FAULT, RECORD_FAULTS
-from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.scratch import SECTION, stage
 
 AS_KEYED = "_as_keyed"
 IS_READABLE = "_is_readable"
@@ -103,21 +103,22 @@ def _record_faults(raw: DataFrame) -> dict[str, Column]:
 
 
 def split_readable(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """The typed rows that pass and the rejected rows as keyed. The text is parsed once, into a staged table."""
-    is_rejected = ~F.col(IS_READABLE)
+    """The typed rows that pass and the rejected rows as keyed. The text is parsed once, and the two staged apart."""
     # As one mostly null text, the rejects' fields cost the other rows far less than a column each.
-    keyed_if_rejected = F.when(is_rejected, F.to_json(AS_KEYED))
+    keyed_if_rejected = F.when(~F.col(IS_READABLE), F.to_json(AS_KEYED))
     with compilable_code(raw.sparkSession):
-        screened = stage(screen(raw, rules).withColumn(AS_KEYED, keyed_if_rejected), "screened")
+        screened = screen(raw, rules).withColumn(AS_KEYED, keyed_if_rejected)
+        screened = stage(screened.withColumnRenamed(IS_READABLE, SECTION), "screened")
+    is_readable = F.col(SECTION)
     reasons = {f"{fault.problem}:{fault.column}": fault.holds for fault in faults() if fault.fatal}
     rejects = (
-        screened.where(is_rejected)
+        screened.where(~is_readable)
         .withColumn(AS_KEYED, F.from_json(AS_KEYED, raw.schema))
         .transform(with_reasons, reasons | _record_faults(raw))
         .select(f"{AS_KEYED}.*", REASONS)
         .drop(RECORD_FAULT)
     )
-    return screened.where(IS_READABLE).drop(AS_KEYED, IS_READABLE), rejects
+    return screened.where(is_readable).drop(AS_KEYED, SECTION), rejects
 
 
 def first_of_each_transaction(ledger: DataFrame) -> DataFrame:

@@ -225,6 +225,13 @@ def test_a_stopped_run_resumes_and_a_new_input_replaces_everything(spark, tmp_pa
     assert metrics_document(out)["Regional Risk Exposure"] is None
 
 
+def test_rejected_rows_are_read_without_the_others(spark, raw_path):
+    _, rejected = split_readable(cleaning.read_raw_ledger(spark, raw_path))
+    with rows_read(spark) as counts:
+        assert sorted(row.line_no for row in rejected.collect()) == [8, 9, 10]
+    assert counts == [3]
+
+
 def test_rules_and_stored_fill_values(spark, raw_path):
     rules = CleaningRules(region_spellings=(("teng", "TENG"),), unknown_customer="?")
     readable, _ = split_readable(cleaning.read_raw_ledger(spark, raw_path), rules)
