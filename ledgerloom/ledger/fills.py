@@ -3,14 +3,15 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.ledger.schema import AMOUNTS, LABELS
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.medians import exact_medians
+from ledgerloom.operators.sizing import together_if_small
 from ledgerloom.session import run_concurrently
-from ledgerloom.sources.scratch import literal_table
+from ledgerloom.sources.scratch import literal_table, scratch_scope, stage
 
 FillValues = Mapping[str, float | date | str | None]
 
@@ -23,25 +24,33 @@ def latest_dates(rows: DataFrame, columns: Sequence[str] = ("date",)) -> dict[st
     return rows.agg(*(F.max(name).alias(name) for name in columns)).first().asDict()
 
 
-def commonest_labels(rows: DataFrame, columns: Sequence[str] = LABELS) -> dict[str, str | None]:
-    """Each column's commonest value, the smallest in a tie.
+def commonest_labels(
+    rows: DataFrame, columns: Sequence[str] = LABELS, weight: Column | int = 1
+) -> dict[str, str | None]:
+    """Each column's commonest value, the smallest in a tie. A row counts `weight` times.
 
     Counted by a grouped aggregate, because Spark's `mode` gathers all distinct values in one task.
     """
-    counts = rows.unpivot([], list(columns), "column", "label").dropna().groupBy("column", "label").count()
+    labels = rows.withColumn("_weight", F.lit(weight)).unpivot("_weight", list(columns), "column", "label").dropna()
+    counts = labels.groupBy("column", "label").agg(F.sum("_weight").alias("count"))
     winners = keep_first(counts, ["column"], [F.desc("count"), "label"]).select("column", "label")
     return dict.fromkeys(columns) | dict(winners.collect())
 
 
+@scratch_scope()
+def _date_and_labels(ledger: DataFrame) -> FillValues:
+    """The latest date and the commonest labels, from one pass that leaves a row per combination of labels."""
+    tally = ledger.groupBy(*LABELS).agg(F.count("*").alias("rows"), F.max("date").alias("date"))
+    tally = together_if_small(stage(tally, "label-tally"))
+    return latest_dates(tally) | commonest_labels(tally, weight=F.col("rows"))
+
+
 def fill_values(ledger: DataFrame) -> FillValues:
     """The nine fill values of a typed ledger, None for a column without values."""
-    medians, dates, labels = run_concurrently(
-        ledger.sparkSession,
-        lambda: exact_medians(ledger, AMOUNTS),
-        lambda: latest_dates(ledger),
-        lambda: commonest_labels(ledger),
+    medians, others = run_concurrently(
+        ledger.sparkSession, lambda: exact_medians(ledger, AMOUNTS), lambda: _date_and_labels(ledger)
     )
-    return medians | dates | labels
+    return medians | others
 
 
 def fill_value_table(ledger: DataFrame) -> DataFrame:

@@ -12,12 +12,12 @@ from ledgerloom.dashboard import measures
 from ledgerloom.errors import InputError, RejectedRowsError
 from ledgerloom.ledger import repairs
 from ledgerloom.ledger.cleaning import CleaningRules, split_readable
-from ledgerloom.ledger.fills import fill_value_table, stored_fill_values
-from ledgerloom.ledger.schema import LEDGER_COLUMNS
+from ledgerloom.ledger.fills import fill_value_table, fill_values, stored_fill_values
+from ledgerloom.ledger.schema import AMOUNTS, LEDGER_COLUMNS
 from ledgerloom.plans import cleaning, dashboard
 from ledgerloom.plans.end_to_end import run_ledger_to_dashboard
 from ledgerloom.plans.history import LedgerHistory
-from ledgerloom.sources.scratch import literal_table
+from ledgerloom.sources.scratch import literal_table, stage
 from ledgerloom.sources.tables import read_table
 from tests.support import Stopped, assert_same_rows, data_files, fused_method_sizes, rows_read, stated, stop
 
@@ -232,6 +232,19 @@ def test_rejected_rows_are_read_without_the_others(spark, raw_path):
     assert counts == [3]
 
 
+@pytest.mark.parametrize("copies", [0, 500])
+def test_the_latest_date_and_the_commonest_labels_share_a_pass(spark, copies):
+    # Sme has most rows but fewest combinations, Cards and Loans tie, and the latest date has no labels.
+    rows = [(date(2024, 1, 1), "Sme", "Loans", None)] * 3 + [(date(2024, 5, 1), None, None, None)] * 4
+    rows += [(None, segment, "Cards", None) for segment in ("Retail", "", None)] + [(None, "Retail", "", None)]
+    ledger = literal_table(spark, rows * copies, "date date, segment string, product_category string, country string")
+    ledger = stage(ledger.withColumns(dict.fromkeys(AMOUNTS, F.lit(1.0))), "ledger")
+    with rows_read(spark) as counts:
+        fills = list(fill_values(ledger).values())
+    assert fills == ([1.0] * 5 + [date(2024, 5, 1), "Sme", "Cards", None] if copies else [None] * 9)
+    assert sum(counts) <= 2.1 * len(rows) * copies
+
+
 def test_rules_and_stored_fill_values(spark, raw_path):
     rules = CleaningRules(region_spellings=(("teng", "TENG"),), unknown_customer="?")
     readable, _ = split_readable(cleaning.read_raw_ledger(spark, raw_path), rules)
