op8_embedding_dedup: send a vector once per group of lists, not once per list

Symptom: Each vector was shuffled, sorted and handed to Python once for every list that it probes, to meet only a few hundred members there.
Evidence: 51,282 vectors became 2,117,980 shuffled rows; writing and reading them took 11 of the job's 24 JVM CPU seconds.
Fix: Several lists share a larger tile, still bounded in rows and bytes, which is worked through list by list in blocks of the former size. So that a tile of near copies stays cheap, links are counted from their matrix instead of being listed.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 271 -> 255 s, shuffle 1.15 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 71 MB; at 6 GB of input CPU 2868 -> 1713 s, shuffle 39.84 -> 27.37 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 53 -> 35 s, peak JVM execution memory of a task 436 -> 352 MB; with hot keys, at 0.6 GB of input CPU 242 -> 255 s, shuffle 0.77 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 69 MB.

@@ -9,7 +9,7 @@ Quantization for Nearest Neighbor Search" (2011).
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import isqrt, sqrt
+from math import ceil, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,10 @@ _SAMPLE_ROWS_PER_LIST = 8
 _LLOYD_ROUNDS = 6
 # Covers the rounding of single-precision distance tables.
 _TABLE_SLACK = 1e-4
+# A side of a tile holds one block of vectors of this dimension, and up to so many blocks of shorter ones.
+_TILE_DIMENSION, _MOST_BLOCKS = 512, 8
+# Groups are planned to fill this much of a tile, so that uneven lists seldom take a second one.
+_TILE_FILL = 0.75
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -129,7 +133,7 @@ def embedding_components(
         lists = max(min(isqrt(total), len(sample) // _SAMPLE_ROWS_PER_LIST), 1)
         # Whichever of a pair is nearer to the border finds the other, so each needs only half the reach.
         reach = _radius(threshold) / 2
-        links = _links(distinct.drop("digest"), Quantiser.fit(sample, lists, subspaces), threshold, reach)
+        links = _links(distinct.drop("digest"), total, Quantiser.fit(sample, lists, subspaces), threshold, reach)
 
     outcomes = stage(
         distinct.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -153,45 +157,88 @@ def _radius(threshold: float) -> float:
     return sqrt(2 - 2 * threshold)
 
 
-def _links(vectors: DataFrame, quantiser: Quantiser, threshold: float, reach: float) -> DataFrame:
-    """Per tile and linked `id`: the `root` that the tile connects it to, and its number of `links` there."""
+def _links(vectors: DataFrame, total: int, quantiser: Quantiser, threshold: float, reach: float) -> DataFrame:
+    """Per block and linked `id`: the `root` that the block connects it to, and its number of `links` there.
+
+    Lists share a group as far as they fit one tile, and a vector is sent there once for all that it probes.
+    """
 
     @F.arrow_udf("home long, codes binary, error double, lists array<int>")
     def encode(batch: pa.Array) -> pa.Array:
         blocks = (batch[start : start + TILE_VECTORS] for start in range(0, len(batch), TILE_VECTORS))
         return pa.concat_arrays([quantiser.encode(unit(as_matrix(block)), reach) for block in blocks])
 
+    lists, dimension = quantiser.centroids.shape
+    tile_rows = TILE_VECTORS * max(min(_TILE_DIMENSION // dimension, _MOST_BLOCKS), 1)
+    groups = min(ceil(total / (_TILE_FILL * tile_rows)), lists)
     index = stage(vectors.withColumn("entry", encode("vector")).select(*vectors.columns, "entry.*"), "inverted-lists")
-    probes = index.select(*vectors.columns, "home", F.explode("lists").alias("group"))
+    visited = F.array_distinct(F.transform("lists", lambda probed: probed % groups))
+    probes = index.select(*vectors.columns, "home", "lists", F.explode(visited).alias("group"))
+    in_group = F.sequence("group", F.lit(lists - 1), F.lit(groups))
+    probes = probes.withColumn("lists", F.array_intersect("lists", in_group))
+    members = index.withColumn("group", F.col("home") % groups)
     compare = partial(_link_tiles, quantiser=quantiser, threshold=threshold)
-    links = compare_in_tiles(probes, index.withColumn("group", F.col("home")), compare, _LINKS, F.lit(1 / TILE_VECTORS))
-    return stage_and_release(links, "links")
+    return stage_and_release(compare_in_tiles(probes, members, compare, _LINKS, F.lit(1 / tile_rows)), "links")
 
 
-def _link_tiles(tiles: Tiles, quantiser: Quantiser, threshold: float) -> Iterator[pa.RecordBatch]:
+def _blocks(tiles: Tiles) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.RecordBatch]]:
+    """Each tile list by list, in blocks of bounded size: probes of the list, their unit vectors, and its members."""
+
+    def cut(rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[start : start + TILE_VECTORS] for start in range(0, len(rows), TILE_VECTORS)]
+
     for probes, members in tiles:
-        queries = unit(as_matrix(probes["vector"]))
+        queries, homes = unit(as_matrix(probes["vector"])), members["home"].to_numpy()
+        probe, probed = _probed_lists(probes)
+        probes = probes.select(["id", "copies", "home"])
+        for home in np.unique(homes):
+            for rows in cut(np.flatnonzero(homes == home)):
+                listed = members.take(rows)
+                for columns in cut(probe[probed == home]):
+                    yield probes.take(columns), queries[columns], listed
+
+
+def _link_tiles(tiles: Tiles, quantiser: Quantiser, threshold: float) -> Iterator[pa.RecordBatch]:
+    for probes, queries, members in _blocks(tiles):
         codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(members), -1)
-        limits = (_radius(threshold) + members["error"].to_numpy()) ** 2 + _TABLE_SLACK
+        limits = ((_radius(threshold) + members["error"].to_numpy()) ** 2 + _TABLE_SLACK).astype(np.float32)
         close = quantiser.distances(queries, members["home"][0].as_py(), codes) <= limits[:, None]
-        close &= _counted_here(probes, members)
         if not close.any():
             continue
         rows, columns = close.any(axis=1), close.any(axis=0)
         probes, members = probes.filter(columns), members.filter(rows)
         exact = unit(as_matrix(members["vector"])) @ queries[columns].T
-        member, probe = np.nonzero(close[rows][:, columns] & (exact >= threshold))
-        ends = probes["id"].to_numpy()[probe], members["id"].to_numpy()[member]
-        partners = members["copies"].to_numpy()[member], probes["copies"].to_numpy()[probe]
-        ids, roots = lowest_reachable(*ends)
-        links = np.bincount(np.searchsorted(ids, np.concatenate(ends)), np.concatenate(partners))
-        yield pa.record_batch({"id": ids, "root": roots, "links": links.astype(np.int64)})
+        linked = close[rows][:, columns] & (exact >= threshold) & _counted_here(probes, members)
+        if linked.any():
+            yield _summarize(linked, probes, members)
+
+
+def _summarize(linked: np.ndarray, probes: pa.RecordBatch, members: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of `_LINKS` for a matrix of linked members and probes."""
+    rows, columns = linked.any(axis=1), linked.any(axis=0)
+    linked, probes, members = linked[rows][:, columns], probes.filter(columns), members.filter(rows)
+    member_ids, probe_ids = members["id"].to_numpy(), probes["id"].to_numpy()
+    # Among near copies nearly all pairs link. Each id's first link connects most of them, so few others are listed.
+    ends = np.concatenate((member_ids, probe_ids))
+    firsts = np.concatenate((probe_ids[linked.argmax(axis=1)], member_ids[linked.argmax(axis=0)]))
+    ids, roots = lowest_reachable(ends, firsts)
+    places = np.searchsorted(ids, ends)
+    member_roots, probe_roots = np.split(roots[places], [len(members)])
+    member, probe = np.nonzero(linked & (member_roots[:, None] != probe_roots))
+    ids, roots = lowest_reachable(np.append(ends, member_ids[member]), np.append(firsts, probe_ids[probe]))
+    partners = np.concatenate((linked @ probes["copies"].to_numpy(), members["copies"].to_numpy() @ linked))
+    return pa.record_batch({"id": ids, "root": roots, "links": np.bincount(places, partners).astype(np.int64)})
+
+
+def _probed_lists(vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All the lists that the vectors probe, as the row of a vector and the number of a list."""
+    return owners(vectors["lists"].value_lengths().to_numpy()), vectors["lists"].flatten().to_numpy()
 
 
 def _counted_here(probes: pa.RecordBatch, members: pa.RecordBatch) -> np.ndarray:
     """Two vectors that probe each other's lists meet twice. Their pair counts where the smaller id is the probe."""
     homes, home = np.unique(probes["home"].to_numpy(), return_inverse=True)
-    member, probed = owners(members["lists"].value_lengths().to_numpy()), members["lists"].flatten().to_numpy()
+    member, probed = _probed_lists(members)
     known = np.isin(probed, homes)
     mutual = np.zeros((len(members), len(homes)), bool)
     mutual[member[known], np.searchsorted(homes, probed[known])] = True

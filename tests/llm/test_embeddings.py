@@ -3,15 +3,18 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import embedding_dedup, neighbours
+from ledgerloom.llm.arrays import lowest_reachable
 from ledgerloom.llm.embedding_dedup import Quantiser, embedding_components
 from ledgerloom.llm.neighbours import Forest, nearest_neighbours
 from ledgerloom.llm.queries import embedding_duplicates, embedding_neighbours, read_corpus_table
 from ledgerloom.llm.vectors import unit
 from tests.llm.support import embeddings, lowest_connected
+from tests.support import shuffle_sizes
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
 
@@ -111,6 +114,39 @@ def test_table_distances_are_off_by_no_more_than_the_coding_error():
     assert errors.mean() < 0.4
 
 
+def test_links_among_near_copies_are_counted_without_listing_them(monkeypatch):
+    vectors, listed = clustered(6, rows=900), []
+    quantiser = Quantiser.fit(unit(vectors), lists=1, subspaces=8)
+    entries = pa.RecordBatch.from_struct_array(quantiser.encode(unit(vectors), reach=0)).to_pydict()
+    tile = pa.record_batch(entries | {"id": range(900), "vector": vectors.tolist(), "copies": [1] * 900})
+
+    def connect(one, other):
+        listed.append(len(one))
+        return lowest_reachable(one, other)
+
+    monkeypatch.setattr(embedding_dedup, "lowest_reachable", connect)
+    (found,) = embedding_dedup._link_tiles([(tile, tile)], quantiser, threshold=0.95)
+    expected = [row[:3] for row in expected_groups(vectors) if row[1]]
+    assert [(row["id"], row["links"], row["root"]) for row in found.to_pylist()] == expected
+    assert max(listed) < sum(links for _, links, _ in expected) / 4
+
+
+def test_a_vector_is_not_shuffled_once_per_list_that_it_probes(spark):
+    chance = np.random.default_rng(7)
+    vectors = chance.normal(size=(3000, 64))
+    vectors[:500] = vectors[500:1000] + 0.3 * chance.normal(size=(500, 64))
+    vectors = vectors.astype(np.float32)
+    rows = list(enumerate(vectors.tolist()))
+    session = spark.newSession()
+    # In few partitions, compression would hide the copies of a vector.
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    with shuffle_sizes(session) as sizes:
+        result = embedding_components(embeddings(session, [*rows, rows[0], (None, rows[0][1]), (3000, None)]))
+    expected = expected_groups(vectors.astype(float))
+    assert Counter(result.collect()) == Counter([*expected, expected[0], (None, 0, None, True), (3000, 0, 3000, True)])
+    assert max(sizes) < 4 * vectors.nbytes
+
+
 def test_groups_of_odd_rows(spark):
     rows = [
         (1, [1.0, 0.0]),
