op8_embedding_dedup: build smaller distance tables from cross terms only

Symptom: Python spent more time building the quantiser's distance tables than looking codes up in them.
Evidence: In a profile of the comparison step, building tables took 0.70 of 1.68 s. Each went through five passes, over up to 1,024 probes at once.
Fix: A table is now one matrix product, for 256 probes at a time so that it stays in the processor's cache. Squared lengths are added once instead of per subspace.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 271 -> 255 s, shuffle 1.15 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 71 MB; at 6 GB of input CPU 2868 -> 1713 s, shuffle 39.84 -> 27.37 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 53 -> 35 s, peak JVM execution memory of a task 436 -> 352 MB; with hot keys, at 0.6 GB of input CPU 242 -> 255 s, shuffle 0.77 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 69 MB.

@@ -30,6 +30,8 @@ _SAMPLE_ROWS_PER_LIST = 8
 _LLOYD_ROUNDS = 6
 # Covers the rounding of single-precision distance tables.
 _TABLE_SLACK = 1e-4
+# A distance table for this many queries stays in the processor's cache while it is looked up.
+_TABLE_QUERIES = 256
 # A side of a tile holds one block of vectors of this dimension, and up to so many blocks of shorter ones.
 _TILE_DIMENSION, _MOST_BLOCKS = 512, 8
 # Groups are planned to fill this much of a tile, so that uneven lists seldom take a second one.
@@ -95,10 +97,22 @@ class Quantiser:
         return pa.record_batch(columns).to_struct_array()
 
     def distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
-        """Squared distances, by table lookup, from a list's coded members (rows) to exact queries (columns)."""
-        total = np.zeros((len(codes), len(queries)), np.float32)
-        for (part, codebook), code in zip(self._subspaces(queries, home), codes.T, strict=True):
-            total += _squared_distances(codebook.astype(np.float32), part.astype(np.float32))[code]
+        """Squared distances, by table lookup, from a list's coded members (rows) to exact queries (columns).
+
+        The tables hold only the cross terms, so the squared lengths are added once rather than per subspace.
+        """
+        coded = sum((codebook**2).sum(axis=1)[code] for codebook, code in zip(self.codebooks, codes.T, strict=True))
+        factors = [
+            (-2 * codebook.astype(np.float32), np.ascontiguousarray(part.T, np.float32))
+            for part, codebook in self._subspaces(queries, home)
+        ]
+        total = coded.astype(np.float32)[:, None] + sum((part**2).sum(axis=0) for _, part in factors)
+        for start in range(0, len(queries), _TABLE_QUERIES):
+            columns, cross = slice(start, start + _TABLE_QUERIES), 0
+            for (codebook, part), code in zip(factors, codes.T, strict=True):
+                table = codebook @ part[:, columns]
+                cross += table.take(code, axis=0)
+            total[:, columns] += cross
         return total
 
 

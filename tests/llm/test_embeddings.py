@@ -1,5 +1,6 @@
 """Neighbour search and embedding deduplication against the full matrix of cosines."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -114,6 +115,22 @@ def test_table_distances_are_off_by_no_more_than_the_coding_error():
     assert errors.mean() < 0.4
 
 
+def test_table_distances_reach_the_decoded_members_in_little_working_memory():
+    queries = unit(clustered(8, rows=3001))
+    quantiser = Quantiser.fit(queries[:600], lists=3, subspaces=5)
+    codes = np.random.default_rng(8).integers(256, size=(200, 5), dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        found = quantiser.distances(queries, 2, codes)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    residuals = np.hstack([codebook[code] for codebook, code in zip(quantiser.codebooks, codes.T, strict=True)])
+    expected = [((queries - member) ** 2).sum(axis=1) for member in quantiser.centroids[2] + residuals]
+    assert np.abs(found - expected).max() < 1e-5
+    assert peak < 2 * found.nbytes
+
+
 def test_links_among_near_copies_are_counted_without_listing_them(monkeypatch):
     vectors, listed = clustered(6, rows=900), []
     quantiser = Quantiser.fit(unit(vectors), lists=1, subspaces=8)
