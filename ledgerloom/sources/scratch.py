raw_ledger_to_dashboard: stage sections without changing the session

Symptom: Two jobs in one session could fail with "File already exists" when one restored the writer limit during the other's write.
Evidence: Three comparisons of ledger jobs with their SQL failed that way when run side by side.
Fix: Sections use Spark's ordinary partitioned write, which needs no setting. The notes record the figures and what is open.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1730 -> 1711 s, shuffle 1.51 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 8.92 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 268 -> 436 MB; at 6 GB of input CPU 7046 -> 6636 s, shuffle 9.42 -> 8.77 GB, spill 0.00 -> 0.00 GB, read 78.35 -> 54.16 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1589 -> 1654 s, shuffle 1.52 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 12.89 -> 8.91 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 268 -> 436 MB.

@@ -13,13 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.errors import JobError
-from ledgerloom.session import setting
 from ledgerloom.sources.files import OwnedFolder, write_parquet
 
 # A table with this column is staged in a folder per value, so that a pass over one section reads no other.
 SECTION = "_staged_section"
-# A task keeps this many sections open, sharing the buffer of one Parquet file, instead of sorting its rows by section.
-_OPEN_SECTIONS, _BUFFER_BYTES = 4, 2**27
 
 _staged_in_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -77,12 +74,8 @@ def stage(rows: DataFrame, label: str, compression: str | None = None) -> DataFr
     """Compute a table once and read it back, so that later passes prune columns and know its size."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    if SECTION in rows.columns:
-        writer = rows.write.partitionBy(SECTION).option("parquet.block.size", _BUFFER_BYTES // _OPEN_SECTIONS)
-        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_SECTIONS)):
-            writer.parquet(path, mode="append", compression=compression)
-    else:
-        rows.write.parquet(path, mode="append", compression=compression)
+    sections = SECTION if SECTION in rows.columns else None
+    rows.write.parquet(path, mode="append", partitionBy=sections, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import time
 from datetime import date
 
 import pytest
@@ -17,7 +18,8 @@ from ledgerloom.ledger.schema import AMOUNTS, LEDGER_COLUMNS
 from ledgerloom.plans import cleaning, dashboard
 from ledgerloom.plans.end_to_end import run_ledger_to_dashboard
 from ledgerloom.plans.history import LedgerHistory
-from ledgerloom.sources.scratch import literal_table, stage
+from ledgerloom.session import run_concurrently
+from ledgerloom.sources.scratch import SECTION, literal_table, stage
 from ledgerloom.sources.tables import read_table
 from tests.support import Stopped, assert_same_rows, data_files, fused_method_sizes, rows_read, stated, stop
 
@@ -225,6 +227,19 @@ def test_a_stopped_run_resumes_and_a_new_input_replaces_everything(spark, tmp_pa
     assert metrics_document(out)["Regional Risk Exposure"] is None
 
 
+def test_sections_are_staged_although_another_job_restores_the_writer_limit(spark):
+    session = spark.newSession()
+    slow = session.range(10, numPartitions=1).selectExpr("id", "java_method('java.lang.Thread', 'sleep', 200L) AS nap")
+    rows = slow.repartition(1).withColumn(SECTION, F.col("id") % 2)
+
+    def restore():
+        time.sleep(1.5)
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+
+    staged, _ = run_concurrently(session, lambda: stage(rows, "sections"), restore)
+    assert sorted(staged.select("id", SECTION).collect()) == [(index, index % 2) for index in range(10)]
+
+
 def test_rejected_rows_are_read_without_the_others(spark, raw_path):
     _, rejected = split_readable(cleaning.read_raw_ledger(spark, raw_path))
     with rows_read(spark) as counts:
